@@ -81,7 +81,7 @@ def _with_month(rows: DataFrame) -> DataFrame:
 def summary_incremental_refresh(
     spark: SparkSession, source: Source, target: StoreTarget = None
 ) -> DataFrame:
-    """Build the summary from the extract, apply the log of order changes and return it as stored."""
+    """Build the summary from the extract, apply the order changes and return it as stored."""
     tables = open_source(spark, source)
     store = open_store(spark, target)
     build_customer_summary(store, tables)

@@ -111,7 +111,7 @@ def late_customer_members(
     load_time: datetime = EXTRACT_TIME,
     merge_time: datetime = MERGE_TIME,
 ) -> DataFrame:
-    """Give every order a customer: store the dimension, add placeholders and fill them from the log.
+    """Give every order a customer: store the dimension, add placeholders and fill them in.
 
     Returns the members added that way, with their orders and whether their record has arrived.
     """

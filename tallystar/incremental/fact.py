@@ -14,6 +14,7 @@ from tallystar.functions.dates import month_key, month_of_date_key, wall_clock
 from tallystar.incremental.progress import highest_key, take_new_changes
 from tallystar.operators.changes import is_deletion
 from tallystar.operators.frames import distinct_values
+from tallystar.operators.joins import attach
 from tallystar.operators.numbering import number_rows
 from tallystar.scratch import materialize
 from tallystar.sources import Source, SourceTables, StoreTarget, TableStore, open_source, open_store
@@ -52,7 +53,8 @@ def merge_order_changes(
         rejected = FACT_SALES.is_rejected()
 
         last_key = highest_key(update, FACT_SALES)
-        arriving = offered.where(~rejected).join(held.select("OrderID").distinct(), "OrderID", "anti")
+        held_orders = held.select("OrderID").distinct()
+        arriving = attach(offered.where(~rejected), held_orders, ["OrderID"], "anti")
         entering = number_rows(arriving, "VenteID", first=last_key + 1)
         staying = fact_candidates(held.drop("month"), headers).where(~rejected)
         merged = FACT_SALES.to_stored(staying.unionByName(entering), load_time)

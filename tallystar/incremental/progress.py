@@ -13,7 +13,7 @@ from tallystar.warehouse.spec import BOOKKEEPING_PREFIX, TableSpec
 
 
 def take_new_changes(update: Update, table: str, log: DataFrame, key: str) -> DataFrame | None:
-    """Return each key's latest change unless `table` has had it or a newer one; None if none is left.
+    """Return each key's latest change if it is news to `table`, or None if there is no news.
 
     The changes count as applied once the update is published. That is what makes it harmless to
     merge a log twice, or to receive an old change in a later log.

@@ -8,7 +8,7 @@ from tallystar.operators.joins import attach
 from tallystar.operators.series import day_span, fill_days
 from tallystar.scratch import materialize, pin
 from tallystar.sources import Source, open_source
-from tallystar.warehouse.sales import customer_names, line_sales, product_categories, revenue
+from tallystar.warehouse.sales import line_sales, revenue
 
 _SERIES = ("Pays", "Categorie")
 
@@ -29,7 +29,7 @@ def revenue_anomaly_detection(
     fewer than `min_sales_days` days have no normal yet.
     """
     tables = open_source(spark, source)
-    sales = line_sales(tables, customer_names(tables), product_categories(tables))
+    sales = line_sales(tables, customers=True, categories=True)
     sales = sales.withColumn("order_day", F.to_date("OrderDate"))
     daily = pin(sales.groupBy(*_SERIES, "order_day").agg(revenue()))
     days = fill_days(daily, _SERIES, "order_day", day_span(daily, "order_day"))
@@ -54,7 +54,8 @@ def score_days(days: DataFrame) -> DataFrame:
     weekday = Window.partitionBy(*_SERIES, F.weekday("order_day"))
     amount, root, normal = F.col("ChiffreAffaires"), F.col("root"), F.col("normal")
     deviation = F.median(F.when(amount.isNotNull(), F.abs(root - normal))).over(series)
-    spread = F.greatest(deviation * _MAD_TO_SIGMA, F.avg(F.abs(normal)).over(series) * _LEAST_SPREAD)
+    level = F.avg(F.abs(normal)).over(series)
+    spread = F.greatest(deviation * _MAD_TO_SIGMA, level * _LEAST_SPREAD)
     return (
         days.repartition(*_SERIES)
         .withColumn("root", F.cbrt(F.zeroifnull(amount)))
@@ -76,9 +77,7 @@ def _main_movers(unusual: DataFrame, sales: DataFrame) -> DataFrame:
     """For each unusual day, the customer and the product that explain most of it."""
     month = F.trunc("order_day", "month").alias("month")
     flagged = unusual.select(*_SERIES, month, "order_day", F.signum("score").alias("sign"))
-    nearby = sales.select(
-        *_SERIES, month, F.col("order_day").alias("sold"), "CustomerID", "ProductID", "ChiffreAffaires"
-    )
+    nearby = sales.select("*", month).withColumnRenamed("order_day", "sold")
     on_the_day = (F.col("sold") == F.col("order_day")).cast("int")
     excess = F.col("ChiffreAffaires") * (on_the_day - 1 / F.dayofmonth(F.last_day("month")))
     day = [*_SERIES, "order_day", "sign"]

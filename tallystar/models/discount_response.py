@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.sources import Source, open_source
-from tallystar.warehouse.sales import line_sales, product_categories
+from tallystar.warehouse.sales import line_sales
 
 # Discounts that span less than this differ only by floating-point noise.
 _LEAST_SPAN = 0.000001
@@ -20,7 +20,7 @@ def discount_response_fit(spark: SparkSession, source: Source) -> DataFrame:
     discount, units = F.col("Discount"), F.log("Quantity")
     varies = F.max(discount) - F.min(discount) >= _LEAST_SPAN
     return (
-        line_sales(tables, products=product_categories(tables))
+        line_sales(tables, categories=True)
         .where((F.col("Quantity") > 0) & (discount >= 0) & (discount < 1))
         .groupBy("Categorie")
         .agg(

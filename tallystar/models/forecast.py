@@ -10,7 +10,7 @@ from tallystar.functions.dates import month_number
 from tallystar.functions.money import money_or_zero
 from tallystar.scratch import pin
 from tallystar.sources import Source, open_source
-from tallystar.warehouse.sales import line_sales, product_categories, revenue
+from tallystar.warehouse.sales import line_sales, revenue
 
 # For learning, a day counts for at most this many times its category's median day.
 _DAY_CAP = 4
@@ -28,7 +28,7 @@ def category_revenue_forecast(
         raise ValueError("A forecast covers one to twelve months")
     tables = open_source(spark, source)
     daily = pin(
-        line_sales(tables, products=product_categories(tables))
+        line_sales(tables, categories=True)
         .groupBy("Categorie", F.to_date("OrderDate").alias("day"))
         .agg(revenue())
         .withColumn("month", month_number("day"))
@@ -40,9 +40,8 @@ def category_revenue_forecast(
         _with_forecast(history)
         .where(F.col("month") >= first)
         .join(actual, ["Categorie", "month"], "left")
-        .select(
-            "Categorie", "Mois", money_or_zero("ChiffreAffaires").alias("ChiffreAffaires"), "forecast"
-        )
+        .select("Categorie", "Mois", "ChiffreAffaires", "forecast")
+        .withColumn("ChiffreAffaires", money_or_zero("ChiffreAffaires"))
     )
 
 
@@ -55,9 +54,9 @@ def _monthly_history(past_days: DataFrame, first_unknown: int, last: int) -> Dat
         .groupBy("Categorie", "month")
         .agg(F.sum("capped").alias("amount"))
     )
-    calendar = monthly.groupBy("Categorie").agg(F.sequence(F.min("month"), F.lit(last)).alias("all"))
+    starts = monthly.groupBy("Categorie").agg(F.min("month").alias("start"))
     return (
-        calendar.select("Categorie", F.explode("all").alias("month"))
+        starts.select("Categorie", F.explode(F.sequence("start", F.lit(last))).alias("month"))
         .join(monthly, ["Categorie", "month"], "left")
         .withColumn("amount", F.when(F.col("month") < first_unknown, F.zeroifnull("amount")))
         .withColumn("Mois", F.pmod("month", 12) + 1)
@@ -69,7 +68,7 @@ def _with_forecast(history: DataFrame) -> DataFrame:
     amount, trend = F.col("amount"), F.col("trend")
     known_month = F.when(amount.isNotNull(), F.col("month"))
 
-    # Comparing each month only with the same month of other years keeps the season out of the slope.
+    # Comparing a month only with itself in other years keeps the season out of the slope.
     centred = history.withColumn("offset", known_month - F.avg(known_month).over(same_season))
     offset = F.col("offset")
     slope = F.try_divide(F.sum(offset * amount).over(category), F.sum(offset**2).over(category))
@@ -78,8 +77,10 @@ def _with_forecast(history: DataFrame) -> DataFrame:
     trended = centred.withColumn("trend", F.greatest(line, F.lit(0.0)))
 
     # A few years show each season only a few times, so all categories together count for half.
+    known_trend = F.when(amount.isNotNull(), trend)
     own, shared = (
-        F.try_divide(F.sum(amount).over(peers), F.sum(F.when(amount.isNotNull(), trend)).over(peers))
+        F.try_divide(F.sum(amount).over(peers), F.sum(known_trend).over(peers))
         for peers in (same_season, Window.partitionBy("Mois"))
     )
-    return trended.withColumn("forecast", trend * F.coalesce((own + shared) / 2, shared, F.lit(1.0)))
+    season = F.coalesce((own + shared) / 2, shared, F.lit(1.0))
+    return trended.withColumn("forecast", trend * season)

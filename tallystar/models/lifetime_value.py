@@ -1,104 +1,116 @@
 """What each customer can still be expected to bring in.
 
 The model is of the "buy till you die" family (Schmittlein, Morrison and Colombo, 1987). While a
-customer is active they order at their own steady pace, and on any day they may leave for good
-without saying so. A silence that is long for that pace therefore suggests that they have left.
+customer is active they order in some of the weeks, at a pace of their own, and in any week they may
+leave for good without saying so. A silence that is long for that pace suggests that they have left.
+Counting weeks instead of orders keeps a weekend from looking like the end of a busy customer.
 """
 
-import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.clock import EXTRACT_TIME
-from tallystar.functions.dates import wall_clock
+from tallystar.functions.dates import wall_clock, whole_days_between
 from tallystar.operators.frames import array_literal, measure
 from tallystar.operators.numbering import number_rows
 from tallystar.scratch import pin
-from tallystar.sources import Source, open_source
+from tallystar.sources import Source, SourceTables, open_source
 from tallystar.warehouse.sales import order_sales, revenue
 
-# A customer's own pace and order value are blended with this many orders of an average customer.
-_PRIOR_ORDERS = 2
-# One order counts for at most this many times the customer's typical order.
-_ORDER_VALUE_CAP = 3.0
+_WEEKS_PER_YEAR = 365.25 / 7
+
+# A customer's own pace and spending are blended with this many order weeks of an average customer.
+_PRIOR_ORDER_WEEKS = 1
+
+# The weekly chances of leaving that are tried: mean lifetimes from a month to about 40 years.
+_LEAVING_CHANCES = [2 ** (-step / 4) / 4 for step in range(37)]
 
 
 def customer_lifetime_value(
     spark: SparkSession,
     source: Source,
     as_of: datetime = EXTRACT_TIME,
-    horizon_days: int = 365,
+    horizon_weeks: int = 52,
     yearly_discount: float = 0.10,
 ) -> DataFrame:
     """Rank the customers with sales before `as_of` by their expected future revenue.
 
-    Besides their record so far, each gets `active_probability`, `orders_per_year` while active,
-    `order_value`, `horizon_revenue` for the next `horizon_days`, the discounted `lifetime_value`
-    and its `sort_position`.
+    Besides their record so far, each gets `active_probability`, `yearly_revenue` while active,
+    `horizon_revenue` for the next `horizon_weeks`, the discounted `lifetime_value` and its
+    `sort_position`.
     """
-    tables = open_source(spark, source)
-    now, amount = wall_clock(as_of), F.col("ChiffreAffaires")
-    records = (
+    customers = _with_habits(pin(_records(open_source(spark, source), as_of)))
+    leaving = _fit_leaving_chance(customers)
+    staying = 1 - leaving
+    paused, left = _explanations_of_silence(F.lit(leaving))
+    active = paused / (paused + left)
+    weekly = F.col("pace") * F.col("spending")
+    weeks_in_horizon = staying * (1 - staying**horizon_weeks) / leaving
+    discounted_weeks = staying / ((1 + yearly_discount) ** (1 / _WEEKS_PER_YEAR) - staying)
+    valued = customers.select(
+        "CustomerID",
+        "NombreCommandes",
+        "ChiffreAffaires",
+        "idle_weeks",
+        active.alias("active_probability"),
+        (weekly * _WEEKS_PER_YEAR).alias("yearly_revenue"),
+        (active * weekly * weeks_in_horizon).alias("horizon_revenue"),
+        (active * weekly * discounted_weeks).alias("lifetime_value"),
+    )
+    return number_rows(valued, "sort_position", [F.desc("lifetime_value"), "CustomerID"])
+
+
+def _records(tables: SourceTables, as_of: datetime) -> DataFrame:
+    """Each known customer's sales before `as_of`, with weeks counted back from then."""
+    now = wall_clock(as_of)
+    return (
         order_sales(tables)
         .where(F.col("OrderDate") < now)
+        .withColumn("week", F.floor(whole_days_between(F.col("OrderDate"), now) / 7))
         .groupBy("CustomerID")
         .agg(
             F.count("*").alias("NombreCommandes"),
             revenue(),
-            F.datediff(F.max("OrderDate"), F.min("OrderDate")).alias("active_days"),
-            F.datediff(now, F.max("OrderDate")).alias("idle_days"),
-            F.expm1(F.avg(F.log1p(F.greatest(amount, F.lit(0))))).alias("typical_value"),
+            F.count_distinct("week").alias("order_weeks"),
+            (F.max("week") - F.min("week")).alias("active_weeks"),
+            F.min("week").alias("idle_weeks"),
         )
         .join(tables.customers, "CustomerID", "semi")
     )
-    orders = F.col("NombreCommandes")
-    spent = F.least(amount.cast("double"), orders * F.col("typical_value") * _ORDER_VALUE_CAP)
-    spent = F.greatest(spent, F.lit(0.0))
-    repeats = (orders - 1) / (F.col("active_days") + F.col("idle_days") + 30)
-    customers = pin(records)
+
+
+def _with_habits(records: DataFrame) -> DataFrame:
+    """Add `pace`, the chance of ordering in a week while active, and `spending` in such a week."""
+    weeks, span = F.col("order_weeks"), F.col("active_weeks")
+    spent = F.greatest(F.col("ChiffreAffaires").cast("double"), F.lit(0.0))
     average = measure(
-        customers, pace=F.exp(F.avg(F.log(repeats))), value=F.zeroifnull(F.avg(spent / orders))
+        records,
+        pace=(F.zeroifnull(F.sum(weeks - 1)) + 1) / (F.zeroifnull(F.sum(span)) + 2),
+        spending=F.zeroifnull(F.avg(spent / weeks)),
     )
-    prior_days = _PRIOR_ORDERS / (average.pace or 1 / 365)
-    customers = customers.withColumns(
+    prior = _PRIOR_ORDER_WEEKS
+    return records.withColumns(
         {
-            "pace": (orders - 1 + _PRIOR_ORDERS) / (F.col("active_days") + prior_days),
-            "order_value": (spent + _PRIOR_ORDERS * average.value) / (orders + _PRIOR_ORDERS),
+            "pace": (weeks - 1 + prior) / (span + prior / average.pace),
+            "spending": (spent + prior * average.spending) / (weeks + prior),
         }
     )
-    leaving = _fit_leaving_rate(customers)
-    active = _active_probability(leaving)
-    daily = active * F.col("pace") * F.col("order_value")
-    valued = customers.select(
-        "CustomerID",
-        orders,
-        amount,
-        "idle_days",
-        active.alias("active_probability"),
-        (F.col("pace") * 365).alias("orders_per_year"),
-        "order_value",
-        (daily * -math.expm1(-leaving * horizon_days) / leaving).alias("horizon_revenue"),
-        (daily / (leaving + math.log1p(yearly_discount) / 365)).alias("lifetime_value"),
-    )
-    return number_rows(valued, "sort_position", [F.desc("lifetime_value"), "CustomerID"])
 
 
-def _active_probability(leaving: float) -> Column:
-    """The chance that a silence is a pause, given the daily rate at which customers leave."""
-    any_event = F.col("pace") + leaving
-    paused = F.exp(-any_event * F.col("idle_days"))
-    return paused / (paused + leaving / any_event * (1 - paused))
+def _explanations_of_silence(leaving: Column) -> tuple[Column, Column]:
+    """The chances of passing the idle weeks without an order: by pausing, and by leaving."""
+    quiet_week = (1 - leaving) * (1 - F.col("pace"))
+    paused = quiet_week ** F.col("idle_weeks")
+    return paused, leaving * (1 - paused) / (1 - quiet_week)
 
 
-def _fit_leaving_rate(customers: DataFrame) -> float:
-    """Find the likeliest daily rate of leaving, for mean lifetimes from a month to 40 years."""
-    rates = [2 ** (-step / 4) / 30 for step in range(37)]
+def _fit_leaving_chance(customers: DataFrame) -> float:
+    """Find, in one pass, the weekly chance of leaving that makes all records most likely."""
     leaving = F.col("leaving")
-    any_event = F.col("pace") + leaving
-    paused = F.exp(-any_event * F.col("idle_days"))
-    fit = F.log(paused + leaving / any_event * (1 - paused)) - leaving * F.col("active_days")
-    fits = customers.withColumn("leaving", F.explode(array_literal(rates, "double"))).groupBy(leaving).agg(F.sum(fit))
-    likelihoods = dict(fits.collect())
-    return max(likelihoods, key=likelihoods.get, default=rates[0])
+    paused, left = _explanations_of_silence(leaving)
+    log_likelihood = F.col("active_weeks") * F.log1p(-leaving) + F.log(paused + left)
+    trials = customers.withColumn("leaving", F.explode(array_literal(_LEAVING_CHANCES, "double")))
+    fits = dict(trials.groupBy(leaving).agg(F.sum(log_likelihood)).collect())
+    return max(fits, key=fits.get, default=_LEAVING_CHANCES[0])

@@ -43,7 +43,8 @@ class Features:
         for name in self.categories:
             encoder = OneHotEncoder(inputCol=f"{name}_slot", outputCol=name, dropLast=False)
             examples = encoder.fit(examples).transform(examples)
-        assembler = VectorAssembler(inputCols=[*self.numbers, *self.categories], outputCol="features")
+        inputs = [*self.numbers, *self.categories]
+        assembler = VectorAssembler(inputCols=inputs, outputCol="features")
         return pin(assembler.transform(examples).select("features", "label"))
 
     def apply(self, model: LinearRegressionModel | LogisticRegressionModel) -> Column:

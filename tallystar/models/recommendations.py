@@ -49,14 +49,14 @@ def product_recommendations(
     return (
         top_rows(offers, count, best_first, per=["CustomerID"])
         .join(later, _PURCHASE, "left")
-        .select("CustomerID", "sort_position", "ProductID", F.isnotnull("later").alias("bought_later"))
+        .selectExpr("CustomerID", "sort_position", "ProductID", "later IS NOT NULL AS bought_later")
     )
 
 
 def _votes(past: DataFrame, owned: DataFrame) -> DataFrame:
     """A positive `score` for each product that a customer lacks and their purchases suggest."""
-    pairs = frequent_pairs(past.selectExpr("OrderID AS basket", "ProductID AS item"), _MIN_SHARED_ORDERS)
-    both_ways = pairs.selectExpr(
+    entries = past.selectExpr("OrderID AS basket", "ProductID AS item")
+    both_ways = frequent_pairs(entries, _MIN_SHARED_ORDERS).selectExpr(
         "stack(2, first, second, second, first) AS (ProductID, suggested)", "baskets"
     )
     totals = owned.groupBy("ProductID").agg(F.sum("orders").alias("all_orders"))

@@ -46,7 +46,8 @@ def customer_segments(
 def _cluster(points: DataFrame, segments: int) -> KMeansModel:
     """Fit k-means, and start anew if a segment that the points could fill ends up empty."""
     for seed in range(_ATTEMPTS):
-        model = KMeans(k=segments, seed=seed, initSteps=2 + seed, maxIter=100, tol=0.005).fit(points)
+        k_means = KMeans(k=segments, seed=seed, initSteps=2 + seed, maxIter=100, tol=0.005)
+        model = k_means.fit(points)
         filled = sum(size > 0 for size in model.summary.clusterSizes)
         if filled == segments or filled == points.select("features").distinct().count():
             break

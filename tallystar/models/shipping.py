@@ -60,8 +60,12 @@ def missing_freight_estimate(
     units = _magnitude(F.col("units"))
     features = Features(
         numbers={"units": units, "lines": _magnitude(F.col("lines"))},
-        # A step per size class lets the curve bend, and keeps mistyped quantities from tilting it.
-        categories={"shipper": F.col("ShipVia"), "country": F.col("country"), "size": F.ceil(units)},
+        categories={
+            "shipper": F.col("ShipVia"),
+            "country": F.col("country"),
+            # A step per size class lets the curve bend, so mistyped quantities cannot tilt it.
+            "size": F.ceil(units),
+        },
     )
     freight, is_new = F.col("Freight"), F.col("OrderDate") >= wall_clock(cutoff)
     estimate = learn_amount(orders.where((freight > 0) & ~is_new), freight, features)

@@ -1,10 +1,12 @@
-"""Joining per-group results back to their rows."""
+"""Joins in the shapes that Spark runs well on large and skewed tables."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.operators.frames import measure
+
 
 def attach(
     rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -19,3 +21,9 @@ def attach(
     same_group = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     joined = rows.join(per_group.withColumnsRenamed(aliases), same_group, how)
     return joined.drop(*aliases.values())
+
+
+def within_key_range(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Narrow `table` to the span of a batch's keys, so that their join skips most of its files."""
+    low, high = measure(batch, low=F.min(key), high=F.max(key))
+    return table.where(F.col(key).between(low, high))

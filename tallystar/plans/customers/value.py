@@ -14,7 +14,7 @@ from tallystar.operators.joins import attach
 from tallystar.operators.windows import value_distribution, value_ranks
 from tallystar.scratch import materialize
 from tallystar.sources import Source, SourceTables, open_source
-from tallystar.warehouse.sales import customer_names, order_sales, product_names, revenue
+from tallystar.warehouse.sales import order_sales, revenue
 
 SCORE_LEVELS = 5
 
@@ -22,7 +22,7 @@ SCORE_LEVELS = 5
 def revenue_by_customer(spark: SparkSession, source: Source) -> DataFrame:
     """Every customer name with its revenue, its rank and its share of all revenue."""
     tables = open_source(spark, source)
-    orders = order_sales(tables, customers=customer_names(tables), products=product_names(tables))
+    orders = order_sales(tables, customers=True, products=True)
     amount = F.col("ChiffreAffaires")
     customers = materialize(orders.groupBy("Client").agg(revenue()))
     total = measure(customers, total=F.sum(amount)).total

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallystar.operators.series import day_span, fill_days, trailing_days
 from tallystar.sources import Source, StoreTarget, open_source, publish_table
-from tallystar.warehouse.sales import customer_names, line_sales, product_names
+from tallystar.warehouse.sales import line_sales
 
 DAILY_CUSTOMERS = "Clients_Actifs"
 
@@ -29,7 +29,7 @@ def approx_distinct_kpis(spark: SparkSession, source: Source) -> DataFrame:
         "approx_products": "ProductID",
     }
     countries = (
-        line_sales(tables, customer_names(tables), product_names(tables))
+        line_sales(tables, customers=True, products=True)
         .groupBy("Pays")
         .agg(F.count("*").alias("lines"), *(_sketch(key).alias(key) for key in counted.values()))
     )
@@ -82,6 +82,6 @@ def active_customers(sketches: DataFrame, periods: Sequence[int] = (30, 90)) ->
 def approx_rolling_active_customers(
     spark: SparkSession, source: Source, target: StoreTarget = None
 ) -> DataFrame:
-    """Store one sketch per order day and answer the last 30 and 90 days from the stored sketches."""
+    """Store one sketch per order day and answer the last 30 and 90 days from what is stored."""
     sketches = daily_customer_sketches(open_source(spark, source).order_headers)
     return active_customers(publish_table(target, DAILY_CUSTOMERS, sketches))

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystar.operators.joins import attach
+from tallystar.scratch import pin
 from tallystar.sources import Source, open_source
-from tallystar.warehouse.sales import customer_names, order_sales
+from tallystar.warehouse.sales import order_sales
 
 _PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -18,16 +20,23 @@ _MERGE_TASKS = 256
 
 
 def approx_basket_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """The median, 90th and 99th percentile of order value per country and year."""
-    tables = open_source(spark, source)
-    values = F.percentile_approx("ChiffreAffaires", list(_PERCENTILES.values()), _RANK_ACCURACY)
-    return (
-        order_sales(tables, customers=customer_names(tables))
-        .groupBy("Pays", "Annee")
-        .agg(F.count("*").alias("NombreCommandes"), values.alias("values"))
-        .withColumns({name: F.col("values")[at] for at, name in enumerate(_PERCENTILES)})
-        .drop("values")
+    """The median, 90th and 99th percentile of order value per country and year.
+
+    The sketch holds doubles, which have fewer digits than money, so each percentile is then looked
+    up as the exact value of an order.
+    """
+    market, value = ["Pays", "Annee"], F.col("ChiffreAffaires")
+    orders = pin(order_sales(open_source(spark, source), customers=True).select(*market, value))
+    size = value.cast("double")
+    marks = orders.groupBy(*market).agg(
+        F.percentile_approx(size, list(_PERCENTILES.values()), _RANK_ACCURACY).alias("marks")
     )
+    percentiles = [
+        F.min(F.when(size == F.col("marks")[at], value)).alias(name)
+        for at, name in enumerate(_PERCENTILES)
+    ]
+    marked = attach(orders, marks, market)
+    return marked.groupBy(*market).agg(F.count("*").alias("NombreCommandes"), *percentiles)
 
 
 def approx_frequent_products(spark: SparkSession, source: Source) -> DataFrame:

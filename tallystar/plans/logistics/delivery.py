@@ -109,7 +109,7 @@ def daily_order_backlog(spark: SparkSession, source: Source) -> DataFrame:
     daily = pin(
         orders.select(F.col("ShipVia").alias("ShipperID"), F.inline(all_steps))
         .groupBy("ShipperID", "backlog_day")
-        .agg(*(F.sum(F.when(F.col("counter") == name, F.col("step"))).alias(name) for name in starts))
+        .agg(*(F.expr(f"sum(step) FILTER (WHERE counter = '{name}') AS {name}") for name in starts))
     )
     series = fill_days(daily, ["ShipperID"], "backlog_day", day_span(orders, "ordered"))
     so_far = Window.partitionBy("ShipperID").orderBy("backlog_day")

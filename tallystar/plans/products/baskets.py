@@ -38,7 +38,7 @@ def product_pair_affinity(spark: SparkSession, source: Source, min_orders: int =
 
 
 def frequent_product_sets(spark: SparkSession, source: Source, min_orders: int = 20) -> DataFrame:
-    """Every set of two or more products in at least `min_orders` baskets: candidates for bundles."""
+    """Candidates for bundles: every set of products that is in at least `min_orders` baskets."""
     entries = basket_entries(open_source(spark, source).order_details)
     return frequent_sets(entries, min_orders).select(
         F.array_join(F.col("items").cast("array<string>"), ",").alias("product_ids"),

@@ -10,21 +10,21 @@ from tallystar.operators.frames import measure
 from tallystar.operators.numbering import top_rows
 from tallystar.operators.windows import OrderedGroups
 from tallystar.sources import Source, open_source
-from tallystar.warehouse.sales import customer_names, line_sales, product_names, revenue
+from tallystar.warehouse.sales import line_sales, product_names, revenue
 
 
 def top_products_per_country(spark: SparkSession, source: Source, count: int = 5) -> DataFrame:
     """The best-selling products of each country and year. Ties go to the lower id."""
     tables = open_source(spark, source)
     totals = (
-        line_sales(tables, customer_names(tables))
+        line_sales(tables, customers=True)
         .groupBy("Pays", "Annee", "ProductID")
         .agg(revenue(), F.sum("Quantity").alias("QuantiteVendue"))
         .join(product_names(tables), "ProductID")
     )
-    best = top_rows(totals, count, [F.desc("ChiffreAffaires"), "ProductID"], per=["Pays", "Annee"])
-    return best.select(
-        "Pays", "Annee", "sort_position", "ProductID", "Produit", "ChiffreAffaires", "QuantiteVendue"
+    market = ["Pays", "Annee"]
+    return top_rows(totals, count, [F.desc("ChiffreAffaires"), "ProductID"], per=market).select(
+        *market, "sort_position", "ProductID", "Produit", "ChiffreAffaires", "QuantiteVendue"
     )
 
 

@@ -18,7 +18,7 @@ def supplier_scorecard(spark: SparkSession, source: Source) -> DataFrame:
         money_sum(F.col("UnitsInStock") * F.col("UnitPrice")).alias("stock_value"),
     )
     sales = (
-        line_sales(tables, products=tables.products.select("ProductID", "SupplierID"))
+        line_sales(tables, products=True)
         .groupBy("SupplierID")
         .agg(
             revenue(),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallystar.clock import EXTRACT_TIME
 from tallystar.concurrency import run_together
+from tallystar.errors import MissingTableError
 from tallystar.functions.money import MONEY_TOTAL
 from tallystar.plans.report import charts, summary
 from tallystar.plans.report.headline import exact_basket, headline_figures, headline_labels
@@ -18,10 +19,6 @@ from tallystar.warehouse.refresh import warehouse_full_refresh
 from tallystar.warehouse.star import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, REPORT_TABLES
 
 
-class MissingTablesError(LookupError):
-    """The warehouse lacks a table that the report reads."""
-
-
 def write_sales_report(
     spark: SparkSession,
     warehouse: Target,
@@ -40,7 +37,7 @@ def write_sales_report(
     sources = audit_tables(stored)
     missing = [row.table_name for row in sources.where("required AND NOT available").collect()]
     if missing:
-        raise MissingTablesError(f"Load the warehouse first: it lacks {', '.join(missing)}")
+        raise MissingTableError(f"Load the warehouse first: it lacks {', '.join(missing)}")
 
     star = summary.stored_star(
         *(stored.read(spec.name, spec.schema) for spec in (FACT_SALES, DIM_CUSTOMER, DIM_PRODUCT))

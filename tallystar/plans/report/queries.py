@@ -16,13 +16,7 @@ from tallystar.plans.report import charts, summary
 from tallystar.plans.report.headline import headline_figures, headline_labels
 from tallystar.plans.report.summary import MEASURES, NAMES, PERIOD
 from tallystar.sources import Source, open_source
-from tallystar.warehouse.sales import (
-    customer_names,
-    order_sales,
-    product_categories,
-    product_names,
-    revenue,
-)
+from tallystar.warehouse.sales import order_sales, revenue
 
 
 def sales_star_lines(spark: SparkSession, source: Source) -> DataFrame:
@@ -142,7 +136,7 @@ def _star(spark: SparkSession, source: Source, load_time: datetime = EXTRACT_TIM
 
 def _named_orders(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_source(spark, source)
-    return order_sales(tables, customers=customer_names(tables), products=product_names(tables))
+    return order_sales(tables, customers=True, products=True)
 
 
 def _headline(spark: SparkSession, source: Source) -> DataFrame:
@@ -150,7 +144,7 @@ def _headline(spark: SparkSession, source: Source) -> DataFrame:
     # An order has one customer, so the summary counts it once per product name and category.
     times_counted = F.count_distinct(F.struct("Produit", "Categorie")).alias("NombreCommandes")
     orders = order_sales(
-        tables, times_counted, customers=customer_names(tables), products=product_categories(tables)
+        tables, times_counted, customers=True, categories=True
     )
     return headline_figures(orders.withColumn("distinct_orders", F.lit(1)))
 
@@ -159,6 +153,6 @@ def _on_both_axes(by_order: DataFrame, **on_load_axis: Column) -> DataFrame:
     """Repeat rows of the order axis for the load axis, with the given columns replaced."""
     is_load = F.col("time_axis") == "load"
     both = by_order.select(F.explode(F.lit(["load", "order"])).alias("time_axis"), "*")
-    return both.withColumns(
-        {name: F.when(is_load, value).otherwise(F.col(name)) for name, value in on_load_axis.items()}
-    )
+    for name, value in on_load_axis.items():
+        both = both.withColumn(name, F.when(is_load, value).otherwise(F.col(name)))
+    return both

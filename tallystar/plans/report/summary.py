@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.dates import date_key, month_key, month_name, month_of_date_key, wall_clock
 from tallystar.operators.numbering import top_rows
 from tallystar.sources import SourceTables
-from tallystar.warehouse.sales import customer_names, line_sales, product_categories, revenue
+from tallystar.warehouse.sales import line_sales, revenue
 
 # "load" dates a sale by when it was loaded, so one load is one month; "order" by its order date.
 TimeAxis = Literal["load", "order"]
@@ -35,7 +35,7 @@ def stored_star(fact: DataFrame, customers: DataFrame, products: DataFrame) -> D
 
 def source_star(tables: SourceTables, load_time: datetime) -> DataFrame:
     """The columns of `stored_star`, straight from the source tables."""
-    sales = line_sales(tables, customer_names(tables), product_categories(tables)).withColumns(
+    sales = line_sales(tables, customers=True, categories=True).withColumns(
         {"TempsID": date_key("OrderDate"), "Quantite": F.col("Quantity")}
     )
     return sales.select(*_STAR, "ChiffreAffaires", wall_clock(load_time).alias("DateChargement"))

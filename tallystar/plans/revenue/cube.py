@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.money import MONEY_TOTAL, money_sum
 from tallystar.sources import Source, open_source
-from tallystar.warehouse.sales import customer_names, line_sales, product_categories, revenue
+from tallystar.warehouse.sales import line_sales, revenue
 
 # What each axis adds to `level` when it is totalled out.
 _AXES = {"Annee": 4, "Pays": 2, "Categorie": 1}
@@ -59,4 +59,4 @@ def category_quarter_pivot(spark: SparkSession, source: Source) -> DataFrame:
 
 def _sales(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_source(spark, source)
-    return line_sales(tables, customer_names(tables), product_categories(tables))
+    return line_sales(tables, customers=True, categories=True)

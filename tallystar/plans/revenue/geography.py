@@ -15,8 +15,8 @@ def revenue_by_country_as_of(spark: SparkSession, source: Source) -> DataFrame:
     `moved_revenue` is the part that the customer table alone would credit to another country.
     """
     tables = open_source(spark, source)
-    orders = order_sales(tables, customers=tables.customers.select("CustomerID", "Country")).select(
-        "CustomerID", "OrderDate", "Annee", "Country", "ChiffreAffaires"
+    orders = order_sales(tables, customers=True).selectExpr(
+        "CustomerID", "OrderDate", "Annee", "Pays AS Country", "ChiffreAffaires"
     )
     changes = tables.customer_updates.where(~is_deletion())
     dated = with_state_as_of(orders, changes, "CustomerID", "OrderDate", ["Country"])

@@ -12,7 +12,7 @@ from tallystar.functions.money import (
     ratio,
 )
 from tallystar.sources import Source, open_source
-from tallystar.warehouse.sales import line_sales, product_categories, revenue
+from tallystar.warehouse.sales import line_sales, revenue
 
 
 def discount_impact(spark: SparkSession, source: Source) -> DataFrame:
@@ -84,4 +84,4 @@ def _year_before(measure: str, key: str) -> Column:
 
 def _sales(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_source(spark, source)
-    return line_sales(tables, products=product_categories(tables))
+    return line_sales(tables, categories=True)

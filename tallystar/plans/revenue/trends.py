@@ -7,11 +7,11 @@ from tallystar.functions.money import money_or_zero, ratio
 from tallystar.operators.series import day_span, fill_days, trailing_days
 from tallystar.scratch import pin
 from tallystar.sources import Source, open_source
-from tallystar.warehouse.sales import customer_names, line_sales, order_sales, revenue
+from tallystar.warehouse.sales import line_sales, order_sales, revenue
 
 
 def monthly_revenue_growth(spark: SparkSession, source: Source) -> DataFrame:
-    """Each product's monthly revenue against the month before, a year before and the year so far."""
+    """Each product's monthly revenue, that of a month and a year before, and the year so far."""
     sales = line_sales(open_source(spark, source))
     monthly = sales.groupBy("ProductID", "Annee", "Mois").agg(revenue())
     amount = F.col("ChiffreAffaires")
@@ -36,7 +36,7 @@ def monthly_revenue_growth(spark: SparkSession, source: Source) -> DataFrame:
 def rolling_daily_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Each country's revenue for every day of the sales period, with 7-day and 28-day totals."""
     tables = open_source(spark, source)
-    orders = order_sales(tables, customers=customer_names(tables))
+    orders = order_sales(tables, customers=True)
     daily = pin(orders.groupBy("Pays", F.to_date("OrderDate").alias("order_day")).agg(revenue()))
 
     def trailing(days: int) -> Column:

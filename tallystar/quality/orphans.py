@@ -10,8 +10,16 @@ from tallystar.functions.money import money_sum
 from tallystar.operators.frames import literal_frame, schema_of
 from tallystar.sources import Source, open_source
 from tallystar.sources.schemas import TEXT
+from tallystar.sources.targets import WarehouseView
 from tallystar.warehouse.sales import line_sales
-from tallystar.warehouse.star import DIM_CUSTOMER, DIM_EMPLOYEE, DIM_PRODUCT, DIM_SHIPPER
+from tallystar.warehouse.star import (
+    DIM_CUSTOMER,
+    DIM_EMPLOYEE,
+    DIM_PRODUCT,
+    DIM_SHIPPER,
+    DIMENSIONS,
+    FACT_SALES,
+)
 
 
 def count_orphans(fact: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame:
@@ -49,6 +57,15 @@ def count_orphans(fact: DataFrame, members: Mapping[str, DataFrame]) -> DataFram
     )
 
 
+def stored_orphans(stored: WarehouseView) -> DataFrame:
+    """`count_orphans` for a loaded warehouse, where a quarantined member leaves orphans too."""
+    members = {
+        spec.name: stored.read(spec.name, spec.schema).select(*spec.natural_key)
+        for spec in DIMENSIONS
+    }
+    return count_orphans(stored.read(FACT_SALES.name, FACT_SALES.schema), members)
+
+
 def orphan_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Per dimension, the sales that name a null or unknown member, and their revenue."""
     tables = open_source(spark, source)

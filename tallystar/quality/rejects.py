@@ -16,7 +16,7 @@ OUTCOMES = ("no_header", "quarantined", "no_customer", "no_product", "reported")
 
 
 def load_rejects(spark: SparkSession, source: Source) -> DataFrame:
-    """Every value that a refresh would reject, with its row's key and the reason. Writes nothing."""
+    """Every value that a refresh would reject, with its row's key and the reason."""
     tables = open_source(spark, source)
     faults = [
         spec.extract(tables)

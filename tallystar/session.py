@@ -6,27 +6,36 @@ from pyspark.sql import SparkSession
 
 _SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
-RECOMMENDED_SETTINGS = {
-    _SPLIT_SKEWED_JOINS: "true",
-    # Join by hash instead of sorting both sides when every measured partition is small enough.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Order lines compress to a few bytes each, so a megabyte of them is worth a task.
-    "spark.sql.files.openCostInBytes": "1m",
+# These can only be chosen when a session starts.
+START_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# These apply unless the cluster or the caller has set them.
+DEFAULT_SETTINGS = {
+    _SPLIT_SKEWED_JOINS: "true",
+    # Join by hash instead of sorting both sides when every measured partition is small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Order lines compress to a few bytes each: a megabyte of them is worth a task of its own, and a
+    # larger file should be measured before it is broadcast.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.autoBroadcastJoinThreshold": "2m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with the recommended settings, overridden by `settings`."""
-    builder = SparkSession.builder.appName("tallystar")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    """Return a session that is set up for this library. `settings` override that setup."""
+    builder = SparkSession.builder.config(map={**START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in DEFAULT_SETTINGS.items():
+        set_default(spark, name, value)
+    return spark
 
 
 def set_default(spark: SparkSession, name: str, value: str) -> None:

@@ -1,5 +1,6 @@
 """Tables in a Spark catalog."""
 
+import uuid
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from typing import Self
@@ -12,18 +13,14 @@ from tallystar.operators.frames import conform
 
 @dataclass(frozen=True)
 class Catalog:
-    """An existing catalog namespace, as a source or as a warehouse.
-
-    Tables are replaced one by one, so readers can see parts of two loads during a refresh.
-    """
+    """An existing catalog namespace, as a source or as a warehouse."""
 
     spark: SparkSession
     namespace: str
-    table_format: str = "parquet"
 
     def table_names(self) -> list[str]:
         tables = self.spark.catalog.listTables(self.namespace)
-        return sorted(table.name for table in tables if table.tableType in ("MANAGED", "EXTERNAL"))
+        return sorted(table.name for table in tables if not table.isTemporary)
 
     def row_count(self, name: str) -> int:
         return self.spark.table(f"{self.namespace}.{name}").count()
@@ -32,11 +29,16 @@ class Catalog:
         return conform(self.spark.table(f"{self.namespace}.{name}"), schema)
 
     def write(self, name: str, frame: DataFrame) -> None:
-        writer = frame.write.format(self.table_format).mode("overwrite")
-        writer.saveAsTable(f"{self.namespace}.{name}")
+        """Store the rows in a new folder of the namespace, then point the view `name` at them."""
+        location = self.spark.catalog.getDatabase(self.namespace).locationUri
+        folder = f"{location}/{name}/{uuid.uuid4().hex}"
+        frame.write.parquet(folder)
+        view = f"{self.namespace}.{name}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folder}`")
 
     def snapshot(self) -> Self:
         return self
 
     def update(self) -> AbstractContextManager[Self]:
+        """Tables are replaced one by one, so readers can see parts of two loads meanwhile."""
         return nullcontext(self)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tallystar.errors import IncompleteWriteError
 from tallystar.functions.money import is_finite
 from tallystar.operators.frames import conform
 from tallystar.sources.schemas import DOUBLE, TEXT, TIME
@@ -20,10 +21,6 @@ _WRITE_ATTEMPTS = 3
 _CODE_ALPHABET = string.digits + string.ascii_uppercase
 
 
-class IncompleteWriteError(RuntimeError):
-    """A database table does not hold the number of rows that was written to it."""
-
-
 @dataclass(frozen=True)
 class Database:
     """Connection settings of a SQL database, as a source or as a warehouse.

@@ -16,6 +16,7 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallystar.errors import ConcurrentUpdateError, MissingTableError
 from tallystar.operators.frames import literal_frame
 from tallystar.sources.filesystem import Folder
 from tallystar.sources.tables import Path
@@ -23,10 +24,6 @@ from tallystar.sources.tables import Path
 _VERSIONS = "_versions"
 
 
-class ConcurrentUpdateError(RuntimeError):
-    """Another job published to the store while this update was being written."""
-
-
 @dataclass(frozen=True)
 class _Table:
     """A manifest entry. `folders` maps each folder to its partition, or to None if it has none."""
@@ -72,6 +69,8 @@ class Snapshot:
         partitions: Collection[int] | None = None,
     ) -> DataFrame:
         """Read a table, or only the folders that may hold rows of the given partitions."""
+        if name not in self:
+            raise MissingTableError(f"{self._root.locate(name)} has not been loaded")
         table = self.tables[name]
         schema = schema or StructType.fromJson(table.schema)
         folders = [self._root.locate(folder) for folder in table.folders_with(partitions)]

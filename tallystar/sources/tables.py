@@ -31,12 +31,12 @@ class ParquetFolder:
     def read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{name}.parquet")
 
-    def stream(self, name: str, **options: str) -> DataFrame:
-        """Read a source table as a stream of the files that are added to it."""
+    def stream(self, name: str, batch_bytes: int = 64 << 30) -> DataFrame:
+        """Read a source table as a stream of its files. A backlog comes in bounded batches."""
         # As a pattern, the path may name one file as well as a folder.
         pattern = f"{self.path}/{{{name}.parquet}}"
         reader = self.spark.readStream.schema(SOURCE_SCHEMAS[name])
-        return reader.options(**options).parquet(pattern)
+        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
 
 @dataclass(frozen=True)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallystar.errors import JobError
 from tallystar.scratch import new_folder
 from tallystar.session import allow_skew_splitting
 from tallystar.sources.catalog import Catalog
@@ -29,7 +30,7 @@ def open_store(spark: SparkSession, target: StoreTarget) -> TableStore:
     """Like `open_target`, for jobs that change tables in part and so need a `TableStore`."""
     store = open_target(spark, target)
     if not isinstance(store, TableStore):
-        raise TypeError(f"This job needs a folder or TableStore, not a {type(store).__name__}")
+        raise JobError(f"This job needs a folder or TableStore, not a {type(store).__name__}")
     return store
 
 

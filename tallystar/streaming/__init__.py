@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as rows arrive."""
 
-from tallystar.streaming.catch_up import (
+from tallystar.streaming.jobs import (
     stream_daily_revenue,
     stream_fact_load,
     stream_late_shipment_alerts,

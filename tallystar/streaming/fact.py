@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallystar.operators.joins import within_key_range
 from tallystar.scratch import pin
 from tallystar.sources import SourceTables, TableStore
 from tallystar.sources.schemas import TABLE_SCHEMAS
@@ -28,8 +29,8 @@ def start_fact_load(
     lines: DataFrame,
     tables: SourceTables,
     store: TableStore,
-    load_time: datetime | None = None,
     interval: str | None = None,
+    load_time: datetime | None = None,
 ) -> StreamingQuery:
     """Append a stream of lines to `Fact_Ventes_Flux`, and bad ones to its quarantine.
 
@@ -39,7 +40,8 @@ def start_fact_load(
 
     def append(batch: DataFrame, update: Update) -> None:
         stamp = load_time or datetime.now()
-        candidates = pin(fact_candidates(batch, tables.order_headers))
+        headers = within_key_range(tables.order_headers, batch, "OrderID")
+        candidates = pin(fact_candidates(batch, headers))
         rejected = FACT_SALES.is_rejected()
         sales = FACT_SALES.to_stored(candidates.where(~rejected), stamp, keyed=False)
         bad_lines = FACT_SALES.to_quarantined(candidates.where(rejected), stamp)
@@ -60,13 +62,15 @@ def start_line_match(
     """
 
     def match(batch: DataFrame, update: Update) -> None:
-        is_header = F.col("is_header")
-        update.append(_SEEN_HEADERS, batch.where(is_header).select(*_HEADER_COLUMNS))
-        unmatched = batch.where(~is_header).select(*_LINE_COLUMNS)
-        if WAITING_LINES in update:
-            unmatched = unmatched.unionByName(update.read(WAITING_LINES))
-        known = update.read(_SEEN_HEADERS).withColumn("found", F.lit(True))
-        tried = pin(unmatched.join(known, "OrderID", "left"))
+        new_headers = batch.where("is_header").select(*_HEADER_COLUMNS)
+        unmatched = batch.where("NOT is_header").select(*_LINE_COLUMNS)
+        known = new_headers
+        if MATCHED_LINES in update:
+            # Waiting lines have met the earlier headers already, so only new lines need them.
+            known = known.union(within_key_range(update.read(_SEEN_HEADERS), unmatched, "OrderID"))
+            unmatched = unmatched.union(update.read(WAITING_LINES))
+        tried = pin(unmatched.join(known.withColumn("found", F.lit(True)), "OrderID", "left"))
+        update.append(_SEEN_HEADERS, new_headers)
         update.append(MATCHED_LINES, tried.where("found").drop("found"))
         update.write(WAITING_LINES, tried.where(F.isnull("found")).select(*_LINE_COLUMNS))
 

@@ -1,6 +1,7 @@
-"""Each stream as a job that works off what a folder has received, then returns its table.
+"""Each stream as a job on a source folder to which files are added.
 
-Given the same `target` again, a job takes up only the files that are new since its last run.
+A job works off the files that are new since its last run on the same `target`, then returns its
+table. Given an `interval` such as "1 minute", it keeps looking for more until it is stopped.
 """
 
 from datetime import datetime
@@ -16,68 +17,71 @@ def stream_fact_load(
     spark: SparkSession,
     source: Path,
     target: StoreTarget = None,
+    interval: str | None = None,
     load_time: datetime | None = EXTRACT_TIME,
 ) -> DataFrame:
     """Append new order lines to the streamed sales fact, exactly once, and set bad ones aside."""
-    store = open_store(spark, target)
+    tables, store = open_source(spark, source), open_store(spark, target)
     lines = ParquetFolder(spark, source).stream("order_details")
-    fact.start_fact_load(lines, open_source(spark, source), store, load_time).awaitTermination()
+    fact.start_fact_load(lines, tables, store, interval, load_time).awaitTermination()
     return store.read(fact.STREAMED_FACT)
 
 
 def stream_daily_revenue(
-    spark: SparkSession, source: Path, target: StoreTarget = None
+    spark: SparkSession, source: Path, target: StoreTarget = None, interval: str | None = None
 ) -> DataFrame:
     """Add new order lines to the revenue of their order day and category, however late."""
-    store = open_store(spark, target)
+    tables, store = open_source(spark, source), open_store(spark, target)
     lines = ParquetFolder(spark, source).stream("order_details")
-    revenue.start_daily_revenue(lines, open_source(spark, source), store).awaitTermination()
+    revenue.start_daily_revenue(lines, tables, store, interval).awaitTermination()
     return store.read(revenue.DAILY_REVENUE)
 
 
 def stream_top_customers(
-    spark: SparkSession, source: Path, target: StoreTarget = None
+    spark: SparkSession, source: Path, target: StoreTarget = None, interval: str | None = None
 ) -> DataFrame:
     """Bring each country's ten best customers up to date with new order lines."""
-    store = open_store(spark, target)
+    tables, store = open_source(spark, source), open_store(spark, target)
     lines = ParquetFolder(spark, source).stream("order_details")
-    revenue.start_top_customers(lines, open_source(spark, source), store).awaitTermination()
+    revenue.start_top_customers(lines, tables, store, interval).awaitTermination()
     return store.read(revenue.TOP_CUSTOMERS)
 
 
 def stream_order_line_match(
-    spark: SparkSession, source: Path, target: StoreTarget = None
+    spark: SparkSession, source: Path, target: StoreTarget = None, interval: str | None = None
 ) -> DataFrame:
     """Match new order lines and new headers with each other and with those that came before."""
-    store = open_store(spark, target)
-    folder = ParquetFolder(spark, source)
+    folder, store = ParquetFolder(spark, source), open_store(spark, target)
     lines, headers = folder.stream("order_details"), folder.stream("order_headers")
-    fact.start_line_match(lines, headers, store).awaitTermination()
+    fact.start_line_match(lines, headers, store, interval).awaitTermination()
     return store.read(fact.MATCHED_LINES)
 
 
-def stream_order_state(spark: SparkSession, source: Path, target: StoreTarget = None) -> DataFrame:
+def stream_order_state(
+    spark: SparkSession, source: Path, target: StoreTarget = None, interval: str | None = None
+) -> DataFrame:
     """Apply new order changes to a stored copy of the headers and return the live orders."""
-    store = open_store(spark, target)
+    tables, store = open_source(spark, source), open_store(spark, target)
     changes = ParquetFolder(spark, source).stream("order_updates")
-    headers = open_source(spark, source).order_headers
-    orders.start_order_state(changes, headers, store).awaitTermination()
+    orders.start_order_state(changes, tables.order_headers, store, interval).awaitTermination()
     return orders.live_orders(store)
 
 
 def stream_late_shipment_alerts(
-    spark: SparkSession, source: Path, target: StoreTarget = None
+    spark: SparkSession, source: Path, target: StoreTarget = None, interval: str | None = None
 ) -> DataFrame:
     """Raise one alert for each late shipment that new order changes show for the first time."""
     store = open_store(spark, target)
     changes = ParquetFolder(spark, source).stream("order_updates")
-    orders.start_late_shipment_alerts(changes, store).awaitTermination()
+    orders.start_late_shipment_alerts(changes, store, interval).awaitTermination()
     return store.read(orders.LATE_SHIPMENT_ALERTS)
 
 
-def stream_order_intake(spark: SparkSession, source: Path, target: StoreTarget = None) -> DataFrame:
+def stream_order_intake(
+    spark: SparkSession, source: Path, target: StoreTarget = None, interval: str | None = None
+) -> DataFrame:
     """Add newly entered orders to the sliding 24-hour totals of their shipper."""
     store = open_store(spark, target)
     changes = ParquetFolder(spark, source).stream("order_updates")
-    orders.start_order_intake(changes, store).awaitTermination()
+    orders.start_order_intake(changes, store, interval).awaitTermination()
     return store.read(orders.ORDER_INTAKE)

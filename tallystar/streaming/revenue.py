@@ -11,20 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallystar.operators.frames import conform, distinct_values
+from tallystar.operators.joins import within_key_range
 from tallystar.operators.numbering import top_rows
 from tallystar.plans.report.charts import best_first
 from tallystar.scratch import pin
 from tallystar.sources import SourceTables, TableStore
 from tallystar.sources.store import Update
 from tallystar.streaming.sink import start_stream
-from tallystar.warehouse.sales import (
-    customer_names,
-    line_sales,
-    order_sales,
-    product_categories,
-    product_names,
-    revenue,
-)
+from tallystar.warehouse.sales import line_sales, order_sales, revenue
 
 DAILY_REVENUE = "Ventes_Quotidiennes"
 CUSTOMER_REVENUE = "Ventes_Par_Client"
@@ -34,11 +28,11 @@ TOP_CUSTOMERS = "Meilleurs_Clients"
 def start_daily_revenue(
     lines: DataFrame, tables: SourceTables, store: TableStore, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep `Ventes_Quotidiennes` current: lines, quantity and revenue per order day and category."""
+    """Keep `Ventes_Quotidiennes` current: lines, units and revenue per day and category."""
     keys = ["order_day", "Categorie"]
 
     def add(batch: DataFrame, update: Update) -> None:
-        sales = line_sales(tables.replacing(order_details=batch), products=product_categories(tables))
+        sales = line_sales(_batch_tables(tables, batch), categories=True)
         gains = (
             sales.withColumn("order_day", F.to_date("OrderDate"))
             .groupBy(*keys)
@@ -57,8 +51,8 @@ def start_top_customers(
     lines: DataFrame,
     tables: SourceTables,
     store: TableStore,
-    count: int = 10,
     interval: str | None = None,
+    count: int = 10,
 ) -> StreamingQuery:
     """Keep `Meilleurs_Clients` current: the customers with most revenue in each country.
 
@@ -68,21 +62,23 @@ def start_top_customers(
     keys = ["Pays", "Client"]
 
     def rank(batch: DataFrame, update: Update) -> None:
-        orders = order_sales(
-            tables.replacing(order_details=batch),
-            customers=customer_names(tables),
-            products=product_names(tables),
-        )
+        orders = order_sales(_batch_tables(tables, batch), customers=True, products=True)
         amounts = orders.select(*keys, "ChiffreAffaires")
         if CUSTOMER_REVENUE in update:
             amounts = amounts.unionByName(update.read(CUSTOMER_REVENUE))
         update.write(CUSTOMER_REVENUE, amounts.groupBy(*keys).agg(revenue()))
         best = top_rows(update.read(CUSTOMER_REVENUE), count, best_first("Client"), per=["Pays"])
-        update.write(TOP_CUSTOMERS, best.select("Pays", "sort_position", "Client", "ChiffreAffaires"))
+        ranking = best.select("Pays", "sort_position", "Client", "ChiffreAffaires")
+        update.write(TOP_CUSTOMERS, ranking)
 
     return start_stream(lines, store, TOP_CUSTOMERS, rank, interval)
 
 
+def _batch_tables(tables: SourceTables, lines: DataFrame) -> SourceTables:
+    headers = within_key_range(tables.order_headers, lines, "OrderID")
+    return tables.replacing(order_details=lines, order_headers=headers)
+
+
 def _add_to_totals(
     update: Update, table: str, gains: DataFrame, keys: Sequence[str], partition: Column
 ) -> None:

@@ -9,17 +9,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallystar.errors import LostProgressError
 from tallystar.session import set_default
 from tallystar.sources import TableStore
 from tallystar.sources.store import Update
 
+_QUERY_ID = "sql.streaming.queryId"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-class LostProgressError(RuntimeError):
-    """A stream's checkpoint is older than its table, so going on would store rows twice."""
-
-
 def start_stream(
     stream: DataFrame,
     store: TableStore,
@@ -36,15 +34,16 @@ def start_stream(
 
     def commit(batch: DataFrame, number: int) -> None:
         with store.update() as update:
-            stored = update.notes(table).get("batch", -1)
-            if number < stored:
-                raise LostProgressError(f"{table} has batch {stored}, but was offered {number}")
-            if number == stored:
+            query = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)
+            stored = {"query": query, "batch": -1, **update.notes(table)}
+            if stored["query"] != query or number - stored["batch"] not in (0, 1):
+                raise LostProgressError(f"The checkpoint of {table} does not match its stored rows")
+            if number == stored["batch"]:
                 # Spark's own state for this batch is only saved if the batch is computed.
                 batch.write.format("noop").mode("append").save()
                 return
             apply_batch(batch, update)
-            update.note(table, batch=number)
+            update.note(table, query=query, batch=number)
 
     # No row is ever dropped for being late, so state has to be able to outgrow the heap.
     set_default(stream.sparkSession, "spark.sql.streaming.stateStore.providerClass", _ROCKSDB)

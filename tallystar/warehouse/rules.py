@@ -23,8 +23,8 @@ class Rule:
 
     def fault(self) -> Column:
         """The struct (`column_name`, `reason`) where the rule is broken, else null."""
-        fault = F.struct(F.lit(self.column).alias("column_name"), F.lit(self.reason).alias("reason"))
-        return F.when(self.is_broken(), fault)
+        column, reason = F.lit(self.column).alias("column_name"), F.lit(self.reason).alias("reason")
+        return F.when(self.is_broken(), F.struct(column, reason))
 
 
 def required(*columns: str) -> list[Rule]:

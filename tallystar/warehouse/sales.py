@@ -35,60 +35,59 @@ def customer_names(tables: SourceTables) -> DataFrame:
 
 
 def product_names(tables: SourceTables) -> DataFrame:
-    """`ProductID` with its name as `Produit`."""
-    return tables.products.selectExpr("ProductID", "ProductName AS Produit")
-
-
-def product_categories(tables: SourceTables) -> DataFrame:
-    """`ProductID` with `Produit` and `Categorie`, which is never null."""
-    return tables.products.join(tables.categories, "CategoryID", "left").select(
-        "ProductID",
-        F.col("ProductName").alias("Produit"),
-        F.coalesce("CategoryName", F.lit(NO_CATEGORY)).alias("Categorie"),
-    )
+    """`ProductID` with its name as `Produit`, `SupplierID` and `CategoryID`."""
+    products = tables.products.withColumnRenamed("ProductName", "Produit")
+    return products.select("ProductID", "Produit", "SupplierID", "CategoryID")
 
 
 def line_sales(
-    tables: SourceTables, customers: DataFrame | None = None, products: DataFrame | None = None
+    tables: SourceTables, customers: bool = False, products: bool = False, categories: bool = False
 ) -> DataFrame:
     """One row per sale, with the columns of its line and header.
 
-    Given `customers` or `products`, only sales that match them remain, and gain their columns.
-    Customers are joined once per order, not per line. The join on the order comes last, so that a
-    following count of distinct orders reuses its partitioning.
+    `customers` keeps only the sales of known customers and adds `customer_names`; `products` does
+    the same with `product_names`. `categories` implies `products` and adds `Categorie`.
+
+    Customers are joined once per order, not per line. The join on the order is the last that
+    shuffles, so a following count of distinct orders reuses its partitioning.
     """
-    return _lines(tables, products).join(_orders(tables, customers), "OrderID")
+    sales = _lines(tables, products or categories).join(_orders(tables, customers), "OrderID")
+    return _with_category(sales, tables) if categories else sales
 
 
 def order_sales(
     tables: SourceTables,
     *measures: Column,
-    customers: DataFrame | None = None,
-    products: DataFrame | None = None,
+    customers: bool = False,
+    products: bool = False,
+    categories: bool = False,
 ) -> DataFrame:
     """One row per order with sales: its header, `ChiffreAffaires`, `QuantiteVendue`, `line_count`.
 
-    `measures` are further aggregates of its lines; `customers` and `products` restrict the sales as
-    in `line_sales`. Lines are totalled before they are shuffled, however many an order has.
+    `measures` are further aggregates of its lines, and the flags work as in `line_sales`. Lines are
+    totalled before they are shuffled, however many an order has.
     """
-    totals = (
-        _lines(tables, products)
-        .groupBy("OrderID")
-        .agg(
-            revenue(),
-            F.sum("Quantity").alias("QuantiteVendue"),
-            F.count("*").alias("line_count"),
-            *measures,
-        )
-    )
-    return totals.join(_orders(tables, customers), "OrderID")
-
-
-def _lines(tables: SourceTables, products: DataFrame | None) -> DataFrame:
+    lines = _lines(tables, products or categories)
+    totals = (_with_category(lines, tables) if categories else lines).groupBy("OrderID")
+    return totals.agg(
+        revenue(),
+        F.sum("Quantity").alias("QuantiteVendue"),
+        F.count("*").alias("line_count"),
+        *measures,
+    ).join(_orders(tables, customers), "OrderID")
+
+
+def _lines(tables: SourceTables, products: bool) -> DataFrame:
     lines = sale_lines(tables.order_details)
-    return lines if products is None else lines.join(products, "ProductID")
+    return lines.join(product_names(tables), "ProductID") if products else lines
 
 
-def _orders(tables: SourceTables, customers: DataFrame | None) -> DataFrame:
+def _orders(tables: SourceTables, customers: bool) -> DataFrame:
     orders = sale_orders(tables.order_headers)
-    return orders if customers is None else orders.join(customers, "CustomerID")
+    return orders.join(customer_names(tables), "CustomerID") if customers else orders
+
+
+def _with_category(sales: DataFrame, tables: SourceTables) -> DataFrame:
+    """Name the categories last: shuffles carry only their id, and no size estimate is inflated."""
+    named = sales.join(tables.categories, "CategoryID", "left")
+    return named.withColumn("Categorie", F.coalesce("CategoryName", F.lit(NO_CATEGORY)))

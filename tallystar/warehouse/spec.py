@@ -89,9 +89,7 @@ class TableSpec:
 
     def to_quarantined(self, rejected: DataFrame, load_time: datetime) -> DataFrame:
         """Keep rejected candidates as they came, with `reasons` like `City:too_wide`."""
-        labels = [
-            F.when(rule.is_broken(), f"{rule.column}:{rule.reason}") for rule in self.rules
-        ]
+        labels = [F.when(rule.is_broken(), f"{rule.column}:{rule.reason}") for rule in self.rules]
         return rejected.withColumns(
             {"reasons": F.concat_ws(",", *labels), "load_time": wall_clock(load_time)}
         )

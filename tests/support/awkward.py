@@ -1,7 +1,7 @@
 """A small random source that is as awkward as the schemas allow.
 
-All names, numbers and corrupted values here are made up for the tests. Values come from short lists,
-so that nulls, ties, copies, namesakes and dangling keys are the rule and not the exception.
+All names, numbers and corrupted values here are made up for the tests. Values come from short
+lists, so that nulls, ties, copies, namesakes and dangling keys are the rule and not the exception.
 """
 
 import random

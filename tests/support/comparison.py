@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tallystar.sources.schemas import SOURCE_SCHEMAS
-from tallystar.sql_definitions import sql_definitions
+from tallystar.sql_definitions import sql_definitions, with_shared_views
 
 
 def run_sql(sql: str, folder: Path | str) -> pa.Table:
@@ -18,10 +18,16 @@ def run_sql(sql: str, folder: Path | str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SOURCE_SCHEMAS:
             path = Path(folder, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(statement: str, folder: Path | str) -> list[tuple]:
+    """The rows of a statement that may use the shared views."""
+    return _rows(run_sql(with_shared_views(statement), folder))
+
+
 def assert_matches_definition(frame: DataFrame, name: str, folder: Path | str) -> None:
     """Compare a query's result with its SQL definition."""
     assert_matches_sql(frame, sql_definitions()[name], folder)
@@ -52,7 +58,8 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 
 def _types(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, from_arrow_type(field.type, True).simpleString()) for field in table.schema]
+    types = (from_arrow_type(kind, prefer_timestamp_ntz=True) for kind in table.schema.types)
+    return list(zip(table.column_names, map(str, types), strict=True))
 
 
 def _rows(table: pa.Table) -> list[tuple]:
