@@ -91,6 +91,11 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     reload_months(store, tables, options.time, options.first_month, options.last_month)
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Gather the small files that a stream has appended to a table."""
+    open_store(spark, _locate(spark, options.warehouse)).compact(options.table)
+
+
 def _retired(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the folders of a warehouse that its newest versions no longer read."""
     store = open_store(spark, _locate(spark, options.warehouse))
@@ -174,6 +179,8 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--first-month", type=_month, metavar="YYYY-MM", required=True)
     backfill.add_argument("--last-month", type=_month, metavar="YYYY-MM")
 
+    command(_compact, "warehouse", "table", timed=False)
+
     retired = command(_retired, "warehouse", timed=False)
     retired.add_argument("--keep", type=int, default=2, help="versions to keep readable")
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.money import money_or_zero
+from tallystar.operators.frames import spread_out
 from tallystar.operators.joins import attach
-from tallystar.operators.series import day_span, fill_days
+from tallystar.operators.series import DaySpan, day_span
 from tallystar.scratch import materialize, pin
 from tallystar.sources import Source, open_source
 from tallystar.warehouse.sales import line_sales, revenue
@@ -32,18 +33,35 @@ def revenue_anomaly_detection(
     sales = line_sales(tables, customers=True, categories=True)
     sales = sales.withColumn("order_day", F.to_date("OrderDate"))
     daily = pin(sales.groupBy(*_SERIES, "order_day").agg(revenue()))
-    days = fill_days(daily, _SERIES, "order_day", day_span(daily, "order_day"))
+    established = (
+        spread_out(daily, *_SERIES)
+        .withColumn("sales_days", F.count("*").over(Window.partitionBy(*_SERIES)))
+        .where(F.col("sales_days") >= min_sales_days)
+    )
     unusual = materialize(
-        score_days(days)
-        .where((F.abs("score") > threshold) & (F.col("sales_days") >= min_sales_days))
-        .drop("sales_days")
+        _score_days(_with_idle_days(established, day_span(daily, "order_day")))
+        .where(F.abs("score") > threshold)
         .withColumn("direction", F.when(F.col("score") > 0, "spike").otherwise("drop"))
     )
     return attach(unusual, _main_movers(unusual, sales), [*_SERIES, "order_day"], "left")
 
 
-def score_days(days: DataFrame) -> DataFrame:
-    """Score every day of gap-free series, in which a day without sales has null revenue.
+def _with_idle_days(daily: DataFrame, span: DaySpan | None) -> DataFrame:
+    """Complete each month in which a series has sales; the added days have null revenue."""
+    first, last = span or (None, None)
+    months = daily.groupBy(*_SERIES, F.trunc("order_day", "month").alias("month")).agg(
+        F.map_from_entries(F.collect_list(F.struct("order_day", "ChiffreAffaires"))).alias("sold")
+    )
+    day = F.col("order_day")
+    return (
+        months.withColumn("order_day", F.explode(F.sequence("month", F.last_day("month"))))
+        .where(day.between(first, last))
+        .select(*_SERIES, day, F.col("sold")[day].alias("ChiffreAffaires"))
+    )
+
+
+def _score_days(days: DataFrame) -> DataFrame:
+    """Score every day by how far it is from normal for its series.
 
     Normal is the level of the month plus the effect of the weekday. Both are medians, so the days
     sought do not distort them, and both are taken on cube roots, which evens out the noise of busy
@@ -57,8 +75,7 @@ def score_days(days: DataFrame) -> DataFrame:
     level = F.avg(F.abs(normal)).over(series)
     spread = F.greatest(deviation * _MAD_TO_SIGMA, level * _LEAST_SPREAD)
     return (
-        days.repartition(*_SERIES)
-        .withColumn("root", F.cbrt(F.zeroifnull(amount)))
+        days.withColumn("root", F.cbrt(F.zeroifnull(amount)))
         .withColumn("normal", F.median(root).over(weekday))
         .withColumn("normal", normal + F.median(root - normal).over(month))
         .withColumn("normal", normal + F.median(root - normal).over(weekday))
@@ -68,7 +85,6 @@ def score_days(days: DataFrame) -> DataFrame:
             money_or_zero(amount).alias("ChiffreAffaires"),
             (normal**3).alias("expected_revenue"),
             F.try_divide(root - normal, spread).alias("score"),
-            F.count(amount).over(series).alias("sales_days"),
         )
     )
 

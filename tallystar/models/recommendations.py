@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallystar.clock import TRAINING_CUTOFF
 from tallystar.functions.dates import wall_clock
 from tallystar.operators.cooccurrence import frequent_pairs
+from tallystar.operators.frames import spread_out
 from tallystar.operators.joins import attach
 from tallystar.operators.numbering import number_rows, top_rows
 from tallystar.scratch import materialize
@@ -89,7 +90,7 @@ def _best_sellers(owned: DataFrame, voted: DataFrame, count: int) -> DataFrame:
         .agg((F.count("*") + count).alias("depth"))
         .join(served, "CustomerID", "anti")
         .withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_PLACES_PER_ROW))))
-        .repartition("CustomerID", "start")
+        .transform(spread_out, "CustomerID", "start")
         .select("CustomerID", F.explode(F.sequence("start", last_in_row)).alias("place"))
         .join(chart, "place")
         .select(*_PURCHASE, (-F.col("place")).alias("score"))

@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.operators.frames import spread_out
 from tallystar.operators.joins import attach
 from tallystar.operators.numbering import top_rows
 from tallystar.scratch import materialize
@@ -27,7 +28,9 @@ BLOCK_SIZE = 100
 
 def frequent_pairs(entries: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The items `first` < `second` that share at least `min_baskets`, counted in `baskets`."""
-    return _find_pairs(entries, [], min_baskets, block_size).counts
+    search = _PairSearch([], min_baskets, block_size)
+    counts, _ = search.run(entries, search.in_large_baskets(entries))
+    return counts
 
 
 def frequent_sets(entries: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -36,97 +39,107 @@ def frequent_sets(entries: DataFrame, min_baskets: int, block_size: int = BLOCK_
     Sets grow by one item per pass. Two frequent sets in one basket that differ only in their last
     item make an occurrence of the next larger set, so each pass is again a search for pairs.
     """
-    stem: list[str] = []
+    search = _PairSearch([], min_baskets, block_size)
+    large = search.in_large_baskets(entries)
     levels = []
     while True:
-        occurrences = _find_pairs(entries, stem, min_baskets, block_size).occurrences
-        stem = [*stem, f"item_{len(stem) + 1}"]
-        entries = materialize(occurrences.withColumnsRenamed({"first": stem[-1], "second": "item"}))
-        counts = entries.groupBy(*stem, "item").agg(F.count("*").alias("baskets"))
-        levels.append(counts.select(F.array(*stem, "item").alias("items"), "baskets"))
-        # A larger set needs each of its subsets, one per item, to be frequent at this size.
-        if entries.count() < (len(stem) + 2) * min_baskets:
+        counts, meetings = search.run(entries, large)
+        levels.append(counts.select(F.array(*search.pair).alias("items"), "baskets"))
+        # A set of n + 1 items can only be frequent if its n + 1 subsets of n items are.
+        if counts.count() <= len(search.pair):
             return reduce(DataFrame.unionByName, levels)
+        stem = [*search.stem, f"item_{len(levels)}"]
+        occurrences = meetings.join(counts, search.pair, "semi")
+        entries = materialize(occurrences.withColumnsRenamed({"first": stem[-1], "second": "item"}))
+        search = _PairSearch(stem, min_baskets, block_size)
+        if large is not None:
+            large = search.in_large_baskets(entries)
 
 
 @dataclass(frozen=True)
-class _Pairs:
-    """The frequent pairs with their `counts`, and their `occurrences` basket by basket."""
-
-    counts: DataFrame
-    occurrences: DataFrame
-
-
-def _find_pairs(
-    entries: DataFrame, stem: Sequence[str], min_baskets: int, block_size: int
-) -> _Pairs:
-    """Find the frequent pairs among the entries that agree in the `stem` columns."""
-    basket, pair = ["basket", *stem], [*stem, "first", "second"]
-    sizes = entries.groupBy(*basket).agg(F.count("*").alias("size"))
-    large = materialize(attach(entries, sizes.where(F.col("size") > block_size), basket))
-    if large.count() == 0:
-        meetings = _pairs_within(_blocks(entries, basket), basket)
-    else:
-        largest_first = [F.desc("size"), "basket"]
-        withheld = top_rows(large, min_baskets - 1, largest_first, per=[*stem, "item"])
-        small = entries.join(large.select(*basket), basket, "anti")
-        listed = _pairs_within(_blocks(small, basket), basket).unionByName(
-            _pairs_by_block(large.join(withheld, [*basket, "item"], "anti"), basket, block_size)
+class _PairSearch:
+    """A search for frequent pairs among the entries that agree in the `stem` columns."""
+
+    stem: Sequence[str]
+    min_baskets: int
+    block_size: int
+
+    @property
+    def basket(self) -> list[str]:
+        return ["basket", *self.stem]
+
+    @property
+    def pair(self) -> list[str]:
+        return [*self.stem, "first", "second"]
+
+    def in_large_baskets(self, entries: DataFrame) -> DataFrame | None:
+        """The entries of large baskets with their basket's `size`, or None if there are none."""
+        sizes = entries.groupBy(*self.basket).agg(F.count("*").alias("size"))
+        sizes = materialize(sizes.where(F.col("size") > self.block_size))
+        return None if sizes.isEmpty() else materialize(entries.join(sizes, self.basket))
+
+    def run(self, entries: DataFrame, large: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        """Return the frequent pairs' counts, and rows of basket and pair that include theirs."""
+        if large is None:
+            meetings = self._pairs_within(_blocks(entries, self.basket))
+            tallies = meetings.withColumn("baskets", F.lit(1))
+        else:
+            largest_first = [F.desc("size"), "basket"]
+            withheld = top_rows(large, self.min_baskets - 1, largest_first, [*self.stem, "item"])
+            small = entries.join(large, self.basket, "anti")
+            listed = self._pairs_within(_blocks(small, self.basket)).unionByName(
+                self._pairs_by_block(large.join(withheld, [*self.basket, "item"], "anti"))
+            )
+            candidates = materialize(self._candidates(listed, withheld))
+            hidden = self._hidden_meetings(candidates, large)
+            meetings = listed.unionByName(hidden)
+            tallies = candidates.unionByName(
+                hidden.withColumn("baskets", F.lit(1)), allowMissingColumns=True
+            )
+        counts = tallies.groupBy(*self.pair).agg(F.sum("baskets").alias("baskets"))
+        return materialize(counts.where(F.col("baskets") >= self.min_baskets)), meetings
+
+    def _pairs_within(self, blocks: DataFrame) -> DataFrame:
+        later_items = F.slice("items", F.col("position") + 2, F.size("items"))
+        firsts = blocks.select("*", F.posexplode("items").alias("position", "first"))
+        return firsts.select(*self.basket, "first", F.explode(later_items).alias("second"))
+
+    def _pairs_by_block(self, entries: DataFrame) -> DataFrame:
+        """List the pairs left in large baskets, with each pair of blocks as a unit of work."""
+        block = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / self.block_size))
+        blocks = _blocks(entries.withColumn("block", block), [*self.basket, "block"])
+        others = blocks.withColumnsRenamed({"block": "other_block", "items": "other_items"})
+        across = (
+            blocks.join(others, self.basket)
+            .where(F.col("block") < F.col("other_block"))
+            .transform(spread_out, *self.basket, "block", "other_block")
+            .select(*self.basket, "other_items", F.explode("items").alias("a"))
+            .select(*self.basket, "a", F.explode("other_items").alias("b"))
+            .selectExpr(*self.basket, "least(a, b) AS first", "greatest(a, b) AS second")
+        )
+        return self._pairs_within(blocks).unionByName(across)
+
+    def _candidates(self, listed: DataFrame, withheld: DataFrame) -> DataFrame:
+        """The listed pairs that may be frequent, with the baskets that are still `unchecked`."""
+        absences = withheld.groupBy(*self.stem, "item").agg(F.collect_list("basket"))
+        pairs = listed.groupBy(*self.pair).agg(F.count("*").alias("baskets"))
+        for side in ("first", "second"):
+            named = absences.toDF(*self.stem, side, f"{side}_absences")
+            pairs = attach(pairs, named, [*self.stem, side], "left")
+        both = ("first_absences", "second_absences")
+        most_hidden = F.least(*(F.zeroifnull(F.array_size(side)) for side in both))
+        return pairs.where(F.col("baskets") + most_hidden >= self.min_baskets).select(
+            *self.pair, "baskets", F.array_union(*both).alias("unchecked")
         )
-        candidates = listed.groupBy(*pair).agg(F.count("*").alias("listed"))
-        looked_up = _look_up(candidates, withheld, large, stem, min_baskets)
-        meetings = listed.unionByName(materialize(looked_up))
-    counts = meetings.groupBy(*pair).agg(F.count("*").alias("baskets"))
-    counts = counts.where(F.col("baskets") >= min_baskets)
-    return _Pairs(counts, attach(meetings, counts, pair, "semi"))
+
+    def _hidden_meetings(self, candidates: DataFrame, large: DataFrame) -> DataFrame:
+        """The unchecked baskets that do hold both items of their pair."""
+        meetings = candidates.select(*self.pair, F.explode("unchecked").alias("basket"))
+        for side in ("first", "second"):
+            present = large.withColumnRenamed("item", side)
+            meetings = meetings.join(present, [*self.basket, side], "semi")
+        return meetings
 
 
 def _blocks(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     return entries.groupBy(*keys).agg(F.sort_array(F.collect_list("item")).alias("items"))
-
-
-def _pairs_within(blocks: DataFrame, basket: Sequence[str]) -> DataFrame:
-    later_items = F.slice("items", F.col("position") + 2, F.size("items"))
-    firsts = blocks.select(*basket, "items", F.posexplode("items").alias("position", "first"))
-    return firsts.select(*basket, "first", F.explode(later_items).alias("second"))
-
-
-def _pairs_by_block(entries: DataFrame, basket: Sequence[str], block_size: int) -> DataFrame:
-    """List the pairs left in large baskets, with each pair of blocks as its own unit of work."""
-    block = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / block_size))
-    blocks = _blocks(entries.withColumn("block", block), [*basket, "block"])
-    others = blocks.withColumnsRenamed({"block": "other_block", "items": "other_items"})
-    across = (
-        blocks.join(others, basket)
-        .where(F.col("block") < F.col("other_block"))
-        .repartition(*basket, "block", "other_block")
-        .select(*basket, "other_items", F.explode("items").alias("one"))
-        .select(*basket, "one", F.explode("other_items").alias("other"))
-        .selectExpr(*basket, "least(one, other) AS first", "greatest(one, other) AS second")
-    )
-    return _pairs_within(blocks, basket).unionByName(across)
-
-
-def _look_up(
-    candidates: DataFrame,
-    withheld: DataFrame,
-    large: DataFrame,
-    stem: Sequence[str],
-    min_baskets: int,
-) -> DataFrame:
-    """Find the meetings that withholding hid, for the candidates that could become frequent."""
-    absences = withheld.groupBy(*stem, "item").agg(F.collect_list("basket").alias("absences"))
-    for side in ("first", "second"):
-        named = absences.withColumnsRenamed({"item": side, "absences": f"{side}_absences"})
-        candidates = attach(candidates, named, [*stem, side])
-    most_hidden = F.least(F.size("first_absences"), F.size("second_absences"))
-    meetings = candidates.where(F.col("listed") + most_hidden >= min_baskets).select(
-        *stem,
-        "first",
-        "second",
-        F.explode(F.array_union("first_absences", "second_absences")).alias("basket"),
-    )
-    for side in ("first", "second"):
-        present = large.withColumnRenamed("item", side)
-        meetings = meetings.join(present, ["basket", *stem, side], "semi")
-    return meetings

@@ -41,3 +41,12 @@ def measure(frame: DataFrame, **aggregates: Column) -> Row:
 def distinct_values(frame: DataFrame, value: Column | str) -> set:
     """Collect the non-null values of an expression that can only have few, such as months."""
     return set(measure(frame, found=F.collect_set(value)).found)
+
+
+def spread_out(frame: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out over all shuffle partitions, ahead of a step that multiplies them.
+
+    Left to itself, adaptive execution would pack them into few tasks by their present size.
+    """
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(partitions, *keys)

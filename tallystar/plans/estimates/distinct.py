@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystar.operators.frames import spread_out
 from tallystar.operators.series import day_span, fill_days, trailing_days
 from tallystar.sources import Source, StoreTarget, open_source, publish_table
 from tallystar.warehouse.sales import line_sales
@@ -73,7 +74,8 @@ def active_customers(sketches: DataFrame, periods: Sequence[int] = (30, 90)) ->
         for period in periods
     }
     return (
-        blocked.withColumns(estimates)
+        spread_out(blocked, "block")
+        .withColumns(estimates)
         .where(F.col("block") == own_block)
         .select("order_day", F.zeroifnull("order_count").alias("order_count"), *estimates)
     )

@@ -1,18 +1 @@
-WITH RECURSIVE accounts AS (
-    SELECT CustomerID AS id, nullif(lower(trim(CompanyName, ' ')), '') AS name,
-        nullif(lower(trim(PostalCode, ' ')), '') AS code,
-        nullif(lower(trim(Country, ' ')), '') AS land,
-        if(regexp_matches(Phone, '[1-9]'), regexp_replace(Phone, '[^0-9]', '', 'g'), NULL) AS digits
-    FROM customers
-),
-links AS (
-    SELECT a.id AS one, b.id AS other FROM accounts a JOIN accounts b USING (name, code, land)
-    UNION
-    SELECT a.id, b.id FROM accounts a JOIN accounts b USING (digits)
-),
-reach (id, reached) AS (
-    SELECT id, id FROM accounts
-    UNION
-    SELECT id, other FROM reach JOIN links ON one = reached
-)
-SELECT id AS CustomerID, min(reached) AS master_id, count(*) AS group_size FROM reach GROUP BY id
+SELECT * FROM account_groups

@@ -1,10 +1,8 @@
 """Tables in a SQL database, read and written in parallel over JDBC."""
 
-import string
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass, field
-from itertools import pairwise
 from threading import Lock
 from typing import Self
 
@@ -15,10 +13,13 @@ from pyspark.sql.types import StructField, StructType
 from tallystar.errors import IncompleteWriteError
 from tallystar.functions.money import is_finite
 from tallystar.operators.frames import conform
-from tallystar.sources.schemas import DOUBLE, TEXT, TIME
+from tallystar.sources.key_ranges import KeySpan, code_ranges, id_ranges
+from tallystar.sources.schemas import DOUBLE, MAX_WIDTH, TEXT, TIME
 
 _WRITE_ATTEMPTS = 3
-_CODE_ALPHABET = string.digits + string.ascii_uppercase
+
+# Some databases give `COUNT(*)` only 32 bits.
+_COUNT = "SUM(CAST(1 AS DECIMAL(19, 0)))"
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,8 @@ class Database:
         connections: How many connections one read or write may use at a time.
         batch_size: Rows per insert batch.
         quote: The character that encloses column names.
+        sized_text: Whether to create text columns as `VARCHAR` of their declared width, instead of
+            with the database's unbounded text type. Its `VARCHAR` must then hold Unicode.
     """
 
     spark: SparkSession
@@ -41,6 +44,7 @@ class Database:
     connections: int = 8
     batch_size: int = 1000
     quote: str = '"'
+    sized_text: bool = False
     # Tables are written one at a time, as creating them side by side can deadlock a database.
     _writing: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
@@ -66,9 +70,8 @@ class Database:
         return sorted(ours.get(name.casefold(), name) for name in found)
 
     def row_count(self, name: str) -> int:
-        """Have the database count a table, with a sum because `COUNT` has 32 bits in some."""
-        (count,) = self._first_row(name, "SUM(CAST(1 AS DECIMAL(19, 0)))")
-        return int(count or 0)
+        (count,) = self._aggregate(name, [_COUNT])
+        return count
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         """Read a table in parallel ranges of the schema's first column."""
@@ -90,6 +93,13 @@ class Database:
         """
         expected = frame.count()
         options = {"batchsize": self.batch_size, "numPartitions": self.connections, **self.options}
+        sized = [
+            f"{column.name} VARCHAR({column.metadata[MAX_WIDTH]})"
+            for column in frame.schema
+            if self.sized_text and MAX_WIDTH in column.metadata
+        ]
+        if sized:
+            options["createTableColumnTypes"] = ", ".join(sized)
         rows = frame.select(*(self._storable(column) for column in frame.schema))
         for _ in range(_WRITE_ATTEMPTS):
             with self._writing:
@@ -122,29 +132,23 @@ class Database:
         return conform(reader.jdbc(self.url, relation, predicates=ranges), schema)
 
     def _key_ranges(self, name: str, key: StructField) -> list[str]:
-        """Conditions that an index can serve, and of which every row meets exactly one."""
         column = self.column(key.name)
         if key.dataType == TEXT:
-            cuts = self._cuts(0, len(_CODE_ALPHABET))
-            initials = [f"{column} LIKE '{initial}%'" for initial in _CODE_ALPHABET]
-            below = [" OR ".join(initials[:cut]) for cut in cuts]
-        else:
-            low, high = self._first_row(name, f"MIN({column})", f"MAX({column})")
-            cuts = [] if low is None else self._cuts(int(low), int(high) + 1)
-            below = [f"{column} < {cut}" for cut in cuts]
-        if not below:
-            return ["1 = 1"]
-        inner = [f"({upper}) AND NOT ({lower})" for lower, upper in pairwise(below)]
-        return [below[0], *inner, f"NOT ({below[-1]})", f"{column} IS NULL"]
-
-    def _cuts(self, start: int, end: int) -> list[int]:
-        steps = range(self.connections)
-        return sorted({start + (end - start) * step // self.connections for step in steps})[1:]
-
-    def _first_row(self, name: str, *aggregates: str) -> tuple:
-        columns = ", ".join(f"{value} AS value_{at}" for at, value in enumerate(aggregates))
-        relation = f"(SELECT {columns} FROM {self.table(name)}) totals"
-        return tuple(self._reader().jdbc(self.url, relation).first())
+            return code_ranges(column, self.connections)
+
+        def span_of(condition: str) -> KeySpan:
+            aggregates = [f"MIN({column})", f"MAX({column})", _COUNT]
+            return KeySpan(*self._aggregate(name, aggregates, condition))
+
+        return id_ranges(column, self.connections, span_of)
+
+    def _aggregate(self, name: str, aggregates: list[str], condition: str = "1 = 1") -> list[int]:
+        """Have the database compute whole numbers over a table, with null as 0."""
+        sql = f"SELECT {', '.join(aggregates)} FROM {self.table(name)} WHERE {condition}"
+        with self._connection() as connection:
+            result = connection.createStatement().executeQuery(sql)
+            result.next()
+            return [result.getLong(position) for position in range(1, len(aggregates) + 1)]
 
     def _storable(self, column: StructField) -> Column:
         value = F.col(column.name)

@@ -24,6 +24,9 @@ FLAG = BooleanType()
 DATE = DateType()
 TIME = TimestampNTZType()
 
+# The key of a text column's metadata that holds its declared width.
+MAX_WIDTH = "max_width"
+
 TABLE_SCHEMAS = {
     "customers": schema_of(
         CustomerID=TEXT,

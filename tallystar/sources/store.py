@@ -177,6 +177,11 @@ class TableStore:
         except FileExistsError as error:
             raise ConcurrentUpdateError(f"{error} was published by another job") from error
 
+    def compact(self, name: str) -> None:
+        """Gather the many small folders that appends leave behind into one."""
+        with self.update() as update:
+            update.rewrite(name, update.read(name, partitions=()).hint("rebalance"), partitions=())
+
     def stream_checkpoint(self, name: str) -> str:
         """Where the stream that feeds a table keeps its progress: beside the table's data."""
         return self._root.locate(f"_streams/{name}")

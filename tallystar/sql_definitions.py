@@ -1,7 +1,8 @@
 """The queries restated in plain SQL, as documentation and as an independent check.
 
-Each statement lies beside its query's code as `<name>.sql`. It is written for DuckDB, reads the
-source tables by their names and may use the views of `warehouse/shared_views.sql`.
+Each statement lies beside its query's code as `<name>.sql`. Estimates and models have no statement
+of their own, but some for the exact figures that they are measured against. All are written for
+DuckDB, read the source tables by name and may use the views of `warehouse/shared_views.sql`.
 """
 
 from pathlib import Path
@@ -16,7 +17,7 @@ def with_shared_views(statement: str) -> str:
 
 
 def sql_definitions() -> dict[str, str]:
-    """Every statement by the name of its query, ready to run."""
+    """Every statement by name, ready to run."""
     return {
         path.stem: with_shared_views(path.read_text(encoding="utf-8"))
         for path in sorted(_PACKAGE.rglob("*.sql"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ class Rule:
     column: str
     reason: str
     test: Callable[[Column], Column]
+    width: int | None = None
 
     def is_broken(self) -> Column:
         return self.test(F.col(self.column))
@@ -40,6 +42,6 @@ def finite(column: str) -> Rule:
 def widths(**limits: int) -> list[Rule]:
     """Each column's text must fit its width in UTF-16 units. Text is never cut to fit."""
     return [
-        Rule(column, "too_wide", lambda text, width=width: wider_than(text, width))
+        Rule(column, "too_wide", partial(wider_than, width=width), width)
         for column, width in limits.items()
     ]

@@ -5,6 +5,9 @@ a shipper, a date and freight. Repeated lines all count. Text widths play no par
 has to fit a column.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +26,14 @@ def sale_lines(lines: DataFrame) -> DataFrame:
     return lines.where(line_is_complete()).withColumn("ChiffreAffaires", line_amount())
 
 
+def order_is_complete() -> Column:
+    """True for a header that has all that its lines need to be sales."""
+    return reduce(and_, map(F.isnotnull, REQUIRED_OF_ORDER))
+
+
 def sale_orders(headers: DataFrame) -> DataFrame:
     """The complete order headers, with the year and month of ordering as `Annee` and `Mois`."""
-    complete = headers.where(" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_OF_ORDER))
+    complete = headers.where(order_is_complete())
     return complete.withColumns({"Annee": F.year("OrderDate"), "Mois": F.month("OrderDate")})
 
 

@@ -1,5 +1,5 @@
 -- Views that the SQL definitions of all packages may use.
-WITH priced_lines AS (
+WITH RECURSIVE priced_lines AS (
     SELECT *,
         coalesce(Quantity IS NOT NULL AND UnitPrice IS NOT NULL AND isfinite(Discount), false)
             AS is_complete,
@@ -149,6 +149,27 @@ fact_versions AS (
 loaded_fact AS (
     SELECT * EXCLUDE (headers) FROM fact_versions WHERE headers = 'extracted'
 ),
+accounts AS (
+    SELECT CustomerID AS id, nullif(lower(trim(CompanyName, ' ')), '') AS name,
+        nullif(lower(trim(PostalCode, ' ')), '') AS code,
+        nullif(lower(trim(Country, ' ')), '') AS land,
+        if(regexp_matches(Phone, '[1-9]'), regexp_replace(Phone, '[^0-9]', '', 'g'), NULL) AS digits
+    FROM customers
+),
+account_links AS (
+    SELECT a.id AS one, b.id AS other FROM accounts a JOIN accounts b USING (name, code, land)
+    UNION
+    SELECT a.id, b.id FROM accounts a JOIN accounts b USING (digits)
+),
+account_reach (id, reached) AS (
+    SELECT id, id FROM accounts
+    UNION
+    SELECT id, other FROM account_reach JOIN account_links ON one = reached
+),
+account_groups AS (
+    SELECT id AS CustomerID, min(reached) AS master_id, count(*) AS group_size
+    FROM account_reach GROUP BY id
+),
 load_counts (table_name, rows_extracted, rows_loaded) AS (
     SELECT 'Dim_Client', (SELECT count(*) FROM customers), count(*) FROM loaded_customers
     UNION ALL

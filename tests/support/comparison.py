@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tallystar.sources.schemas import SOURCE_SCHEMAS
-from tallystar.sql_definitions import sql_definitions, with_shared_views
+from tallystar.sql_definitions import sql_definitions
 
 
 def run_sql(sql: str, folder: Path | str) -> pa.Table:
@@ -23,9 +23,9 @@ def run_sql(sql: str, folder: Path | str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def sql_rows(statement: str, folder: Path | str) -> list[tuple]:
-    """The rows of a statement that may use the shared views."""
-    return _rows(run_sql(with_shared_views(statement), folder))
+def defined_rows(name: str, folder: Path | str) -> list[tuple]:
+    """The rows of one of the library's SQL definitions."""
+    return _rows(run_sql(sql_definitions()[name], folder))
 
 
 def assert_matches_definition(frame: DataFrame, name: str, folder: Path | str) -> None:

@@ -6,6 +6,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -14,10 +15,11 @@ from tallystar.operators.frames import literal_frame, schema_of
 from tallystar.plans.report.job import report_figures, write_sales_report
 from tallystar.sources import Database, open_source
 from tallystar.sources.schemas import BIGINT, TABLE_SCHEMAS, TEXT, TIME
-from tallystar.warehouse import warehouse_full_refresh
+from tallystar.warehouse import dim_shipper_load, warehouse_full_refresh
 from tallystar.warehouse.extract import extract_order_lines
 from tallystar.warehouse.star import DIM_EMPLOYEE, FACT_SALES
 from tests.support.comparison import assert_matches_definition, assert_same_rows, rows_of
+from tests.support.tables import write_source
 
 
 @pytest.fixture
@@ -46,10 +48,18 @@ def test_parallel_reads_return_every_row_once(spark, database, kind, keys):
     assert_same_rows(rows_of(database.read("numbers", schema)), zip(keys))
 
 
-def test_a_read_is_shared_evenly_among_the_connections(spark, database):
-    database.write("numbers", spark.range(100))
+def test_a_read_is_shared_evenly_despite_far_ids(spark, database):
+    database.write("numbers", spark.range(102).selectExpr("if(id < 100, id, id << 40) AS id"))
     read = database.read("numbers", schema_of(id=BIGINT))
-    assert rows_of(read.groupBy(F.spark_partition_id()).count(), "count") == [(25,)] * 4
+    sizes = rows_of(read.groupBy(F.spark_partition_id()).count(), "count")
+    assert sorted(sizes) == [(25,), (25,), (25,), (27,)]
+
+
+def test_text_columns_can_get_their_declared_widths(spark, database, tmp_path):
+    source = write_source(tmp_path, shippers=[{"ShipperID": 1, "CompanyName": "A", "Phone": "1"}])
+    dim_shipper_load(spark, source, replace(database, sized_text=True))
+    with pytest.raises(Py4JJavaError, match="to length 24"):
+        database.execute(f"""UPDATE Dim_Transporteur SET "Phone" = '{"1" * 25}'""")
 
 
 def test_times_are_stored_as_they_read_whatever_the_zone_of_the_jvm(spark, database):
@@ -95,7 +105,7 @@ def test_the_database_joins_lines_to_headers_under_its_own_table_names(database,
     ]
 
 
-def test_refresh_and_report_run_from_database_to_database(spark, database, awkward):
+def test_refresh_and_report_run_from_database_to_database(spark, spread, database, awkward):
     fill(database, awkward, TABLE_SCHEMAS)
     for _ in range(2):
         counts = warehouse_full_refresh(spark, database, database)

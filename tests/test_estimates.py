@@ -8,7 +8,7 @@ import pytest
 
 from tallystar.plans import estimates
 from tallystar.sources import open_source
-from tests.support.comparison import assert_same_rows, rows_of, sql_rows
+from tests.support.comparison import assert_same_rows, defined_rows, rows_of
 
 
 @pytest.fixture(params=["large", "awkward", "empty"])
@@ -21,24 +21,13 @@ def close_count(count):
 
 
 def test_distinct_counts(spark, source):
-    exact = sql_rows(
-        """SELECT if(grouping(Pays) = 1, 'total', 'country'), Pays, count(*),
-            count(DISTINCT OrderID), count(DISTINCT CustomerID), count(DISTINCT ProductID)
-        FROM named_sales GROUP BY ROLLUP (Pays)""",
-        source,
-    )
+    exact = defined_rows("exact_distinct_kpis", source)
     found = {row[:3]: row[3:] for row in rows_of(estimates.approx_distinct_kpis(spark, source))}
     assert found == {row[:3]: close_count(row[3:]) for row in exact}
 
 
 def test_rolling_active_customers(spark, source):
-    buyers = dict(
-        sql_rows(
-            """SELECT OrderDate::DATE, list(CustomerID) FROM order_headers
-            WHERE OrderDate IS NOT NULL AND CustomerID IS NOT NULL GROUP BY 1""",
-            source,
-        )
-    )
+    buyers = dict(defined_rows("daily_buyers", source))
 
     def active(day, period):
         days = (day - timedelta(back) for back in range(period))
@@ -52,13 +41,7 @@ def test_rolling_active_customers(spark, source):
 
 
 def test_basket_percentiles_are_order_values_of_about_the_right_rank(spark, source):
-    groups = sql_rows(
-        """SELECT Pays, Annee, list(value ORDER BY value) FROM (
-            SELECT Pays, Annee, OrderID, sum(amount) AS value
-            FROM sales JOIN buyers USING (CustomerID) GROUP BY ALL
-        ) GROUP BY ALL""",
-        source,
-    )
+    groups = defined_rows("sorted_order_values", source)
     found = {row[:2]: row[2:] for row in rows_of(estimates.approx_basket_quantiles(spark, source))}
     assert len(found) == len(groups)
     for country, year, values in groups:
@@ -72,7 +55,7 @@ def test_basket_percentiles_are_order_values_of_about_the_right_rank(spark, sour
 
 
 def test_frequent_products(spark, source):
-    counts = dict(sql_rows("SELECT ProductID, count(*) FROM order_details GROUP BY 1", source))
+    counts = dict(defined_rows("product_line_counts", source))
     total = sum(counts.values())
     found = rows_of(estimates.approx_frequent_products(spark, source))
     assert {row[0] for row in found} >= {key for key in counts if counts[key] >= 0.002 * total}
@@ -94,12 +77,7 @@ def test_frequent_products_among_far_more_than_the_sketch_can_track(spark, empty
 
 
 def test_sampled_revenue(spark, source):
-    years = sql_rows(
-        """SELECT Annee, count(*), sum(value), sum(pow(value, 2)) FROM (
-            SELECT Annee, OrderID, sum(amount) AS value FROM sales GROUP BY ALL
-        ) GROUP BY ALL""",
-        source,
-    )
+    years = defined_rows("yearly_order_moments", source)
     found = {row[0]: row[1:] for row in rows_of(estimates.sampled_revenue_estimate(spark, source))}
     assert len(found) == len(years)
     for year, count, revenue, squares in years:

@@ -5,19 +5,13 @@ from decimal import Decimal
 from fractions import Fraction
 
 from tallystar.plans.logistics import freight_allocation
-from tallystar.sql_definitions import with_shared_views
-from tests.support.comparison import assert_matches_sql, assert_same_rows, rows_of
+from tests.support.comparison import assert_matches_definition, assert_same_rows, rows_of
 from tests.support.tables import header, line, write_source
 
-PRODUCTS_OF_ORDERS = with_shared_views("""
-SELECT OrderID, ProductID, sum(amount)::DECIMAL(29, 4) AS ChiffreAffaires, Freight AS FraisTransport
-FROM sales GROUP BY ALL
-""")
-
 
 def test_every_share_is_within_one_unit_and_every_order_adds_up(spark, awkward):
     result = freight_allocation(spark, awkward)
-    assert_matches_sql(result.drop("allocated_freight"), PRODUCTS_OF_ORDERS, awkward)
+    assert_matches_definition(result.drop("allocated_freight"), "order_product_revenue", awkward)
     orders = defaultdict(list)
     for row in result.collect():
         orders[row.OrderID].append(row)

@@ -13,58 +13,19 @@ from pyspark.sql import functions as F
 from tallystar import models
 from tallystar.clock import TRAINING_CUTOFF
 from tallystar.sources import open_source
-from tests.support.comparison import assert_same_rows, rows_of, sql_rows
+from tests.support.comparison import assert_matches_definition, defined_rows, rows_of
 from tests.support.tables import header, line, write_source
 
-# Per model: the columns that name a row, its prediction, and SQL for the rows it must have.
+# Per model: the columns that name a row, its prediction, and the SQL for all its other columns.
 PREDICTIONS = {
-    models.late_shipment_prediction: (
-        ["OrderID"],
-        "late_probability",
-        """SELECT OrderID, ShippedDate >= RequiredDate + INTERVAL 24 HOUR FROM order_headers
-        WHERE RequiredDate IS NOT NULL AND OrderDate >= '2024-01-01'""",
-    ),
-    models.missing_freight_estimate: (
-        ["OrderID"],
-        "estimated_freight",
-        """SELECT OrderID, Freight FROM order_headers
-        WHERE Freight IS NULL OR OrderDate >= '2024-01-01'""",
-    ),
-    models.customer_churn_prediction: (
-        ["CustomerID"],
-        "churn_probability",
-        """SELECT CustomerID, count(*) FILTER (OrderDate < '2024-01-01') AS past, past = count(*)
-        FROM order_headers JOIN customers USING (CustomerID)
-        WHERE OrderDate < DATE '2024-01-01' + 180 GROUP BY 1 HAVING past > 0""",
-    ),
-    models.category_revenue_forecast: (
-        ["Categorie", "Mois"],
-        "forecast",
-        """SELECT Categorie, target, sum(if(Annee = 2024 AND Mois = target, amount, 0))
-        FROM (SELECT *, unnest(range(1, 8)) AS target FROM sales JOIN goods USING (ProductID))
-        GROUP BY 1, 2 HAVING min(Annee) < 2024""",
-    ),
-    models.missing_category_prediction: (
-        ["ProductID"],
-        "predicted_category",
-        """SELECT ProductID, if(CategoryName IS NULL, NULL, CategoryID)
-        FROM products LEFT JOIN categories USING (CategoryID)""",
-    ),
-    models.customer_segments: (
-        ["CustomerID"],
-        "segment",
-        """SELECT CustomerID, DATE '2024-08-15' - max(OrderDate)::DATE, count(DISTINCT OrderID),
-            sum(amount)
-        FROM sales JOIN buyers USING (CustomerID) GROUP BY 1""",
-    ),
+    models.late_shipment_prediction: (["OrderID"], "late_probability", "shipment_outcomes"),
+    models.missing_freight_estimate: (["OrderID"], "estimated_freight", "freight_outcomes"),
+    models.customer_churn_prediction: (["CustomerID"], "churn_probability", "churn_outcomes"),
+    models.category_revenue_forecast: (["Categorie", "Mois"], "forecast", "forecast_outcomes"),
+    models.missing_category_prediction: (["ProductID"], "predicted_category", "known_categories"),
+    models.customer_segments: (["CustomerID"], "segment", "customer_measures"),
 }
 
-PURCHASES = """
-SELECT CustomerID, ProductID, bool_or(OrderDate < '2024-01-01'), bool_or(OrderDate >= '2024-01-01')
-FROM order_lines JOIN buyers USING (CustomerID) JOIN goods USING (ProductID)
-WHERE Quantity > 0 GROUP BY ALL
-"""
-
 
 def table_of(frame):
     return frame.toArrow().to_pandas()
@@ -80,14 +41,13 @@ def area_under_curve(outcomes, scores):
 @pytest.mark.parametrize("model", PREDICTIONS)
 def test_every_due_row_gets_a_usable_prediction(spark, request, model, source):
     folder = request.getfixturevalue(source)
-    _, prediction, due_rows = PREDICTIONS[model]
+    _, prediction, known_columns = PREDICTIONS[model]
     result = model(spark, folder)
-    rows = rows_of(result)
-    assert result.columns[-1] == prediction
-    assert_same_rows([row[:-1] for row in rows], sql_rows(due_rows, folder))
-    assert all(math.isfinite(row[-1]) for row in rows)
+    assert_matches_definition(result.drop(prediction), known_columns, folder)
+    values = [value for (value,) in rows_of(result, prediction)]
+    assert all(map(math.isfinite, values))
     if prediction.endswith("probability"):
-        assert all(0 <= row[-1] <= 1 for row in rows)
+        assert all(0 <= value <= 1 for value in values)
 
 
 @pytest.mark.parametrize(
@@ -130,13 +90,7 @@ def test_churn_is_ranked_well_and_calibrated(spark, medium):
 
 
 def test_the_forecast_beats_last_years_monthly_average(spark, medium):
-    averages = dict(
-        sql_rows(
-            """SELECT Categorie, sum(amount) / 12 FROM sales JOIN goods USING (ProductID)
-            WHERE Annee = 2023 GROUP BY 1""",
-            medium,
-        )
-    )
+    averages = dict(defined_rows("naive_forecast", medium))
     months = table_of(models.category_revenue_forecast(spark, medium))
     actual = months.ChiffreAffaires.astype(float)
     naive_error = (actual - months.Categorie.map(averages)).abs().sum()
@@ -189,7 +143,7 @@ def test_five_distinct_customers_fill_five_segments_even_in_a_crowd(spark, tmp_p
 def purchases(folder):
     """What each customer bought before the cutoff, and the pairs bought from then on."""
     owned, later = {}, set()
-    for customer, product, before, after in sql_rows(PURCHASES, folder):
+    for customer, product, before, after in defined_rows("purchases_around_cutoff", folder):
         if before:
             owned.setdefault(customer, set()).add(product)
         if after:
@@ -226,14 +180,10 @@ def test_recommendations_beat_offering_the_best_sellers(spark, large):
 
 
 def test_lifetime_values_foretell_revenue_better_than_the_recent_past(spark, large):
-    revenues = sql_rows(
-        """SELECT CustomerID, sum(if(Annee = 2024, amount, 0)), sum(if(Annee < 2024, amount, 0))
-        FROM sales WHERE abs(OrderDate::DATE - DATE '2024-01-01' + 0.5) < 210 GROUP BY 1""",
-        large,
-    )
+    revenues = defined_rows("revenue_around_cutoff", large)
     valued = table_of(models.customer_lifetime_value(spark, large, TRAINING_CUTOFF, 30))
-    actual = valued.CustomerID.map({key: float(after) for key, after, _ in revenues}).fillna(0)
-    recent = valued.CustomerID.map({key: float(before) for key, _, before in revenues}).fillna(0)
+    actual = valued.CustomerID.map({key: after for key, _, after in revenues}).fillna(0)
+    recent = valued.CustomerID.map({key: before for key, before, _ in revenues}).fillna(0)
     assert (actual - valued.horizon_revenue).abs().sum() < (actual - recent).abs().sum()
     assert valued.horizon_revenue.sum() == pytest.approx(actual.sum(), rel=0.15)
     assert valued.lifetime_value.is_monotonic_decreasing

@@ -6,7 +6,7 @@ from tallystar.queries import QUERIES
 from tallystar.sql_definitions import sql_definitions
 from tests.support.comparison import assert_matches_definition
 
-pytestmark = pytest.mark.parametrize("name", sql_definitions())
+pytestmark = pytest.mark.parametrize("name", sorted(QUERIES.keys() & sql_definitions().keys()))
 
 
 def test_on_realistic_tables(spark, small, name):

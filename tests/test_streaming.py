@@ -7,7 +7,7 @@ from tallystar.queries import QUERIES
 from tallystar.sources import TableStore
 from tallystar.sources.filesystem import Folder
 from tallystar.streaming import stream_fact_load
-from tallystar.streaming.fact import STREAMED_QUARANTINE
+from tallystar.streaming.fact import STREAMED_FACT, STREAMED_QUARANTINE
 from tests.support.awkward import awkward_tables
 from tests.support.comparison import assert_matches_definition, rows_of
 from tests.support.tables import add_rows, header, line, write_source
@@ -62,6 +62,16 @@ def test_bad_lines_are_set_aside_once(spark, store, tmp_path):
     assert rows_of(quarantine, "ProductID", "reasons") == [(2, "Quantity:missing")]
 
 
+def test_a_stream_resumes_after_its_table_is_compacted(spark, store, tmp_path):
+    source = write_source(tmp_path / "source", order_headers=[header(1)])
+    for product in range(3):
+        add_rows(source, "order_details", [line(1, product)])
+        stream_fact_load(spark, source, store)
+        store.compact(STREAMED_FACT)
+    assert sorted(rows_of(store.read(STREAMED_FACT), "ProductID")) == [(0,), (1,), (2,)]
+    assert len(store.read(STREAMED_FACT).inputFiles()) == 1
+
+
 def test_a_stream_that_has_lost_its_checkpoint_stops(spark, example, store, tmp_path, monkeypatch):
     stream_fact_load(spark, example, store)
     monkeypatch.setattr(TableStore, "stream_checkpoint", lambda *_: str(tmp_path / "elsewhere"))
