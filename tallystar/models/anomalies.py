@@ -71,9 +71,10 @@ def _score_days(days: DataFrame) -> DataFrame:
     month = Window.partitionBy(*_SERIES, F.trunc("order_day", "month"))
     weekday = Window.partitionBy(*_SERIES, F.weekday("order_day"))
     amount, root, normal = F.col("ChiffreAffaires"), F.col("root"), F.col("normal")
-    deviation = F.median(F.when(amount.isNotNull(), F.abs(root - normal))).over(series)
-    level = F.avg(F.abs(normal)).over(series)
-    spread = F.greatest(deviation * _MAD_TO_SIGMA, level * _LEAST_SPREAD)
+    # Some weekdays see sales only now and then, so each weekday's own deviation counts too.
+    deviation = F.median(F.when(amount.isNotNull(), F.abs(root - normal)))
+    sigma = F.greatest(deviation.over(weekday), deviation.over(series)) * _MAD_TO_SIGMA
+    spread = F.greatest(sigma, F.avg(F.abs(normal)).over(series) * _LEAST_SPREAD)
     return (
         days.withColumn("root", F.cbrt(F.zeroifnull(amount)))
         .withColumn("normal", F.median(root).over(weekday))

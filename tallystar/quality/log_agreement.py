@@ -31,7 +31,7 @@ def change_log_agreement(
 
 
 def compare_with_log(table: DataFrame, log: DataFrame, as_of: datetime) -> DataFrame:
-    """Judge each key of `log`, which is the table's first column, by its last change up to `as_of`.
+    """Compare a table, keyed by its first column, with each key's last change up to `as_of`.
 
     The `finding` is `agrees`, `missing` from the table, `not_deleted` from it, or `differs`, in
     which case `columns` names where.

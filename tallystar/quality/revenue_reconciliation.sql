@@ -1,4 +1,4 @@
-WITH judged (outcome, OrderID, amount) AS (
+WITH classified (outcome, OrderID, amount) AS (
     SELECT 'no_header', OrderID, amount FROM priced_lines ANTI JOIN order_headers USING (OrderID)
     UNION ALL
     SELECT
@@ -16,5 +16,5 @@ WITH judged (outcome, OrderID, amount) AS (
 SELECT outcome, count(OrderID) AS line_count, count(DISTINCT OrderID) AS order_count,
     coalesce(sum(TRY_CAST(amount AS DECIMAL(19, 4))), 0)::DECIMAL(29, 4) AS amount
 FROM unnest(['no_header', 'quarantined', 'no_customer', 'no_product', 'reported']) o (outcome)
-LEFT JOIN judged USING (outcome)
+LEFT JOIN classified USING (outcome)
 GROUP BY outcome

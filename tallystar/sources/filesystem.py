@@ -25,8 +25,10 @@ class Folder:
             return []
         return sorted(child.getPath().getName() for child in self._system.listStatus(path))
 
-    def exists(self, relative: str) -> bool:
-        return self._system.exists(self._path(relative))
+    def last_match(self, pattern: str) -> str | None:
+        """The name that sorts last among the files that match a pattern."""
+        matches = self._system.globStatus(self._path(pattern))
+        return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, relative: str) -> str:
         stream = self._system.open(self._path(relative))

@@ -8,7 +8,6 @@ written last, names the folders that are current. Nothing is ever deleted here;
 
 import json
 import uuid
-from bisect import bisect_left
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -19,7 +18,7 @@ from pyspark.sql.types import StructType
 from tallystar.errors import ConcurrentUpdateError, MissingTableError
 from tallystar.operators.frames import literal_frame
 from tallystar.sources.filesystem import Folder
-from tallystar.sources.tables import Path
+from tallystar.sources.tables import FolderPath
 
 _VERSIONS = "_versions"
 
@@ -91,9 +90,9 @@ class Update(Snapshot):
         """Create a table or replace it whole."""
         self.tables[name] = self._save(name, frame, partition_by)
 
-    def append(self, name: str, frame: DataFrame, partition_by: str | None = None) -> None:
+    def append(self, name: str, frame: DataFrame) -> None:
         """Add rows to a table, creating it if need be."""
-        self._combine(name, self._save(name, frame, partition_by), dropped=[])
+        self._combine(name, self._save(name, frame, partition_by=None), dropped=[])
 
     def rewrite(
         self,
@@ -136,20 +135,14 @@ class Update(Snapshot):
 class TableStore:
     """A folder of Parquet tables with any number of readers and one writer at a time."""
 
-    def __init__(self, spark: SparkSession, path: Path):
+    def __init__(self, spark: SparkSession, path: FolderPath):
         self.spark = spark
         self._root = Folder(spark, str(path))
 
     def newest_version(self) -> int:
-        """The number of published versions, found by bisection as streams publish very many."""
-
-        def is_unpublished(version: int) -> bool:
-            return not self._root.exists(_manifest_path(version))
-
-        beyond = 1
-        while not is_unpublished(beyond):
-            beyond *= 2
-        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_unpublished)
+        """The number of the last published version, 0 without any."""
+        manifest = self._root.last_match(f"{_VERSIONS}/*.json")
+        return int(manifest.removesuffix(".json")) if manifest else 0
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The given version, by default the newest. An unused store has an empty one."""

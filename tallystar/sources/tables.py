@@ -12,7 +12,7 @@ from tallystar.operators.frames import conform
 from tallystar.session import allow_skew_splitting
 from tallystar.sources.schemas import SOURCE_SCHEMAS
 
-Path = str | os.PathLike
+FolderPath = str | os.PathLike
 
 
 class TableReader(Protocol):
@@ -26,7 +26,7 @@ class ParquetFolder:
     """A folder that holds each table as `<name>.parquet`, a file or a folder of files."""
 
     spark: SparkSession
-    path: Path
+    path: FolderPath
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{name}.parquet")
@@ -71,7 +71,7 @@ class SourceTables:
         return SourceTables(Frames(frames, self.reader))
 
 
-Source = Path | TableReader | SourceTables
+Source = FolderPath | TableReader | SourceTables
 
 
 def open_source(spark: SparkSession, source: Source) -> SourceTables:
@@ -79,4 +79,4 @@ def open_source(spark: SparkSession, source: Source) -> SourceTables:
     allow_skew_splitting(spark)
     if isinstance(source, SourceTables):
         return source
-    return SourceTables(ParquetFolder(spark, source) if isinstance(source, Path) else source)
+    return SourceTables(ParquetFolder(spark, source) if isinstance(source, FolderPath) else source)

@@ -8,14 +8,14 @@ from tallystar.session import allow_skew_splitting
 from tallystar.sources.catalog import Catalog
 from tallystar.sources.database import Database
 from tallystar.sources.store import Snapshot, TableStore
-from tallystar.sources.tables import Path
+from tallystar.sources.tables import FolderPath
 
 # Each kind has `update()`, whose block can `write` tables, and `snapshot()` to list and read them.
 Warehouse = TableStore | Database | Catalog
 WarehouseView = Snapshot | Database | Catalog
 
-Target = Path | Warehouse | None
-StoreTarget = Path | TableStore | None
+Target = FolderPath | Warehouse | None
+StoreTarget = FolderPath | TableStore | None
 
 
 def open_target(spark: SparkSession, target: Target) -> Warehouse:
@@ -23,7 +23,7 @@ def open_target(spark: SparkSession, target: Target) -> Warehouse:
     allow_skew_splitting(spark)
     if target is None:
         target = new_folder(spark, "warehouse")
-    return TableStore(spark, target) if isinstance(target, Path) else target
+    return TableStore(spark, target) if isinstance(target, FolderPath) else target
 
 
 def open_store(spark: SparkSession, target: StoreTarget) -> TableStore:

@@ -9,13 +9,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.clock import EXTRACT_TIME
-from tallystar.sources import ParquetFolder, Path, StoreTarget, open_source, open_store
+from tallystar.sources import FolderPath, ParquetFolder, StoreTarget, open_source, open_store
 from tallystar.streaming import fact, orders, revenue
 
 
 def stream_fact_load(
     spark: SparkSession,
-    source: Path,
+    source: FolderPath,
     target: StoreTarget = None,
     interval: str | None = None,
     load_time: datetime | None = EXTRACT_TIME,
@@ -28,7 +28,7 @@ def stream_fact_load(
 
 
 def stream_daily_revenue(
-    spark: SparkSession, source: Path, target: StoreTarget = None, interval: str | None = None
+    spark: SparkSession, source: FolderPath, target: StoreTarget = None, interval: str | None = None
 ) -> DataFrame:
     """Add new order lines to the revenue of their order day and category, however late."""
     tables, store = open_source(spark, source), open_store(spark, target)
@@ -38,7 +38,7 @@ def stream_daily_revenue(
 
 
 def stream_top_customers(
-    spark: SparkSession, source: Path, target: StoreTarget = None, interval: str | None = None
+    spark: SparkSession, source: FolderPath, target: StoreTarget = None, interval: str | None = None
 ) -> DataFrame:
     """Bring each country's ten best customers up to date with new order lines."""
     tables, store = open_source(spark, source), open_store(spark, target)
@@ -48,7 +48,7 @@ def stream_top_customers(
 
 
 def stream_order_line_match(
-    spark: SparkSession, source: Path, target: StoreTarget = None, interval: str | None = None
+    spark: SparkSession, source: FolderPath, target: StoreTarget = None, interval: str | None = None
 ) -> DataFrame:
     """Match new order lines and new headers with each other and with those that came before."""
     folder, store = ParquetFolder(spark, source), open_store(spark, target)
@@ -58,7 +58,7 @@ def stream_order_line_match(
 
 
 def stream_order_state(
-    spark: SparkSession, source: Path, target: StoreTarget = None, interval: str | None = None
+    spark: SparkSession, source: FolderPath, target: StoreTarget = None, interval: str | None = None
 ) -> DataFrame:
     """Apply new order changes to a stored copy of the headers and return the live orders."""
     tables, store = open_source(spark, source), open_store(spark, target)
@@ -68,7 +68,7 @@ def stream_order_state(
 
 
 def stream_late_shipment_alerts(
-    spark: SparkSession, source: Path, target: StoreTarget = None, interval: str | None = None
+    spark: SparkSession, source: FolderPath, target: StoreTarget = None, interval: str | None = None
 ) -> DataFrame:
     """Raise one alert for each late shipment that new order changes show for the first time."""
     store = open_store(spark, target)
@@ -78,7 +78,7 @@ def stream_late_shipment_alerts(
 
 
 def stream_order_intake(
-    spark: SparkSession, source: Path, target: StoreTarget = None, interval: str | None = None
+    spark: SparkSession, source: FolderPath, target: StoreTarget = None, interval: str | None = None
 ) -> DataFrame:
     """Add newly entered orders to the sliding 24-hour totals of their shipper."""
     store = open_store(spark, target)

@@ -20,9 +20,10 @@ LATE_SHIPMENT_ALERTS = "Alertes_Retard"
 ORDER_INTAKE = "Entrees_Commandes"
 
 # Ids rise with time and most changes concern recent orders. Runs of consecutive ids therefore share
-# a partition, so that a batch rewrites few of them.
-_IDS_PER_RUN = 1 << 22
-_ORDER_PARTITIONS = 1024
+# a partition, so that a batch rewrites few of them. The first copy fixes the length of a run.
+_INITIAL_RUNS = 256
+_SHORTEST_RUN = 50_000
+_MOST_PARTITIONS = 1024
 
 
 def start_order_state(
@@ -36,22 +37,25 @@ def start_order_state(
     if ORDER_STATE not in store.snapshot():
         unchanged = {"ChangeID": F.lit(None), "ChangedAt": F.lit(None), "Operation": F.lit("I")}
         copy = conform(headers.withColumns(unchanged), LOG_SCHEMAS["order_updates"])
+        length = max(headers.count() // _INITIAL_RUNS, _SHORTEST_RUN)
         with store.update() as update:
-            update.write(ORDER_STATE, copy.withColumn("id_run", _id_run()), "id_run")
+            update.write(ORDER_STATE, copy.withColumn("id_run", _id_run(length)), "id_run")
+            update.note(ORDER_STATE, run_length=length)
 
     def apply(batch: DataFrame, update: Update) -> None:
+        id_run = _id_run(update.notes(ORDER_STATE)["run_length"])
         latest = materialize(latest_changes(batch, "OrderID"))
-        runs = distinct_values(latest, _id_run())
+        runs = distinct_values(latest, id_run)
         stored = update.read(ORDER_STATE, partitions=runs)
         winners = materialize(newer_changes(latest, stored.dropna(subset="ChangeID"), "OrderID"))
         orders = winners.unionByName(stored.join(winners, "OrderID", "anti"))
-        update.rewrite(ORDER_STATE, orders.withColumn("id_run", _id_run()), "id_run", runs)
+        update.rewrite(ORDER_STATE, orders.withColumn("id_run", id_run), "id_run", runs)
 
     return start_stream(changes, store, ORDER_STATE, apply, interval)
 
 
-def _id_run() -> Column:
-    return F.pmod(F.expr(f"OrderID div {_IDS_PER_RUN}"), F.lit(_ORDER_PARTITIONS))
+def _id_run(length: int) -> Column:
+    return F.pmod(F.expr(f"OrderID div {length}"), F.lit(_MOST_PARTITIONS))
 
 
 def live_orders(store: TableStore) -> DataFrame:

@@ -9,7 +9,7 @@ from tallystar.session import build_session
 from tallystar.sources import TableStore
 from tests.support.awkward import awkward_tables
 from tests.support.example import EXAMPLE
-from tests.support.settings import changed_settings
+from tests.support.settings import AS_IF_LARGE, changed_settings
 from tests.support.tables import write_source
 
 
@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "catalog"),
             "spark.sql.shuffle.partitions": "8",
@@ -38,12 +39,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def spread(spark):
     """Treat small inputs like large ones: many partitions and no automatic broadcast."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-    }
-    with changed_settings(spark, settings):
+    with changed_settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -166,6 +166,16 @@ def test_every_buyer_gets_five_new_products_or_all_there_are(spark, request, sou
         assert sorted(positions.values()) == list(range(1, min(5, len(eligible)) + 1))
 
 
+def test_later_purchases_do_not_affect_recommendations(spark, small):
+    tables = open_source(spark, small)
+    past_only = tables.replacing(order_headers=tables.order_headers.where("year(OrderDate) < 2024"))
+    one, other = (
+        rows_of(models.product_recommendations(spark, source).drop("bought_later"))
+        for source in (tables, past_only)
+    )
+    assert sorted(one) == sorted(other)
+
+
 def test_recommendations_beat_offering_the_best_sellers(spark, large):
     owned, later = purchases(large)
     buyers = Counter(product for products in owned.values() for product in products)

@@ -1,21 +1,27 @@
 """Every query that has a SQL definition returns exactly what that definition says."""
 
+from functools import partial
+
 import pytest
 
+from tallystar.concurrency import run_together
 from tallystar.queries import QUERIES
 from tallystar.sql_definitions import sql_definitions
 from tests.support.comparison import assert_matches_definition
+from tests.support.settings import AS_IF_LARGE, changed_settings
 
-pytestmark = pytest.mark.parametrize("name", sorted(QUERIES.keys() & sql_definitions().keys()))
-
-
-def test_on_realistic_tables(spark, small, name):
-    assert_matches_definition(QUERIES[name](spark, small), name, small)
 
+@pytest.fixture(scope="module")
+def spread_session(spark):
+    session = spark.newSession()
+    with changed_settings(session, AS_IF_LARGE):
+        yield session
 
-def test_on_awkward_rows_spread_over_partitions(spark, spread, awkward, name):
-    assert_matches_definition(QUERIES[name](spark, awkward), name, awkward)
 
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() & sql_definitions().keys()))
+def test_on_sample_awkward_and_empty_tables(spark, spread_session, small, awkward, empty, name):
+    def check(session, folder):
+        assert_matches_definition(QUERIES[name](session, folder), name, folder)
 
-def test_on_empty_tables(spark, empty, name):
-    assert_matches_definition(QUERIES[name](spark, empty), name, empty)
+    cases = [(spark, small), (spread_session, awkward), (spark, empty)]
+    run_together(spark, [partial(check, *case) for case in cases])
