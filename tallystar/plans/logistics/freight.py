@@ -1,14 +1,18 @@
 """Sharing an order's freight among its products."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallystar.functions.money import MONEY
+from tallystar.functions.money import MONEY, MONEY_TOTAL
 from tallystar.operators.joins import attach
 from tallystar.operators.windows import OrderedGroups, largest_group
 from tallystar.sources import Source, open_source
 from tallystar.warehouse.sales import revenue, sale_lines, sale_orders
 
+# Freight is shared out in whole units of the last decimal place.
+_UNIT = Decimal("0.0001")
 _UNITS_PER_EURO = 10_000
 
 
@@ -37,7 +41,8 @@ def freight_allocation(
         orders = sliced.groupBy("OrderID").agg(*(totals[name].alias(name) for name in totals))
         products = attach(sliced, orders, ["OrderID"])
     else:
-        whole_order = Window.partitionBy("OrderID")
+        by_product = Window.partitionBy("OrderID").orderBy("ProductID")
+        whole_order = by_product.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         products = products.withColumns({name: totals[name].over(whole_order) for name in totals})
     placed = in_order.totals_before(products, gain_before=F.col("gain"), products_before=F.lit(1))
 
@@ -54,11 +59,9 @@ def freight_allocation(
 
 def _portion(before: Column, own: Column, total: Column) -> Column:
     """The freight due to the weight `own`, which follows the weight `before`, out of `total`."""
-
-    def units(amount: Column) -> Column:
-        return (amount * _UNITS_PER_EURO).cast("decimal(30,0)")
+    units = (F.col("Freight") * _UNITS_PER_EURO).cast("decimal(19,0)")
 
     def due(weight: Column) -> Column:
-        return (units(F.col("Freight")) * units(weight) / units(total)).cast("decimal(20,0)")
+        return (units * weight.cast(MONEY_TOTAL) / total.cast(MONEY_TOTAL)).cast("decimal(19,0)")
 
-    return ((due(before + own) - due(before)) / _UNITS_PER_EURO).cast(MONEY)
+    return ((due(before + own) - due(before)) * _UNIT).cast(MONEY)

@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallystar.errors import MissingTableError
-from tallystar.plans.report import alltime_summary, summary, top_customer_share
+from tallystar.plans.report import alltime_summary, latest_summary_rows, summary, top_customer_share
 from tallystar.plans.report.job import write_sales_report
 from tallystar.sources import open_source, open_store
 from tallystar.warehouse import dim_customer_load, warehouse_full_refresh
-from tests.support.comparison import rows_of
+from tests.support.comparison import assert_same_rows, defined_rows, rows_of
 
 CRUMB = Decimal("0.0113")
 
@@ -87,3 +87,10 @@ def test_namesakes_are_one_customer(spark, example):
     tables = open_source(spark, example)
     renamed = tables.replacing(customers=tables.customers.withColumn("CompanyName", F.lit("Same")))
     assert rows_of(top_customer_share(spark, renamed)) == [(1, "Same", 400 + CRUMB, 1.0)]
+
+
+@pytest.mark.parametrize("count", [1, 3, 40])
+def test_the_latest_rows_are_those_of_the_whole_summary(spark, awkward, count):
+    whole = defined_rows("latest_summary_rows", awkward)
+    found = latest_summary_rows(spark, awkward, count=count)
+    assert_same_rows(rows_of(found), [row for row in whole if row[1] <= count])
