@@ -21,10 +21,10 @@ from tallystar.plans.report.job import write_sales_report
 from tallystar.quality.audit import audit_tables
 from tallystar.quality.orphans import stored_orphans
 from tallystar.queries import QUERIES
-from tallystar.session import build_session
-from tallystar.sources import Catalog, Database, open_source, open_store, open_target
+from tallystar.session import build_session, size_shuffles
+from tallystar.sources import Catalog, Database, ParquetFolder, open_source, open_store, open_target
 from tallystar.warehouse.refresh import warehouse_full_refresh
-from tallystar.warehouse.star import STAR_SCHEMA
+from tallystar.warehouse.star import FACT_SALES, STAR_SCHEMA
 
 _TABLES = {spec.name: spec for spec in STAR_SCHEMA}
 
@@ -41,8 +41,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallystar").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
+    size_shuffles(spark, _sales_bytes(spark, options))
     try:
-        options.run(SparkSession.getActiveSession() or build_session(), options)
+        options.run(spark, options)
     except JobError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -115,13 +117,27 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
             if name not in accepted:
                 raise JobError(f"{options.query} takes no --{name}")
             settings[name] = value
-    result = query(spark, _locate(spark, options.source), **settings)
+    source = _locate(spark, options.source)
+    if "interval" in accepted and not isinstance(source, str):
+        raise JobError("A stream reads from a folder")
+    result = query(spark, source, **settings)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(truncate=False)
 
 
+def _sales_bytes(spark: SparkSession, options: argparse.Namespace) -> int:
+    """The size of the largest table that a command reads, if that is in a folder."""
+    has_source = "source" in options
+    location = _locate(spark, options.source if has_source else options.warehouse)
+    if not isinstance(location, str):
+        return 0
+    if has_source:
+        return ParquetFolder(spark, location).size("order_details")
+    return open_store(spark, location).snapshot().size(FACT_SALES.name)
+
+
 def _locate(spark: SparkSession, location: str) -> str | Catalog | Database:
     if location.startswith("catalog:"):
         return Catalog(spark, location.removeprefix("catalog:"))

@@ -15,7 +15,7 @@ _SERIES = ("Pays", "Categorie")
 
 # Turns a median absolute deviation into the standard deviation of normally distributed values.
 _MAD_TO_SIGMA = 1.4826
-# However steady a series has been, it is allowed to vary by this share of its level.
+# However steady a series has been, it is allowed to vary by this share of its typical day.
 _LEAST_SPREAD = 0.02
 
 
@@ -64,28 +64,28 @@ def _score_days(days: DataFrame) -> DataFrame:
     """Score every day by how far it is from normal for its series.
 
     Normal is the level of the month plus the effect of the weekday. Both are medians, so the days
-    sought do not distort them, and both are taken on cube roots, which evens out the noise of busy
-    and quiet days and allows for negative revenue.
+    sought do not distort them. Both are taken on a scale that is linear up to the series' typical
+    day and logarithmic beyond, so that neither a small return nor one large order stands out.
     """
     series = Window.partitionBy(*_SERIES)
     month = Window.partitionBy(*_SERIES, F.trunc("order_day", "month"))
     weekday = Window.partitionBy(*_SERIES, F.weekday("order_day"))
-    amount, root, normal = F.col("ChiffreAffaires"), F.col("root"), F.col("normal")
+    amount, typical, size, normal = map(F.col, ("ChiffreAffaires", "typical", "size", "normal"))
     # Some weekdays see sales only now and then, so each weekday's own deviation counts too.
-    deviation = F.median(F.when(amount.isNotNull(), F.abs(root - normal)))
+    deviation = F.median(F.when(amount.isNotNull(), F.abs(size - normal)))
     sigma = F.greatest(deviation.over(weekday), deviation.over(series)) * _MAD_TO_SIGMA
-    spread = F.greatest(sigma, F.avg(F.abs(normal)).over(series) * _LEAST_SPREAD)
     return (
-        days.withColumn("root", F.cbrt(F.zeroifnull(amount)))
-        .withColumn("normal", F.median(root).over(weekday))
-        .withColumn("normal", normal + F.median(root - normal).over(month))
-        .withColumn("normal", normal + F.median(root - normal).over(weekday))
+        days.withColumn("typical", F.greatest(F.median(F.abs(amount)).over(series), F.lit(1.0)))
+        .withColumn("size", F.zeroifnull(F.signum(amount) * F.asinh(F.abs(amount) / typical)))
+        .withColumn("normal", F.median(size).over(weekday))
+        .withColumn("normal", normal + F.median(size - normal).over(month))
+        .withColumn("normal", normal + F.median(size - normal).over(weekday))
         .select(
             *_SERIES,
             "order_day",
             money_or_zero(amount).alias("ChiffreAffaires"),
-            (normal**3).alias("expected_revenue"),
-            F.try_divide(root - normal, spread).alias("score"),
+            (F.sinh(normal) * typical).alias("expected_revenue"),
+            ((size - normal) / F.greatest(sigma, F.lit(_LEAST_SPREAD))).alias("score"),
         )
     )
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructField, StructType
 
+from tallystar.session import shuffle_partitions
+
 
 def schema_of(**columns: DataType) -> StructType:
     """A schema of nullable columns, in the order given."""
@@ -48,5 +50,4 @@ def spread_out(frame: DataFrame, *keys: str) -> DataFrame:
 
     Left to itself, adaptive execution would pack them into few tasks by their present size.
     """
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(partitions, *keys)
+    return frame.repartition(shuffle_partitions(frame.sparkSession), *keys)

@@ -27,14 +27,9 @@ def product_pair_affinity(spark: SparkSession, source: Source, min_orders: int =
     for side in "ab":
         named = popularity.toDF(f"product_{side}", f"orders_{side}")
         pairs = attach(pairs, named, [f"product_{side}"])
-    confidence = F.col("pair_orders") / F.col("orders_a")
-    return pairs.withColumns(
-        {
-            "confidence_ab": confidence,
-            "confidence_ba": F.col("pair_orders") / F.col("orders_b"),
-            "lift": confidence * _basket_count(entries) / F.col("orders_b"),
-        }
-    )
+    both, a, b = (F.col(name).cast("double") for name in ("pair_orders", "orders_a", "orders_b"))
+    lift = both * _basket_count(entries) / (a * b)
+    return pairs.withColumns({"confidence_ab": both / a, "confidence_ba": both / b, "lift": lift})
 
 
 def frequent_product_sets(spark: SparkSession, source: Source, min_orders: int = 20) -> DataFrame:

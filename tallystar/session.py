@@ -5,6 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 _SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+# Parquet grows several times over in a shuffle. Beyond some number of partitions, though, keeping
+# track of them costs more than letting tasks spill.
+_PARQUET_BYTES_PER_PARTITION = 32 << 20
+_MOST_PARTITIONS = 200_000
 
 # These can only be chosen when a session starts.
 START_SETTINGS = {
@@ -51,3 +58,19 @@ def allow_skew_splitting(spark: SparkSession) -> None:
     which is exactly the shape of "join on the order, then count distinct orders".
     """
     set_default(spark, _SPLIT_SKEWED_JOINS, "true")
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Start shuffles with enough partitions for that much Parquet, unless a number has been chosen.
+
+    Adaptive execution merges partitions that turn out small, but never adds any.
+    """
+    needed = input_bytes // _PARQUET_BYTES_PER_PARTITION
+    chosen = spark.conf.get(_SHUFFLE_PARTITIONS, None)
+    if chosen is None and needed > shuffle_partitions(spark):
+        set_default(spark, _INITIAL_PARTITIONS, str(min(needed, _MOST_PARTITIONS)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions with which a shuffle starts."""
+    return int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(_SHUFFLE_PARTITIONS))

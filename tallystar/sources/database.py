@@ -163,6 +163,7 @@ class Database:
 
     @contextmanager
     def _connection(self) -> Iterator:
+        """Connect as Spark's tasks do, so that the same jars and options apply."""
         jvm = self.spark.sparkContext._jvm
         settings = jvm.PythonUtils.toScalaMap(dict(self.options))
         sql = jvm.org.apache.spark.sql

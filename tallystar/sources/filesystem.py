@@ -30,6 +30,11 @@ class Folder:
         matches = self._system.globStatus(self._path(pattern))
         return matches[-1].getPath().getName() if matches else None
 
+    def size(self, relative: str) -> int:
+        """The bytes in a file or folder; 0 if it does not exist."""
+        path = self._path(relative)
+        return self._system.getContentSummary(path).getLength() if self._system.exists(path) else 0
+
     def read_text(self, relative: str) -> str:
         stream = self._system.open(self._path(relative))
         try:

@@ -57,6 +57,10 @@ class Snapshot:
     def row_count(self, name: str) -> int:
         return self.read(name).count()
 
+    def size(self, name: str) -> int:
+        """The bytes that a table takes; 0 if it has not been loaded."""
+        return sum(map(self._root.size, self.tables[name].folders)) if name in self else 0
+
     def notes(self, name: str) -> dict:
         """What jobs have noted about a table since it was last replaced whole."""
         return dict(self.tables[name].notes) if name in self else {}

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tallystar.operators.frames import conform
 from tallystar.session import allow_skew_splitting
+from tallystar.sources.filesystem import Folder
 from tallystar.sources.schemas import SOURCE_SCHEMAS
 
 FolderPath = str | os.PathLike
@@ -31,6 +32,10 @@ class ParquetFolder:
     def read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{name}.parquet")
 
+    def size(self, name: str) -> int:
+        """The bytes that a table takes."""
+        return Folder(self.spark, str(self.path)).size(f"{name}.parquet")
+
     def stream(self, name: str, batch_bytes: int = 64 << 30) -> DataFrame:
         """Read a source table as a stream of its files. A backlog comes in bounded batches."""
         # As a pattern, the path may name one file as well as a folder.
