@@ -8,9 +8,11 @@ turns AS (
     QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY CustomerID ORDER BY ChangedAt)
 ),
 spans AS (
-    SELECT *, lead(ChangedAt) OVER (PARTITION BY CustomerID ORDER BY ChangedAt) AS DateFin FROM turns
+    SELECT *, lead(ChangedAt) OVER (PARTITION BY CustomerID ORDER BY ChangedAt) AS DateFin
+    FROM turns
 )
-SELECT CustomerID, row_number() OVER (PARTITION BY CustomerID ORDER BY ChangedAt)::INT AS version_no,
+SELECT CustomerID,
+    row_number() OVER (PARTITION BY CustomerID ORDER BY ChangedAt)::INT AS version_no,
     CompanyName, City, Country, ChangedAt AS DateDebut, DateFin, DateFin IS NULL AS Actif
 FROM spans WHERE Operation <> 'D'
 UNION ALL

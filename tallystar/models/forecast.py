@@ -46,15 +46,20 @@ def category_revenue_forecast(
 
 
 def _monthly_history(past_days: DataFrame, first_unknown: int, last: int) -> DataFrame:
-    """Every month from a category's first sale to `last`. Months to forecast have no `amount`."""
+    """Every month of a category up to `last`. Months to forecast have no `amount`.
+
+    It starts with the first month of regular sales, so that a mistyped year adds no empty decades.
+    """
     amount = F.col("ChiffreAffaires").cast("double")
     cap = F.median(F.abs(amount)).over(Window.partitionBy("Categorie")) * _DAY_CAP
     monthly = (
         past_days.withColumn("capped", F.greatest(-cap, F.least(cap, amount)))
         .groupBy("Categorie", "month")
-        .agg(F.sum("capped").alias("amount"))
+        .agg(F.sum("capped").alias("amount"), F.count("*").alias("days"))
+        .withColumn("usual_days", F.median("days").over(Window.partitionBy("Categorie")))
     )
-    starts = monthly.groupBy("Categorie").agg(F.min("month").alias("start"))
+    regular = monthly.where(F.col("days") * 2 >= F.col("usual_days"))
+    starts = regular.groupBy("Categorie").agg(F.min("month").alias("start"))
     return (
         starts.select("Categorie", F.explode(F.sequence("start", F.lit(last))).alias("month"))
         .join(monthly, ["Categorie", "month"], "left")

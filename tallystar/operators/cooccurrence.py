@@ -44,6 +44,7 @@ def frequent_sets(entries: DataFrame, min_baskets: int, block_size: int = BLOCK_
     levels = []
     while True:
         counts, meetings = search.run(entries, large)
+        counts = materialize(counts)
         levels.append(counts.select(F.array(*search.pair).alias("items"), "baskets"))
         # A set of n + 1 items can only be frequent if its n + 1 subsets of n items are.
         if counts.count() <= len(search.pair):
@@ -97,7 +98,7 @@ class _PairSearch:
                 hidden.withColumn("baskets", F.lit(1)), allowMissingColumns=True
             )
         counts = tallies.groupBy(*self.pair).agg(F.sum("baskets").alias("baskets"))
-        return materialize(counts.where(F.col("baskets") >= self.min_baskets)), meetings
+        return counts.where(F.col("baskets") >= self.min_baskets), meetings
 
     def _pairs_within(self, blocks: DataFrame) -> DataFrame:
         later_items = F.slice("items", F.col("position") + 2, F.size("items"))

@@ -14,7 +14,7 @@ from tallystar.operators.joins import attach
 from tallystar.operators.windows import value_distribution, value_ranks
 from tallystar.scratch import materialize
 from tallystar.sources import Source, SourceTables, open_source
-from tallystar.warehouse.sales import order_sales, revenue
+from tallystar.warehouse.sales import order_sales, revenue, total_by_customer
 
 SCORE_LEVELS = 5
 
@@ -22,9 +22,9 @@ SCORE_LEVELS = 5
 def revenue_by_customer(spark: SparkSession, source: Source) -> DataFrame:
     """Every customer name with its revenue, its rank and its share of all revenue."""
     tables = open_source(spark, source)
-    orders = order_sales(tables, customers=True, products=True)
+    accounts = total_by_customer(order_sales(tables, products=True), tables)
     amount = F.col("ChiffreAffaires")
-    customers = materialize(orders.groupBy("Client").agg(revenue()))
+    customers = materialize(accounts.groupBy("Client").agg(revenue()))
     total = measure(customers, total=F.sum(amount)).total
     ranks = value_ranks(customers, "revenue_rank", "ChiffreAffaires")
     ranked = attach(customers, ranks, ["ChiffreAffaires"])
@@ -63,8 +63,8 @@ def customer_rfm_scores(
         .agg(F.min("value"))
     )
     earned: dict[str, list[Column]] = defaultdict(list)
-    for measure, score, floor in floors.collect():
-        earned[measure].append(F.when(measures[measure] >= floor, score))
+    for name, score, floor in floors.collect():
+        earned[name].append(F.when(measures[name] >= floor, score))
     return customers.withColumns(
-        {measure: F.array_max(F.array(F.lit(1), *earned[measure])) for measure in measures}
+        {name: F.array_max(F.array(F.lit(1), *earned[name])) for name in measures}
     )

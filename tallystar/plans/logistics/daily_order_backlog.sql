@@ -5,8 +5,8 @@ WITH dated AS (
 ),
 grid AS (
     SELECT ShipperID,
-        unnest((SELECT generate_series(min(ordered), max(ordered), INTERVAL 1 DAY) FROM dated))::DATE
-            AS backlog_day
+        unnest((SELECT generate_series(min(ordered), max(ordered), INTERVAL 1 DAY) FROM dated))
+            ::DATE AS backlog_day
     FROM (SELECT DISTINCT ShipVia AS ShipperID FROM dated)
 )
 SELECT ShipperID, backlog_day, count(ordered) AS open_orders,

@@ -16,7 +16,7 @@ from tallystar.plans.report import charts, summary
 from tallystar.plans.report.headline import headline_figures, headline_labels
 from tallystar.plans.report.summary import MEASURES, NAMES, PERIOD
 from tallystar.sources import Source, open_source
-from tallystar.warehouse.sales import order_sales, revenue
+from tallystar.warehouse.sales import order_sales, revenue, total_by_customer
 
 
 def sales_star_lines(spark: SparkSession, source: Source) -> DataFrame:
@@ -110,14 +110,14 @@ def revenue_by_year(
     spark: SparkSession, source: Source, load_time: datetime = EXTRACT_TIME
 ) -> DataFrame:
     """Revenue per year on each time axis."""
-    by_order = charts.yearly_revenue(_named_orders(spark, source))
+    by_order = charts.yearly_revenue(_customer_totals(spark, source, "Annee"))
     both = _on_both_axes(by_order, Annee=F.lit(load_time.year))
     return both.groupBy("time_axis", "Annee").agg(revenue())
 
 
 def top_customer_share(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
     """The best customers by name and how their revenue divides among them."""
-    return charts.top_customers(_named_orders(spark, source), count)
+    return charts.top_customers(_customer_totals(spark, source), count)
 
 
 def revenue_by_category(spark: SparkSession, source: Source) -> DataFrame:
@@ -127,26 +127,25 @@ def revenue_by_category(spark: SparkSession, source: Source) -> DataFrame:
 
 def revenue_hierarchy(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue per country and per customer within it, with colour values for a tree map."""
-    return charts.country_tree(_named_orders(spark, source))
+    return charts.country_tree(_customer_totals(spark, source))
 
 
 def _star(spark: SparkSession, source: Source, load_time: datetime = EXTRACT_TIME) -> DataFrame:
     return summary.source_star(open_source(spark, source), load_time)
 
 
-def _named_orders(spark: SparkSession, source: Source) -> DataFrame:
+def _customer_totals(spark: SparkSession, source: Source, *per: str) -> DataFrame:
     tables = open_source(spark, source)
-    return order_sales(tables, customers=True, products=True)
+    return total_by_customer(order_sales(tables, products=True), tables, per=per)
 
 
 def _headline(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_source(spark, source)
     # An order has one customer, so the summary counts it once per product name and category.
-    times_counted = F.count_distinct(F.struct("Produit", "Categorie")).alias("NombreCommandes")
-    orders = order_sales(
-        tables, times_counted, customers=True, categories=True
-    )
-    return headline_figures(orders.withColumn("distinct_orders", F.lit(1)))
+    times_counted = F.count_distinct(F.struct("Produit", "Categorie")).alias("times_counted")
+    orders = order_sales(tables, times_counted, categories=True)
+    counts = F.sum("times_counted").alias("NombreCommandes"), F.count("*").alias("distinct_orders")
+    return headline_figures(total_by_customer(orders, tables, *counts))
 
 
 def _on_both_axes(by_order: DataFrame, **on_load_axis: Column) -> DataFrame:

@@ -9,8 +9,8 @@ amounts AS (
 ),
 labels AS (
     SELECT figure, (abs(units) + 50 * per) // (100 * per) AS cents,
-        if(units < 0 AND cents > 0, '-', '')
-            || ltrim(reverse(regexp_replace(reverse((cents // 100)::VARCHAR), '(...)', '\1,', 'g')), ',')
+        reverse(regexp_replace(reverse((cents // 100)::VARCHAR), '(...)', '\1,', 'g')) AS euros,
+        if(units < 0 AND cents > 0, '-', '') || ltrim(euros, ',')
             || printf('.%02d €', (cents % 100)::INT) AS label
     FROM amounts
 )

@@ -22,8 +22,11 @@ figures (section, label, sublabel, figure) AS (
     UNION ALL SELECT 'year', Annee::VARCHAR, NULL, sum(revenue) FROM summary GROUP BY Annee
     UNION ALL SELECT 'category', Categorie, NULL, sum(revenue) FROM summary GROUP BY Categorie
     UNION ALL SELECT 'country_customer', Pays, Client, sum(revenue) FROM summary GROUP BY 2, 3
-    UNION ALL (SELECT 'top_customer', name, NULL, total FROM by_customer ORDER BY 4 DESC, 2 LIMIT 10)
-    UNION ALL (SELECT 'best_customer', name, NULL, total FROM by_customer ORDER BY 4 DESC, 2 LIMIT 1)
-    UNION ALL (SELECT 'best_country', name, NULL, total FROM by_country ORDER BY 4 DESC, 2 LIMIT 1)
+    UNION ALL
+    (SELECT 'top_customer', name, NULL, total FROM by_customer ORDER BY 4 DESC, 2 LIMIT 10)
+    UNION ALL
+    (SELECT 'best_customer', name, NULL, total FROM by_customer ORDER BY 4 DESC, 2 LIMIT 1)
+    UNION ALL
+    (SELECT 'best_country', name, NULL, total FROM by_country ORDER BY 4 DESC, 2 LIMIT 1)
 )
 SELECT section, label, sublabel, figure::DECIMAL(29, 4) AS value FROM figures

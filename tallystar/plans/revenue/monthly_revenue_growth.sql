@@ -4,7 +4,8 @@ WITH monthly AS (
 )
 SELECT this.ProductID, this.Annee, this.Mois, this.revenue AS ChiffreAffaires,
     coalesce(m.revenue, 0) AS previous_month, coalesce(y.revenue, 0) AS previous_year,
-    CASE WHEN y.revenue > 0 THEN (this.revenue - y.revenue)::DOUBLE / y.revenue END AS yearly_growth,
+    CASE WHEN y.revenue > 0 THEN (this.revenue - y.revenue)::DOUBLE / y.revenue END
+        AS yearly_growth,
     (sum(this.revenue) OVER (PARTITION BY this.ProductID, this.Annee ORDER BY this.Mois))
         ::DECIMAL(29, 4) AS year_to_date
 FROM monthly this

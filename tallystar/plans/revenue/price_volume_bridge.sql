@@ -14,7 +14,8 @@ paired AS (
 ),
 effects AS (
     SELECT Categorie, Annee, sum(r1) AS ChiffreAffaires, sum(r0) AS previous_revenue,
-        sum(if(comparable, sign(volume) * ((2 * abs(volume) + q0) // (2 * q0)), 0)) AS volume_effect,
+        sum(if(comparable, sign(volume) * ((2 * abs(volume) + q0) // (2 * q0)), 0))
+            AS volume_effect,
         sum(if(comparable, sign(price) * ((2 * abs(price) + q0) // (2 * q0)), 0)) AS price_effect,
         sum(if(comparable, 0, r1 - r0)) AS range_effect
     FROM paired

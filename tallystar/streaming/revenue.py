@@ -18,7 +18,7 @@ from tallystar.scratch import pin
 from tallystar.sources import SourceTables, TableStore
 from tallystar.sources.store import Update
 from tallystar.streaming.sink import start_stream
-from tallystar.warehouse.sales import line_sales, order_sales, revenue
+from tallystar.warehouse.sales import line_sales, order_sales, revenue, total_by_customer
 
 DAILY_REVENUE = "Ventes_Quotidiennes"
 CUSTOMER_REVENUE = "Ventes_Par_Client"
@@ -62,8 +62,8 @@ def start_top_customers(
     keys = ["Pays", "Client"]
 
     def rank(batch: DataFrame, update: Update) -> None:
-        orders = order_sales(_batch_tables(tables, batch), customers=True, products=True)
-        amounts = orders.select(*keys, "ChiffreAffaires")
+        orders = order_sales(_batch_tables(tables, batch), products=True)
+        amounts = total_by_customer(orders, tables).select(*keys, "ChiffreAffaires")
         if CUSTOMER_REVENUE in update:
             amounts = amounts.unionByName(update.read(CUSTOMER_REVENUE))
         update.write(CUSTOMER_REVENUE, amounts.groupBy(*keys).agg(revenue()))

@@ -5,6 +5,7 @@ a shipper, a date and freight. Repeated lines all count. Text widths play no par
 has to fit a column.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -85,6 +86,17 @@ def order_sales(
     ).join(_orders(tables, customers), "OrderID")
 
 
+def total_by_customer(
+    orders: DataFrame, tables: SourceTables, *measures: Column, per: Sequence[str] = ()
+) -> DataFrame:
+    """The revenue and `measures` of `orders` for each known customer, with `customer_names`.
+
+    Totals come first and names afterwards, so the join meets one row for even the busiest customer.
+    """
+    totals = orders.groupBy("CustomerID", *per).agg(revenue(), *measures)
+    return totals.join(customer_names(tables), "CustomerID")
+
+
 def _lines(tables: SourceTables, products: bool) -> DataFrame:
     lines = sale_lines(tables.order_details)
     return lines.join(product_names(tables), "ProductID") if products else lines

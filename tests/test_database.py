@@ -62,6 +62,15 @@ def test_text_columns_can_get_their_declared_widths(spark, database, tmp_path):
         database.execute(f"""UPDATE Dim_Transporteur SET "Phone" = '{"1" * 25}'""")
 
 
+def test_the_truncate_option_keeps_a_tables_own_definition(spark, database):
+    database.execute('CREATE TABLE numbers ("id" BIGINT PRIMARY KEY)')
+    for size in (5, 3):
+        replace(database, options={"truncate": "true"}).write("numbers", spark.range(size))
+    assert database.row_count("numbers") == 3
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        database.execute("INSERT INTO numbers VALUES 0")
+
+
 def test_times_are_stored_as_they_read_whatever_the_zone_of_the_jvm(spark, database):
     zones = spark.sparkContext._jvm.java.util.TimeZone
     usual = zones.getDefault()

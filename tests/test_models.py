@@ -97,6 +97,18 @@ def test_the_forecast_beats_last_years_monthly_average(spark, medium):
     assert (actual - months.forecast).abs().sum() < 0.8 * naive_error
 
 
+def test_steady_sales_are_forecast_despite_a_mistyped_year_and_quantity(spark, tmp_path):
+    days = [datetime(1922, 5, 5), *(datetime(2022, 1, 1) + timedelta(day) for day in range(730))]
+    source = write_source(
+        tmp_path,
+        products=[{"ProductID": 1}],
+        order_headers=[header(number, OrderDate=day) for number, day in enumerate(days)],
+        order_details=[*(line(number, 1) for number in range(731)), line(400, 1, Quantity=32767)],
+    )
+    forecasts = dict(rows_of(models.category_revenue_forecast(spark, source), "Mois", "forecast"))
+    assert (forecasts[1], forecasts[2], forecasts[4]) == pytest.approx((310, 280, 300), rel=0.07)
+
+
 def test_categories_are_mostly_right(spark, medium):
     labelled = table_of(models.missing_category_prediction(spark, medium)).dropna()
     assert (labelled.known_category == labelled.predicted_category).mean() > 0.75

@@ -1,10 +1,9 @@
 """Every query that has a SQL definition returns exactly what that definition says."""
 
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tallystar.concurrency import run_together
 from tallystar.queries import QUERIES
 from tallystar.sql_definitions import sql_definitions
 from tests.support.comparison import assert_matches_definition
@@ -12,16 +11,23 @@ from tests.support.settings import AS_IF_LARGE, changed_settings
 
 
 @pytest.fixture(scope="module")
-def spread_session(spark):
-    session = spark.newSession()
-    with changed_settings(session, AS_IF_LARGE):
-        yield session
+def comparisons(request, spark, small, awkward, empty):
+    """Run the selected comparisons side by side, as each alone leaves most cores idle."""
+    spread = spark.newSession()
+    setups = {"sample": (spark, small), "awkward": (spread, awkward), "empty": (spark, empty)}
 
-
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() & sql_definitions().keys()))
-def test_on_sample_awkward_and_empty_tables(spark, spread_session, small, awkward, empty, name):
-    def check(session, folder):
+    def compare(name, tables):
+        session, folder = setups[tables]
         assert_matches_definition(QUERIES[name](session, folder), name, folder)
 
-    cases = [(spark, small), (spread_session, awkward), (spark, empty)]
-    run_together(spark, [partial(check, *case) for case in cases])
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    with changed_settings(spread, AS_IF_LARGE), ThreadPoolExecutor(6) as pool:
+        yield {case: pool.submit(compare, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() & sql_definitions().keys()))
+def test_query_matches_its_definition(comparisons, name, tables):
+    comparisons[name, tables].result()
