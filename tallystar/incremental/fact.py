@@ -80,6 +80,9 @@ def reload_months(
 
     A month in the range that no longer has sales is emptied. Orders without a date belong to no
     month, so every reload looks at them again for the quarantine.
+
+    `tables` must be no older than the changes already merged, and an order whose date has moved
+    since it was stored needs both of its months in the range.
     """
     in_scope = F.isnull("OrderDate") | _ordered_within(first_month, last_month)
     candidates = fact_candidates(tables.order_details, tables.order_headers.where(in_scope))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.dates import month_key
 from tallystar.functions.money import money_sum
 from tallystar.operators.changes import is_deletion, latest_changes
+from tallystar.operators.joins import attach
 from tallystar.sources import Source, open_source
 from tallystar.warehouse.sales import order_is_complete, revenue, sale_lines
 
@@ -27,7 +28,7 @@ def revenue_restatements(spark: SparkSession, source: Source) -> DataFrame:
     )
     old_month, new_month = F.col("old.month"), F.col("new_month")
     moved = after.join(before, "OrderID", "left").where(~old_month.eqNullSafe(new_month))
-    orders = sale_lines(tables.order_details).join(moved, "OrderID").groupBy(*moved.columns)
+    orders = attach(sale_lines(tables.order_details), moved, ["OrderID"]).groupBy(*moved.columns)
 
     loss = F.when(is_deletion(), "cancelled").when(new_month.isNull(), "invalidated")
     gain = F.when(F.isnull("old"), "arrived").when(old_month.isNull(), "repaired")

@@ -72,9 +72,7 @@ class Snapshot:
         partitions: Collection[int] | None = None,
     ) -> DataFrame:
         """Read a table, or only the folders that may hold rows of the given partitions."""
-        if name not in self:
-            raise MissingTableError(f"{self._root.locate(name)} has not been loaded")
-        table = self.tables[name]
+        table = self._table(name)
         schema = schema or StructType.fromJson(table.schema)
         folders = [self._root.locate(folder) for folder in table.folders_with(partitions)]
         if not folders:
@@ -82,6 +80,11 @@ class Snapshot:
         # A partition's value follows from its rows, so folder names are not turned into columns.
         return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
+    def _table(self, name: str) -> _Table:
+        if name not in self:
+            raise MissingTableError(f"{self._root.locate(name)} has not been loaded")
+        return self.tables[name]
+
 
 class Update(Snapshot):
     """The next version in the making. It reads its own writes; nobody else sees them yet.
@@ -111,7 +114,7 @@ class Update(Snapshot):
 
     def note(self, name: str, **notes) -> None:
         """Keep JSON values with a table, such as the last key or stream batch it has seen."""
-        table = self.tables[name]
+        table = self._table(name)
         self.tables[name] = replace(table, notes={**table.notes, **notes})
 
     def _combine(self, name: str, added: _Table, dropped: Collection[str]) -> None:

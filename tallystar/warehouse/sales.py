@@ -74,7 +74,7 @@ def order_sales(
     """One row per order with sales: its header, `ChiffreAffaires`, `QuantiteVendue`, `line_count`.
 
     `measures` are further aggregates of its lines, and the flags work as in `line_sales`. Lines are
-    totalled before they are shuffled, however many an order has.
+    totalled before they are shuffled by order, however many an order has.
     """
     lines = _lines(tables, products or categories)
     totals = (_with_category(lines, tables) if categories else lines).groupBy("OrderID")

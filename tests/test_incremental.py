@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallystar.clock import EXTRACT_TIME, MERGE_TIME
+from tallystar.errors import MissingTableError
 from tallystar.incremental import customer_summary, customers
 from tallystar.incremental.fact import merge_order_changes, month_totals, reload_months
 from tallystar.sources import open_source
@@ -82,6 +83,12 @@ def test_a_full_reload_forgets_the_changes_merged_before_it(spark, example, stor
     assert members(store)[0] == (1, "C1", "Atelier Nord", False)
 
 
+def test_changes_cannot_be_merged_before_the_first_load(store, log):
+    changes = log("customer_updates", ("D", {"CustomerID": "C1"}))
+    with pytest.raises(MissingTableError, match="Dim_Client"):
+        customers.merge_customer_changes(store, changes, MERGE_TIME)
+
+
 def test_a_placeholder_keeps_its_key_when_its_record_arrives(spark, example, store, log):
     dim_customer_load(spark, example, store)
     for _ in range(2):

@@ -67,7 +67,10 @@ def test_distinct_orders_reuse_the_partitioning_of_the_order_join(spark, spread,
     assert len(re.findall(r"Exchange hashpartitioning\([^)]*Client", plan)) == 1
 
 
-def test_hot_orders_customers_and_products_are_all_split(spark, spread, small, plan_of):
+@pytest.fixture
+def split_joins(spark, spread, small, plan_of):
+    """Run a query with one key on a third of the rows, and name the keys of the joins it split."""
+
     def hot_third(usual, name):
         return f"if(pmod(hash(id, '{name}'), 3) = 0, 1, {usual}) AS {name}"
 
@@ -86,13 +89,28 @@ def test_hot_orders_customers_and_products_are_all_split(spark, spread, small, p
         ),
         customers=rows.selectExpr(*(f"id AS {name}" for name in tables.customers.columns)),
     )
+    cancellations = source.order_headers.selectExpr(
+        "*", "OrderID AS ChangeID", "OrderDate AS ChangedAt", "'D' AS Operation"
+    )
+    source = source.replacing(order_updates=cancellations)
     tiny_limits = {
         "spark.sql.shuffle.partitions": "64",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
-    with changed_settings(spark, tiny_limits):
-        summary = report.monthly_summary(spark, source)
-        summary.toArrow()
-    split_joins = re.findall(r"Join\(skew=true\) \[(\w+)#", plan_of(summary))
-    assert {"OrderID", "CustomerID", "ProductID"} <= set(split_joins)
+
+    def run(name):
+        with changed_settings(spark, tiny_limits):
+            result = QUERIES[name](spark, source)
+            result.toArrow()
+        return set(re.findall(r"Join\(skew=true\) \[(?:coalesce\()?(\w+)#", plan_of(result)))
+
+    return run
+
+
+def test_hot_orders_customers_and_products_are_all_split(split_joins):
+    assert split_joins("monthly_summary") >= {"OrderID", "CustomerID", "ProductID"}
+
+
+def test_a_hot_order_is_split_when_it_meets_per_order_results(split_joins):
+    assert "OrderID" in split_joins("revenue_restatements")
