@@ -25,7 +25,11 @@ def group_leaders(memberships: DataFrame) -> DataFrame:
         .where(F.col("holders") > 1)
     )
     linked = attach(memberships, shared, ["key"]).where(F.col("id") != F.col("leader"))
-    links = materialize(linked.select("id", "leader"))
+    return link_leaders(materialize(linked.select("id", "leader")))
+
+
+def link_leaders(links: DataFrame) -> DataFrame:
+    """Like `group_leaders`, for a stored table of links from an `id` to a smaller `leader`."""
     while True:
         links = materialize(_small_star(_large_star(links.select("id", "leader"))))
         if not measure(links, moved=F.max("moved")).moved:
