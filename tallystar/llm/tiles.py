@@ -126,7 +126,8 @@ class _Bitmaps:
     def common(self, probes: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """How many shingles each of `rows` shares with its tile's probe."""
         own, other = self._words.positions(probes).values, self._words.positions(rows)
-        self._probed[self._words.values[own]] = self._masks[own]
+        # Two neighbouring tiles may own different bits of one word.
+        np.bitwise_or.at(self._probed, self._words.values[own], self._masks[own])
         both = self._probed[self._words.values[other.values]] & self._masks[other.values]
         self._probed[self._words.values[own]] = 0
         return other.sums(np.bitwise_count(both).astype(np.int64))
