@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallystar.incremental.progress import take_new_changes
 from tallystar.operators.changes import is_deletion
-from tallystar.operators.frames import distinct_values
+from tallystar.operators.joins import attach
 from tallystar.scratch import materialize
 from tallystar.sources import (
     Frames,
@@ -40,7 +40,7 @@ def build_customer_summary(store: TableStore, tables: SourceTables) -> None:
 
 
 def refresh_customer_summary(store: TableStore, lines: DataFrame, log: DataFrame) -> None:
-    """Correct the groups that changed orders leave or enter. Other months are not rewritten."""
+    """Correct the groups that changed orders leave or enter. No other group is written."""
     with store.update() as update:
         changes = take_new_changes(update, CUSTOMER_SUMMARY, log, "OrderID")
         if changes is None:
@@ -58,11 +58,12 @@ def refresh_customer_summary(store: TableStore, lines: DataFrame, log: DataFrame
         corrections = materialize(net)
         update.append(_CONTRIBUTIONS, corrections)
 
-        months = distinct_values(_with_month(corrections), "month")
-        groups = update.read(CUSTOMER_SUMMARY, partitions=months)
+        touched = corrections.select(*_GROUP).distinct()
+        groups = attach(update.read(CUSTOMER_SUMMARY), touched, _GROUP, "semi")
         corrected = _add_up(groups.unionByName(corrections.drop("OrderID")), *_GROUP)
         remaining = corrected.where(F.col("NombreCommandes") > 0)
-        update.rewrite(CUSTOMER_SUMMARY, _with_month(remaining), "month", months)
+        update.remove(CUSTOMER_SUMMARY, touched)
+        update.append(CUSTOMER_SUMMARY, _with_month(remaining), "month")
 
 
 def _contributions(tables: SourceTables) -> DataFrame:

@@ -31,6 +31,9 @@ def merge_customer_changes(
 
     A deletion deactivates the member and keeps its attributes. Any other change replaces them all,
     or adds a member. A change that breaks a rule of `spec` is quarantined instead.
+
+    Active members do not depend on how the log is cut into deliveries. A deleted member keeps what
+    was stored when its deletion was merged, so an update that came with or after that is not shown.
     """
     with store.update() as update:
         changes = take_new_changes(update, _NAME, log, "CustomerID")

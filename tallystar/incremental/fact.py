@@ -1,7 +1,8 @@
 """Changing the stored sales fact without reloading it.
 
-Both jobs keep the fact in one folder per order month and rewrite only the months they touch. A fact
-from a full load has no such folders yet, so the first run lays all of it out by month.
+A merge writes only the sales of the changed orders, which supersede their stored ones. A reload
+rewrites whole months and keeps the fact in one folder per order month. A fact from a full load has
+no such folders yet, so the first reload lays all of it out by month.
 """
 
 from datetime import datetime
@@ -11,15 +12,13 @@ from pyspark.sql import functions as F
 
 from tallystar.clock import EXTRACT_TIME, MERGE_TIME
 from tallystar.functions.dates import month_key, month_of_date_key, wall_clock
-from tallystar.incremental.progress import highest_key, take_new_changes
+from tallystar.incremental.progress import applied_changes, highest_key, take_new_changes
 from tallystar.operators.changes import is_deletion
-from tallystar.operators.frames import distinct_values
 from tallystar.operators.joins import attach
 from tallystar.operators.numbering import number_rows
 from tallystar.scratch import materialize
 from tallystar.sources import Source, SourceTables, StoreTarget, TableStore, open_source, open_store
 from tallystar.sources.schemas import TABLE_SCHEMAS
-from tallystar.sources.store import Update
 from tallystar.warehouse.checking import check_rows
 from tallystar.warehouse.refresh import fact_sales_load
 from tallystar.warehouse.star import FACT_SALES, fact_candidates
@@ -47,7 +46,7 @@ def merge_order_changes(
         if changes is None:
             return
         changed = changes.select("OrderID")
-        headers = changes.where(~is_deletion()).select(*TABLE_SCHEMAS["order_headers"].names)
+        headers = _new_headers(changes)
         held = materialize(_stored_lines(update.read(_NAME).join(changed, "OrderID", "semi")))
         offered = materialize(fact_candidates(lines, headers))
         rejected = FACT_SALES.is_rejected()
@@ -56,17 +55,14 @@ def merge_order_changes(
         held_orders = held.select("OrderID").distinct()
         arriving = attach(offered.where(~rejected), held_orders, ["OrderID"], "anti")
         entering = number_rows(arriving, "VenteID", first=last_key + 1)
-        staying = fact_candidates(held.drop("month"), headers).where(~rejected)
+        staying = fact_candidates(held, headers).where(~rejected)
         merged = FACT_SALES.to_stored(staying.unionByName(entering), load_time)
 
-        touched = held.select("month").union(headers.select(month_key("OrderDate")))
-        months = distinct_values(touched, "month")
-        others = update.read(_NAME, partitions=months).join(changed, "OrderID", "anti")
-        _rewrite_months(update, merged.unionByName(others), months, last_key + entering.count())
-
-        still_bad = update.read(_QUARANTINE).join(changed, "OrderID", "anti")
-        now_bad = FACT_SALES.to_quarantined(offered.where(rejected), load_time)
-        update.rewrite(_QUARANTINE, now_bad.unionByName(still_bad))
+        update.remove(_NAME, held_orders)
+        update.append(_NAME, _with_month(merged), "order_month")
+        update.note(_NAME, highest_key=last_key + entering.count())
+        update.remove(_QUARANTINE, changed)
+        update.append(_QUARANTINE, FACT_SALES.to_quarantined(offered.where(rejected), load_time))
 
 
 def reload_months(
@@ -81,24 +77,44 @@ def reload_months(
     A month in the range that no longer has sales is emptied. Orders without a date belong to no
     month, so every reload looks at them again for the quarantine.
 
-    `tables` must be no older than the changes already merged, and an order whose date has moved
-    since it was stored needs both of its months in the range.
+    Changes that have been merged are laid over the source's headers, so a reload never undoes them.
+    An order whose date has moved into or out of the range is reloaded under its new date alone. The
+    files of other months stay as they are even then.
     """
     in_scope = F.isnull("OrderDate") | _ordered_within(first_month, last_month)
-    candidates = fact_candidates(tables.order_details, tables.order_headers.where(in_scope))
-    checked = check_rows(FACT_SALES, candidates)
     months = range(first_month or 0, (last_month or 999_912) + 1)
+    in_range = order_month().between(months[0], months[-1])
     with store.update() as update:
+        headers = tables.order_headers
+        if (applied := applied_changes(update, _NAME)) is not None:
+            headers = headers.join(applied, "OrderID", "anti").unionByName(_new_headers(applied))
+        reloaded, is_loaded = headers.where(in_scope), _NAME in update
+        if is_loaded:
+            stored, set_aside = update.read(_NAME, partitions=months), update.read(_QUARANTINE)
+            held = stored.where(in_range).select("OrderID")
+            held = held.union(set_aside.where(in_scope).select("OrderID")).distinct()
+            moved_out = headers.where(~in_scope).join(held, "OrderID", "semi")
+            reloaded = materialize(reloaded.unionByName(moved_out))
+
+        checked = check_rows(FACT_SALES, fact_candidates(tables.order_details, reloaded))
         last_key = highest_key(update, FACT_SALES)
         sales, bad = checked.stored(load_time, last_key + 1), checked.quarantined(load_time)
-        if _NAME in update:
-            outside = ~order_month().between(months[0], months[-1])
-            sales = sales.unionByName(update.read(_NAME, partitions=months).where(outside))
-            bad = bad.unionByName(update.read(_QUARANTINE).where(~in_scope))
-        _rewrite_months(update, sales, months, last_key + checked.accepted_count)
+        if is_loaded:
+            elsewhere = update.read(_NAME).where(~in_range).select("OrderID")
+            moved_in = materialize(elsewhere.join(reloaded, "OrderID", "semi"))
+            if not moved_in.isEmpty():
+                update.remove(_NAME, moved_in)
+            sales = sales.unionByName(update.read(_NAME, partitions=months).where(~in_range))
+            bad = bad.unionByName(set_aside.where(~in_scope).join(reloaded, "OrderID", "anti"))
+        update.rewrite(_NAME, _with_month(sales), "order_month", months)
+        update.note(_NAME, highest_key=last_key + checked.accepted_count)
         update.rewrite(_QUARANTINE, bad)
 
 
+def _new_headers(changes: DataFrame) -> DataFrame:
+    return changes.where(~is_deletion()).select(*TABLE_SCHEMAS["order_headers"].names)
+
+
 def _ordered_within(first_month: int | None, last_month: int | None) -> Column:
     """A test on the bare order date, which a scan can use to skip files."""
     within = F.lit(True)
@@ -114,7 +130,7 @@ def _month_start(month: int) -> Column:
 
 
 def _stored_lines(sales: DataFrame) -> DataFrame:
-    """Stored sales as the order lines they came from, with their key and month."""
+    """Stored sales as the order lines they came from, with their key."""
     return sales.select(
         "VenteID",
         "OrderID",
@@ -122,13 +138,11 @@ def _stored_lines(sales: DataFrame) -> DataFrame:
         F.col("PrixUnitaire").alias("UnitPrice"),
         F.col("Quantite").alias("Quantity"),
         F.col("Remise").alias("Discount"),
-        order_month().alias("month"),
     )
 
 
-def _rewrite_months(update: Update, sales: DataFrame, months: range | set, last_key: int) -> None:
-    update.rewrite(_NAME, sales.withColumn("order_month", order_month()), "order_month", months)
-    update.note(_NAME, highest_key=last_key)
+def _with_month(sales: DataFrame) -> DataFrame:
+    return sales.withColumn("order_month", order_month())
 
 
 def month_totals(fact: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ It is kept in the same store and published with the table, and a full reload sta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.operators.changes import CHANGE_ORDER, latest_changes, newer_changes
+from tallystar.operators.changes import latest_changes, newer_changes
 from tallystar.scratch import materialize
 from tallystar.sources.store import Snapshot, Update
 from tallystar.warehouse.spec import BOOKKEEPING_PREFIX, TableSpec
@@ -18,22 +18,29 @@ def take_new_changes(update: Update, table: str, log: DataFrame, key: str) -> Da
     The changes count as applied once the update is published. That is what makes it harmless to
     merge a log twice, or to receive an old change in a later log.
     """
-    ledger = f"{BOOKKEEPING_PREFIX}changes_{table}"
-    changes = latest_changes(log, key)
-    applied = update.read(ledger) if update.notes(table).get("has_changes") else None
+    changes, applied = latest_changes(log, key), applied_changes(update, table)
     if applied is not None:
         changes = newer_changes(changes, applied, key)
     changes = materialize(changes)
     if changes.isEmpty():
         return None
-    versions = changes.select(key, *CHANGE_ORDER)
-    if applied is not None:
-        versions = versions.unionByName(applied.join(changes, key, "anti"))
-    update.write(ledger, versions)
+    if applied is None:
+        update.write(_ledger(table), changes)
+    else:
+        update.upsert(_ledger(table), changes, [key])
     update.note(table, has_changes=True)
     return changes
 
 
+def applied_changes(stored: Snapshot, table: str) -> DataFrame | None:
+    """The latest change of each key that has been merged since the table's full load, if any."""
+    return stored.read(_ledger(table)) if stored.notes(table).get("has_changes") else None
+
+
+def _ledger(table: str) -> str:
+    return f"{BOOKKEEPING_PREFIX}changes_{table}"
+
+
 def highest_key(stored: Snapshot, spec: TableSpec) -> int:
     """The highest surrogate key a table has ever used, so that a deleted one is not given again."""
     if spec.name not in stored:

@@ -51,12 +51,12 @@ def routed_pieces(texts: DataFrame, length: int, crowd: int) -> DataFrame:
     one chunk are sent once, and those of the later documents come with a null text instead.
     """
     crowded = _crowded_anchors(texts, length, crowd)
-    shared = settle(_shared_starts(texts, length, crowded))
-    return map_chunks(
-        texts.join(shared, "doc_id", "left"),
-        partial(_route, length=length, crowded=crowded),
-        "route long, doc_id long, start int, end int, text binary",
-    )
+    marked = texts.join(settle(_shared_starts(texts, length, crowded)), "doc_id", "left")
+    excerpt = partial(_excerpt, length=length, crowded=crowded)
+    # Stored before they are cut into overlapping pieces, so the shuffled corpus is freed first.
+    excerpts = settle(map_chunks(marked, excerpt, "doc_id long, start int, text binary"))
+    route = partial(_route, length=length, crowded=crowded)
+    return map_chunks(excerpts, route, "route long, doc_id long, start int, end int, text binary")
 
 
 def _cut(texts: Ragged, length: int) -> _Pieces:
@@ -131,17 +131,28 @@ def _shared_in_bucket(packets: pa.Table) -> pa.Table:
     return pa.table({"doc_id": ids, "start": starts}).filter(is_shared[first])
 
 
-def _route(chunk: pa.RecordBatch, length: int, crowded: HashFilter) -> Columns:
+def _excerpt(chunk: pa.RecordBatch, length: int, crowded: HashFilter) -> Columns:
+    """The stretches of each text that consist of pieces with a shared or crowded anchor."""
     data, shared = Ragged.from_bytes(chunk["text"]), Ragged.from_lists(chunk["starts"])
-    ids = chunk["doc_id"].to_numpy()
     pieces = _cut(data, length)
     is_shared = np.zeros(len(data.values), bool)
     is_shared[shared.values + shared.spread(data.offsets[:-1])] = True
-    in_crowd = crowded.admits(pieces.anchors)
+    wanted = is_shared[pieces.starts] | crowded.admits(pieces.anchors)
+    starts, stops = data.runs(covered(len(is_shared), pieces.starts[wanted], pieces.stops[wanted]))
+    rows = data.rows_at(starts)
+    return {
+        "doc_id": chunk["doc_id"].take(rows),
+        "start": starts - data.offsets[rows],
+        "text": slices(data.values, starts, stops + length - 1).to_bytes(),
+    }
+
 
+def _route(excerpts: pa.RecordBatch, length: int, crowded: HashFilter) -> Columns:
+    data, ids = Ragged.from_bytes(excerpts["text"]), excerpts["doc_id"].to_numpy()
+    pieces = _cut(data, length)
+    in_crowd = crowded.admits(pieces.anchors)
     step = np.where(in_crowd, 1, _WINDOWS_PER_PIECE)
-    counts = -((pieces.starts - pieces.stops) // step) * (in_crowd | is_shared[pieces.starts])
-    parts = ranges(np.zeros_like(counts), counts)
+    parts = ranges(np.zeros_like(step), -((pieces.starts - pieces.stops) // step))
     piece = parts.owners()
     starts = pieces.starts[piece] + parts.values * step[piece]
     ends = np.minimum(starts + step[piece], pieces.stops[piece]) + length - 1
@@ -154,10 +165,11 @@ def _route(chunk: pa.RecordBatch, length: int, crowded: HashFilter) -> Columns:
     text = slices(data.values, starts[sent], ends[sent]).to_bytes()
     starts, ends = np.append(starts[sent], late_starts), np.append(ends[sent], late_ends)
     rows = data.rows_at(starts)
+    shift = excerpts["start"].to_numpy()[rows] - data.offsets[rows]
     return {
         "route": np.append(routes[sent], mix(ids[rows[len(text) :]])),
         "doc_id": ids[rows],
-        "start": starts - data.offsets[rows],
-        "end": ends - data.offsets[rows],
+        "start": starts + shift,
+        "end": ends + shift,
         "text": pa.concat_arrays([text, pa.nulls(len(late_starts), text.type)]),
     }

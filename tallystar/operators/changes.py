@@ -30,13 +30,18 @@ def newer_changes(changes: DataFrame, applied: DataFrame, key: str) -> DataFrame
 
 
 def with_state_as_of(
-    events: DataFrame, changes: DataFrame, key: str, time: str, attributes: Sequence[str]
+    events: DataFrame,
+    changes: DataFrame,
+    key: str,
+    time: str,
+    attributes: Sequence[str],
+    event_id: str,
 ) -> DataFrame:
     """Give each event the `attributes` of its key's last change at or before the event's `time`.
 
     They arrive in the struct `as_of`, which is null without such a change. Events and changes are
     merged into one timeline instead of being paired, so the work is linear even for a key with very
-    many of both.
+    many of both. `event_id` lets the events of one instant be cut across tasks too.
     """
     states = changes.select(
         key,
@@ -48,6 +53,6 @@ def with_state_as_of(
     timeline = states.unionByName(
         events.withColumn("_is_event", F.lit(True)), allowMissingColumns=True
     )
-    groups = OrderedGroups([key], [time, "_is_event", "_change"])
+    groups = OrderedGroups([key], [time, "_is_event", "_change", event_id])
     known = groups.last_before(groups.split(timeline), as_of=F.col("_state"))
     return known.where("_is_event").select(*events.columns, "as_of")

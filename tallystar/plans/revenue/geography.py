@@ -16,10 +16,10 @@ def revenue_by_country_as_of(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_source(spark, source)
     orders = order_sales(tables, customers=True).selectExpr(
-        "CustomerID", "OrderDate", "Annee", "Pays AS Country", "ChiffreAffaires"
+        "OrderID", "CustomerID", "OrderDate", "Annee", "Pays AS Country", "ChiffreAffaires"
     )
     changes = tables.customer_updates.where(~is_deletion())
-    dated = with_state_as_of(orders, changes, "CustomerID", "OrderDate", ["Country"])
+    dated = with_state_as_of(orders, changes, "CustomerID", "OrderDate", ["Country"], "OrderID")
     country = F.when(F.isnull("as_of"), F.col("Country")).otherwise(F.col("as_of.Country"))
     moved = F.when(~country.eqNullSafe(F.col("Country")), F.col("ChiffreAffaires"))
     return dated.groupBy("Annee", country.alias("Pays")).agg(

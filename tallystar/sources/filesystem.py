@@ -43,7 +43,11 @@ class Folder:
             stream.close()
 
     def create_text(self, relative: str, text: str) -> None:
-        """Make a new file appear complete or not at all. Raises `FileExistsError` if it exists."""
+        """Make a new file appear complete or not at all. Raises `FileExistsError` if it exists.
+
+        Only on HDFS does the rename itself refuse to overwrite. On local disks and object stores,
+        two callers at the same instant can both succeed, and the later one's text stays.
+        """
         final = self._path(relative)
         draft = self._path(f"{relative}.{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft, False)

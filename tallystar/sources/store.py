@@ -4,15 +4,19 @@ Overwriting Parquet in place shows readers half a table and loses the old one if
 every write goes to a new folder, `<table>/<write id>/`, and a small manifest in `_versions/`,
 written last, names the folders that are current. Nothing is ever deleted here;
 `TableStore.retired_folders` lists what a retention policy may remove.
+
+Removing a few rows rewrites no file. It adds a list of their keys, and readers skip the older rows
+of those keys until `TableStore.compact` drops them for good.
 """
 
 import json
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallystar.errors import ConcurrentUpdateError, MissingTableError
@@ -21,15 +25,23 @@ from tallystar.sources.filesystem import Folder
 from tallystar.sources.tables import FolderPath
 
 _VERSIONS = "_versions"
+# A hidden column: how many removals its table had seen when a row was written. None counts as 0.
+_GENERATION = "_generation"
 
 
 @dataclass(frozen=True)
 class _Table:
-    """A manifest entry. `folders` maps each folder to its partition, or to None if it has none."""
+    """A manifest entry. `folders` maps each folder to its partition, or to None if it has none.
+
+    `removed` has one folder for each removal, with the values of `key` that it took out.
+    """
 
     schema: dict
     folders: dict[str, int | None]
     notes: dict = field(default_factory=dict)
+    key: list[str] = field(default_factory=list)
+    removed: list[str] = field(default_factory=list)
+    generation: int = 0
 
     def folders_with(self, partitions: Collection[int] | None) -> list[str]:
         return [
@@ -72,13 +84,31 @@ class Snapshot:
         partitions: Collection[int] | None = None,
     ) -> DataFrame:
         """Read a table, or only the folders that may hold rows of the given partitions."""
-        table = self._table(name)
-        schema = schema or StructType.fromJson(table.schema)
-        folders = [self._root.locate(folder) for folder in table.folders_with(partitions)]
+        return self._live_rows(name, schema, self._table(name).folders_with(partitions))
+
+    def _live_rows(
+        self, name: str, schema: StructType | None, folders: Sequence[str], **added: Column
+    ) -> DataFrame:
+        table = self.tables[name]
+        stored = StructType.fromJson(table.schema)
+        schema = schema or stored
         if not folders:
             return literal_frame(self.spark, [], schema)
+        if not table.removed:
+            return self._scan(folders, schema).withColumns(added)
+        key = [stored[column] for column in table.key]
+        columns = [*schema, *(column for column in key if column.name not in schema.names)]
+        rows = self._scan(folders, StructType(columns).add(_GENERATION, "integer"))
+        keys = self._scan(table.removed, StructType(key).add(_GENERATION, "integer"))
+        same_key = [rows[column].eqNullSafe(keys[column]) for column in table.key]
+        is_older = F.zeroifnull(rows[_GENERATION]) < keys[_GENERATION]
+        live = rows.withColumns(added).join(keys, [*same_key, is_older], "anti")
+        return live.select(*schema.names, *added)
+
+    def _scan(self, folders: Collection[str], schema: StructType) -> DataFrame:
         # A partition's value follows from its rows, so folder names are not turned into columns.
-        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+        paths = map(self._root.locate, folders)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def _table(self, name: str) -> _Table:
         if name not in self:
@@ -97,9 +127,27 @@ class Update(Snapshot):
         """Create a table or replace it whole."""
         self.tables[name] = self._save(name, frame, partition_by)
 
-    def append(self, name: str, frame: DataFrame) -> None:
+    def append(self, name: str, frame: DataFrame, partition_by: str | None = None) -> None:
         """Add rows to a table, creating it if need be."""
-        self._combine(name, self._save(name, frame, partition_by=None), dropped=[])
+        self._add(name, frame, partition_by, dropped=[])
+
+    def remove(self, name: str, keys: DataFrame) -> None:
+        """Take out the rows so far that equal one of `keys` in all its columns, nulls included.
+
+        Only the keys are written, so the cost follows the change and not the size of the table.
+        """
+        table = self._table(name)
+        if table.removed and table.key != keys.columns:
+            raise ValueError(f"Compact {name} before removing rows by another key than {table.key}")
+        generation = table.generation + 1
+        removed = [*table.removed, *self._save(name, keys.distinct(), None, generation).folders]
+        self.tables[name] = replace(table, key=keys.columns, removed=removed, generation=generation)
+
+    def upsert(self, name: str, frame: DataFrame, key: Sequence[str]) -> None:
+        """Add rows in place of those with the same `key`. The frame is read twice."""
+        if name in self:
+            self.remove(name, frame.select(*key))
+        self.append(name, frame)
 
     def rewrite(
         self,
@@ -110,23 +158,50 @@ class Update(Snapshot):
     ) -> None:
         """Replace what `read` returns for `partitions`. Other files and the table's notes stay."""
         dropped = self.tables[name].folders_with(partitions) if name in self else []
-        self._combine(name, self._save(name, frame, partition_by), dropped)
+        self._add(name, frame, partition_by, dropped)
+
+    def compact(self, name: str) -> None:
+        """Drop removed rows, and gather the small folders that appends leave behind.
+
+        Rows keep their partitions. Those are only rewritten if some rows have been removed.
+        """
+        table = self._table(name)
+        loose = table.folders_with(partitions=())
+        partitioned = [folder for folder, part in table.folders.items() if part is not None]
+        if loose:
+            self._add(name, self._live_rows(name, None, loose).hint("rebalance"), None, loose)
+        if partitioned and table.removed:
+            part = F.regexp_extract("_metadata.file_path", r"=(-?\d+)/[^/]+$", 1).cast("long")
+            rows = self._live_rows(name, None, partitioned, stored_partition=part)
+            self._add(name, rows, "stored_partition", partitioned)
+        self.tables[name] = replace(self.tables[name], removed=[])
 
     def note(self, name: str, **notes) -> None:
         """Keep JSON values with a table, such as the last key or stream batch it has seen."""
         table = self._table(name)
         self.tables[name] = replace(table, notes={**table.notes, **notes})
 
-    def _combine(self, name: str, added: _Table, dropped: Collection[str]) -> None:
+    def _add(
+        self, name: str, frame: DataFrame, partition_by: str | None, dropped: Collection[str]
+    ) -> None:
+        generation = self.tables[name].generation if name in self else 0
+        added = self._save(name, frame, partition_by, generation)
         current = self.tables.get(name, added)
         kept = {folder: part for folder, part in current.folders.items() if folder not in dropped}
-        self.tables[name] = replace(current, folders={**kept, **added.folders})
+        removed = current.removed if kept else []
+        self.tables[name] = replace(current, folders=kept | added.folders, removed=removed)
 
-    def _save(self, name: str, frame: DataFrame, partition_by: str | None) -> _Table:
+    def _save(
+        self, name: str, frame: DataFrame, partition_by: str | None, generation: int = 0
+    ) -> _Table:
         folder = f"{name}/{self.version:08d}-{uuid.uuid4().hex}"
+        columns = frame.drop(partition_by) if partition_by else frame
+        schema = columns.schema.toNullable().jsonValue()
+        if generation:
+            frame = frame.withColumn(_GENERATION, F.lit(generation))
         if partition_by is None:
             frame.write.parquet(self._root.locate(folder))
-            return _Table(frame.schema.toNullable().jsonValue(), {folder: None})
+            return _Table(schema, {folder: None})
         # Rebalancing gathers a small partition in one file and spreads a large one over many tasks.
         writer = frame.hint("rebalance", partition_by).write.partitionBy(partition_by)
         writer.parquet(self._root.locate(folder))
@@ -136,11 +211,15 @@ class Update(Snapshot):
             for child in self._root.children(folder)
             if child.startswith(prefix)
         }
-        return _Table(frame.drop(partition_by).schema.toNullable().jsonValue(), folders)
+        return _Table(schema, folders)
 
 
 class TableStore:
-    """A folder of Parquet tables with any number of readers and one writer at a time."""
+    """A folder of Parquet tables with any number of readers and one writer at a time.
+
+    A writer that finds its version already published is refused. That is a safeguard and no lock:
+    see `Folder.create_text`.
+    """
 
     def __init__(self, spark: SparkSession, path: FolderPath):
         self.spark = spark
@@ -178,9 +257,9 @@ class TableStore:
             raise ConcurrentUpdateError(f"{error} was published by another job") from error
 
     def compact(self, name: str) -> None:
-        """Gather the many small folders that appends leave behind into one."""
+        """Publish a version with the same rows in fewer files; see `Update.compact`."""
         with self.update() as update:
-            update.rewrite(name, update.read(name, partitions=()).hint("rebalance"), partitions=())
+            update.compact(name)
 
     def stream_checkpoint(self, name: str) -> str:
         """Where the stream that feeds a table keeps its progress: beside the table's data."""
@@ -199,7 +278,7 @@ class TableStore:
             tuple(folder.split("/")[:2])
             for snapshot in kept
             for table in snapshot.tables.values()
-            for folder in table.folders
+            for folder in (*table.folders, *table.removed)
         }
         return [
             self._root.locate(f"{name}/{write}")

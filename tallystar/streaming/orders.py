@@ -1,6 +1,6 @@
 """Tables that follow the stream of order changes, which come late, twice and out of order."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,8 +9,8 @@ from tallystar.functions.money import money_sum
 from tallystar.operators.changes import is_deletion, latest_changes, newer_changes
 from tallystar.operators.frames import conform, distinct_values
 from tallystar.operators.joins import attach
-from tallystar.scratch import materialize
-from tallystar.sources import TableStore
+from tallystar.scratch import pin
+from tallystar.sources import TableStore, publish_table
 from tallystar.sources.schemas import LOG_SCHEMAS, TABLE_SCHEMAS
 from tallystar.sources.store import Update
 from tallystar.streaming.sink import start_stream
@@ -19,12 +19,6 @@ ORDER_STATE = "Etat_Commandes"
 LATE_SHIPMENT_ALERTS = "Alertes_Retard"
 ORDER_INTAKE = "Entrees_Commandes"
 
-# Ids rise with time and most changes concern recent orders. Runs of consecutive ids therefore share
-# a partition, so that a batch rewrites few of them. The first copy fixes the length of a run.
-_INITIAL_RUNS = 256
-_SHORTEST_RUN = 50_000
-_MOST_PARTITIONS = 1024
-
 
 def start_order_state(
     changes: DataFrame, headers: DataFrame, store: TableStore, interval: str | None = None
@@ -32,32 +26,21 @@ def start_order_state(
     """Keep `Etat_Commandes` at each order's latest change, starting from a copy of `headers`.
 
     Deleted orders stay as markers, so that an older change cannot bring them back. Read the table
-    through `live_orders`.
+    through `live_orders`. A batch writes only the orders that it changes.
     """
     if ORDER_STATE not in store.snapshot():
         unchanged = {"ChangeID": F.lit(None), "ChangedAt": F.lit(None), "Operation": F.lit("I")}
         copy = conform(headers.withColumns(unchanged), LOG_SCHEMAS["order_updates"])
-        length = max(headers.count() // _INITIAL_RUNS, _SHORTEST_RUN)
-        with store.update() as update:
-            update.write(ORDER_STATE, copy.withColumn("id_run", _id_run(length)), "id_run")
-            update.note(ORDER_STATE, run_length=length)
+        publish_table(store, ORDER_STATE, copy)
 
     def apply(batch: DataFrame, update: Update) -> None:
-        id_run = _id_run(update.notes(ORDER_STATE)["run_length"])
-        latest = materialize(latest_changes(batch, "OrderID"))
-        runs = distinct_values(latest, id_run)
-        stored = update.read(ORDER_STATE, partitions=runs)
-        winners = materialize(newer_changes(latest, stored.dropna(subset="ChangeID"), "OrderID"))
-        orders = winners.unionByName(stored.join(winners, "OrderID", "anti"))
-        update.rewrite(ORDER_STATE, orders.withColumn("id_run", id_run), "id_run", runs)
+        applied = update.read(ORDER_STATE).where(F.isnotnull("ChangeID"))
+        winners = pin(newer_changes(latest_changes(batch, "OrderID"), applied, "OrderID"))
+        update.upsert(ORDER_STATE, winners, ["OrderID"])
 
     return start_stream(changes, store, ORDER_STATE, apply, interval)
 
 
-def _id_run(length: int) -> Column:
-    return F.pmod(F.expr(f"OrderID div {length}"), F.lit(_MOST_PARTITIONS))
-
-
 def live_orders(store: TableStore) -> DataFrame:
     """The headers that are not deleted, each with the id of the change it last took, if any."""
     orders = store.read(ORDER_STATE).where(~is_deletion())
@@ -103,7 +86,7 @@ def start_order_intake(
 
     def upsert(batch: DataFrame, update: Update) -> None:
         year = F.year("period_start")
-        periods = materialize(batch)
+        periods = pin(batch)
         years = distinct_values(periods, year)
         if ORDER_INTAKE in update:
             stored = update.read(ORDER_INTAKE, partitions=years)

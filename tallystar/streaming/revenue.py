@@ -1,7 +1,7 @@
 """Revenue totals that follow a stream of order lines.
 
 The stored totals are the state: each batch is totalled as a batch job, where hot orders, customers
-and products are split like anywhere else, and is then added to the partitions it touches.
+and products are split like anywhere else, and is then added to the totals it touches.
 """
 
 from collections.abc import Sequence
@@ -57,19 +57,23 @@ def start_top_customers(
     """Keep `Meilleurs_Clients` current: the customers with most revenue in each country.
 
     Returns can drop a leader below anyone else, so every customer's total is kept as well, in
-    `Ventes_Par_Client`.
+    `Ventes_Par_Client`. A batch writes the totals that it changes and ranks only their countries.
     """
     keys = ["Pays", "Client"]
 
     def rank(batch: DataFrame, update: Update) -> None:
         orders = order_sales(_batch_tables(tables, batch), products=True)
-        amounts = total_by_customer(orders, tables).select(*keys, "ChiffreAffaires")
+        gains = pin(total_by_customer(orders, tables).groupBy(*keys).agg(revenue()))
+        totals = gains
         if CUSTOMER_REVENUE in update:
-            amounts = amounts.unionByName(update.read(CUSTOMER_REVENUE))
-        update.write(CUSTOMER_REVENUE, amounts.groupBy(*keys).agg(revenue()))
-        best = top_rows(update.read(CUSTOMER_REVENUE), count, best_first("Client"), per=["Pays"])
-        ranking = best.select("Pays", "sort_position", "Client", "ChiffreAffaires")
-        update.write(TOP_CUSTOMERS, ranking)
+            earlier = attach(update.read(CUSTOMER_REVENUE), gains.select(*keys), keys, "semi")
+            totals = pin(gains.unionByName(earlier).groupBy(*keys).agg(revenue()))
+        update.upsert(CUSTOMER_REVENUE, totals, keys)
+        countries = gains.select("Pays").distinct()
+        rivals = attach(update.read(CUSTOMER_REVENUE), countries, ["Pays"], "semi")
+        best = top_rows(rivals, count, best_first("Client"), per=["Pays"])
+        ranking = pin(best.select("Pays", "sort_position", "Client", "ChiffreAffaires"))
+        update.upsert(TOP_CUSTOMERS, ranking, ["Pays"])
 
     return start_stream(lines, store, TOP_CUSTOMERS, rank, interval)
 

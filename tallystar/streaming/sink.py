@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallystar.errors import LostProgressError
+from tallystar.operators.frames import literal_frame
 from tallystar.session import set_default
 from tallystar.sources import TableStore
 from tallystar.sources.store import Update
@@ -28,8 +29,9 @@ def start_stream(
 ) -> StreamingQuery:
     """Start feeding `table`, resuming where its last run stopped.
 
-    `apply_batch` makes a micro-batch's writes; `table` must exist after it. With an `interval` such
-    as "1 minute" the stream runs until stopped. Without one it ends when it has caught up.
+    `apply_batch` makes a micro-batch's writes; `table` must exist after it. A new table starts from
+    an empty batch, so it can be read before any input arrives. With an `interval` such as
+    "1 minute" the stream runs until stopped. Without one it ends when it has caught up.
     """
 
     def commit(batch: DataFrame, number: int) -> None:
@@ -45,6 +47,10 @@ def start_stream(
             apply_batch(batch, update)
             update.note(table, query=query, batch=number)
 
+    if table not in store.snapshot():
+        with store.update() as update:
+            apply_batch(literal_frame(store.spark, [], stream.schema), update)
+
     # No row is ever dropped for being late, so state has to be able to outgrow the heap.
     set_default(stream.sparkSession, "spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

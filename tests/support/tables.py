@@ -59,3 +59,8 @@ def line(order: int, product: int, **values: object) -> dict:
 def change(number: int, time: str | datetime, operation: str, row: Mapping[str, object]) -> dict:
     """An entry of a change log."""
     return {"ChangeID": number, "ChangedAt": time, "Operation": operation, **row}
+
+
+def rows_on_disk(folder: Path) -> int:
+    """The rows in all Parquet files under a folder, whether or not they are still in use."""
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))

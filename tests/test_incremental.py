@@ -12,8 +12,8 @@ from tallystar.incremental.fact import merge_order_changes, month_totals, reload
 from tallystar.sources import open_source
 from tallystar.warehouse import dim_customer_load, fact_sales_load
 from tallystar.warehouse.star import DIM_CUSTOMER, FACT_SALES
-from tests.support.comparison import assert_matches_definition, rows_of
-from tests.support.tables import change, header, write_source
+from tests.support.comparison import assert_matches_definition, assert_same_rows, rows_of
+from tests.support.tables import change, header, line, rows_on_disk, write_source
 
 
 @pytest.fixture
@@ -120,7 +120,7 @@ def test_sales_keep_their_keys_and_move_through_the_quarantine(spark, example, s
     merge_order_changes(store, lines, repair, MERGE_TIME)
     assert sorted(sale_keys(store).values()) == [*sorted(survivors.values()), 9, 10]
     assert store.read(FACT_SALES.quarantine_name).isEmpty()
-    assert store.snapshot().read("Fact_Ventes", partitions=[202405]).inputFiles() == may
+    assert set(may) <= set(store.snapshot().read("Fact_Ventes", partitions=[202405]).inputFiles())
 
 
 def test_the_merged_fact_does_not_depend_on_how_the_log_is_delivered(spark, awkward, store):
@@ -155,3 +155,81 @@ def test_a_reload_replaces_its_months_and_leaves_the_files_of_others(spark, exam
     ]
     assert store.snapshot().read("Fact_Ventes", partitions=[202312]).inputFiles() == december
     assert len(set(sale_keys(store).values())) == 5
+
+
+def test_a_reload_keeps_the_changes_merged_before_it(spark, small, store):
+    def contents():
+        sales = store.read("Fact_Ventes").drop("VenteID", "DateChargement")
+        return rows_of(sales) + rows_of(store.read(FACT_SALES.quarantine_name).drop("load_time"))
+
+    tables = open_source(spark, small)
+    fact_sales_load(spark, tables, store)
+    merge_order_changes(store, tables.order_details, tables.order_updates, MERGE_TIME)
+    merged = contents()
+    for first_month in (202406, 202301):
+        reload_months(store, tables, MERGE_TIME, first_month)
+        assert_same_rows(contents(), merged)
+    merge_order_changes(store, tables.order_details, tables.order_updates, MERGE_TIME)
+    assert_same_rows(contents(), merged)
+
+
+def test_a_reload_stores_a_redated_order_exactly_once(spark, store, tmp_path):
+    def source(name, *dates):
+        freights = (10, 10, None, None, 10)
+        headers = [header(n, OrderDate=day, Freight=freights[n]) for n, day in enumerate(dates)]
+        lines = [line(number, 1) for number in range(5)]
+        return open_source(spark, write_source(tmp_path / name, order_headers=headers, order_details=lines))
+
+    may, june = "2024-05-30", "2024-06-02"
+    reload_months(store, source("old", may, june, may, june, may), EXTRACT_TIME)
+    may_files = store.snapshot().read("Fact_Ventes", partitions=[202405]).inputFiles()
+    swapped = source("new", june, may, june, may, may)
+    for _ in range(2):
+        reload_months(store, swapped, MERGE_TIME, 202406)
+        sales = store.read("Fact_Ventes")
+        assert sorted(rows_of(sales, "OrderID", "TempsID", "DateChargement")) == [
+            (0, 20240602, MERGE_TIME),
+            (1, 20240530, MERGE_TIME),
+            (4, 20240530, EXTRACT_TIME),
+        ]
+        set_aside = rows_of(store.read(FACT_SALES.quarantine_name), "OrderID", "OrderDate")
+        assert sorted(set_aside) == [(2, datetime(2024, 6, 2)), (3, datetime(2024, 5, 30))]
+        assert set(may_files) <= set(sales.inputFiles())
+
+
+def test_changing_one_order_in_every_month_writes_only_those(spark, store, tmp_path, log):
+    def order(number, **values):
+        day = datetime(2023, number % 12 + 1, 1)
+        return header(number, **{"OrderDate": day, "CustomerID": str(number), **values})
+
+    numbers = range(1_200)
+    headers, lines = list(map(order, numbers)), [line(number, 1) for number in numbers]
+    folder = write_source(tmp_path / "source", order_headers=headers, order_details=lines)
+    tables, names = open_source(spark, folder), ("Fact_Ventes", customer_summary.CUSTOMER_SUMMARY)
+    fact_sales_load(spark, tables, store)
+    customer_summary.build_customer_summary(store, tables)
+    files = {name: set(store.read(name).inputFiles()) for name in names}
+    before = rows_on_disk(tmp_path / "store")
+
+    changes = log("order_updates", *(("U", order(n, CustomerID="NEW")) for n in range(12)))
+    merge_order_changes(store, tables.order_details, changes, MERGE_TIME)
+    customer_summary.refresh_customer_summary(store, tables.order_details, changes)
+    assert rows_on_disk(tmp_path / "store") - before <= 12 * 10
+    for name in names:
+        stored = store.read(name)
+        assert files[name] <= set(stored.inputFiles())
+        assert (stored.count(), stored.where("CustomerID = 'NEW'").count()) == (1_200, 12)
+
+
+def test_a_deleted_member_keeps_what_was_stored_when_its_deletion_came(spark, example, store, log):
+    dim_customer_load(spark, example, store)
+    renamed = [("U", {"CustomerID": code, "CompanyName": "Renamed"}) for code in ("C1", "C2")]
+    deleted = [("D", {"CustomerID": code}) for code in ("C1", "C2")]
+    changes = log("customer_updates", *renamed, *deleted)
+    for delivery in ((1, 4), (2, 3)):
+        part = changes.where(F.col("ChangeID").isin(*delivery))
+        customers.merge_customer_changes(store, part, MERGE_TIME)
+    assert members(store)[:2] == [
+        (1, "C1", "Renamed", False),
+        (2, "C2", "Baltic Traders Limited", False),
+    ]

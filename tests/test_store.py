@@ -5,8 +5,10 @@ from types import SimpleNamespace
 import pytest
 
 from tallystar.errors import ConcurrentUpdateError, MissingTableError
+from tallystar.operators.frames import literal_frame, schema_of
 from tallystar.scratch import materialize, shared_folder
 from tallystar.sources import publish_table
+from tallystar.sources.schemas import BIGINT, TEXT
 
 
 def ids(frame):
@@ -85,3 +87,32 @@ def test_a_cluster_never_falls_back_to_a_folder_on_one_machine():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_removed_rows_stay_out_and_later_ones_of_their_key_count(spark, store):
+    def rows(*pairs):
+        return literal_frame(spark, pairs, schema_of(key=TEXT, id=BIGINT))
+
+    first_files = publish_table(store, "a", rows(("x", 1), ("x", 2), (None, 3), ("y", 4))).inputFiles()
+    with store.update() as update:
+        update.upsert("a", rows(("x", 5), (None, 6)), ["key"])
+        update.upsert("a", rows(("x", 7)), ["key"])
+        update.append("a", rows((None, 8)))
+        with pytest.raises(ValueError, match="another key"):
+            update.remove("a", spark.range(1))
+    assert ids(store.read("a")) == ids(store.snapshot().read("a", schema_of(id=BIGINT))) == [4, 6, 7, 8]
+    assert set(first_files) < set(store.read("a").inputFiles())
+    assert store.retired_folders(keep_versions=1) == []
+
+
+def test_compacting_folds_removals_in_and_keeps_partitions(spark, store):
+    with store.update() as update:
+        update.write("a", by_tens(spark, 8, 12), "tens")
+        update.append("a", spark.range(50, 52))
+    for gone in (9, 50):
+        with store.update() as update:
+            update.remove("a", spark.range(gone, gone + 1))
+        store.compact("a")
+    assert ids(store.read("a")) == [8, 10, 11, 51]
+    assert ids(store.snapshot().read("a", partitions=[1])) == [10, 11, 51]
+    assert len(store.read("a").inputFiles()) == 3

@@ -6,11 +6,12 @@ from pyspark.errors import StreamingQueryException
 from tallystar.queries import QUERIES
 from tallystar.sources import TableStore
 from tallystar.sources.filesystem import Folder
+from tallystar.sources.schemas import SOURCE_SCHEMAS
 from tallystar.streaming import stream_fact_load
 from tallystar.streaming.fact import STREAMED_FACT, STREAMED_QUARANTINE
 from tests.support.awkward import awkward_tables
 from tests.support.comparison import assert_matches_definition, rows_of
-from tests.support.tables import add_rows, header, line, write_source
+from tests.support.tables import add_rows, change, header, line, rows_on_disk, write_source
 
 STREAMED_TABLES = {
     "stream_fact_load": ["order_details"],
@@ -77,3 +78,32 @@ def test_a_stream_that_has_lost_its_checkpoint_stops(spark, example, store, tmp_
     monkeypatch.setattr(TableStore, "stream_checkpoint", lambda *_: str(tmp_path / "elsewhere"))
     with pytest.raises(StreamingQueryException, match="does not match its stored rows"):
         stream_fact_load(spark, example, store)
+
+
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_an_inbox_without_files_gives_an_empty_table(spark, empty, tmp_path, name):
+    for table in SOURCE_SCHEMAS.keys() - STREAMED_TABLES[name]:
+        add_rows(tmp_path, table, [])
+    (tmp_path / f"{STREAMED_TABLES[name][0]}.parquet").mkdir()
+    assert_matches_definition(QUERIES[name](spark, tmp_path), name, empty)
+
+
+@pytest.mark.parametrize(
+    ("name", "most_rows"), [("stream_order_state", 4), ("stream_top_customers", 26)]
+)
+def test_a_small_batch_writes_few_rows(spark, store, tmp_path, name, most_rows):
+    numbers = range(600)
+    source = write_source(
+        tmp_path / "source",
+        customers=[{"CustomerID": str(n), "CompanyName": str(n), "Country": str(n % 20)} for n in numbers],
+        products=[{"ProductID": 1}],
+        order_headers=[header(n << 20, CustomerID=str(n)) for n in numbers],
+        order_details=[line(n << 20, 1, Quantity=n) for n in numbers],
+    )
+    QUERIES[name](spark, source, store)
+    before = rows_on_disk(tmp_path / "store")
+    orders = (0, 599 << 20)
+    add_rows(source, "order_details", [line(order, 1, Quantity=-599 if order else 999) for order in orders])
+    add_rows(source, "order_updates", [change(order, "2024-09-01", "U", header(order)) for order in orders])
+    assert_matches_definition(QUERIES[name](spark, source, store), name, source)
+    assert rows_on_disk(tmp_path / "store") - before <= most_rows
