@@ -80,3 +80,8 @@ def money_per(amount: Column, count: Column) -> Column:
 def ratio(part: Column, whole: Column) -> Column:
     """`part / whole` as a double; null if the whole is 0."""
     return F.try_divide(part.cast("double"), whole.cast("double"))
+
+
+def log_scale(value: Column) -> Column:
+    """A scale that is linear from about -1 to 1 and logarithmic beyond. `sinh` undoes it."""
+    return F.signum(value) * F.asinh(F.abs(value))

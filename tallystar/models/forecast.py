@@ -1,19 +1,24 @@
-"""Monthly revenue per category from its trend and season."""
+"""Monthly revenue per category from its trend and season.
 
+Each month is described twice, per day and on a logarithmic scale: by its revenue, and by its
+volume, to which a sale adds the square root of its amount. One bulk order or mistyped quantity can
+multiply the revenue of a month but hardly moves its volume. Revenue decides wherever the years
+agree, and volume decides within the range that they leave open.
+"""
+
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallystar.clock import TRAINING_CUTOFF
 from tallystar.functions.dates import month_number
-from tallystar.functions.money import money_or_zero
-from tallystar.scratch import pin
+from tallystar.functions.money import log_scale, money_or_zero
 from tallystar.sources import Source, open_source
 from tallystar.warehouse.sales import line_sales, revenue
 
-# For learning, a day counts for at most this many times its category's median day.
-_DAY_CAP = 4
+_CENTS = 100
 
 
 def category_revenue_forecast(
@@ -21,71 +26,91 @@ def category_revenue_forecast(
 ) -> DataFrame:
     """Forecast up to twelve `months` from the month of `cutoff` on, next to the actual revenue.
 
-    A forecast is the category's straight-line trend times a factor for the month of the year. Only
-    earlier months are learned from, with freak days capped so that they tilt neither.
+    A forecast is the level of the category's last year, carried forward at its rate of growth,
+    times a factor for the month of the year. All earlier sales are learned from, and no later ones.
     """
     if not 1 <= months <= 12:
         raise ValueError("A forecast covers one to twelve months")
-    tables = open_source(spark, source)
-    daily = pin(
-        line_sales(tables, categories=True)
-        .groupBy("Categorie", F.to_date("OrderDate").alias("day"))
-        .agg(revenue())
-        .withColumn("month", month_number("day"))
+    amount = F.col("ChiffreAffaires")
+    monthly = (
+        line_sales(open_source(spark, source), categories=True)
+        .groupBy("Categorie", month_number("OrderDate").alias("month"))
+        .agg(revenue(), F.sum(F.signum(amount) * F.sqrt(F.abs(amount))).alias("roots"))
     )
-    first = cutoff.year * 12 + cutoff.month - 1
-    history = _monthly_history(daily.where(F.col("month") < first), first, first + months - 1)
-    actual = daily.groupBy("Categorie", "month").agg(revenue())
+    history = _timeline(monthly, cutoff.year * 12 + cutoff.month - 1, months)
     return (
         _with_forecast(history)
-        .where(F.col("month") >= first)
-        .join(actual, ["Categorie", "month"], "left")
-        .select("Categorie", "Mois", "ChiffreAffaires", "forecast")
-        .withColumn("ChiffreAffaires", money_or_zero("ChiffreAffaires"))
+        .where(F.col("elapsed") >= 0)
+        .select("Categorie", "Mois", money_or_zero(amount).alias("ChiffreAffaires"), "forecast")
     )
 
 
-def _monthly_history(past_days: DataFrame, first_unknown: int, last: int) -> DataFrame:
-    """Every month of a category up to `last`. Months to forecast have no `amount`.
+def _timeline(monthly: DataFrame, first_unknown: int, months: int) -> DataFrame:
+    """Every month of a category from its first sale on. `revenue` and `volume` end at the cutoff.
 
-    It starts with the first month of regular sales, so that a mistyped year adds no empty decades.
+    Years are counted back from the cutoff. The `weight` of a year is the number of its months with
+    sales, so the empty decades after a mistyped date teach no season.
     """
-    amount = F.col("ChiffreAffaires").cast("double")
-    cap = F.median(F.abs(amount)).over(Window.partitionBy("Categorie")) * _DAY_CAP
-    monthly = (
-        past_days.withColumn("capped", F.greatest(-cap, F.least(cap, amount)))
-        .groupBy("Categorie", "month")
-        .agg(F.sum("capped").alias("amount"), F.count("*").alias("days"))
-        .withColumn("usual_days", F.median("days").over(Window.partitionBy("Categorie")))
-    )
-    regular = monthly.where(F.col("days") * 2 >= F.col("usual_days"))
-    starts = regular.groupBy("Categorie").agg(F.min("month").alias("start"))
+    month, elapsed = F.col("month"), F.col("month") - first_unknown
+    month_of_year = F.pmod(month, 12) + 1
+    days = F.dayofmonth(F.last_day(F.make_date(F.floor(month / 12), month_of_year, F.lit(1))))
+    sold = F.col("sales")[month]
+
+    def known(total: Column) -> Column:
+        return F.when(elapsed < 0, log_scale(F.zeroifnull(total.cast("double")) * _CENTS / days))
+
+    totals = F.collect_list(F.struct(month, F.struct("ChiffreAffaires", "roots")))
+    year = Window.partitionBy("Categorie", "year")
     return (
-        starts.select("Categorie", F.explode(F.sequence("start", F.lit(last))).alias("month"))
-        .join(monthly, ["Categorie", "month"], "left")
-        .withColumn("amount", F.when(F.col("month") < first_unknown, F.zeroifnull("amount")))
-        .withColumn("Mois", F.pmod("month", 12) + 1)
+        monthly.groupBy("Categorie")
+        .agg(F.min(month).alias("start"), F.map_from_entries(totals).alias("sales"))
+        .where(F.col("start") < first_unknown)
+        .withColumn("month", F.explode(F.sequence("start", F.lit(first_unknown + months - 1))))
+        .select(
+            "Categorie",
+            month_of_year.alias("Mois"),
+            elapsed.alias("elapsed"),
+            F.floor(elapsed / 12).alias("year"),
+            days.alias("days"),
+            sold["ChiffreAffaires"].alias("ChiffreAffaires"),
+            known(sold["ChiffreAffaires"]).alias("revenue"),
+            known(sold["roots"]).alias("volume"),
+        )
+        .withColumn("weight", F.count("ChiffreAffaires").over(year))
     )
 
 
 def _with_forecast(history: DataFrame) -> DataFrame:
-    category, same_season = Window.partitionBy("Categorie"), Window.partitionBy("Categorie", "Mois")
-    amount, trend = F.col("amount"), F.col("trend")
-    known_month = F.when(amount.isNotNull(), F.col("month"))
-
-    # Comparing a month only with itself in other years keeps the season out of the slope.
-    centred = history.withColumn("offset", known_month - F.avg(known_month).over(same_season))
-    offset = F.col("offset")
-    slope = F.try_divide(F.sum(offset * amount).over(category), F.sum(offset**2).over(category))
-    elapsed = F.col("month") - F.avg(known_month).over(category)
-    line = F.avg(amount).over(category) + F.zeroifnull(slope) * elapsed
-    trended = centred.withColumn("trend", F.greatest(line, F.lit(0.0)))
-
-    # A few years show each season only a few times, so all categories together count for half.
-    known_trend = F.when(amount.isNotNull(), trend)
-    own, shared = (
-        F.try_divide(F.sum(amount).over(peers), F.sum(known_trend).over(peers))
-        for peers in (same_season, Window.partitionBy("Mois"))
+    category, year = Window.partitionBy("Categorie"), Window.partitionBy("Categorie", "year")
+    same_season = Window.partitionBy("Categorie", "Mois")
+    trend = F.col("growth") * F.col("elapsed")
+
+    def growth(measure: Column) -> Column:
+        """Comparing a month with itself a year earlier keeps the season out of the trend."""
+        selling = F.when(measure > 0, measure)
+        return (selling - F.lag(selling).over(same_season.orderBy("elapsed"))) / 12
+
+    def swing(measure: Column) -> Column:
+        return measure - trend - F.median(measure - trend).over(year)
+
+    last_year = F.when(F.col("year") == -1, F.col("revenue") - trend - F.col("season"))
+    per_day = F.sinh(F.median(last_year).over(category) + trend + F.col("season")) / _CENTS
+    grown = _with_estimate(history, "growth", growth, category)
+    return _with_estimate(grown, "season", swing, same_season).withColumn(
+        "forecast", per_day * F.col("days")
     )
-    season = F.coalesce((own + shared) / 2, shared, F.lit(1.0))
-    return trended.withColumn("forecast", trend * season)
+
+
+def _with_estimate(
+    history: DataFrame, name: str, effect: Callable[[Column], Column], peers: WindowSpec
+) -> DataFrame:
+    """Estimate an effect as its median on volume, held within its quartiles on revenue.
+
+    Where two years of equal weight disagree about that median, it is taken as near to 0 as can be.
+    """
+    estimate = F.lit(0.0)
+    for measure, reach in (("volume", 0.05), ("revenue", 0.25)):
+        history = history.withColumn(f"on_{measure}", effect(F.col(measure)))
+        bounds = F.percentile(f"on_{measure}", [0.5 - reach, 0.5 + reach], F.col("weight"))
+        estimate = F.least(F.greatest(estimate, bounds.over(peers)[0]), bounds.over(peers)[1])
+    return history.withColumn(name, estimate)

@@ -11,8 +11,6 @@ from tallystar.functions.text import fold_case
 from tallystar.models.linear import Features, learn_amount, learn_probability
 from tallystar.sources import Source, SourceTables, open_source
 
-_LONGEST_LEAD_DAYS = 365
-
 
 def late_shipment_prediction(
     spark: SparkSession, source: Source, cutoff: datetime = TRAINING_CUTOFF
@@ -27,7 +25,7 @@ def late_shipment_prediction(
         .where(F.isnotnull("RequiredDate"))
         .withColumn("is_late", days_late() >= 1)
     )
-    lead_days = F.least(F.datediff("RequiredDate", "OrderDate"), F.lit(_LONGEST_LEAD_DAYS))
+    lead_days = F.datediff("RequiredDate", "OrderDate")
     features = Features(
         numbers={"lead": _magnitude(lead_days), "freight": _magnitude(F.col("Freight"))},
         categories={
