@@ -1,111 +1,181 @@
 """Days on which a country's revenue in a category is far from normal, and who is behind them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from math import asinh
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallystar.functions.money import money_or_zero
+from tallystar.functions.money import log_scale, money_or_zero
 from tallystar.operators.frames import spread_out
 from tallystar.operators.joins import attach
-from tallystar.operators.series import DaySpan, day_span
-from tallystar.scratch import materialize, pin
+from tallystar.operators.series import day_span, fill_days
+from tallystar.operators.windows import OrderedGroups
+from tallystar.scratch import materialize
 from tallystar.sources import Source, open_source
 from tallystar.warehouse.sales import line_sales, revenue
 
 _SERIES = ("Pays", "Categorie")
+_DAY = (*_SERIES, "order_day")
+_MEMBER = ("CustomerID", "ProductID")
+# The customers, or the products, that make up a series in one quarter.
+_CHART = (*_SERIES, "quarter", "is_product")
 
-# Turns a median absolute deviation into the standard deviation of normally distributed values.
-_MAD_TO_SIGMA = 1.4826
+_WEEKS_EACH_SIDE = 13
+# Three in four normally distributed values lie within this many standard deviations of their mean.
+_UPPER_QUARTILE = 1.15
+# The spread of its category counts in that of a series like this many days of its own.
+_BORROWED_DAYS = 10
 # However steady a series has been, it is allowed to vary by this share of its typical day.
 _LEAST_SPREAD = 0.02
 
 
 def revenue_anomaly_detection(
-    spark: SparkSession, source: Source, threshold: float = 4.0, min_sales_days: int = 28
+    spark: SparkSession, source: Source, threshold: float = 4.0
 ) -> DataFrame:
     """List the days whose revenue is more than `threshold` deviations from normal.
 
-    Each row has the day's revenue, `expected_revenue`, a signed `score` and a `direction`, `spike`
-    or `drop`. `CustomerID` and `ProductID` name who moved furthest that way from their daily mean
-    of the same month; `customer_excess` and `product_excess` say by how much. Series with sales on
-    fewer than `min_sales_days` days have no normal yet.
+    Every day of every series is scored, with sales or without. A row has the day's revenue,
+    `expected_revenue`, a signed `score` and a `direction`, `spike` or `drop`. `CustomerID` and
+    `ProductID` name who moved furthest that way from their mean over the ordinary days of that
+    quarter; `customer_excess` and `product_excess` say by how much.
     """
-    tables = open_source(spark, source)
-    sales = line_sales(tables, customers=True, categories=True)
+    sales = line_sales(open_source(spark, source), customers=True, categories=True)
     sales = sales.withColumn("order_day", F.to_date("OrderDate"))
-    daily = pin(sales.groupBy(*_SERIES, "order_day").agg(revenue()))
-    established = (
-        spread_out(daily, *_SERIES)
-        .withColumn("sales_days", F.count("*").over(Window.partitionBy(*_SERIES)))
-        .where(F.col("sales_days") >= min_sales_days)
-    )
-    unusual = materialize(
-        _score_days(_with_idle_days(established, day_span(daily, "order_day")))
-        .where(F.abs("score") > threshold)
-        .withColumn("direction", F.when(F.col("score") > 0, "spike").otherwise("drop"))
-    )
-    return attach(unusual, _main_movers(unusual, sales), [*_SERIES, "order_day"], "left")
+    sales = materialize(sales.select(*_DAY, *_MEMBER, "ChiffreAffaires"))
+    daily = materialize(sales.groupBy(*_DAY).agg(revenue()))
+    days = fill_days(daily, _SERIES, "order_day", day_span(daily, "order_day"))
+    scored = _with_scores(materialize(_with_normal(spread_out(days, *_SERIES))))
+    unusual = materialize(_unusual_days(scored, F.abs("score") > threshold))
+    return attach(unusual, _main_movers(unusual, sales), _DAY, "left").drop("quarter", "usual_days")
 
 
-def _with_idle_days(daily: DataFrame, span: DaySpan | None) -> DataFrame:
-    """Complete each month in which a series has sales; the added days have null revenue."""
-    first, last = span or (None, None)
-    months = daily.groupBy(*_SERIES, F.trunc("order_day", "month").alias("month")).agg(
-        F.map_from_entries(F.collect_list(F.struct("order_day", "ChiffreAffaires"))).alias("sold")
-    )
-    day = F.col("order_day")
+def _with_normal(days: DataFrame) -> DataFrame:
+    """Add each day's `size` and its `normal`, on a scale where no single large order stands out.
+
+    Normal is the median of that weekday's sales over the half year around the day, so a slump of
+    several weeks does not move it. Two typical days join in, for series with few others to go by.
+
+    A day without sales is only in question if most of the half year before it had some. It is then
+    judged with the `idle_odds` of its weekday, to which each other gap adds the same, however long.
+    """
+    weekday = Window.partitionBy(*_SERIES, F.weekday("order_day"))
+    weeks = weekday.orderBy("order_day")
+    amount, size, peers = map(F.col, ("ChiffreAffaires", "size", "peers"))
+    typical = F.median(F.abs(amount)).over(Window.partitionBy(*_SERIES))
+    sides = (weeks.rowsBetween(-_WEEKS_EACH_SIDE, -1), weeks.rowsBetween(1, _WEEKS_EACH_SIDE))
+    nearby = (F.collect_list(size).over(side) for side in sides)
+    middles = (peers[F.shiftright(F.size(peers) - odd, 1)] for odd in (0, 1))
+    habit = F.avg(size.isNotNull().cast("int")).over(weeks.rowsBetween(-2 * _WEEKS_EACH_SIDE, -1))
+    odds = F.try_divide(F.count_if("opens_gap").over(weekday) - 0.5, F.count(size).over(weekday))
     return (
-        months.withColumn("order_day", F.explode(F.sequence("month", F.last_day("month"))))
-        .where(day.between(first, last))
-        .select(*_SERIES, day, F.col("sold")[day].alias("ChiffreAffaires"))
+        days.withColumn("typical", F.greatest(typical, F.lit(1.0)))
+        .withColumn("size", log_scale(amount / F.col("typical")))
+        .withColumns(
+            {
+                "peers": F.sort_array(F.concat(*nearby, F.lit([asinh(1)] * 2))),
+                "opens_gap": size.isNull() & F.lag(size).over(weeks).isNotNull(),
+                "is_due": size.isNotNull() | (habit > 0.5),
+            }
+        )
+        .select(
+            *_DAY,
+            amount,
+            "typical",
+            size,
+            F.when(F.col("is_due"), sum(middles) / 2).otherwise(0.0).alias("normal"),
+            F.when(size.isNull(), odds).alias("idle_odds"),
+        )
     )
 
 
-def _score_days(days: DataFrame) -> DataFrame:
-    """Score every day by how far it is from normal for its series.
+def _with_scores(days: DataFrame) -> DataFrame:
+    """Divide each day's distance from normal by a spread that a short series mostly borrows."""
+    size, normal = F.col("size"), F.col("normal")
+    own_variance = (F.percentile(F.abs(size - normal), 0.75) / _UPPER_QUARTILE) ** 2
+    series = (
+        days.where(size.isNotNull())
+        .groupBy(*_SERIES)
+        .agg(F.count("*").alias("days"), (F.count("*") * own_variance).alias("squares"))
+    )
+    categories = series.groupBy("Categorie").agg((F.sum("squares") / F.sum("days")).alias("pooled"))
+    borrowed = F.col("squares") + _BORROWED_DAYS * F.col("pooled")
+    variance = F.greatest(borrowed / (F.col("days") + _BORROWED_DAYS), F.lit(_LEAST_SPREAD**2))
+    spreads = attach(series, categories, ["Categorie"]).select(*_SERIES, variance.alias("variance"))
+    from_gaps = normal**2 * F.greatest("idle_odds", F.lit(0.0))
+    return attach(days, spreads, _SERIES).withColumn(
+        "score", (F.zeroifnull(size) - normal) / F.sqrt(F.col("variance") + from_gaps)
+    )
 
-    Normal is the level of the month plus the effect of the weekday. Both are medians, so the days
-    sought do not distort them. Both are taken on a scale that is linear up to the series' typical
-    day and logarithmic beyond, so that neither a small return nor one large order stands out.
-    """
+
+def _unusual_days(scored: DataFrame, is_unusual: Column) -> DataFrame:
+    """Keep the marked days, each with the `quarter` of the last ordinary sales before it, or else
+    of the first, and the number of `usual_days` with such sales in that quarter."""
+    quarter = F.trunc("order_day", "quarter")
     series = Window.partitionBy(*_SERIES)
-    month = Window.partitionBy(*_SERIES, F.trunc("order_day", "month"))
-    weekday = Window.partitionBy(*_SERIES, F.weekday("order_day"))
-    amount, typical, size, normal = map(F.col, ("ChiffreAffaires", "typical", "size", "normal"))
-    # Some weekdays see sales only now and then, so each weekday's own deviation counts too.
-    deviation = F.median(F.when(amount.isNotNull(), F.abs(size - normal)))
-    sigma = F.greatest(deviation.over(weekday), deviation.over(series)) * _MAD_TO_SIGMA
+    usual_days = F.count_if(~is_unusual).over(Window.partitionBy(*_SERIES, quarter))
+    own = F.when(~is_unusual, F.struct(quarter.alias("quarter"), usual_days.alias("usual_days")))
+    nearest = F.coalesce(F.max("own").over(series.orderBy("order_day")), F.min("own").over(series))
     return (
-        days.withColumn("typical", F.greatest(F.median(F.abs(amount)).over(series), F.lit(1.0)))
-        .withColumn("size", F.zeroifnull(F.signum(amount) * F.asinh(F.abs(amount) / typical)))
-        .withColumn("normal", F.median(size).over(weekday))
-        .withColumn("normal", normal + F.median(size - normal).over(month))
-        .withColumn("normal", normal + F.median(size - normal).over(weekday))
+        scored.where(is_unusual | F.isnotnull("size"))
+        .withColumn("own", own)
+        .withColumn("nearest", nearest)
+        .where(is_unusual)
         .select(
-            *_SERIES,
-            "order_day",
-            money_or_zero(amount).alias("ChiffreAffaires"),
-            (F.sinh(normal) * typical).alias("expected_revenue"),
-            ((size - normal) / F.greatest(sigma, F.lit(_LEAST_SPREAD))).alias("score"),
+            *_DAY,
+            money_or_zero("ChiffreAffaires").alias("ChiffreAffaires"),
+            (F.sinh("normal") * F.col("typical")).alias("expected_revenue"),
+            "score",
+            F.when(F.col("score") > 0, "spike").otherwise("drop").alias("direction"),
+            "nearest.*",
         )
     )
 
 
 def _main_movers(unusual: DataFrame, sales: DataFrame) -> DataFrame:
-    """For each unusual day, the customer and the product that explain most of it."""
-    month = F.trunc("order_day", "month").alias("month")
-    flagged = unusual.select(*_SERIES, month, "order_day", F.signum("score").alias("sign"))
-    nearby = sales.select("*", month).withColumnRenamed("order_day", "sold")
-    on_the_day = (F.col("sold") == F.col("order_day")).cast("int")
-    excess = F.col("ChiffreAffaires") * (on_the_day - 1 / F.dayofmonth(F.last_day("month")))
-    day = [*_SERIES, "order_day", "sign"]
-    movers = (
-        attach(nearby, flagged, [*_SERIES, "month"])
-        .groupingSets([[*day, "CustomerID"], [*day, "ProductID"]], *day, "CustomerID", "ProductID")
-        .agg(F.sum(excess).alias("excess"))
+    """For each unusual day, the customer and the product that explain most of it.
+
+    Of those who stayed away that day, only the biggest can be the one. In a chart by usual revenue,
+    it comes first or right after one who was there, so no day is paired with the whole chart.
+    """
+    totals = materialize(_member_totals(unusual, sales))
+    amount, place = F.col("ChiffreAffaires"), F.col("place")
+    usual = F.zeroifnull(F.sum(F.when(F.isnull("order_day"), amount)))
+    members = totals.groupBy(*_CHART, *_MEMBER).agg((-usual).alias("owed"))
+    biggest_first = OrderedGroups(_CHART, ["owed", *_MEMBER])
+    chart = materialize(biggest_first.totals_before(biggest_first.split(members), place=F.lit(1)))
+
+    present = attach(totals.where(F.isnotnull("order_day")), chart, [*_CHART, *_MEMBER])
+    spots = [*_CHART, "order_day", "place"]
+    first = unusual.withColumns({"is_product": F.explode(F.lit([False, True])), "place": F.lit(0)})
+    absent = first.select(*spots).union(present.withColumn("place", place + 1).select(*spots))
+    candidates = (
+        present.select(*spots, amount)
+        .unionByName(absent, allowMissingColumns=True)
+        .groupBy(*spots)
+        .agg(revenue())
+        .transform(attach, chart, [*_CHART, "place"])
+        .transform(attach, unusual.select(*_DAY, "score", "usual_days"), _DAY)
     )
+    excess = amount + F.zeroifnull(F.try_divide(F.col("owed").cast("double"), "usual_days"))
     main = []
-    for key, title in (("CustomerID", "customer_excess"), ("ProductID", "product_excess")):
-        pull = F.struct(F.round(F.col("excess") * F.col("sign"), 4), key, "excess")
+    for key, title in zip(_MEMBER, ("customer_excess", "product_excess"), strict=True):
+        pull = F.struct(excess * F.signum("score"), key, excess.alias(title))
         strongest = F.max(F.when(F.isnotnull(key), pull))
-        main += [strongest[key].alias(key), strongest["excess"].alias(title)]
-    return movers.groupBy(*_SERIES, "order_day").agg(*main)
+        main += [strongest[key].alias(key), strongest[title].alias(title)]
+    return candidates.groupBy(*_DAY).agg(*main)
+
+
+def _member_totals(unusual: DataFrame, sales: DataFrame) -> DataFrame:
+    """Total each customer and product on each unusual day, and under a null `order_day` on the
+    ordinary days of the quarters that those are compared with."""
+    marks = unusual.select(*_DAY, "quarter", F.col("order_day").alias("marked"))
+    own_quarter = F.when(F.isnull("marked"), F.trunc("order_day", "quarter"))
+    period = [*_SERIES, "quarter"]
+    return (
+        attach(sales, marks, _DAY, "left")
+        .withColumns({"quarter": F.coalesce("quarter", own_quarter), "order_day": F.col("marked")})
+        .transform(attach, unusual.select(*period).distinct(), period, "semi")
+        .groupingSets([[*_DAY, "quarter", key] for key in _MEMBER], *_DAY, "quarter", *_MEMBER)
+        .agg(revenue())
+        .withColumn("is_product", F.isnotnull("ProductID"))
+    )
