@@ -1,4 +1,10 @@
-"""Products to offer each customer, learned from what is ordered together."""
+"""Products to offer each customer, learned from what is ordered together.
+
+Any two products of one order make a rule, by which the one suggests the other. The rules are never
+listed in full. Each product's are read strongest first, in deepening passes, and only for the
+customers whose best offers the unread ones could still change (the threshold algorithm of Fagin,
+Lotem and Naor, 2001). The result is the same as if every rule had been applied.
+"""
 
 from datetime import datetime
 
@@ -14,14 +20,15 @@ from tallystar.operators.numbering import number_rows, top_rows
 from tallystar.scratch import materialize
 from tallystar.sources import Source, open_source
 
-# One product suggests another if they share this many orders, making up this share of its own.
-_MIN_SHARED_ORDERS = 3
-_MIN_CONFIDENCE = 0.03
 # Added to a product's order count, so that a rare product's few orders are trusted less.
 _DAMPING = 10
+# How much further each pass reads. This changes the number of passes and never the result.
+_DEEPENING = 16
 _PLACES_PER_ROW = 10_000
 
 _PURCHASE = ["CustomerID", "ProductID"]
+# Inside the model a product goes by its `place` in the chart of those with most buyers.
+_OFFER = ["CustomerID", "place"]
 
 
 def product_recommendations(
@@ -29,9 +36,10 @@ def product_recommendations(
 ) -> DataFrame:
     """Recommend `count` products that others bought before `cutoff` but the customer did not.
 
-    Each of a customer's purchases votes for the products that often come in the same order. Where
-    the votes name too few, the products with most buyers follow. `bought_later` tells whether the
-    customer went on to buy the product, and plays no part in the choice.
+    A product is scored by the strongest rule that leads to it from one of the customer's purchases:
+    the share of that purchase's orders that hold the product too, times the square of how often the
+    customer has ordered it. Ties, and the places that no rule fills, go to the products with most
+    buyers. `bought_later` tells whether the customer went on to buy it, and plays no part in that.
     """
     tables = open_source(spark, source)
     orders = tables.order_headers.join(tables.customers, "CustomerID", "semi")
@@ -40,50 +48,89 @@ def product_recommendations(
     is_past = F.col("OrderDate") < wall_clock(cutoff)
 
     past = materialize(purchases.where(is_past).select("OrderID", *_PURCHASE).distinct())
-    owned = materialize(past.groupBy(*_PURCHASE).agg(F.count("*").alias("orders")))
-    best_first = [F.desc("score"), "ProductID"]
-    voted = top_rows(_votes(past, owned), count, best_first, per=["CustomerID"])
-    voted = materialize(voted.drop("sort_position"))
-    offers = voted.unionByName(_best_sellers(owned, voted, count))
+    bought = past.groupBy(*_PURCHASE).agg(F.count("*").alias("orders"))
+    sold = bought.groupBy("ProductID").agg(
+        F.count("*").alias("buyers"), F.sum("orders").alias("all_orders")
+    )
+    chart = materialize(number_rows(sold, "place", [F.desc("buyers"), "ProductID"]))
+    weight = F.col("orders") ** 2 / (F.col("all_orders") + _DAMPING)
+    owned = materialize(bought.join(chart, "ProductID").select(*_OFFER, weight.alias("weight")))
+    entries = past.join(chart, "ProductID").selectExpr("OrderID AS basket", "place AS item")
 
+    ruled = _strongest_offers(materialize(entries), owned, count)
+    offers = ruled.unionByName(_best_sellers(owned, ruled, count))
     later = purchases.where(~is_past).select(*_PURCHASE, F.lit(True).alias("later")).distinct()
     return (
-        top_rows(offers, count, best_first, per=["CustomerID"])
+        _best(offers, count)
+        .join(chart, "place")
         .join(later, _PURCHASE, "left")
         .selectExpr("CustomerID", "sort_position", "ProductID", "later IS NOT NULL AS bought_later")
     )
 
 
-def _votes(past: DataFrame, owned: DataFrame) -> DataFrame:
-    """A positive `score` for each product that a customer lacks and their purchases suggest."""
-    entries = past.selectExpr("OrderID AS basket", "ProductID AS item")
-    both_ways = frequent_pairs(entries, _MIN_SHARED_ORDERS).selectExpr(
-        "stack(2, first, second, second, first) AS (ProductID, suggested)", "baskets"
+def _best(offers: DataFrame, count: int) -> DataFrame:
+    scored = offers.groupBy(*_OFFER).agg(F.max("score").alias("score"))
+    return top_rows(scored, count, [F.desc("score"), "place"], per=["CustomerID"])
+
+
+def _strongest_offers(entries: DataFrame, owned: DataFrame, count: int) -> DataFrame:
+    """Up to `count` new products for each customer: those with the highest `score` by any rule."""
+    repeated = materialize(frequent_pairs(entries, 2))
+    best = owned.select(*_OFFER, F.col("weight").alias("score")).limit(0)
+    unsettled, depth = owned, 2 * count
+    score = (F.col("weight") * F.col("baskets")).alias("score")
+    while not unsettled.isEmpty():
+        rules = materialize(_first_rules(entries, repeated, unsettled, depth))
+        offers = unsettled.join(rules, "place").select("CustomerID", "suggested", score)
+        offers = offers.withColumnRenamed("suggested", "place").join(owned, _OFFER, "anti")
+        ranked = materialize(_best(best.unionByName(offers), count))
+        best = ranked.drop("sort_position")
+
+        to_beat = ranked.where(F.col("sort_position") == count).select(
+            "CustomerID", F.struct(-F.col("score"), "place").alias("to_beat")
+        )
+        could_win = F.isnull("to_beat") | (F.struct(-score, "suggested") < F.col("to_beat"))
+        unsettled = materialize(
+            unsettled.join(rules.where(F.col("sort_position") == depth), "place")
+            .join(to_beat, "CustomerID", "left")
+            .where(could_win)
+            .select(*owned.columns)
+        )
+        depth *= _DEEPENING
+    return best
+
+
+def _first_rules(entries: DataFrame, repeated: DataFrame, owned: DataFrame, depth: int) -> DataFrame:
+    """For each owned `place`, the `depth` products that share most `baskets` with it.
+
+    `repeated` has the pairs that share several. A product that shares just one can only be among
+    the first if it is among that basket's best placed, so no basket is paired with itself in full.
+    """
+    places = owned.select("place").distinct()
+    leading = top_rows(entries, depth + 1, ["item"], per=["basket"])
+    once = (
+        attach(entries.withColumnRenamed("item", "place"), places, ["place"], "semi")
+        .transform(attach, leading, ["basket"])
+        .where(F.col("place") != F.col("item"))
+        .selectExpr("place", "item AS suggested", "1L AS baskets")
     )
-    totals = owned.groupBy("ProductID").agg(F.sum("orders").alias("all_orders"))
-    rules = (
-        attach(both_ways, totals, ["ProductID"])
-        .withColumn("confidence", F.col("baskets") / (F.col("all_orders") + _DAMPING))
-        .where(F.col("confidence") >= _MIN_CONFIDENCE)
-        # Whole numbers add up alike in any order, which keeps ties repeatable.
-        .select("ProductID", "suggested", F.ceil(F.col("confidence") * 10_000).alias("weight"))
+    often = repeated.selectExpr(
+        "stack(2, first, second, second, first) AS (place, suggested)", "baskets"
     )
-    return (
-        owned.join(rules, "ProductID")
-        .groupBy("CustomerID", F.col("suggested").alias("ProductID"))
-        .agg(F.sum(F.col("orders") * F.col("weight")).alias("score"))
-        .join(owned, _PURCHASE, "anti")
+    rules = (
+        once.unionByName(attach(often, places, ["place"], "semi"))
+        .groupBy("place", "suggested")
+        .agg(F.max("baskets").alias("baskets"))
     )
+    return top_rows(rules, depth, [F.desc("baskets"), "suggested"], per=["place"])
 
 
-def _best_sellers(owned: DataFrame, voted: DataFrame, count: int) -> DataFrame:
-    """Enough of the most-bought products, with negative scores, to fill every short list.
+def _best_sellers(owned: DataFrame, ruled: DataFrame, count: int) -> DataFrame:
+    """Enough of the first places, with a score of 0, to fill every short list.
 
     Someone who owns n products is sure to find `count` new ones among the first n + `count`.
     """
-    buyers = owned.groupBy("ProductID").count()
-    chart = number_rows(buyers, "place", [F.desc("count"), "ProductID"]).drop("count")
-    served = voted.groupBy("CustomerID").count().where(F.col("count") == count)
+    served = ruled.groupBy("CustomerID").count().where(F.col("count") == count)
     last_in_row = F.least(F.col("start") + _PLACES_PER_ROW - 1, "depth")
     return (
         owned.groupBy("CustomerID")
@@ -92,8 +139,6 @@ def _best_sellers(owned: DataFrame, voted: DataFrame, count: int) -> DataFrame:
         .withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_PLACES_PER_ROW))))
         .transform(spread_out, "CustomerID", "start")
         .select("CustomerID", F.explode(F.sequence("start", last_in_row)).alias("place"))
-        .join(chart, "place")
-        .select(*_PURCHASE, (-F.col("place")).alias("score"))
-        .join(owned, _PURCHASE, "anti")
-        .join(voted, _PURCHASE, "anti")
+        .join(owned, _OFFER, "anti")
+        .withColumn("score", F.lit(0.0))
     )

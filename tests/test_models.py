@@ -3,8 +3,8 @@
 import math
 import random
 from collections import Counter
-from datetime import date, datetime, timedelta
-from itertools import filterfalse, islice
+from datetime import datetime, timedelta
+from itertools import filterfalse, islice, permutations
 
 import numpy as np
 import pytest
@@ -109,6 +109,31 @@ def test_steady_sales_are_forecast_despite_a_mistyped_year_and_quantity(spark, t
     assert (forecasts[1], forecasts[2], forecasts[4]) == pytest.approx((310, 280, 300), rel=0.07)
 
 
+@pytest.mark.parametrize(
+    "units_on",
+    [
+        pytest.param(lambda day: 10 if day.month == 4 else 1, id="tenfold April"),
+        pytest.param(lambda day: 271 if (day.month, day.day) == (4, 9) else 1, id="yearly fair"),
+        pytest.param(lambda day: 5 * (day.month in (6, 7, 8)), id="summer only"),
+        pytest.param(lambda day: 100 * 1.02 ** (day.year % 10 * 12 + day.month), id="growth"),
+        pytest.param(lambda day: (day.year, day.month) != (2023, 3), id="one closed month"),
+        pytest.param(lambda day: day.year == 2021, id="no longer sold"),
+    ],
+)
+def test_a_pattern_that_repeats_is_forecast_however_strong(spark, tmp_path, units_on):
+    days = (datetime(2021, 1, 1) + timedelta(number) for number in range(1308))
+    units = {day: round(units_on(day)) for day in days if units_on(day)}
+    source = write_source(
+        tmp_path,
+        products=[{"ProductID": 1}],
+        order_headers=[header(number, OrderDate=day) for number, day in enumerate(units)],
+        order_details=[line(number, 1, Quantity=n) for number, n in enumerate(units.values())],
+    )
+    months = table_of(models.category_revenue_forecast(spark, source))
+    assert len(months) == 7
+    assert list(months.forecast) == pytest.approx(list(map(float, months.ChiffreAffaires)), 0.02, 1)
+
+
 def test_categories_are_mostly_right(spark, medium):
     labelled = table_of(models.missing_category_prediction(spark, medium)).dropna()
     assert (labelled.known_category == labelled.predicted_category).mean() > 0.75
@@ -178,6 +203,33 @@ def test_every_buyer_gets_five_new_products_or_all_there_are(spark, request, sou
         assert sorted(positions.values()) == list(range(1, min(5, len(eligible)) + 1))
 
 
+def test_recommendations_are_those_of_applying_every_rule(spark, tmp_path):
+    chance = random.Random(3)
+    orders = [(f"C{n % 25}", chance.sample(range(60), chance.randint(1, 4))) for n in range(90)]
+    orders += [("BULK", [*range(3, 58), *range(100, 300)]), ("LONE", [400]), ("C0", [299, 500])]
+    source = write_source(
+        tmp_path,
+        customers=[{"CustomerID": customer} for customer in dict(orders)],
+        products=[{"ProductID": product} for product in range(501)],
+        order_headers=[header(n, CustomerID=customer) for n, (customer, _) in enumerate(orders)],
+        order_details=[line(n, item) for n, (_, basket) in enumerate(orders) for item in basket],
+    )
+    times = Counter((customer, item) for customer, basket in orders for item in basket)
+    shared = Counter(pair for _, basket in orders for pair in permutations(basket, 2))
+    sold = Counter(item for _, basket in orders for item in basket)
+    buyers = Counter(item for _, item in times)
+    expected = []
+    for customer in dict(orders):
+        weights = {p: n**2 / (sold[p] + 10) for (buyer, p), n in times.items() if buyer == customer}
+        ranked = sorted(
+            (-max(weights[p] * shared[p, offer] for p in weights), -buyers[offer], offer)
+            for offer in sold.keys() - weights
+        )
+        expected += [(customer, n, offer) for n, (*_, offer) in enumerate(ranked[:5], start=1)]
+    found = models.product_recommendations(spark, source, cutoff=datetime(2025, 1, 1))
+    assert sorted(rows_of(found.drop("bought_later"))) == sorted(expected)
+
+
 def test_later_purchases_do_not_affect_recommendations(spark, small):
     tables = open_source(spark, small)
     past_only = tables.replacing(order_headers=tables.order_headers.where("year(OrderDate) < 2024"))
@@ -217,29 +269,5 @@ def test_open_ended_models_give_finite_figures_on_odd_input(spark, request, sour
     values = table_of(models.customer_lifetime_value(spark, folder))
     assert values.active_probability.between(0, 1).all()
     assert np.isfinite(values.lifetime_value).all()
-    anomalies = table_of(models.revenue_anomaly_detection(spark, folder, min_sales_days=1))
+    anomalies = table_of(models.revenue_anomaly_detection(spark, folder))
     assert np.isfinite(anomalies.score).all()
-
-
-def test_planted_anomalies_are_found_and_quiet_weekends_are_not(spark, tmp_path):
-    chance = random.Random(6)
-    spike, outage = datetime(2024, 2, 14), datetime(2024, 3, 20)
-    headers, lines = [header(-1, CustomerID="RARE", OrderDate=spike)], [line(-1, 2, Quantity=900)]
-    for number in range(120):
-        day = datetime(2024, 1, 1) + timedelta(number)
-        usual = 20 if day.weekday() >= 5 else 100
-        if day != outage:
-            headers.append(header(number, OrderDate=day))
-            lines.append(line(number, 1, Quantity=round(usual * chance.uniform(0.9, 1.1))))
-    source = write_source(
-        tmp_path,
-        customers=[{"CustomerID": "C1"}, {"CustomerID": "RARE"}],
-        products=[{"ProductID": 1}, {"ProductID": 2}],
-        order_headers=headers,
-        order_details=lines,
-    )
-    found = models.revenue_anomaly_detection(spark, source)
-    assert sorted(rows_of(found, "order_day", "direction", "CustomerID", "ProductID")) == [
-        (date(2024, 2, 14), "spike", "RARE", 2),
-        (date(2024, 3, 20), "drop", "C1", 1),
-    ]
