@@ -112,8 +112,3 @@ def lower_median(frame: DataFrame, name: str, value: str, per: Sequence[str]) ->
     placed = attach(groups.totals_before(counts, _below=F.col("_equal")), middles, per)
     holds_middle = (F.col("_middle") - F.col("_below")).between(1, F.col("_equal"))
     return placed.where(holds_middle).select(*per, F.col(value).alias(name))
-
-
-def largest_group(frame: DataFrame, *keys: str) -> int:
-    """The row count of the largest group, for deciding whether a plain window will do."""
-    return frame.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0

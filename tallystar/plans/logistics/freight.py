@@ -2,12 +2,12 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.money import MONEY, MONEY_TOTAL
 from tallystar.operators.joins import attach
-from tallystar.operators.windows import OrderedGroups, largest_group
+from tallystar.operators.windows import OrderedGroups
 from tallystar.sources import Source, open_source
 from tallystar.warehouse.sales import revenue, sale_lines, sale_orders
 
@@ -16,16 +16,13 @@ _UNIT = Decimal("0.0001")
 _UNITS_PER_EURO = 10_000
 
 
-def freight_allocation(
-    spark: SparkSession, source: Source, lines_per_task: int = 100_000
-) -> DataFrame:
+def freight_allocation(spark: SparkSession, source: Source) -> DataFrame:
     """Spread each order's freight over its products by revenue, so that it adds up exactly.
 
     Products without positive revenue get nothing, unless the order has no other; then all share
     alike. In order of id, each product gets the rounded freight due up to and including it, less
-    the rounded freight due before it, so rounding errors cancel instead of adding up.
-
-    If any order has more than `lines_per_task` lines, orders are cut across tasks.
+    the rounded freight due before it, so rounding errors cancel instead of adding up. Those running
+    totals are taken in slices, which spreads an order of any size over many tasks.
     """
     tables = open_source(spark, source)
     products = (
@@ -35,20 +32,17 @@ def freight_allocation(
         .withColumn("gain", F.greatest("ChiffreAffaires", F.lit(0)))
     )
     in_order = OrderedGroups(["OrderID"], ["ProductID"])
-    totals = {"all_gain": F.sum("gain"), "all_products": F.count("*")}
-    if largest_group(tables.order_details, "OrderID") > lines_per_task:
-        sliced = in_order.split(products)
-        orders = sliced.groupBy("OrderID").agg(*(totals[name].alias(name) for name in totals))
-        products = attach(sliced, orders, ["OrderID"])
-    else:
-        by_product = Window.partitionBy("OrderID").orderBy("ProductID")
-        whole_order = by_product.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        products = products.withColumns({name: totals[name].over(whole_order) for name in totals})
-    placed = in_order.totals_before(products, gain_before=F.col("gain"), products_before=F.lit(1))
+    sliced = in_order.split(products)
+    orders = (
+        sliced.groupBy("OrderID")
+        .agg(F.sum("gain").alias("all_gain"), F.count("*").alias("all_products"))
+        .join(sale_orders(tables.order_headers).select("OrderID", "Freight"), "OrderID")
+    )
+    placed = in_order.totals_before(sliced, gain_before=F.col("gain"), products_before=F.lit(1))
 
     by_revenue = _portion(F.col("gain_before"), F.col("gain"), F.col("all_gain"))
     evenly = _portion(F.col("products_before"), F.lit(1), F.col("all_products"))
-    return placed.join(sale_orders(tables.order_headers), "OrderID").select(
+    return attach(placed, orders, ["OrderID"]).select(
         "OrderID",
         "ProductID",
         "ChiffreAffaires",

@@ -6,6 +6,7 @@ from fractions import Fraction
 
 from tallystar.plans.logistics import freight_allocation
 from tests.support.comparison import assert_matches_definition, assert_same_rows, rows_of
+from tests.support.settings import changed_settings
 from tests.support.tables import header, line, write_source
 
 
@@ -32,8 +33,9 @@ def test_cutting_large_orders_across_tasks_changes_nothing(spark, spread, tmp_pa
     source = write_source(
         tmp_path, order_headers=[header(1), header(2)], order_details=lines + returns
     )
-    cut = freight_allocation(spark, source, lines_per_task=10)
-    assert_same_rows(rows_of(cut), rows_of(freight_allocation(spark, source)))
+    cut = rows_of(freight_allocation(spark, source))
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        assert_same_rows(cut, rows_of(freight_allocation(spark, source)))
 
 
 def test_the_largest_freight_is_shared_exactly(spark, tmp_path):
