@@ -14,6 +14,7 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from tallystar.clock import TRAINING_CUTOFF
 from tallystar.errors import JobError
 from tallystar.incremental.customers import merge_customer_changes
 from tallystar.incremental.fact import merge_order_changes, reload_months
@@ -29,7 +30,7 @@ from tallystar.warehouse.star import FACT_SALES, STAR_SCHEMA
 _TABLES = {spec.name: spec for spec in STAR_SCHEMA}
 
 # The parameters through which queries are told what time it is.
-_TIME_PARAMETERS = ("load_time", "merge_time", "report_time", "as_of", "cutoff")
+_TIME_PARAMETERS = ("load_time", "merge_time", "report_time", "as_of")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -63,9 +64,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the sales report of a warehouse."""
     warehouse = _locate(spark, options.warehouse)
-    report = write_sales_report(
-        spark, warehouse, options.output, options.time, options.time_axis, options.latest_rows
-    )
+    report = write_sales_report(spark, warehouse, options.output, options.time, options.time_axis)
     report.read("headline").show(truncate=False, vertical=True)
 
 
@@ -94,7 +93,7 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Gather the small files that a stream has appended to a table."""
+    """Gather the small files that merges and streams have added to a table."""
     open_store(spark, _locate(spark, options.warehouse)).compact(options.table)
 
 
@@ -112,7 +111,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     # A stream that keeps running reads the clock for every batch.
     time = None if options.interval else options.time
     settings = {name: time for name in _TIME_PARAMETERS if name in accepted}
-    for name in ("target", "interval"):
+    for name in ("target", "interval", "cutoff"):
         if (value := getattr(options, name)) is not None:
             if name not in accepted:
                 raise JobError(f"{options.query} takes no --{name}")
@@ -184,7 +183,6 @@ def _parser() -> argparse.ArgumentParser:
 
     report = command(_report, "warehouse", "output")
     report.add_argument("--time-axis", choices=("load", "order"), default="load")
-    report.add_argument("--latest-rows", type=int, help="cover only the newest summary rows")
 
     audit = command(_audit, "warehouse", timed=False)
     audit.add_argument("--orphans", action="store_true", help="also count sales without a member")
@@ -206,4 +204,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="a new folder for the result, instead of showing its start")
     run.add_argument("--target", help="the folder in which a load or stream keeps its tables")
     run.add_argument("--interval", help='keep a stream running at this pace, like "1 minute"')
+    run.add_argument(
+        "--cutoff",
+        type=datetime.fromisoformat,
+        help=f"a model learns from before this time and predicts on (default: {TRAINING_CUTOFF})",
+    )
     return parser

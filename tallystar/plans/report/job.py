@@ -1,5 +1,6 @@
 """The job that turns a stored warehouse into the tables of the sales report."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial, reduce
 
@@ -13,9 +14,11 @@ from tallystar.functions.money import MONEY_TOTAL
 from tallystar.plans.report import charts, summary
 from tallystar.plans.report.headline import exact_basket, headline_figures, headline_labels
 from tallystar.quality.audit import audit_tables
+from tallystar.scratch import materialize
 from tallystar.sources import Source, StoreTarget, Target, open_store, open_target
 from tallystar.sources.store import Snapshot
 from tallystar.warehouse.refresh import warehouse_full_refresh
+from tallystar.warehouse.sales import revenue
 from tallystar.warehouse.star import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, REPORT_TABLES
 
 
@@ -25,13 +28,12 @@ def write_sales_report(
     output: StoreTarget = None,
     report_time: datetime = EXTRACT_TIME,
     time_axis: summary.TimeAxis = "load",
-    latest_rows: int | None = None,
 ) -> Snapshot:
     """Write the report's tables to the folder `output`, all at once, and return them.
 
     The tables are `sources` (the warehouse's row counts), `summary`, `headline`, `profile`,
     `preview` and the charts `yearly_revenue`, `top_customers`, `categories` and `countries`. They
-    cover every sale, unless `latest_rows` asks for only that many of the newest summary rows.
+    cover every sale.
     """
     stored = open_target(spark, warehouse).snapshot()
     sources = audit_tables(stored)
@@ -42,31 +44,52 @@ def write_sales_report(
     star = summary.stored_star(
         *(stored.read(spec.name, spec.schema) for spec in (FACT_SALES, DIM_CUSTOMER, DIM_PRODUCT))
     )
-    rows = summary.summarize_by_month(star, time_axis)
-    if latest_rows is not None:
-        rows = summary.latest_rows(rows, latest_rows).drop("sort_position")
-    builders = {
-        "sources": lambda _: sources.coalesce(1),
-        "headline": lambda rows: headline_figures(rows).select("*", *headline_labels(report_time)),
-        "yearly_revenue": charts.yearly_revenue,
-        "top_customers": charts.top_customers,
-        "categories": charts.category_ranking,
-        "countries": charts.country_tree,
-        "profile": summary.profile,
-        "preview": summary.preview,
-    }
-
     report = open_store(spark, output)
     with report.update() as update:
-        update.write("summary", rows)
+        update.write("summary", summary.summarize_by_month(star, time_axis))
+        rows = update.read("summary")
+
+        def write(name: str, build: Callable[[DataFrame], DataFrame], frame: DataFrame) -> None:
+            update.write(name, build(frame))
 
-        def write(name: str) -> None:
-            update.write(name, builders[name](update.read("summary")))
+        def write_figures() -> None:
+            run_together(spark, [partial(write, *table) for table in _figures(rows, report_time)])
 
-        run_together(spark, [partial(write, name) for name in builders])
+        write_preview = partial(write, "preview", summary.preview, rows)
+        write_sources = partial(update.write, "sources", sources.coalesce(1))
+        run_together(spark, [write_figures, write_preview, write_sources])
     return report.snapshot()
 
 
+def _figures(rows: DataFrame, report_time: datetime) -> list[tuple[str, Callable, DataFrame]]:
+    """Each table of figures, with its builder and the totals that it is built from.
+
+    The summary is nearly as large as the fact, so it is read only once for all of them.
+    """
+
+    def headline(customers: DataFrame) -> DataFrame:
+        return headline_figures(customers).select("*", *headline_labels(report_time))
+
+    buyer, good = ["Annee", "Pays", "Client"], ["Produit", "Categorie"]
+    totals = materialize(
+        rows.groupingSets([buyer, good], *buyer, *good).agg(
+            (F.grouping("Client") == 0).alias("is_customer"),
+            revenue(),
+            F.sum("NombreCommandes").alias("NombreCommandes"),
+            F.when(F.grouping("Client") == 0, F.count("*")).alias("rows"),
+        )
+    )
+    customers, products = totals.where("is_customer"), totals.where("NOT is_customer")
+    return [
+        ("categories", charts.category_ranking, products),
+        ("headline", headline, customers),
+        ("yearly_revenue", charts.yearly_revenue, customers),
+        ("top_customers", charts.top_customers, customers),
+        ("countries", charts.country_tree, customers),
+        ("profile", partial(summary.profile, rows=F.col("rows")), totals),
+    ]
+
+
 def sales_report(
     spark: SparkSession, source: Source, load_time: datetime = EXTRACT_TIME
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.clock import EXTRACT_TIME
+from tallystar.functions.dates import month_of_date_key
 from tallystar.functions.money import MONEY
 from tallystar.operators.numbering import number_rows
 from tallystar.plans.report import charts, summary
@@ -75,9 +76,13 @@ def summary_profile(
     spark: SparkSession, source: Source, load_time: datetime = EXTRACT_TIME
 ) -> DataFrame:
     """The years, customers, products and rows that the summary covers, on each time axis."""
+    months = F.collect_set(month_of_date_key(F.col("TempsID"))).alias("months")
+    first, last = (F.floor(end("months") / 100).cast("int") for end in (F.array_min, F.array_max))
+    names = _star(spark, source).groupBy(*NAMES).agg(months)
     by_order = summary.profile(
-        monthly_summary_by_order_date(spark, source),
-        F.count_distinct(F.struct(*NAMES)).alias("name_groups"),
+        names.withColumns({"Annee": first, "last_year": last}),
+        F.count("*").alias("name_groups"),
+        rows=F.size("months"),
     )
     load_year = F.when(F.col("summary_rows") > 0, load_time.year)
     both = _on_both_axes(

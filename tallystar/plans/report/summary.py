@@ -72,14 +72,19 @@ def preview(summary: DataFrame, rows: int = 10, columns: int = 6) -> DataFrame:
     return latest_rows(summary, rows).select(*summary.columns[:columns])
 
 
-def profile(summary: DataFrame, *more: Column) -> DataFrame:
-    """What a summary covers, and any `more` aggregates of it. Without years these are null."""
-    year = F.col("Annee") if "Annee" in summary.columns else F.lit(None).cast("int")
+def profile(summary: DataFrame, *more: Column, rows: Column | int = 1) -> DataFrame:
+    """What a summary covers, and any `more` aggregates of it. Without years these are null.
+
+    Totals of the summary will do, if `rows` tells how many of its rows each stands for. One that
+    spans years has the first in `Annee` and the last in `last_year`.
+    """
+    first = F.col("Annee") if "Annee" in summary.columns else F.lit(None).cast("int")
+    last = F.col("last_year") if "last_year" in summary.columns else first
     return summary.agg(
-        F.min(year).alias("first_year"),
-        F.max(year).alias("last_year"),
+        F.min(first).alias("first_year"),
+        F.max(last).alias("last_year"),
         F.count_distinct("Client").alias("customer_names"),
         F.count_distinct("Produit").alias("product_names"),
-        F.count("*").alias("summary_rows"),
+        F.zeroifnull(F.sum(F.lit(rows))).alias("summary_rows"),
         *more,
     )

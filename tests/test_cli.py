@@ -53,3 +53,12 @@ def test_any_listed_query_can_be_run_for_a_given_time(spark, run, example, tmp_p
     run("run", "open_order_aging", example, "--time", "2024-01-25", "--output", tmp_path / "aging")
     aging = spark.read.parquet(str(tmp_path / "aging"))
     assert rows_of(aging, "OrderID", "days_overdue") == [(102, 5)]
+
+
+def test_a_model_has_a_cutoff_of_its_own(spark, run, example, tmp_path):
+    def scored_orders(name, *options):
+        run("run", "late_shipment_prediction", example, "--output", tmp_path / name, *options)
+        return spark.read.parquet(str(tmp_path / name)).count()
+
+    assert scored_orders("usual") > scored_orders("later", "--cutoff", "2024-02-01") > 0
+    assert main(["run", "sales_kpis", example, "--cutoff", "2024-02-01"]) == 1

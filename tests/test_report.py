@@ -66,11 +66,6 @@ def test_the_order_axis_dates_sales_by_their_order(spark, warehouse):
     assert dict(rows_of(report.read("yearly_revenue"))) == {2023: 185, 2024: 215 + CRUMB}
 
 
-def test_a_report_can_cover_only_the_latest_summary_rows(spark, warehouse):
-    report = write_sales_report(spark, warehouse, time_axis="order", latest_rows=3)
-    assert rows_of(report.read("headline"), "ChiffreAffaires") == [(215,)]
-
-
 def test_no_report_is_written_from_an_incomplete_warehouse(spark, example, store):
     dim_customer_load(spark, example, store)
     with pytest.raises(MissingTableError, match="Dim_Produit, Fact_Ventes"):
