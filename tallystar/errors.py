@@ -26,5 +26,9 @@ class IncompleteWriteError(JobError):
     """A database table does not hold the number of rows that was written to it."""
 
 
+class UnstorableTimeError(JobError):
+    """A time would reach a database as another, because the JVM's time zone skips it."""
+
+
 class LostProgressError(JobError):
     """A stream's checkpoint does not belong to its table, so rows would be lost or doubled."""

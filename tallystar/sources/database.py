@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass, field
+from datetime import datetime
 from threading import Lock
 from typing import Self
 
@@ -10,9 +11,10 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tallystar.errors import IncompleteWriteError
+from tallystar.errors import IncompleteWriteError, UnstorableTimeError
+from tallystar.functions.dates import wall_clock
 from tallystar.functions.money import is_finite
-from tallystar.operators.frames import conform
+from tallystar.operators.frames import conform, measure
 from tallystar.sources.key_ranges import KeySpan, code_ranges, id_ranges
 from tallystar.sources.schemas import DOUBLE, MAX_WIDTH, TEXT, TIME
 
@@ -35,6 +37,8 @@ class Database:
         quote: The character that encloses column names.
         sized_text: Whether to create text columns as `VARCHAR` of their declared width, instead of
             with the database's unbounded text type. Its `VARCHAR` must then hold Unicode.
+        times_as_text: Whether to store times as text. JDBC timestamps pass through the JVM's time
+            zone, so unless that is UTC they cannot hold the hour that daylight saving skips.
     """
 
     spark: SparkSession
@@ -45,6 +49,7 @@ class Database:
     batch_size: int = 1000
     quote: str = '"'
     sized_text: bool = False
+    times_as_text: bool = False
     # Tables are written one at a time, as creating them side by side can deadlock a database.
     _writing: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
@@ -89,9 +94,14 @@ class Database:
 
         Each task commits on its own, so one that is lost just after committing inserts its rows
         again when retried. The stored rows are therefore counted, and a table that is off is
-        written anew.
+        written anew. A time that would be stored as another is refused before anything is dropped.
         """
-        expected = frame.count()
+        expected, shifted = measure(frame, rows=F.count("*"), time=F.min(self._shifted_time(frame)))
+        if shifted:
+            raise UnstorableTimeError(
+                f"{name} holds the time {shifted}, which does not exist in {self._zone()}. Run Spark"
+                " with -Duser.timezone=UTC, or set times_as_text"
+            )
         options = {"batchsize": self.batch_size, "numPartitions": self.connections, **self.options}
         sized = [
             f"{column.name} VARCHAR({column.metadata[MAX_WIDTH]})"
@@ -156,11 +166,28 @@ class Database:
             # Most databases have no NaN or infinity.
             value = F.when(is_finite(value), value)
         elif column.dataType == TIME:
-            # JDBC stores an instant as the JVM's clock shows it, so send the one that reads right.
-            zone = self.spark.sparkContext._jvm.java.util.TimeZone.getDefault().getID()
-            value = F.concat(value.cast("string"), F.lit(f" {zone}")).cast("timestamp")
+            value = value.cast("string") if self.times_as_text else self._instant(value)
         return value.alias(column.name)
 
+    def _shifted_time(self, frame: DataFrame) -> Column:
+        """As text, one of a row's times that the database would not get as it reads, or null."""
+        shifted = []
+        for column in frame.schema:
+            if column.dataType == TIME and not self.times_as_text:
+                time = F.col(column.name)
+                seconds = F.unix_seconds(self._instant(time))
+                in_utc = wall_clock(datetime(1970, 1, 1)) + F.make_dt_interval(secs=seconds)
+                shown = F.convert_timezone(F.lit("UTC"), F.lit(self._zone()), in_utc)
+                shifted.append(F.when(shown > time, time.cast("string")))
+        return F.coalesce(*shifted, F.lit(None).cast("string"))
+
+    def _instant(self, time: Column) -> Column:
+        """JDBC stores an instant as the JVM's clock shows it, so send the one that reads right."""
+        return F.concat(time.cast("string"), F.lit(f" {self._zone()}")).cast("timestamp")
+
+    def _zone(self) -> str:
+        return self.spark.sparkContext._jvm.java.util.TimeZone.getDefault().getID()
+
     @contextmanager
     def _connection(self) -> Iterator:
         """Connect as Spark's tasks do, so that the same jars and options apply."""

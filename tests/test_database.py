@@ -10,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tallystar.errors import IncompleteWriteError
+from tallystar.errors import IncompleteWriteError, UnstorableTimeError
 from tallystar.operators.frames import literal_frame, schema_of
 from tallystar.plans.report.job import report_figures, write_sales_report
 from tallystar.sources import Database, open_source
@@ -71,20 +71,36 @@ def test_the_truncate_option_keeps_a_tables_own_definition(spark, database):
         database.execute("INSERT INTO numbers VALUES 0")
 
 
-def test_times_are_stored_as_they_read_whatever_the_zone_of_the_jvm(spark, database):
+@pytest.fixture
+def pacific_jvm(spark):
     zones = spark.sparkContext._jvm.java.util.TimeZone
     usual = zones.getDefault()
-    times = [(datetime(2023, 11, 5, hour, 30, 0, 123456),) for hour in range(12)]
     zones.setDefault(zones.getTimeZone("America/Los_Angeles"))
-    try:
-        frame = literal_frame(spark, times, schema_of(moment=TIME))
-        database.write("times", frame.select(F.lit(1).alias("id"), "moment"))
-        sql = 'SELECT "id", "moment", HOUR("moment") AS "hour" FROM times'
-        stored = database.query(sql, schema_of(id=BIGINT, moment=TIME, hour=BIGINT), "times")
-        found = rows_of(stored, "moment", "hour")
-    finally:
-        zones.setDefault(usual)
-    assert_same_rows(found, [(moment, moment.hour) for (moment,) in times])
+    yield
+    zones.setDefault(usual)
+
+
+def morning(spark, *day):
+    times = [(hour, datetime(*day, hour, 30, 0, 123456)) for hour in range(12)]
+    return literal_frame(spark, [*times, (12, None)], schema_of(id=BIGINT, moment=TIME))
+
+
+def test_times_are_stored_as_they_read_whatever_the_zone_of_the_jvm(spark, database, pacific_jvm):
+    times = morning(spark, 2023, 11, 5)
+    database.write("times", times)
+    sql = 'SELECT "id", "moment", HOUR("moment") AS "hour" FROM times'
+    stored = database.query(sql, schema_of(id=BIGINT, moment=TIME, hour=BIGINT), "times")
+    assert_same_rows(rows_of(stored), rows_of(times.withColumn("hour", F.hour("moment"))))
+
+
+def test_a_time_that_the_jvm_skips_is_refused_or_stored_as_text(spark, database, pacific_jvm):
+    times = morning(spark, 2024, 3, 10)
+    database.write("times", times.where("id != 2"))
+    with pytest.raises(UnstorableTimeError, match="2024-03-10 02:30:00.123456"):
+        database.write("times", times)
+    assert database.row_count("times") == 12
+    replace(database, times_as_text=True).write("times", times)
+    assert_same_rows(rows_of(database.read("times", times.schema)), rows_of(times))
 
 
 def test_rows_doubled_by_a_retried_task_are_written_anew(spark, database, monkeypatch):
