@@ -18,6 +18,11 @@ _AUDIT = schema_of(
     table_name=TEXT, required=FLAG, available=FLAG, row_count=BIGINT, sort_position=INT
 )
 
+# Spark's error conditions for missing or damaged data, and the SQLSTATE class of a missing or
+# forbidden database table.
+_UNREADABLE = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "FAILED_READ_FILE")
+_NO_ACCESS = "42"
+
 _log = logging.getLogger(__name__)
 
 
@@ -25,6 +30,7 @@ def audit_tables(stored: WarehouseView) -> DataFrame:
     """List a warehouse's tables by name with their row counts, and those the report misses.
 
     A table that is absent or cannot be read is marked unavailable and never stops the audit.
+    Any other failure, such as the loss of the cluster, says nothing about a table and is raised.
     """
     required = {spec.name for spec in REPORT_TABLES}
     # Databases and catalogs may change the case of a table's name.
@@ -46,6 +52,15 @@ def audit_tables(stored: WarehouseView) -> DataFrame:
 def _row_count(stored: WarehouseView, name: str) -> int | None:
     try:
         return stored.row_count(name)
-    except (PySparkException, Py4JJavaError):
+    except (PySparkException, Py4JJavaError) as error:
+        if not _blames_the_table(error):
+            raise
         _log.warning("Table %s is listed but cannot be read", name, exc_info=True)
         return None
+
+
+def _blames_the_table(error: PySparkException | Py4JJavaError) -> bool:
+    if any(f"[{condition}" in str(error) for condition in _UNREADABLE):
+        return True
+    cause = getattr(error, "java_exception", None)
+    return "getSQLState" in dir(cause) and (cause.getSQLState() or "").startswith(_NO_ACCESS)
