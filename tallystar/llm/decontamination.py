@@ -19,7 +19,7 @@ from tallystar.llm.arrays import Ragged
 from tallystar.llm.batches import Columns, map_chunks, map_partitions, settle
 from tallystar.llm.corpus import identified_texts, one_row_per_id
 from tallystar.llm.hashing import HashFilter, hash_patterns
-from tallystar.llm.words import plain_words
+from tallystar.llm.words import plain_text, plain_words
 from tallystar.operators.joins import attach
 
 _SEEDS = "id long, n_words int, position int, seed long, context binary"
@@ -115,7 +115,7 @@ def drop_contaminated(
 
 def _seeds(chunk: pa.RecordBatch, seeds: SpacedSeeds, admitted: HashFilter | None) -> Columns:
     """Each seed with its context: a short hash of every word in reach, 0 outside the text."""
-    words = plain_words(chunk["text"])
+    words = plain_words(plain_text(chunk["text"])).hashes
     room, places, hashes = words.room(), [], []
     for pattern in seeds.patterns():
         hashed = hash_patterns(words.values, pattern)

@@ -5,7 +5,7 @@ has its own learning rate, so rare words learn fast, and the L1 term keeps all b
 features at exactly 0. Only those few weights are sent to the executors.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,32 +15,39 @@ from pyspark.sql import functions as F
 
 from tallystar.llm.arrays import Ragged, distinct, sigmoid
 from tallystar.llm.batches import Columns, cuts, with_computed
-from tallystar.llm.hashing import hash_patterns
+from tallystar.llm.hashing import hash_patterns, hash_spans
 from tallystar.llm.sampling import Sample, SampleBounds, labelled_sample
-from tallystar.llm.words import plain_words
+from tallystar.llm.words import plain_text, plain_words
 
 
 @dataclass(frozen=True)
 class GramFeatures:
-    """A text has a feature if words stand in one of the `patterns`; (0, 2) skips one word."""
+    """A text has a feature if words stand in one of the `patterns`; (0, 2) skips one word.
+
+    The first `stem_bytes` of a word count as a word too, so that its other forms share a weight.
+    """
 
     patterns: tuple[tuple[int, ...], ...] = ((0,), (0, 1), (0, 2))
+    stem_bytes: int = 4
     bits: int = 22
 
     def of(self, texts: pa.Array, wanted: np.ndarray | None = None) -> Ragged:
         """Each text's distinct features, or only those that the mask `wanted` marks."""
-        words = plain_words(texts)
+        data = plain_text(texts)
+        found = plain_words(data)
+        words, stem_ends = found.hashes, np.minimum(found.ends, found.starts + self.stem_bytes)
         room, rows = words.room(), words.owners()
 
-        def found() -> Iterator[np.ndarray]:
-            for pattern in self.patterns:
-                slots = (hash_patterns(words.values, pattern) >> (64 - self.bits)).view(np.int64)
-                kept = room > pattern[-1]
-                if wanted is not None:
-                    kept &= wanted[slots]
-                yield rows[kept] << self.bits | slots[kept]
+        def present(hashes: np.ndarray, pattern: Sequence[int]) -> np.ndarray:
+            slots = (hash_patterns(hashes, pattern) >> (64 - self.bits)).view(np.int64)
+            kept = room > pattern[-1]
+            if wanted is not None:
+                kept &= wanted[slots]
+            return rows[kept] << self.bits | slots[kept]
 
-        pairs = distinct(np.concatenate(list(found())))
+        stems = present(hash_spans(data.values, found.starts, stem_ends), [0])
+        grams = (present(words.values, pattern) for pattern in self.patterns)
+        pairs = distinct(np.concatenate([stems, *grams]))
         offsets = np.searchsorted(pairs >> self.bits, np.arange(len(words) + 1))
         return Ragged((pairs % (1 << self.bits)).astype(np.int32), offsets)
 

@@ -37,12 +37,16 @@ def split_words(texts: Ragged) -> Words:
     return _words(texts, ~is_space(texts.values))
 
 
-def plain_words(column: pa.Array) -> Ragged:
-    """The hashes of each valid UTF-8 text's words, without regard to case and punctuation."""
-    lowered = pc.replace_substring_regex(pc.utf8_lower(column), _PUNCTUATION_BEYOND_ASCII, " ")
-    texts = Ragged.from_bytes(lowered)
+def plain_text(column: pa.Array) -> Ragged:
+    """The bytes of valid UTF-8 texts in lower case, with blanks for punctuation beyond ASCII."""
+    lowered = pc.utf8_lower(column)
+    return Ragged.from_bytes(pc.replace_substring_regex(lowered, _PUNCTUATION_BEYOND_ASCII, " "))
+
+
+def plain_words(texts: Ragged) -> Words:
+    """The runs of letters and digits in `plain_text`."""
     data = texts.values
-    return _words(texts, (data - ord("a") < 26) | (data - ord("0") < 10) | (data > 127)).hashes
+    return _words(texts, (data - ord("a") < 26) | (data - ord("0") < 10) | (data > 127))
 
 
 def split_lines(texts: Ragged, words: Words) -> tuple[np.ndarray, np.ndarray]:

@@ -14,10 +14,10 @@ from tests.support.comparison import rows_of
 
 
 def trained(phrases: dict[str, int], toxic_weight: float = 1.0):
-    examples = [(f"{prose(n, 20)} {p.format(prose(-n, 1))}", phrases[p]) for n in range(60) for p in phrases]
-    texts, labels = zip(*examples, strict=True)
-    labels = np.array(labels)
-    sample = Sample(np.arange(len(labels)), strings(texts), labels, np.where(labels, toxic_weight, 1))
+    texts = [f"{prose(n, 20)} {phrase.format(prose(-n, 1))}" for n in range(60) for phrase in phrases]
+    labels = np.tile(list(phrases.values()), 60)
+    weights = np.where(labels, toxic_weight, 1)
+    sample = Sample(np.arange(len(labels)), strings(texts), labels, weights)
     return fit_toxicity_model(sample, GramFeatures(), Ftrl())
 
 
@@ -54,6 +54,12 @@ def test_only_telling_features_get_weights():
     assert scores[0] > 0.9 and scores[1:].max() < 0.1 and scores[2] == scores[3]
 
 
+def test_other_forms_of_a_telling_word_count_for_something():
+    model = trained({"you grump": 1, "so grumpy": 1, "such grumps": 1, "you": 0, "so": 0, "such": 0})
+    unseen_form, other_word = model.scores(strings(["the grumpiest", "the greatest"]))
+    assert unseen_form > 0.5 and other_word < 0.1
+
+
 def test_word_order_and_skipped_words_count():
     model = trained({"get {} lost": 1, "lost {} get": 0})
     toxic, clean = model.scores(strings(["get really lost", "lost really get"]))
@@ -73,4 +79,4 @@ def test_held_out_accuracy(spark, large):
     scored = toxicity_scores(spark, large).where("held_out")
     rows = rows_of(scored.join(read_table(spark, large, "labels"), "doc_id"), "toxic", "predicted")
     toxic, predicted = np.array(rows).T
-    assert predicted[toxic == 1].mean() > 0.8 and predicted[toxic == 0].mean() < 0.01
+    assert predicted[toxic == 1].mean() > 0.85 and predicted[toxic == 0].mean() < 0.01

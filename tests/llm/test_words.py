@@ -9,7 +9,7 @@ from tallystar.llm import batches
 from tallystar.llm.arrays import Ragged, covered, first_equal
 from tallystar.llm.hashing import HashFilter, hash_windows, mix
 from tallystar.llm.tiles import Similarity
-from tallystar.llm.words import plain_words, split_words
+from tallystar.llm.words import plain_text, plain_words, split_words
 from tests.llm.brute_force import shingles_of, words_of
 from tests.llm.invented import frame, strings
 
@@ -55,7 +55,7 @@ def test_overlapping_spans_cover_their_union(spans):
 
 
 def test_plain_words_ignore_case_and_punctuation():
-    words = plain_words(strings(["«École», WORLD—42!", "école world 42"])).values
+    words = plain_words(plain_text(strings(["«École», WORLD—42!", "école world 42"]))).hashes.values
     assert words[:3].tolist() == words[3:].tolist()
 
 
