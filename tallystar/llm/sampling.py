@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.operators.joins import attach
+from tallystar.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -32,35 +33,40 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bounds: Samp
     """Draw documents from all classes in turn, so that rare classes are well represented.
 
     `labels` has `doc_id` and the column named by `label`. Null ids and labels are ignored, and a
-    repeated id counts once, with its greatest label and text.
+    repeated id counts once, with its greatest label and text. The texts are scanned once, and no
+    more of them than `bounds` allows leave the executors.
     """
-    classed = labels.groupBy("doc_id").agg(F.max(label).alias("label")).dropna()
-    sizes = docs.groupBy("doc_id").agg(F.zeroifnull(F.max(F.octet_length("text"))).alias("bytes"))
-    present = classed.join(docs.select("doc_id").distinct(), "doc_id")
-    classes = present.groupBy("label").agg(F.count("*").alias("class_size"))
-    turn = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("class_size")
-    drawn = (
-        attach(classed, classes, ["label"])
-        .where(turn <= bounds.documents)
-        .join(sizes, "doc_id")
-        .orderBy(turn, "doc_id")
-        .limit(bounds.documents)
-        .toArrow()
-    )
-    drawn = drawn.filter(_fitting(drawn["bytes"].to_numpy(), bounds.text_bytes)).sort_by("doc_id")
-    wanted = F.broadcast(docs.sparkSession.createDataFrame(drawn.select(["doc_id"])))
-    texts = (
-        docs.join(wanted, "doc_id", "left_semi")
-        .groupBy("doc_id")
+    drawn = F.broadcast(_drawn_ids(docs, labels, label, bounds.documents))
+    fetched = materialize(
+        docs.select("doc_id", "text")
+        .join(drawn, "doc_id")
+        .groupBy(*drawn.columns)
         .agg(F.make_valid_utf8(F.max("text")).alias("text"))
-        .toArrow()
-        .sort_by("doc_id")
     )
-    found = drawn["label"].to_numpy()
+    size = F.zeroifnull(F.octet_length("text")).alias("bytes")
+    sizes = fetched.select("doc_id", "turn", size).toArrow().sort_by("doc_id").sort_by("turn")
+    fitting = sizes.filter(_fitting(sizes["bytes"].to_numpy(), bounds.text_bytes))
+    wanted = F.broadcast(docs.sparkSession.createDataFrame(fitting))
+    rows = fetched.join(wanted, "doc_id", "left_semi").toArrow().sort_by("doc_id")
+
+    found = rows["label"].to_numpy()
     _, classes, drawn_of_class = np.unique(found, return_inverse=True, return_counts=True)
-    weights = drawn["class_size"].to_numpy() / drawn_of_class[classes]
+    weights = rows["class_size"].to_numpy() / drawn_of_class[classes]
     weights *= len(weights) / max(weights.sum(), 1)
-    return Sample(drawn["doc_id"].to_numpy(), texts["text"].combine_chunks(), found, weights)
+    return Sample(rows["doc_id"].to_numpy(), rows["text"].combine_chunks(), found, weights)
+
+
+def _drawn_ids(docs: DataFrame, labels: DataFrame, label: str, count: int) -> DataFrame:
+    """The first `count` documents by `turn`, a random place among those of the same label."""
+    classed = labels.groupBy("doc_id").agg(F.max(label).alias("label")).dropna()
+    present = classed.join(docs.select("doc_id").distinct(), "doc_id")
+    classes = present.groupBy("label").agg(F.count("*").alias("class_size"))
+    return (
+        attach(present, classes, ["label"])
+        .withColumn("turn", (F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("class_size"))
+        .orderBy("turn", "doc_id")
+        .limit(count)
+    )
 
 
 def _fitting(sizes: np.ndarray, room: int) -> np.ndarray:
