@@ -2,11 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextlib import ExitStack
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
 
+# Within `condense`: where `materialize` leaves word to delete the table that it has written.
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by `spark.checkpoint.dir` and make checkpoints possible.
@@ -44,4 +50,24 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     folder = new_folder(spark, "table")
     frame.write.parquet(folder)
+    if cleanup := _cleanup.get():
+        cleanup.callback(_delete_own_table, spark, folder)
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+def condense(
+    build: Callable[[], DataFrame], store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """Store the frame that `build` returns, then delete the tables that it materialized for it."""
+    with ExitStack() as cleanup:
+        outer = _cleanup.set(cleanup)
+        try:
+            frame = build()
+        finally:
+            _cleanup.reset(outer)
+        return store(frame)
+
+
+def _delete_own_table(spark: SparkSession, folder: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)

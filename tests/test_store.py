@@ -1,12 +1,14 @@
 """Publishing tables to a folder, and where intermediate results go."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from tallystar.errors import ConcurrentUpdateError, MissingTableError
 from tallystar.operators.frames import literal_frame, schema_of
-from tallystar.scratch import materialize, shared_folder
+from tallystar.scratch import condense, materialize, shared_folder
 from tallystar.sources import publish_table
 from tallystar.sources.schemas import BIGINT, TEXT
 
@@ -83,6 +85,18 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_condensing_deletes_only_the_tables_that_it_made_on_the_way(spark):
+    made = [materialize(spark.range(3))]
+
+    def build():
+        made.append(condense(lambda: materialize(made[0].where("id > 0"))))
+        return made[1].selectExpr("id * 2 AS id")
+
+    assert ids(condense(build)) == [2, 4]
+    files = [Path(urlparse(table.inputFiles()[0]).path) for table in made]
+    assert [file.exists() for file in files] == [True, False]
+
+
 def test_a_cluster_never_falls_back_to_a_folder_on_one_machine():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
