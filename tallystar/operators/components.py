@@ -30,33 +30,28 @@ def group_leaders(memberships: DataFrame) -> DataFrame:
 
 def link_leaders(links: DataFrame) -> DataFrame:
     """Like `group_leaders`, for a stored table of links from an `id` to a smaller `leader`."""
-    while True:
-        links = materialize(_small_star(_large_star(links.select("id", "leader"))))
-        if not measure(links, moved=F.max("moved")).moved:
-            return links.select("id", "leader")
+    while not _are_stars(links):
+        links = materialize(_small_star(_large_star(links)))
+    return links
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every id that has a leader is in no other link."""
+    ends = links.selectExpr("stack(2, id, true, leader, false) AS (node, is_led)")
+    nodes = ends.groupBy("node").agg((F.max("is_led") & (F.count("*") > 1)).alias("is_tangled"))
+    return nodes.where("is_tangled").isEmpty()
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each link at its leader's least leader. Links always lead to a lower id."""
     least = links.groupBy("id").agg(F.min("leader").alias("least"))
-    return attach(links, least.withColumnRenamed("id", "leader"), ["leader"], "left").select(
-        "id",
-        F.coalesce("least", "leader").alias("leader"),
-        F.col("least").isNotNull().alias("moved"),
-    )
+    onward = attach(links, least.withColumnRenamed("id", "leader"), ["leader"], "left")
+    return onward.select("id", F.coalesce("least", "leader").alias("leader"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave each id with its least leader and link its other leaders to that one."""
     least = links.groupBy("id").agg(F.min("leader").alias("least"))
-    is_other = F.col("leader") != F.col("least")
-    return (
-        attach(links, least, ["id"])
-        .select(
-            F.when(is_other, F.col("leader")).otherwise(F.col("id")).alias("id"),
-            F.col("least").alias("leader"),
-            (F.col("moved") | is_other).alias("moved"),
-        )
-        .groupBy("id", "leader")
-        .agg(F.max("moved").alias("moved"))
-    )
+    led = F.when(F.col("leader") != F.col("least"), F.col("leader")).otherwise(F.col("id"))
+    moved = attach(links, least, ["id"]).select(led.alias("id"), F.col("least").alias("leader"))
+    return moved.distinct()
