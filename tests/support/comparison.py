@@ -9,17 +9,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tallystar.sources.schemas import SOURCE_SCHEMAS
 from tallystar.sql_definitions import sql_definitions
 
 
 def run_sql(sql: str, folder: Path | str) -> pa.Table:
-    """Run a statement with the source tables of `folder` as views."""
+    """Run a statement with the tables of `folder` as views."""
     with duckdb.connect() as connection:
-        for name in SOURCE_SCHEMAS:
-            path = Path(folder, f"{name}.parquet")
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).to_view(name)
+            connection.read_parquet(str(files)).to_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
