@@ -67,6 +67,13 @@ class Ragged:
         """The same rows with only the marked values."""
         return Ragged(self.values[keep], offsets_of(self.sums(keep)))
 
+    def places_in(self, known: np.ndarray) -> "Ragged":
+        """The same rows with only the values that the sorted `known` holds, as positions in it."""
+        places = np.searchsorted(known, self.values).astype(np.int32)
+        is_known = places < len(known)
+        is_known[is_known] = known[places[is_known]] == self.values[is_known]
+        return self.with_values(places).where(is_known)
+
     def sums(self, per_value: np.ndarray) -> np.ndarray:
         """Total one figure per value by row. Empty rows give 0."""
         totals = np.zeros(len(self), np.int64 if per_value.dtype == bool else per_value.dtype)

@@ -13,43 +13,45 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.llm.arrays import Ragged, distinct, sigmoid
+from tallystar.llm.arrays import Ragged, distinct, run_starts, sigmoid
 from tallystar.llm.batches import Columns, cuts, with_computed
 from tallystar.llm.hashing import hash_patterns, hash_spans
 from tallystar.llm.sampling import Sample, SampleBounds, labelled_sample
 from tallystar.llm.words import plain_text, plain_words
 
+_LOW_BITS = (1 << 20) - 1
+
 
 @dataclass(frozen=True)
 class GramFeatures:
     """A text has a feature if words stand in one of the `patterns`; (0, 2) skips one word.
 
     The first `stem_bytes` of a word count as a word too, so that its other forms share a weight.
+    Features are hashes of 32 bits: with fewer, a long text would meet weighted ones by chance.
     """
 
     patterns: tuple[tuple[int, ...], ...] = ((0,), (0, 1), (0, 2))
     stem_bytes: int = 4
-    bits: int = 22
 
     def of(self, texts: pa.Array, wanted: np.ndarray | None = None) -> Ragged:
-        """Each text's distinct features, or only those that the mask `wanted` marks."""
+        """Each text's distinct features. The mask `wanted` can rule some out by their low bits."""
         data = plain_text(texts)
         found = plain_words(data)
         words, stem_ends = found.hashes, np.minimum(found.ends, found.starts + self.stem_bytes)
         room, rows = words.room(), words.owners()
 
         def present(hashes: np.ndarray, pattern: Sequence[int]) -> np.ndarray:
-            slots = (hash_patterns(hashes, pattern) >> (64 - self.bits)).view(np.int64)
+            slots = (hash_patterns(hashes, pattern) >> 32).view(np.int64)
             kept = room > pattern[-1]
             if wanted is not None:
-                kept &= wanted[slots]
-            return rows[kept] << self.bits | slots[kept]
+                kept &= wanted[slots & _LOW_BITS]
+            return rows[kept] << 32 | slots[kept]
 
         stems = present(hash_spans(data.values, found.starts, stem_ends), [0])
         grams = (present(words.values, pattern) for pattern in self.patterns)
         pairs = distinct(np.concatenate([stems, *grams]))
-        offsets = np.searchsorted(pairs >> self.bits, np.arange(len(words) + 1))
-        return Ragged((pairs % (1 << self.bits)).astype(np.int32), offsets)
+        offsets = np.searchsorted(pairs >> 32, np.arange(len(words) + 1))
+        return Ragged(pairs.astype(np.uint32), offsets)
 
 
 @dataclass(frozen=True)
@@ -108,11 +110,10 @@ class ToxicityModel:
     intercept: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        wanted = np.zeros(1 << self.features.bits, bool)
-        wanted[self.slots] = True
-        present = self.features.of(texts, wanted)
-        weights = self.weights[np.searchsorted(self.slots, present.values)]
-        return sigmoid(self.intercept + present.sums(weights.astype(np.float64)))
+        wanted = np.zeros(_LOW_BITS + 1, bool)
+        wanted[self.slots & _LOW_BITS] = True
+        present = self.features.of(texts, wanted).places_in(self.slots)
+        return sigmoid(self.intercept + present.sums(self.weights[present.values].astype(float)))
 
 
 def train_toxicity_model(
@@ -131,16 +132,26 @@ def train_toxicity_model(
 
 
 def fit_toxicity_model(sample: Sample, features: GramFeatures, optimiser: Ftrl) -> ToxicityModel:
-    """Fit the weights, and move the intercept from the sample's odds to those of all labels."""
-    parts = (features.of(sample.texts[part]) for part in cuts(sample.texts))
-    examples = [row for part in parts for row in np.split(part.values, part.offsets[1:-1])]
-    slots, weights, intercept = optimiser.fit(examples, sample.labels, 1 << features.bits)
+    """Fit the weights, and move the intercept from the sample's odds to those of all labels.
+
+    A feature of a single example could only serve to memorise it, and gets no weight.
+    """
+    parts = [features.of(sample.texts[part]) for part in cuts(sample.texts)]
+    slots = _repeated(np.concatenate([np.empty(0, np.uint32), *(part.values for part in parts)]))
+    numbered = (part.places_in(slots) for part in parts)
+    examples = [row for part in numbered for row in np.split(part.values, part.offsets[1:-1])]
+    weighted, weights, intercept = optimiser.fit(examples, sample.labels, len(slots))
     toxic, clean = (sample.weights[sample.labels == label] for label in (1, 0))
     if not len(toxic):
         intercept = -np.inf
     elif len(clean):
         intercept += np.log(toxic[0] / clean[0])
-    return ToxicityModel(features, slots, weights, intercept)
+    return ToxicityModel(features, slots[weighted], weights, intercept)
+
+
+def _repeated(values: np.ndarray) -> np.ndarray:
+    values.sort()
+    return distinct(values[~run_starts(values)])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:

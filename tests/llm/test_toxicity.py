@@ -8,8 +8,8 @@ import pytest
 from tallystar.llm.corpus import read_table
 from tallystar.llm.queries import toxicity_scores
 from tallystar.llm.sampling import Sample
-from tallystar.llm.toxicity import Ftrl, GramFeatures, fit_toxicity_model
-from tests.llm.invented import prose, strings
+from tallystar.llm.toxicity import Ftrl, GramFeatures, ToxicityModel, fit_toxicity_model
+from tests.llm.invented import prose, strings, words
 from tests.support.comparison import rows_of
 
 
@@ -54,6 +54,12 @@ def test_only_telling_features_get_weights():
     assert scores[0] > 0.9 and scores[1:].max() < 0.1 and scores[2] == scores[3]
 
 
+def test_a_very_long_text_meets_no_weight_by_chance():
+    slots = np.sort(GramFeatures().of(strings([prose("weighted", 100)])).values)
+    model = ToxicityModel(GramFeatures(), slots, np.ones(len(slots)), intercept=0.0)
+    assert model.scores(strings([" ".join(words("long", 50_000, "qrstuvwxyz"))])).tolist() == [0.5]
+
+
 def test_other_forms_of_a_telling_word_count_for_something():
     model = trained({"you grump": 1, "so grumpy": 1, "such grumps": 1, "you": 0, "so": 0, "such": 0})
     unseen_form, other_word = model.scores(strings(["the grumpiest", "the greatest"]))
