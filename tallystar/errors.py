@@ -26,6 +26,10 @@ class IncompleteWriteError(JobError):
     """A database table does not hold the number of rows that was written to it."""
 
 
+class ReferencedTableError(JobError):
+    """A database table cannot be replaced, because a foreign key refers to it."""
+
+
 class UnstorableTimeError(JobError):
     """A time would reach a database as another, because the JVM's time zone skips it."""
 

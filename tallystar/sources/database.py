@@ -1,5 +1,6 @@
 """Tables in a SQL database, read and written in parallel over JDBC."""
 
+import logging
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass, field
@@ -11,18 +12,20 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tallystar.errors import IncompleteWriteError, UnstorableTimeError
+from tallystar.errors import IncompleteWriteError, ReferencedTableError, UnstorableTimeError
 from tallystar.functions.dates import wall_clock
 from tallystar.functions.money import is_finite
 from tallystar.operators.frames import conform, measure
 from tallystar.sources.key_ranges import KeySpan, code_ranges, id_ranges
-from tallystar.sources.schemas import DOUBLE, MAX_WIDTH, TEXT, TIME
+from tallystar.sources.schemas import DOUBLE, MAX_WIDTH, PRIMARY_KEY, TEXT, TIME
 
 _WRITE_ATTEMPTS = 3
 
 # Some databases give `COUNT(*)` only 32 bits.
 _COUNT = "SUM(CAST(1 AS DECIMAL(19, 0)))"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Database:
@@ -39,6 +42,8 @@ class Database:
             with the database's unbounded text type. Its `VARCHAR` must then hold Unicode.
         times_as_text: Whether to store times as text. JDBC timestamps pass through the JVM's time
             zone, so unless that is UTC they cannot hold the hour that daylight saving skips.
+        drop_foreign_keys: Whether a write may drop, for good, the foreign keys that refer to its
+            table. Otherwise it is refused if there are any.
     """
 
     spark: SparkSession
@@ -50,6 +55,7 @@ class Database:
     quote: str = '"'
     sized_text: bool = False
     times_as_text: bool = False
+    drop_foreign_keys: bool = False
     # Tables are written one at a time, as creating them side by side can deadlock a database.
     _writing: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
@@ -64,15 +70,17 @@ class Database:
     def table_names(self) -> list[str]:
         """The base tables of the connection's schema, spelled as the database stores them."""
         ours = {theirs.casefold(): name for name, theirs in self.names.items()}
-        found = []
-        with self._connection() as connection:
-            listing = connection.getMetaData().getTables(
-                connection.getCatalog(), connection.getSchema(), "%", None
-            )
-            while listing.next():
-                if listing.getString("TABLE_TYPE") in ("TABLE", "BASE TABLE"):
-                    found.append(listing.getString("TABLE_NAME"))
-        return sorted(ours.get(name.casefold(), name) for name in found)
+        return sorted(ours.get(name.casefold(), name) for name in self._stored_names())
+
+    def foreign_keys_to(self, name: str) -> list[tuple[str, str]]:
+        """The table and the name, ready for use in SQL, of each foreign key that refers to a table."""
+        bare = self.table(name).strip(f"[]{self.quote}").casefold()
+        found = set()
+        for stored in (stored for stored in self._stored_names() if stored.casefold() == bare):
+            for key in self._catalog_rows("getExportedKeys", stored):
+                table = filter(None, map(key.getString, ("FKTABLE_SCHEM", "FKTABLE_NAME")))
+                found.add((".".join(map(self.column, table)), self.column(key.getString("FK_NAME"))))
+        return sorted(found)
 
     def row_count(self, name: str) -> int:
         (count,) = self._aggregate(name, [_COUNT])
@@ -90,7 +98,7 @@ class Database:
         return self._scan(f"({sql}) extracted", schema, keys_from)
 
     def write(self, name: str, frame: DataFrame) -> None:
-        """Drop a table, create it with the frame's types and fill it in batches.
+        """Drop a table, create it with the frame's types, fill it in batches and add its key.
 
         Each task commits on its own, so one that is lost just after committing inserts its rows
         again when retried. The stored rows are therefore counted, and a table that is off is
@@ -111,12 +119,16 @@ class Database:
         if sized:
             options["createTableColumnTypes"] = ", ".join(sized)
         rows = frame.select(*(self._storable(column) for column in frame.schema))
+        key = ", ".join(self.column(c.name) for c in frame.schema if PRIMARY_KEY in c.metadata)
         for _ in range(_WRITE_ATTEMPTS):
             with self._writing:
+                is_kept = self._make_way_for(name)
                 rows.write.options(**options).jdbc(self.url, self.table(name), mode="overwrite")
                 stored = self.row_count(name)
-            if stored == expected:
-                return
+                if stored == expected:
+                    if key and not is_kept:
+                        self.execute(f"ALTER TABLE {self.table(name)} ADD PRIMARY KEY ({key})")
+                    return
         raise IncompleteWriteError(f"{name} holds {stored} rows instead of {expected}")
 
     def execute(self, statement: str) -> None:
@@ -131,6 +143,34 @@ class Database:
         """Tables are replaced one by one, so readers can see parts of two loads meanwhile."""
         return nullcontext(self)
 
+    def _stored_names(self) -> list[str]:
+        return [
+            table.getString("TABLE_NAME")
+            for table in self._catalog_rows("getTables", "%", None)
+            if table.getString("TABLE_TYPE") in ("TABLE", "BASE TABLE")
+        ]
+
+    def _catalog_rows(self, listing: str, *arguments: str | None) -> Iterator:
+        """Step through one of JDBC's listings for the connection's schema."""
+        with self._connection() as connection:
+            list_rows = getattr(connection.getMetaData(), listing)
+            rows = list_rows(connection.getCatalog(), connection.getSchema(), *arguments)
+            while rows.next():
+                yield rows
+
+    def _make_way_for(self, name: str) -> bool:
+        """Clear a table of foreign keys, and tell whether a write will only empty it."""
+        for table, key in self.foreign_keys_to(name):
+            if not self.drop_foreign_keys:
+                raise ReferencedTableError(
+                    f"{name} cannot be replaced while the foreign key {key} of {table} refers to it."
+                    " Set drop_foreign_keys to have such keys dropped"
+                )
+            self.execute(f"ALTER TABLE {table} DROP CONSTRAINT {key}")
+            _log.warning("Dropped the foreign key %s from %s to %s", key, table, name)
+        exists = name.casefold() in map(str.casefold, self.table_names())
+        return exists and self.options.get("truncate") == "true"
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.options(**{"fetchsize": 10_000, **self.options})
 
@@ -162,7 +202,10 @@ class Database:
 
     def _storable(self, column: StructField) -> Column:
         value = F.col(column.name)
-        if column.dataType == DOUBLE:
+        if PRIMARY_KEY in column.metadata:
+            # Spark only declares a column NOT NULL if it can see that it never is.
+            value = F.coalesce(value, F.lit(0))
+        elif column.dataType == DOUBLE:
             # Most databases have no NaN or infinity.
             value = F.when(is_finite(value), value)
         elif column.dataType == TIME:

@@ -24,8 +24,9 @@ FLAG = BooleanType()
 DATE = DateType()
 TIME = TimestampNTZType()
 
-# The key of a text column's metadata that holds its declared width.
+# The keys of a column's metadata that hold its declared width and that mark a table's key.
 MAX_WIDTH = "max_width"
+PRIMARY_KEY = "primary_key"
 
 TABLE_SCHEMAS = {
     "customers": schema_of(

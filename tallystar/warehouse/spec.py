@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from tallystar.functions.dates import calendar_day, wall_clock
 from tallystar.operators.frames import conform
 from tallystar.sources import SourceTables
-from tallystar.sources.schemas import MAX_WIDTH, TEXT
+from tallystar.sources.schemas import MAX_WIDTH, PRIMARY_KEY, TEXT
 from tallystar.warehouse.rules import Rule
 
 # Tables that record how loads went start with this; they are not part of the star schema.
@@ -86,9 +86,10 @@ class TableSpec:
         filled = {name: F.coalesce(name, F.lit(value)) for name, value in self.defaults.items()}
         schema = self.schema if keyed else self.schema[1:]
         stored = conform(accepted.withColumns(derived).withColumns(filled), schema)
-        widths = {rule.column: {MAX_WIDTH: rule.width} for rule in self.rules if rule.width}
+        declared = {rule.column: {MAX_WIDTH: rule.width} for rule in self.rules if rule.width}
+        declared[self.surrogate_key] = {PRIMARY_KEY: True}
         return stored.select(
-            *(F.col(name).alias(name, metadata=widths.get(name)) for name in stored.columns)
+            *(F.col(name).alias(name, metadata=declared.get(name)) for name in stored.columns)
         )
 
     def to_quarantined(self, rejected: DataFrame, load_time: datetime) -> DataFrame:

@@ -10,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tallystar.errors import IncompleteWriteError, UnstorableTimeError
+from tallystar.errors import IncompleteWriteError, ReferencedTableError, UnstorableTimeError
 from tallystar.operators.frames import literal_frame, schema_of
 from tallystar.plans.report.job import report_figures, write_sales_report
 from tallystar.sources import Database, open_source
@@ -62,6 +62,27 @@ def test_text_columns_can_get_their_declared_widths(spark, database, tmp_path):
         database.execute(f"""UPDATE Dim_Transporteur SET "Phone" = '{"1" * 25}'""")
 
 
+@pytest.mark.parametrize("options", [{}, {"truncate": "true"}])
+def test_the_surrogate_key_is_the_primary_key(spark, database, example, options):
+    for _ in range(2):
+        dim_shipper_load(spark, example, replace(database, options=options))
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        database.execute('UPDATE Dim_Transporteur SET "TransporteurID" = 1')
+
+
+def test_foreign_keys_to_a_table_are_dropped_only_on_request(spark, database, example):
+    dim_shipper_load(spark, example, database)
+    database.execute(
+        'CREATE TABLE fleet."Vans" (owner BIGINT CONSTRAINT "of owner" REFERENCES app.Dim_Transporteur)'
+    )
+    database.execute('INSERT INTO fleet."Vans" VALUES 1')
+    with pytest.raises(ReferencedTableError, match='"of owner" of "FLEET"."Vans"'):
+        dim_shipper_load(spark, example, database)
+    assert dim_shipper_load(spark, example, replace(database, drop_foreign_keys=True)).count() == 2
+    assert database.foreign_keys_to("Dim_Transporteur") == []
+    assert database.row_count('fleet."Vans"') == 1
+
+
 def test_the_truncate_option_keeps_a_tables_own_definition(spark, database):
     database.execute('CREATE TABLE numbers ("id" BIGINT PRIMARY KEY)')
     for size in (5, 3):
