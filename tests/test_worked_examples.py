@@ -267,3 +267,55 @@ def test_a_firm_is_its_chain_of_linked_accounts_and_not_its_name(answer):
         order_details=[line(0, 1), line(0, 1), line(1, 1), line(2, 1, Quantity=7), line(3, 1)],
     )
     assert_same_rows(found, [("A", "Sol", "Peru", 3, 30, 2), ("D", "Sol", "Peru", 1, 70, 1)])
+
+
+def test_stock_goes_to_the_earliest_due_order_and_no_unit_twice(answer):
+    dues = {1: None, 2: "2024-02-02", 3: "2024-02-02", 4: "2024-02-01", 5: "2024-01-01"}
+    found = answer(
+        "open_order_allocation",
+        products=table("ProductID UnitsInStock UnitsOnOrder", (1, 5, 3), (2, -4, 32767), (3, 32767, 9)),
+        order_headers=[
+            *(header(order, RequiredDate=due) for order, due in dues.items()),
+            header(6, RequiredDate="2024-01-01", ShippedDate="2024-01-02"),
+        ],
+        order_details=[
+            *(line(order, 1, Quantity=2) for order in (1, 2, 3, 4, 4, 6)),
+            *(line(5, product) for product in (2, 3, 404)),
+            line(4, 2, Quantity=-1),
+        ],
+    )
+    expected = [
+        (4, 1, 4, 4, 0, 0, "ready"),
+        (2, 1, 2, 1, 1, 0, "waiting"),
+        (3, 1, 2, 0, 2, 0, "waiting"),
+        (1, 1, 2, 0, 0, 2, "short"),
+        (5, 2, 1, 0, 1, 0, "short"),
+        (5, 3, 1, 1, 0, 0, "short"),
+        (5, 404, 1, 0, 0, 1, "short"),
+    ]
+    assert_same_rows(found, expected)
+
+
+def test_order_milestones(answer):
+    def day(number, hour=0):
+        return datetime(2024, 8, number, hour)
+
+    log = [
+        change(1, day(1), "I", header(1)),
+        change(2, day(2), "U", header(1, RequiredDate=day(10))),
+        change(3, day(15, 12), "U", header(1, RequiredDate=day(16))),
+        change(4, day(16), "D", {"OrderID": 1}),
+        change(5, day(20), "I", header(1, RequiredDate=day(20), ShippedDate=day(19, 12))),
+        change(6, day(3), "D", {"OrderID": 2}),
+    ]
+    found = answer(
+        "order_lifecycle_fact",
+        order_headers=[header(1, RequiredDate=day(18)), header(3)],
+        order_updates=log[::-1] + log,
+    )
+    expected = [
+        (1, "shipped", day(1), None, day(10), day(20), day(19, 12), 3, -1, 9),
+        (2, "cancelled", None, day(3), None, None, None, 0, 0, 0),
+        (3, "open", None, None, None, None, None, 0, 0, 0),
+    ]
+    assert_same_rows(found, expected)
