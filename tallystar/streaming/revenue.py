@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallystar.operators.frames import conform, distinct_values
-from tallystar.operators.joins import within_key_range
+from tallystar.operators.joins import attach, within_key_range
 from tallystar.operators.numbering import top_rows
 from tallystar.plans.report.charts import best_first
 from tallystar.scratch import pin
