@@ -4,6 +4,7 @@ A task's memory then depends on the longest text, not on the size of its partiti
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial, wraps
 from itertools import pairwise
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallystar.llm.arrays import offsets_of, run_starts, signed
-from tallystar.scratch import materialize
+from tallystar.scratch import condense, materialize
 from tallystar.session import set_default
 
 Columns = Mapping[str, np.ndarray | pa.Array]
@@ -103,6 +104,16 @@ def settle(frame: DataFrame) -> DataFrame:
         settings.unset(_FREE_SHUFFLE_FILES)
 
 
+def settled(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function `settle` its result and delete the tables that it settled on the way."""
+
+    @wraps(step)
+    def run(*arguments, **options) -> DataFrame:
+        return condense(partial(step, *arguments, **options), settle)
+
+    return run
+
+
 def _prepare(frame: DataFrame, schema: str) -> pa.Schema:
     set_default(frame.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", "4m")
     return to_arrow_schema(StructType.fromDDL(schema))

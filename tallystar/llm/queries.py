@@ -11,7 +11,7 @@ from tallystar.llm.paragraph_dedup import remove_repeated_passages
 from tallystar.llm.quality_ranking import keep_from_quantile, score_quality, train_on_labels
 from tallystar.llm.quality_rules import apply_quality_rules, train_quality_trees
 from tallystar.llm.recipe import QUALITY_QUANTILE, URL_RULES, standard_mixture
-from tallystar.llm.segmentation import learn_segmenter
+from tallystar.llm.segmentation import learn_lexicon
 from tallystar.llm.suffix_dedup import remove_repeated_strings
 from tallystar.llm.tiles import Similarity
 from tallystar.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
@@ -19,6 +19,7 @@ from tallystar.llm.url_filter import (
     UNWANTED_WORDS,
     filter_urls,
     label_by_host_words,
+    tokenize_urls,
     train_url_classifier,
     visible_text,
 )
@@ -59,10 +60,10 @@ def toxicity_scores(spark: SparkSession, folder: FolderPath) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: FolderPath) -> DataFrame:
     """Allow or block each page by the standard rules, or else by the words of its URL."""
     pages = read_table(spark, folder, "pages")
-    segmenter = learn_segmenter(pages.select(visible_text("html").alias("text")), UNWANTED_WORDS)
-    urls = pages.select("page_id", "url")
-    classifier = train_url_classifier(label_by_host_words(urls, segmenter), segmenter)
-    return filter_urls(urls, classifier, URL_RULES)
+    lexicon = learn_lexicon(pages.select(visible_text("html").alias("text")), UNWANTED_WORDS)
+    urls = tokenize_urls(pages.select("page_id", "url"), lexicon)
+    judged = filter_urls(urls, train_url_classifier(label_by_host_words(urls)), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score", "tokens")
 
 
 def source_mixture(spark: SparkSession, folder: FolderPath) -> DataFrame:
@@ -91,7 +92,8 @@ def benchmark_contamination(spark: SparkSession, folder: FolderPath) -> DataFram
 
 def near_duplicate_components(spark: SparkSession, folder: FolderPath) -> DataFrame:
     """Group the documents whose sets of 3-word shingles agree to 85% or more."""
-    return near_duplicate_classes(_texts(spark, folder), Similarity(shingle_words=3, threshold=0.85))
+    similarity = Similarity(shingle_words=3, threshold=0.85)
+    return near_duplicate_classes(_texts(spark, folder), similarity)
 
 
 def quality_verdicts(spark: SparkSession, folder: FolderPath) -> DataFrame:
@@ -101,6 +103,23 @@ def quality_verdicts(spark: SparkSession, folder: FolderPath) -> DataFrame:
     return apply_quality_rules(docs, forest).drop("text")
 
 
+QUERIES = {
+    query.__name__: query
+    for query in (
+        document_languages,
+        toxicity_scores,
+        quality_scores,
+        quality_verdicts,
+        url_verdicts,
+        near_duplicate_components,
+        repeated_passage_removal,
+        repeated_string_removal,
+        benchmark_contamination,
+        source_mixture,
+    )
+}
+
+
 def _texts(spark: SparkSession, folder: FolderPath) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 

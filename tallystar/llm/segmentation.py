@@ -1,71 +1,80 @@
-"""Splitting names that are written without spaces into their likeliest words."""
+"""Splitting names that are written without spaces into their likeliest words.
+
+The unigram model is a table of every word in the corpus. Each distinct name is joined to the few
+words that occur inside it, so the table is never collected or broadcast.
+"""
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import partial
 from math import log
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.llm.arrays import Ragged, slices
-from tallystar.llm.batches import Columns, map_chunks
+from tallystar.llm.batches import settle
+from tallystar.operators.frames import measure
 
+# A longer run of letters is not taken for one word.
 LONGEST_WORD = 24
 # Each letter makes a word outside the lexicon ten times less likely.
 _UNKNOWN_LETTER_COST = log(10)
 
 
 @dataclass(frozen=True)
-class Segmenter:
-    """A unigram model: the negative log probability of each word, and of a word seen once."""
-
-    costs: Mapping[str, float]
-    rare_cost: float
-
-    @staticmethod
-    def from_counts(counts: Mapping[str, int]) -> "Segmenter":
-        rare_cost = log(sum(counts.values()) + 2)
-        return Segmenter({word: rare_cost - log(n) for word, n in counts.items()}, rare_cost)
-
-    def cost(self, word: str) -> float:
-        return self.costs.get(word, self.rare_cost + _UNKNOWN_LETTER_COST * len(word))
-
-    def split(self, name: str) -> list[str]:
-        """The words of least total cost that spell `name`, by the Viterbi algorithm."""
-        best = [(0.0, 0)]
-        for end in range(1, len(name) + 1):
-            starts = range(max(0, end - LONGEST_WORD), end)
-            best.append(min((best[at][0] + self.cost(name[at:end]), at) for at in starts))
-        words, end = [], len(name)
-        while end:
-            start = best[end][1]
-            words.append(name[start:end])
-            end = start
-        return words[::-1]
-
-
-def learn_segmenter(
-    texts: DataFrame, extra_words: Iterable[str] = (), lexicon_size: int = 100_000
-) -> Segmenter:
-    """Count the words of every `text`; the `lexicon_size` most frequent make the model.
-
-    `extra_words` are always in it, as if seen at least once.
-    """
-    counted = (
-        map_chunks(texts.select(F.make_valid_utf8("text").alias("text")), _count, "word string, n long")
-        .groupBy("word")
-        .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "word")
-        .limit(lexicon_size)
+class Lexicon:
+    """A stored table of each `word` and its count `n`, and the total of those counts."""
+
+    counts: DataFrame
+    total: int
+
+
+def letter_runs(text: Column | str) -> Column:
+    """The runs of letters in a text, in lower case."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}++"), 0)
+
+
+def learn_lexicon(texts: DataFrame, extra_words: Iterable[str] = ()) -> Lexicon:
+    """Count the words of every `text`. Each of `extra_words` counts as seen once more."""
+    extra = texts.sparkSession.range(1).select(F.lit(" ".join(extra_words)))
+    words = texts.select("text").union(extra).select(F.explode(letter_runs("text")).alias("word"))
+    counts = settle(words.groupBy("word").agg(F.count("*").alias("n")))
+    return Lexicon(counts, measure(counts, total=F.zeroifnull(F.sum("n"))).total)
+
+
+def segment(names: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Add the `words` of each `name`. The names are distinct and not null, and are read twice."""
+    key, tail = F.xxhash64("name").alias("key"), F.col("tail")
+    tails = F.regexp_extract_all("name", F.lit(f"(?=(.{{1,{LONGEST_WORD}}}))"), 1)
+    prefixes = F.transform(F.sequence(F.lit(1), F.length(tail)), lambda size: F.left(tail, size))
+    inside = (
+        names.select(key, F.explode(F.array_distinct(tails)).alias("tail"))
+        .select("key", F.explode(prefixes).alias("word"))
+        .join(lexicon.counts, "word")
+        .groupBy("key")
+        .agg(F.map_from_entries(F.collect_set(F.struct("word", "n"))).alias("counts"))
     )
-    return Segmenter.from_counts(dict.fromkeys(extra_words, 1) | dict(counted.collect()))
+    split = F.udf(partial(best_split, total=lexicon.total), "array<string>", useArrow=True)
+    known = names.select("name", key).join(inside, "key", "left")
+    return known.select("name", split("name", "counts").alias("words"))
+
+
+def best_split(name: str, counts: Mapping[str, int] | None, total: int) -> list[str]:
+    """The words of least total `word_cost` that spell `name`, by the Viterbi algorithm."""
+    cost = partial(word_cost, counts=counts or {}, total=total)
+    best = [(0.0, 0)]
+    for end in range(1, len(name) + 1):
+        starts = range(max(0, end - LONGEST_WORD), end)
+        best.append(min((best[at][0] + cost(name[at:end]), at) for at in starts))
+    words, end = [], len(name)
+    while end:
+        start = best[end][1]
+        words.append(name[start:end])
+        end = start
+    return words[::-1]
 
 
-def _count(chunk: pa.RecordBatch) -> Columns:
-    data = Ragged.from_bytes(pc.utf8_lower(chunk["text"]))
-    starts, ends = data.runs((data.values - ord("a") < 26) | (data.values > 127))
-    fits = ends - starts <= LONGEST_WORD
-    counts = slices(data.values, starts[fits], ends[fits]).to_bytes().value_counts()
-    return {"word": counts.field("values"), "n": counts.field("counts")}
+def word_cost(word: str, counts: Mapping[str, int], total: int) -> float:
+    """The negative log probability of a word among `total` that were counted."""
+    rarity = -log(counts[word]) if word in counts else _UNKNOWN_LETTER_COST * len(word)
+    return log(total + 2) + rarity

@@ -4,21 +4,19 @@ The classifier reads the words of the host and the path. Names such as `freebets
 into words first, so what it has learned about one host carries over to hosts it has never seen.
 """
 
-import re
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
-from functools import cache
-from urllib.parse import unquote
-from zlib import crc32
+from math import log
+from string import ascii_lowercase, ascii_uppercase
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.llm.arrays import Ragged, sigmoid
-from tallystar.llm.batches import Columns, with_computed
-from tallystar.llm.segmentation import Segmenter
+from tallystar.llm.batches import settle, settled, unused_name
+from tallystar.llm.segmentation import Lexicon, letter_runs, segment
+from tallystar.operators.frames import measure
+from tallystar.operators.joins import attach
+from tallystar.session import allow_skew_splitting
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -34,10 +32,7 @@ UNWANTED_WORDS = frozenset(
     """.split()
 )
 
-_HOST_AND_PATH = re.compile(r"://([^/?#]*)([^?#]*)")
-_LETTERS_OR_DIGITS = re.compile(r"[^\W\d_]+|\d+")
-_NUMBER = "0"
-_TOKEN_SLOTS = 1 << 18
+_HOST_AND_PATH = r"://([^/?#]*+)([^?#]*+)"
 
 
 @dataclass(frozen=True)
@@ -51,24 +46,17 @@ class UrlRule:
     def __str__(self) -> str:
         return self.host + self.path
 
+    def fits(self) -> Column:
+        in_domain = F.concat(F.lit("."), "host").endswith(f".{self.host}")
+        return in_domain & F.col("path").startswith(self.path)
+
 
 @dataclass(frozen=True)
 class UrlClassifier:
-    """Multinomial naive Bayes: the log-odds of blocking, and what each hashed token adds to them."""
+    """Multinomial naive Bayes: the log-odds of blocking, and the `evidence` each `token` adds."""
 
-    segmenter: Segmenter
     prior: float
-    evidence: np.ndarray
-
-    def scores(self, urls: pa.Array) -> np.ndarray:
-        slots = Ragged.from_lists(_token_slots(urls, self.segmenter))
-        return sigmoid(self.prior + slots.sums(self.evidence[slots.values]))
-
-
-def split_url(url: str | None) -> tuple[str, str]:
-    """The host after the first `://`, with A to Z lower-cased, and the path; else both empty."""
-    found = _HOST_AND_PATH.search(url or "")
-    return (found[1].encode().lower().decode(), found[2]) if found else ("", "")
+    evidence: DataFrame
 
 
 def visible_text(html: Column | str) -> Column:
@@ -76,96 +64,97 @@ def visible_text(html: Column | str) -> Column:
     return F.regexp_replace(html, "<[^<>]*+>", " ")
 
 
-def label_by_host_words(
-    pages: DataFrame, segmenter: Segmenter, unwanted: Collection[str] = UNWANTED_WORDS
-) -> DataFrame:
-    """Add `blocked` where no judged URLs are at hand: whether the host has an unwanted word.
+@settled
+def tokenize_urls(pages: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Add the `host` and `path` of each `url` and their words as sorted `tokens`.
 
-    Trained on these, the classifier also learns the words that tend to go with the unwanted ones.
+    The host follows the first `://` and has A to Z lower-cased. A null `url` or one without `://`
+    has an empty host and path, and no tokens. Words of the path start with `/`, which makes them
+    other tokens than those of the host. Columns with the three names are replaced.
     """
+    allow_skew_splitting(pages.sparkSession)
+    url = F.coalesce("url", F.lit(""))
+    host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
+    unescaped = F.coalesce(F.try_url_decode("path"), "path")
+    spelling = F.array(letter_runs("host"), letter_runs(unescaped))
+    key = unused_name(pages)
+    keyed = pages.withColumns(
+        {"host": F.translate(host, ascii_uppercase, ascii_lowercase), "path": path}
+    ).withColumn(key, _digest(spelling))
+    names = settle(
+        keyed.select(key, spelling.alias("spelling"))
+        .distinct()
+        .select(key, F.posexplode("spelling").alias("in_path", "names"))
+        .select(key, F.repeat(F.lit("/"), "in_path").alias("mark"), F.explode("names").alias("name"))
+    )
+    bags = (
+        attach(names, segment(names.select("name").distinct(), lexicon), ["name"])
+        .select(key, "mark", F.explode("words").alias("word"))
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list(F.concat("mark", "word"))).alias("tokens"))
+    )
+    tokenized = attach(keyed.drop("tokens"), bags, [key], "left").drop(key)
+    return tokenized.withColumn("tokens", F.coalesce("tokens", F.array()))
 
-    def label(urls: pa.Array) -> Columns:
-        hosts = (host for host, _ in _words_of(urls, segmenter))
-        return {"blocked": pa.array([any(word in unwanted for word in host) for host in hosts])}
 
-    return with_computed(pages, label, "blocked boolean", F.make_valid_utf8("url"))
+def label_by_host_words(pages: DataFrame, unwanted: Collection[str] = UNWANTED_WORDS) -> DataFrame:
+    """Add `blocked` where no judged URLs are at hand: whether a host's `tokens` hold an unwanted
+    word. Trained on these, the classifier also learns the words that tend to go with those."""
+    return pages.withColumn("blocked", F.arrays_overlap("tokens", F.lit(sorted(unwanted))))
 
 
-def train_url_classifier(
-    examples: DataFrame, segmenter: Segmenter, smoothing: float = 1.0
-) -> UrlClassifier:
-    """Count the tokens of all `examples`, which have a `url` and whether it is `blocked`.
+def train_url_classifier(examples: DataFrame, smoothing: float = 1.0) -> UrlClassifier:
+    """Count the `tokens` of all `examples` by whether they are `blocked`.
 
-    Tokens are hashed, so a fixed number of counts is collected. The smoothing is shared between
-    the classes by their size, which makes a token that was never seen count for neither. Null
-    labels are ignored, and without examples everything is allowed.
+    The smoothing is shared between the classes by their size, which makes a token that was never
+    seen count for neither. Null labels are ignored, and without examples everything is allowed.
     """
-    tokenised = with_computed(
-        examples.select("url", F.col("blocked").cast("int")).dropna(subset="blocked"),
-        lambda urls: {"slots": _token_slots(urls, segmenter)},
-        "slots array<int>",
-        F.make_valid_utf8("url"),
+    classes = {"blocked": F.col("blocked"), "allowed": ~F.col("blocked")}
+    lengths = {name: F.when(rows, F.size("tokens")) for name, rows in classes.items()}
+    sizes = measure(
+        examples,
+        **{name: F.array(F.count(n) + 1, F.zeroifnull(F.sum(n)) + 1) for name, n in lengths.items()},
+    )
+    (blocked_urls, blocked_tokens), (allowed_urls, allowed_tokens) = sizes
+    floor = smoothing / (blocked_tokens + allowed_tokens)
+    odds = (F.col("blocked") / blocked_tokens + floor) / (F.col("allowed") / allowed_tokens + floor)
+    evidence = (
+        examples.select("blocked", F.explode("tokens").alias("token"))
+        .groupBy("token")
+        .agg(*(F.count_if(rows).alias(name) for name, rows in classes.items()))
+        # Decimals add up alike in any order, which keeps verdicts repeatable.
+        .select("token", F.log(odds).cast("decimal(18,12)").alias("evidence"))
     )
-    # One slot past the tokens counts the URLs themselves.
-    slot = F.explode(F.array_append("slots", _TOKEN_SLOTS)).alias("slot")
-    counted = tokenised.select("blocked", slot).groupBy("blocked", "slot").count().toArrow()
-    table = np.zeros((2, _TOKEN_SLOTS + 1))
-    table[counted["blocked"].to_numpy(), counted["slot"].to_numpy()] = counted["count"].to_numpy()
-    tokens, urls = table[:, :-1], table[:, -1] + 1
-    mass = tokens.sum(axis=1, keepdims=True) + 1
-    allowed, blocked = np.log(tokens / mass + smoothing / mass.sum())
-    return UrlClassifier(segmenter, np.log(urls[1] / urls[0]), blocked - allowed)
+    return UrlClassifier(log(blocked_urls / allowed_urls), settle(evidence))
 
 
 def filter_urls(
     pages: DataFrame, classifier: UrlClassifier, rules: Iterable[UrlRule] = ()
 ) -> DataFrame:
-    """Add `host`, `path`, the deciding `rule` or null, `verdict` and the classifier's `score`.
+    """To pages from `tokenize_urls`, add the deciding `rule` or null, `verdict` and `score`.
 
     Columns with those names are replaced. Of the rules that fit, the longest decides; on a tie the
-    one with the longer host, then the one that blocks. Without a rule, a score above 0.5 blocks. A
-    null `url` or one without `://` has an empty host and path, and gets the more common verdict.
+    one with the longer host, then the one that blocks. Without a rule, a score above 0.5 blocks, so
+    a page without tokens gets the more common verdict. Repeated rows all stay.
     """
-    by_host: dict[str, list[UrlRule]] = {}
-    for rule in rules:
-        by_host.setdefault(rule.host, []).append(rule)
-    most_labels = max((host.count(".") + 1 for host in by_host), default=0)
-
-    def deciding_rule(host: str, path: str) -> UrlRule | None:
-        labels = host.split(".")
-        domains = (".".join(labels[-count:]) for count in range(1, most_labels + 1))
-        fitting = [r for name in domains for r in by_host.get(name, ()) if path.startswith(r.path)]
-        return max(fitting, key=lambda r: (len(str(r)), len(r.host), r.verdict), default=None)
-
-    def judge(urls: pa.Array) -> Columns:
-        hosts, paths = zip(*map(split_url, urls.to_pylist()), strict=True)
-        found, scores = list(map(deciding_rule, hosts, paths)), classifier.scores(urls)
-        ruled = pa.array([rule and rule.verdict for rule in found], pa.string())
-        return {
-            "host": pa.array(hosts),
-            "path": pa.array(paths),
-            "rule": pa.array([rule and str(rule) for rule in found]),
-            "verdict": ruled.fill_null(pa.array(np.where(scores > 0.5, BLOCK, ALLOW))),
-            "score": scores,
-        }
-
-    schema = "host string, path string, rule string, verdict string, score double"
-    return with_computed(pages, judge, schema, F.make_valid_utf8("url"))
-
-
-def _words_of(urls: pa.Array, segmenter: Segmenter) -> Iterator[tuple[list[str], list[str]]]:
-    """The words of each URL's host and of its path. All numbers count as one word."""
-    split = cache(lambda name: [_NUMBER] if name.isdigit() else segmenter.split(name))
-
-    def words(part: str) -> list[str]:
-        return [word for name in _LETTERS_OR_DIGITS.findall(part.lower()) for word in split(name)]
-
-    for host, path in map(split_url, urls.to_pylist()):
-        yield words(host), words(unquote(path))
-
-
-def _token_slots(urls: pa.Array, segmenter: Segmenter) -> pa.Array:
-    """A word in the path is a different token from the same word in the host."""
-    tokens = ([*host, *(f"/{word}" for word in path)] for host, path in _words_of(urls, segmenter))
-    slots = [[crc32(token.encode()) % _TOKEN_SLOTS for token in url] for url in tokens]
-    return pa.array(slots, pa.list_(pa.int32()))
+    key = unused_name(pages)
+    keyed = pages.drop("score").withColumn(key, _digest(F.col("tokens")))
+    log_odds = classifier.prior + F.zeroifnull(F.sum("evidence"))
+    scores = (
+        keyed.select(key, "tokens")
+        .distinct()
+        .select(key, F.explode_outer("tokens").alias("token"))
+        .join(classifier.evidence, "token", "left")
+        .groupBy(key)
+        .agg((1 / (1 + F.exp(-log_odds))).alias("score"))
+    )
+    name, verdict = F.lit(None).cast("string"), F.when(F.col("score") > 0.5, BLOCK).otherwise(ALLOW)
+    for rule in sorted(rules, key=lambda rule: (len(str(rule)), len(rule.host), rule.verdict)):
+        name = F.when(rule.fits(), str(rule)).otherwise(name)
+        verdict = F.when(rule.fits(), rule.verdict).otherwise(verdict)
+    return attach(keyed, scores, [key]).drop(key).withColumns({"rule": name, "verdict": verdict})
+
+
+def _digest(words: Column) -> Column:
+    """A short key for an array of any length."""
+    return F.unhex(F.md5(F.to_json(words)))

@@ -1,43 +1,75 @@
 """Word segmentation, naive Bayes and the rules for URLs. All addresses here are made up."""
 
-from itertools import combinations
+from itertools import combinations, zip_longest
 from math import prod
 
 import pytest
 
 from tallystar.llm.queries import url_verdicts
 from tallystar.llm.recipe import URL_RULES
-from tallystar.llm.segmentation import Segmenter, learn_segmenter
-from tallystar.llm.url_filter import filter_urls, label_by_host_words, train_url_classifier
-from tests.llm.invented import documents, frame, strings
+from tallystar.llm.segmentation import best_split, learn_lexicon, segment, word_cost
+from tallystar.llm.url_filter import (
+    filter_urls,
+    label_by_host_words,
+    tokenize_urls,
+    train_url_classifier,
+)
+from tests.llm.invented import documents, frame
 from tests.support.comparison import rows_of
 
-SEGMENTER = Segmenter.from_counts(
-    {"free": 50, "bets": 9, "bet": 20, "son": 9, "on": 90, "line": 20, "online": 40, "ads": 9}
-    | {"roads": 9, "garden": 9, "tips": 9, "casino": 5, "lucky": 5, "city": 20, "test": 90}
-)
+COUNTS = {"free": 50, "bets": 9, "bet": 20, "son": 9, "on": 90, "line": 20, "online": 40, "ads": 9}
+COUNTS |= {"roads": 9, "garden": 9, "tips": 9, "casino": 5, "lucky": 5, "city": 20, "test": 90}
+TOTAL = sum(COUNTS.values())
+NAMES = ["freebetsonline", "betson", "cityroads", "xqfreezz", "a", "étécity" * 9]
+
+
+@pytest.fixture(scope="module")
+def lexicon(spark):
+    return learn_lexicon(documents(spark, [f"{word} " * count for word, count in COUNTS.items()]))
+
+
+@pytest.fixture
+def pages(spark, lexicon):
+    def tokenized(urls, labels=()):
+        rows = frame(spark, zip_longest(urls, labels), "url string, blocked boolean")
+        return tokenize_urls(rows, lexicon)
 
+    return tokenized
 
-def judged(spark, urls, classifier, rules, *columns):
-    return rows_of(filter_urls(frame(spark, zip(urls), "url string"), classifier, rules), *columns)
 
+def by_url(judged, *columns):
+    return {url: tuple(values) for url, *values in rows_of(judged, "url", *columns)}
 
-@pytest.mark.parametrize("name", ["freebetsonline", "betson", "cityroads", "xqfreezz", "a"])
+
+@pytest.mark.parametrize("name", NAMES[:-1])
 def test_viterbi_finds_the_cheapest_of_all_splits(name):
     splits = [
         [name[start:end] for start, end in zip((0, *cuts), (*cuts, len(name)), strict=True)]
         for count in range(len(name))
         for cuts in combinations(range(1, len(name)), count)
     ]
-    assert SEGMENTER.split(name) == min(splits, key=lambda words: sum(map(SEGMENTER.cost, words)))
+    cheapest = min(splits, key=lambda words: sum(word_cost(w, COUNTS, TOTAL) for w in words))
+    assert best_split(name, COUNTS, TOTAL) == cheapest
+
+
+def test_a_name_is_split_as_if_it_had_the_whole_lexicon(spark, spread, lexicon):
+    found = segment(frame(spark, zip(NAMES), "name string"), lexicon)
+    assert dict(rows_of(found)) == {name: best_split(name, COUNTS, TOTAL) for name in NAMES}
 
 
-def test_the_lexicon_holds_the_most_frequent_words(spark):
+def test_the_lexicon_holds_every_word(spark):
     texts = documents(spark, ["Garden tips, garden TIPS", "Été, été; rare", None])
-    assert set(learn_segmenter(texts, ["bets"], 3).costs) == {"garden", "tips", "été", "bets"}
+    found = learn_lexicon(texts, ["bets", "tips"])
+    assert dict(rows_of(found.counts)) == {"garden": 2, "tips": 3, "été": 2, "rare": 1, "bets": 1}
+    assert found.total == 9
+
+
+def test_words_of_the_path_are_other_tokens_than_those_of_the_host(pages):
+    ((tokens,),) = rows_of(pages(["x://FreeBets24.test/free%20tips/7?city"]), "tokens")
+    assert tokens == ["/free", "/tips", "bets", "free", "test"]
 
 
-def test_rules(spark):
+def test_rules(pages):
     cases = {
         "HTTP://Shop.Example.NET/en/A?q=/x#y": ("shop.example.net", "/en/A", "example.net/en/"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/"),
@@ -52,27 +84,27 @@ def test_rules(spark):
         "example.net/": ("", "", None),
         None: ("", "", None),
     }
-    untrained = train_url_classifier(frame(spark, [], "url string, blocked boolean"), SEGMENTER)
-    found = judged(spark, cases, untrained, URL_RULES, "host", "path", "rule", "verdict")
-    assert [row[:3] for row in found] == list(cases.values())
-    for _, _, rule, verdict in found:
+    judged = filter_urls(pages(cases), train_url_classifier(pages([])), URL_RULES)
+    assert by_url(judged, "host", "path", "rule") == cases
+    for rule, verdict in rows_of(judged, "rule", "verdict"):
         assert verdict == ("block" if rule in ("net/", "example.com/de/") else "allow")
 
 
-def test_scores_are_those_of_naive_bayes(spark):
-    rows = [("x://freebets", True), ("x://freetips/bets", False), ("x://city", False), ("x://a", None)]
-    classifier = train_url_classifier(frame(spark, rows, "url string, blocked boolean"), SEGMENTER)
+def test_scores_are_those_of_naive_bayes(pages):
+    examples = pages(["x://freebets", "x://freetips/bets", "x://city", "x://a"], [True, False, False])
     ratios = [(blocked / 3 + 1 / 8) / (allowed / 5 + 1 / 8) for blocked, allowed in [(1, 1), (1, 0)]]
     odds = 2 / 3 * prod(ratios)
-    assert classifier.scores(strings(["x://betsfree.unseen"]))[0] == pytest.approx(odds / (1 + odds))
+    judged = filter_urls(pages(["x://betsfree.unseen"]), train_url_classifier(examples))
+    assert judged.first().score == pytest.approx(odds / (1 + odds))
 
 
-def test_what_goes_with_unwanted_words_is_blocked_on_unseen_hosts(spark):
+def test_what_goes_with_unwanted_words_is_blocked_on_unseen_hosts(pages):
     hosts = ["luckycasino", "luckybets", "cityroads", "gardentips", "citygarden", "roadsonline"]
-    pages = frame(spark, [(f"http://{host}.test/",) for host in hosts * 5], "url string")
-    classifier = train_url_classifier(label_by_host_words(pages, SEGMENTER), SEGMENTER)
-    unseen = [f"http://{host}.test/" for host in ("lucky7", "freecasino", "gardenroads")]
-    assert judged(spark, unseen, classifier, (), "verdict") == [("block",), ("block",), ("allow",)]
+    seen = pages(f"http://{host}.test/" for host in hosts * 5)
+    unseen = pages(f"http://{host}.test/" for host in ("lucky7", "freecasino", "gardenroads"))
+    judged = filter_urls(unseen, train_url_classifier(label_by_host_words(seen)))
+    expected = {"lucky7.test": "block", "freecasino.test": "block", "gardenroads.test": "allow"}
+    assert dict(rows_of(judged, "host", "verdict")) == expected
 
 
 def test_the_sample_pages(spark, large):
