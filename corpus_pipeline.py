@@ -1,15 +1,22 @@
 """From raw documents to a training mixture, in five stages.
 
+    python corpus_pipeline.py FOLDER OUTPUT
+
 Each stage takes the session, the documents that its predecessor kept, and the corpus folder, which
-holds the labels and the benchmark. All but the last return exactly the columns of `documents`, and
-no stage reads any others. A null or empty text passes every filter, but has no tokens to be mixed.
-From the second stage on, rows that share a `doc_id` are one document. No documents give no rows.
+holds the labels and the benchmark. All but the last return exactly the columns that they were
+given, whatever those are called. A null or empty text passes every filter, but has no tokens to be
+mixed. From the second stage on, rows that share a `doc_id` are one document, and of equal documents
+the one with the least id stays. No documents give no rows.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.llm.batches import settle
+from tallystar.llm.batches import settled
 from tallystar.llm.corpus import DOCUMENT_COLUMNS, read_table
 from tallystar.llm.decontamination import drop_contaminated
 from tallystar.llm.near_dedup import drop_near_duplicates
@@ -17,38 +24,55 @@ from tallystar.llm.paragraph_dedup import remove_repeated_passages
 from tallystar.llm.queries import toxicity_model
 from tallystar.llm.recipe import standard_mixture
 from tallystar.llm.toxicity import score_toxicity
+from tallystar.session import build_session
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _keeping_columns(stage: Stage) -> Stage:
+    """Hide the names of extra columns from a stage, and drop the columns that it adds."""
+
+    @wraps(stage)
+    def apply(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        names = docs.columns
+        safe = [name if name in DOCUMENT_COLUMNS else f"extra_{n}" for n, name in enumerate(names)]
+        return stage(spark, docs.toDF(*safe), sf_dir).select(*safe).toDF(*names)
 
+    return apply
 
+
+@_keeping_columns
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's labels finds toxic."""
-    scored = score_toxicity(docs, toxicity_model(spark, sf_dir))
-    return scored.where(F.col("predicted") == 0).select(*DOCUMENT_COLUMNS)
+    return score_toxicity(docs, toxicity_model(spark, sf_dir)).where(F.col("predicted") == 0)
 
 
+@_keeping_columns
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents whose 5-word shingles agree to 80% or more."""
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
+    return drop_near_duplicates(docs)
 
 
+@_keeping_columns
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that earlier documents hold. A document that loses every word goes."""
-    cleaned = remove_repeated_passages(docs.select(*DOCUMENT_COLUMNS))
     was_cut = F.col("n_removed_words") > 0
     return (
-        cleaned.where(~was_cut | (F.col("n_removed_words") < F.col("n_words")))
+        remove_repeated_passages(docs)
+        .where(~was_cut | (F.col("n_removed_words") < F.col("n_words")))
         .withColumn("n_chars", F.when(was_cut, F.length("text")).otherwise(F.col("n_chars")))
-        .select(*DOCUMENT_COLUMNS)
     )
 
 
+@_keeping_columns
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that overlap an item of the folder's benchmark."""
-    return drop_contaminated(docs.select(*DOCUMENT_COLUMNS), read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mixed_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Choose and repeat documents so that domains, languages and sources get their shares."""
-    return standard_mixture(docs.select(*DOCUMENT_COLUMNS))
+    return standard_mixture(docs)
 
 
 STAGES = [
@@ -61,8 +85,23 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each result in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's documents.
+
+    Each result is written to the shared folder as Parquet, and deleted once the next one is there.
+    """
+    return _result_of(spark, STAGES, sf_dir)
+
+
+@settled
+def _result_of(spark: SparkSession, stages: Sequence[tuple[str, Stage]], sf_dir: str) -> DataFrame:
+    *earlier, (_, stage) = stages
+    docs = _result_of(spark, earlier, sf_dir) if earlier else read_table(spark, sf_dir, "documents")
+    return stage(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="the folder with the corpus tables")
+    parser.add_argument("output", help="a new folder for the mixture")
+    options = parser.parse_args()
+    run(build_session(), options.folder).write.parquet(options.output)
