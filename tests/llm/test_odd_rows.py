@@ -15,11 +15,16 @@ from tallystar.llm.paragraph_dedup import remove_repeated_passages
 from tallystar.llm.quality_ranking import keep_from_quantile, score_quality, train_on_labels
 from tallystar.llm.quality_rules import apply_quality_rules, train_quality_trees
 from tallystar.llm.recipe import URL_RULES
-from tallystar.llm.segmentation import learn_segmenter
+from tallystar.llm.segmentation import learn_lexicon
 from tallystar.llm.suffix_dedup import remove_repeated_strings
 from tallystar.llm.toxicity import score_toxicity, train_toxicity_model
-from tallystar.llm.url_filter import filter_urls, label_by_host_words, train_url_classifier
-from tests.llm.invented import frame, prose
+from tallystar.llm.url_filter import (
+    filter_urls,
+    label_by_host_words,
+    tokenize_urls,
+    train_url_classifier,
+)
+from tests.llm.invented import frame, prose, words
 
 COPIED = prose("copied", 60)
 ODD_ROWS = [
@@ -31,7 +36,7 @@ ODD_ROWS = [
     (4, prose("twice", 60), "de", "b", 0),
     (5, "a lesser text", "en", "a", 0),
     (5, "the greater text", None, "b", 0),
-    (6, prose("long", 200_000) + " " + "x" * 100_000, "en", "a", 0),
+    (6, " ".join([*words("long", 200_000, letters="jkqvxz"), "x" * 100_000]), "en", "a", 0),
     (2**63 - 1, COPIED, "en", "a", 0),
     (None, COPIED, "en", "a", 0),
     (None, None, None, None, None),
@@ -40,8 +45,8 @@ EVERY_ROW = [row[0] for row in ODD_ROWS]
 FIRST, *MIDDLE, LAST = sorted(set(EVERY_ROW) - {None})
 UNNAMED = [None, None]
 
-WORKING_NAMES = ["id", "row", "rank", "count", "label", "bytes", "budget", "level_0", "_", "a.b`c"]
-RESULT_NAMES = ["score", "KEPT", "spans", "n_words", "epoch", "n_tokens", "domain", "host", "blocked"]
+WORKING_NAMES = "id row rank count label bytes budget level_0 name word key _ a.b`c".split()
+RESULT_NAMES = "score KEPT spans n_words epoch n_tokens domain host tokens blocked".split()
 
 
 def labels_for(docs):
@@ -51,15 +56,14 @@ def labels_for(docs):
 
 def with_url_verdicts(docs):
     pages = docs.withColumn("url", F.concat(F.lit("http://made.up/"), "text"))
-    segmenter = learn_segmenter(docs)
-    classifier = train_url_classifier(label_by_host_words(pages.limit(3), segmenter), segmenter)
-    return filter_urls(pages, classifier, URL_RULES)
+    tokenized = tokenize_urls(pages, learn_lexicon(docs))
+    return filter_urls(tokenized, train_url_classifier(label_by_host_words(tokenized)), URL_RULES)
 
 
 # Each operator, and the ids of the rows that it returns.
 OPERATORS = {
     "language": (lambda d: identify_languages(d, train_language_network(d, steps=5)), EVERY_ROW),
-    "toxicity": (lambda d: score_toxicity(d, train_toxicity_model(d, labels_for(d))), EVERY_ROW),
+    "abuse": (lambda d: score_toxicity(d, train_toxicity_model(d, labels_for(d))), EVERY_ROW),
     "ranking": (
         lambda d: keep_from_quantile(score_quality(d, train_on_labels(d, labels_for(d))), 0.5),
         EVERY_ROW,
@@ -80,7 +84,8 @@ KEPT_BY_STAGE = {
     "near_dedup": [FIRST, *MIDDLE, *UNNAMED],
     "substring_dedup": [FIRST, *MIDDLE, *UNNAMED],
     "decontamination": [FIRST, *MIDDLE, LAST, *UNNAMED],
-    "mixing": [FIRST, FIRST, 4, 4, 5, 5, 6, LAST],
+    # The scarce languages are read twice, which leaves English one short document less.
+    "mixing": [4, 4, 5, 5, 6, LAST],
 }
 
 
@@ -88,8 +93,8 @@ KEPT_BY_STAGE = {
 def results(spark, medium):
     """Run all cases side by side, as each alone leaves most cores idle."""
     extras = dict.fromkeys(WORKING_NAMES + RESULT_NAMES, F.lit("mine"))
-    tables = {"odd": ODD_ROWS, "empty": []}
-    tables = {kind: frame(spark, rows, "documents").withColumns(extras) for kind, rows in tables.items()}
+    rows = {"odd": ODD_ROWS, "empty": []}
+    tables = {kind: frame(spark, rows[kind], "documents").withColumns(extras) for kind in rows}
     jobs = {name: operator for name, (operator, _) in OPERATORS.items()}
     jobs |= {name: lambda docs, stage=stage: stage(spark, docs, medium) for name, stage in STAGES}
 
@@ -115,7 +120,9 @@ def test_operator_on_odd_rows(results, name):
 def test_stage_on_odd_rows(results, name):
     table = results[name, "odd"].result()
     assert table["doc_id"].to_pylist() == KEPT_BY_STAGE[name]
-    assert name == "mixing" or tuple(table.column_names) == DOCUMENT_COLUMNS
+    if name != "mixing":
+        assert table.column_names == [*DOCUMENT_COLUMNS, *WORKING_NAMES, *RESULT_NAMES]
+        assert all(set(table[column].to_pylist()) == {"mine"} for column in RESULT_NAMES)
 
 
 @pytest.mark.parametrize("name", [*OPERATORS, *KEPT_BY_STAGE])

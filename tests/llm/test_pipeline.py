@@ -1,9 +1,11 @@
 """Each stage of the pipeline removes what was planted for it, and leaves clean documents alone."""
 
 import shutil
+from pathlib import Path
 
 import corpus_pipeline
 from tallystar.llm.corpus import read_table
+from tallystar.scratch import pin, shared_folder
 from tests.llm.invented import by_id, edited, frame, prose
 
 # Made-up abuse, in the words of the sample corpus.
@@ -31,11 +33,13 @@ def test_planted_cases(spark, medium, tmp_path, monkeypatch):
     inputs = []
 
     def watched(stage):
-        return lambda spark, docs, folder: inputs.append(docs) or stage(spark, docs, folder)
+        return lambda spark, docs, folder: inputs.append(pin(docs)) or stage(spark, docs, folder)
 
     stages = [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES]
     monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    earlier_tables = set(Path(shared_folder(spark)).glob("table-*"))
     mixture = corpus_pipeline.run(spark, str(tmp_path))
+    assert len(earlier_tables ^ set(Path(shared_folder(spark)).glob("table-*"))) == 1
 
     planted = [by_id(docs.where("doc_id >= 1000000"), "doc_id", "text") for docs in inputs]
     left = [{names[doc_id]: text for doc_id, text in rows} for rows in planted]
