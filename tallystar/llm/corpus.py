@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallystar.operators.joins import attach
-from tallystar.session import allow_skew_splitting
+from tallystar.session import allow_skew_splitting, size_shuffles
 from tallystar.sources.tables import FolderPath, ParquetFolder
 
 TABLES = {
@@ -18,8 +18,9 @@ DOCUMENT_COLUMNS = tuple(column.split()[0] for column in TABLES["documents"].spl
 
 
 def read_table(spark: SparkSession, folder: FolderPath, name: str) -> DataFrame:
-    """Read one of `TABLES` from `<folder>/<name>.parquet`."""
-    return ParquetFolder(spark, folder).read(name, StructType.fromDDL(TABLES[name]))
+    """Read one of `TABLES` from `<folder>/<name>.parquet`. A column that is not stored is null."""
+    size_shuffles(spark, ParquetFolder(spark, folder).size(name))
+    return spark.read.parquet(f"{folder}/{name}.parquet").to(StructType.fromDDL(TABLES[name]))
 
 
 def is_held_out() -> Column:
