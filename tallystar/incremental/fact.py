@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.clock import EXTRACT_TIME, MERGE_TIME
-from tallystar.functions.dates import month_key, month_of_date_key, wall_clock
+from tallystar.functions.dates import month_of_date_key, wall_clock
 from tallystar.incremental.progress import applied_changes, highest_key, take_new_changes
 from tallystar.operators.changes import is_deletion
 from tallystar.operators.joins import attach

@@ -24,7 +24,7 @@ def order_lifecycle_fact(
 
     `DelaiLivraison` counts the days from an order's last due date to its shipment, and
     `first_due_delay` those from its first; both are 0 without either date. `postponements` tells
-    how often the due date was moved back. The extract counts as each order's version of `load_time`.
+    how often the due date was put off. The extract counts as each order's version of `load_time`.
     """
     orders = _milestones(_history(open_source(spark, source), load_time))
     shipped = F.col("ShippedDate")
@@ -51,7 +51,8 @@ def _history(tables: SourceTables, extract_time: datetime) -> DataFrame:
     )
     entries = changes.distinct().unionByName(extracted, allowMissingColumns=True)
     in_order = _TIMELINE.split(entries.withColumn("is_extract", F.isnull("ChangeID")))
-    return _TIMELINE.last_before(in_order, previous=F.when(~is_deletion(), F.struct("RequiredDate")))
+    version = F.when(~is_deletion(), F.struct("RequiredDate"))
+    return _TIMELINE.last_before(in_order, previous=version)
 
 
 def _milestones(history: DataFrame) -> DataFrame:

@@ -100,7 +100,9 @@ def _strongest_offers(entries: DataFrame, owned: DataFrame, count: int) -> DataF
     return best
 
 
-def _first_rules(entries: DataFrame, repeated: DataFrame, owned: DataFrame, depth: int) -> DataFrame:
+def _first_rules(
+    entries: DataFrame, repeated: DataFrame, owned: DataFrame, depth: int
+) -> DataFrame:
     """For each owned `place`, the `depth` products that share most `baskets` with it.
 
     `repeated` has the pairs that share several. A product that shares just one can only be among

@@ -8,7 +8,6 @@ collapse in a number of passes that is about logarithmic in their length.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.operators.frames import measure
 from tallystar.operators.joins import attach
 from tallystar.scratch import materialize
 

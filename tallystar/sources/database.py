@@ -73,13 +73,14 @@ class Database:
         return sorted(ours.get(name.casefold(), name) for name in self._stored_names())
 
     def foreign_keys_to(self, name: str) -> list[tuple[str, str]]:
-        """The table and the name, ready for use in SQL, of each foreign key that refers to a table."""
+        """The table and name, ready for use in SQL, of each foreign key that refers to a table."""
         bare = self.table(name).strip(f"[]{self.quote}").casefold()
         found = set()
         for stored in (stored for stored in self._stored_names() if stored.casefold() == bare):
             for key in self._catalog_rows("getExportedKeys", stored):
-                table = filter(None, map(key.getString, ("FKTABLE_SCHEM", "FKTABLE_NAME")))
-                found.add((".".join(map(self.column, table)), self.column(key.getString("FK_NAME"))))
+                parts = filter(None, map(key.getString, ("FKTABLE_SCHEM", "FKTABLE_NAME")))
+                table = ".".join(map(self.column, parts))
+                found.add((table, self.column(key.getString("FK_NAME"))))
         return sorted(found)
 
     def row_count(self, name: str) -> int:
@@ -107,8 +108,8 @@ class Database:
         expected, shifted = measure(frame, rows=F.count("*"), time=F.min(self._shifted_time(frame)))
         if shifted:
             raise UnstorableTimeError(
-                f"{name} holds the time {shifted}, which does not exist in {self._zone()}. Run Spark"
-                " with -Duser.timezone=UTC, or set times_as_text"
+                f"{name} holds the time {shifted}, which does not exist in {self._zone()}."
+                " Run Spark with -Duser.timezone=UTC, or set times_as_text"
             )
         options = {"batchsize": self.batch_size, "numPartitions": self.connections, **self.options}
         sized = [
@@ -163,8 +164,8 @@ class Database:
         for table, key in self.foreign_keys_to(name):
             if not self.drop_foreign_keys:
                 raise ReferencedTableError(
-                    f"{name} cannot be replaced while the foreign key {key} of {table} refers to it."
-                    " Set drop_foreign_keys to have such keys dropped"
+                    f"{name} cannot be replaced while the foreign key {key} of {table} refers to"
+                    " it. Set drop_foreign_keys to have such keys dropped"
                 )
             self.execute(f"ALTER TABLE {table} DROP CONSTRAINT {key}")
             _log.warning("Dropped the foreign key %s from %s to %s", key, table, name)

@@ -20,7 +20,8 @@ def planted_series():
 
     def steady(days=YEAR, closed=(), size=100, weekend=0.2):
         usual = {day: size * (weekend if day.weekday() >= 5 else 1) for day in days}
-        return {day: round(usual[day] * chance.uniform(0.9, 1.1)) for day in days if day not in closed}
+        open_days = (day for day in days if day not in closed)
+        return {day: round(usual[day] * chance.uniform(0.9, 1.1)) for day in open_days}
 
     return {
         "one day": [steady(closed=[OUTAGE]), {SPIKE: 900}],

@@ -72,9 +72,8 @@ def test_the_surrogate_key_is_the_primary_key(spark, database, example, options)
 
 def test_foreign_keys_to_a_table_are_dropped_only_on_request(spark, database, example):
     dim_shipper_load(spark, example, database)
-    database.execute(
-        'CREATE TABLE fleet."Vans" (owner BIGINT CONSTRAINT "of owner" REFERENCES app.Dim_Transporteur)'
-    )
+    foreign_key = 'CONSTRAINT "of owner" REFERENCES app.Dim_Transporteur'
+    database.execute(f'CREATE TABLE fleet."Vans" (owner BIGINT {foreign_key})')
     database.execute('INSERT INTO fleet."Vans" VALUES 1')
     with pytest.raises(ReferencedTableError, match='"of owner" of "FLEET"."Vans"'):
         dim_shipper_load(spark, example, database)

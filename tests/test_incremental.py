@@ -178,7 +178,8 @@ def test_a_reload_stores_a_redated_order_exactly_once(spark, store, tmp_path):
         freights = (10, 10, None, None, 10)
         headers = [header(n, OrderDate=day, Freight=freights[n]) for n, day in enumerate(dates)]
         lines = [line(number, 1) for number in range(5)]
-        return open_source(spark, write_source(tmp_path / name, order_headers=headers, order_details=lines))
+        folder = write_source(tmp_path / name, order_headers=headers, order_details=lines)
+        return open_source(spark, folder)
 
     may, june = "2024-05-30", "2024-06-02"
     reload_months(store, source("old", may, june, may, june, may), EXTRACT_TIME)

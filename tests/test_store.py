@@ -107,14 +107,16 @@ def test_removed_rows_stay_out_and_later_ones_of_their_key_count(spark, store):
     def rows(*pairs):
         return literal_frame(spark, pairs, schema_of(key=TEXT, id=BIGINT))
 
-    first_files = publish_table(store, "a", rows(("x", 1), ("x", 2), (None, 3), ("y", 4))).inputFiles()
+    first_rows = rows(("x", 1), ("x", 2), (None, 3), ("y", 4))
+    first_files = publish_table(store, "a", first_rows).inputFiles()
     with store.update() as update:
         update.upsert("a", rows(("x", 5), (None, 6)), ["key"])
         update.upsert("a", rows(("x", 7)), ["key"])
         update.append("a", rows((None, 8)))
         with pytest.raises(ValueError, match="another key"):
             update.remove("a", spark.range(1))
-    assert ids(store.read("a")) == ids(store.snapshot().read("a", schema_of(id=BIGINT))) == [4, 6, 7, 8]
+    without_key = store.snapshot().read("a", schema_of(id=BIGINT))
+    assert ids(store.read("a")) == ids(without_key) == [4, 6, 7, 8]
     assert set(first_files) < set(store.read("a").inputFiles())
     assert store.retired_folders(keep_versions=1) == []
 

@@ -95,7 +95,9 @@ def test_a_small_batch_writes_few_rows(spark, store, tmp_path, name, most_rows):
     numbers = range(600)
     source = write_source(
         tmp_path / "source",
-        customers=[{"CustomerID": str(n), "CompanyName": str(n), "Country": str(n % 20)} for n in numbers],
+        customers=[
+            {"CustomerID": str(n), "CompanyName": str(n), "Country": str(n % 20)} for n in numbers
+        ],
         products=[{"ProductID": 1}],
         order_headers=[header(n << 20, CustomerID=str(n)) for n in numbers],
         order_details=[line(n << 20, 1, Quantity=n) for n in numbers],
@@ -103,7 +105,7 @@ def test_a_small_batch_writes_few_rows(spark, store, tmp_path, name, most_rows):
     QUERIES[name](spark, source, store)
     before = rows_on_disk(tmp_path / "store")
     orders = (0, 599 << 20)
-    add_rows(source, "order_details", [line(order, 1, Quantity=-599 if order else 999) for order in orders])
-    add_rows(source, "order_updates", [change(order, "2024-09-01", "U", header(order)) for order in orders])
+    add_rows(source, "order_details", [line(n, 1, Quantity=-599 if n else 999) for n in orders])
+    add_rows(source, "order_updates", [change(n, "2024-09-01", "U", header(n)) for n in orders])
     assert_matches_definition(QUERIES[name](spark, source, store), name, source)
     assert rows_on_disk(tmp_path / "store") - before <= most_rows

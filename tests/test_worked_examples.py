@@ -160,7 +160,9 @@ def test_product_classes_change_exactly_at_their_shares(answer):
 
 def test_backlog(answer):
     headers = [
-        header(1, OrderDate="2024-01-01 23:00", RequiredDate="2024-01-02", ShippedDate="2024-01-04"),
+        header(
+            1, OrderDate="2024-01-01 23:00", RequiredDate="2024-01-02", ShippedDate="2024-01-04"
+        ),
         header(2, OrderDate="2024-01-02"),
         header(3, OrderDate="2024-01-03", RequiredDate="2024-01-01", ShippedDate="2024-01-02"),
         header(4, OrderDate="2024-01-04", RequiredDate="2024-01-01", ShipVia=None),
@@ -273,7 +275,9 @@ def test_stock_goes_to_the_earliest_due_order_and_no_unit_twice(answer):
     dues = {1: None, 2: "2024-02-02", 3: "2024-02-02", 4: "2024-02-01", 5: "2024-01-01"}
     found = answer(
         "open_order_allocation",
-        products=table("ProductID UnitsInStock UnitsOnOrder", (1, 5, 3), (2, -4, 32767), (3, 32767, 9)),
+        products=table(
+            "ProductID UnitsInStock UnitsOnOrder", (1, 5, 3), (2, -4, 32767), (3, 32767, 9)
+        ),
         order_headers=[
             *(header(order, RequiredDate=due) for order, due in dues.items()),
             header(6, RequiredDate="2024-01-01", ShippedDate="2024-01-02"),
