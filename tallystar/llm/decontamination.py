@@ -52,7 +52,10 @@ class SpacedSeeds:
 
 
 def benchmark_overlaps(
-    texts: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds(), filter_bits: int = 26
+    texts: DataFrame,
+    benchmark: DataFrame,
+    seeds: SpacedSeeds = SpacedSeeds(),
+    filter_bits: int = 26,
 ) -> DataFrame:
     """One row for each `doc_id` and `item_id` that overlap, from `first_word` up to `end_word`.
 
@@ -127,13 +130,13 @@ def _seeds(chunk: pa.RecordBatch, seeds: SpacedSeeds, admitted: HashFilter | Non
     reach = seeds.window - 1
     short = (words.values >> 32).astype(np.uint32) | 1
     padded = np.append(np.insert(short, np.repeat(words.offsets, reach), 0), np.uint32(0))
-    context = sliding_window_view(padded, 2 * reach + 1)[at + rows * reach]
+    context = sliding_window_view(padded, 2 * reach + 1)[at + rows * reach].view(np.uint8)
     return {
         "id": chunk["id"].take(rows),
         "n_words": words.lengths()[rows],
         "position": at - words.offsets[rows],
         "seed": np.concatenate(hashes),
-        "context": Ragged(context.ravel(), np.arange(len(at) + 1) * 4 * context.shape[1]).to_bytes(),
+        "context": Ragged(context.ravel(), np.arange(len(at) + 1) * context.shape[1]).to_bytes(),
     }
 
 

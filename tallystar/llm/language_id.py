@@ -106,8 +106,8 @@ class ByteNetwork:
             batch = slice(first, first + _WINDOWS_PER_BATCH)
             found = self.probabilities(self.windows(data.values, starts[batch], ends[batch]))
             np.add.at(totals[:, 1:], rows[batch], found * shares[batch, None])
-        names = pa.array([UNDETERMINED, *self.languages])
-        return {"lang_pred": names.take(totals.argmax(axis=1)), "score": totals.max(axis=1).clip(0, 1)}
+        names = pa.array([UNDETERMINED, *self.languages]).take(totals.argmax(axis=1))
+        return {"lang_pred": names, "score": totals.max(axis=1).clip(0, 1)}
 
     def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, ...]:
         positions, count, _ = windows.shape

@@ -15,7 +15,8 @@ def signatures(sets: Ragged, size: int) -> np.ndarray:
     least = np.empty((size, len(starts)), np.uint64)
     permuted = np.empty_like(sets.values)
     for coordinate, factor in enumerate(odd_multipliers(size, seed=1)):
-        np.minimum.reduceat(np.multiply(sets.values, factor, permuted), starts, out=least[coordinate])
+        np.multiply(sets.values, factor, out=permuted)
+        np.minimum.reduceat(permuted, starts, out=least[coordinate])
     rows = np.zeros((len(sets), size), np.uint64)
     rows[filled] = least.T
     return rows

@@ -85,7 +85,8 @@ def tokenize_urls(pages: DataFrame, lexicon: Lexicon) -> DataFrame:
         keyed.select(key, spelling.alias("spelling"))
         .distinct()
         .select(key, F.posexplode("spelling").alias("in_path", "names"))
-        .select(key, F.repeat(F.lit("/"), "in_path").alias("mark"), F.explode("names").alias("name"))
+        .withColumn("mark", F.repeat(F.lit("/"), "in_path"))
+        .select(key, "mark", F.explode("names").alias("name"))
     )
     bags = (
         attach(names, segment(names.select("name").distinct(), lexicon), ["name"])
@@ -110,11 +111,12 @@ def train_url_classifier(examples: DataFrame, smoothing: float = 1.0) -> UrlClas
     seen count for neither. Null labels are ignored, and without examples everything is allowed.
     """
     classes = {"blocked": F.col("blocked"), "allowed": ~F.col("blocked")}
-    lengths = {name: F.when(rows, F.size("tokens")) for name, rows in classes.items()}
-    sizes = measure(
-        examples,
-        **{name: F.array(F.count(n) + 1, F.zeroifnull(F.sum(n)) + 1) for name, n in lengths.items()},
-    )
+
+    def urls_and_tokens(rows: Column) -> Column:
+        tokens = F.zeroifnull(F.sum(F.when(rows, F.size("tokens"))))
+        return F.array(F.count_if(rows) + 1, tokens + 1)
+
+    sizes = measure(examples, **{name: urls_and_tokens(rows) for name, rows in classes.items()})
     (blocked_urls, blocked_tokens), (allowed_urls, allowed_tokens) = sizes
     floor = smoothing / (blocked_tokens + allowed_tokens)
     odds = (F.col("blocked") / blocked_tokens + floor) / (F.col("allowed") / allowed_tokens + floor)

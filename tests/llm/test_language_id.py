@@ -31,9 +31,11 @@ def test_gradients_match_finite_differences():
     network = ByteNetwork.untrained(np.array([*"abc"]), NetworkShape(window=12, filters=2), 0)
     network = replace(network, weights={k: v.astype(float) for k, v in network.weights.items()})
     data = random.integers(256, size=60).astype(np.uint8)
-    windows, targets = network.windows(data, np.array([0, 20]), np.array([20, 25])), np.array([2, 0])
+    windows = network.windows(data, np.array([0, 20]), np.array([20, 25]))
+    targets = np.array([2, 0])
     for name, gradient in network.gradients(windows, targets).items():
-        step = 1e-6 * random.normal(size=gradient.shape) * (network.taps if name == "kernels" else 1)
+        free = network.taps if name == "kernels" else 1
+        step = 1e-6 * random.normal(size=gradient.shape) * free
         losses = []
         for moved in (network.weights[name] + step, network.weights[name] - step):
             found = replace(network, weights=network.weights | {name: moved}).probabilities(windows)

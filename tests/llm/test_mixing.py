@@ -60,7 +60,8 @@ def test_each_leaf_reads_whole_epochs_and_then_a_prefix(spark, spread):
         expected += [(n, full) for n in order[:nearest]]
 
     def mixed(docs, seed):
-        return sorted(rows_of(mix_sources(docs, [Level("source")], 3_000, 3, seed), "doc_id", "epoch"))
+        mixture = mix_sources(docs, [Level("source")], 3_000, 3, seed)
+        return sorted(rows_of(mixture, "doc_id", "epoch"))
 
     assert max(epoch for _, epoch in expected) == 2
     assert mixed(docs, 5) == mixed(docs.repartition(7), 5) == sorted(expected) != mixed(docs, 6)

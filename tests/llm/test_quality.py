@@ -8,7 +8,11 @@ from hypothesis import strategies as st
 from tallystar.llm.arrays import sigmoid
 from tallystar.llm.boosted_trees import Boosting
 from tallystar.llm.corpus import read_table
-from tallystar.llm.quality_ranking import fit_bradley_terry, keep_from_quantile, train_on_preferences
+from tallystar.llm.quality_ranking import (
+    fit_bradley_terry,
+    keep_from_quantile,
+    train_on_preferences,
+)
 from tallystar.llm.quality_rules import apply_quality_rules, train_quality_trees
 from tallystar.llm.queries import quality_scores, quality_verdicts
 from tallystar.llm.text_statistics import text_counts
@@ -94,7 +98,8 @@ def test_a_quantile_keeps_ties_together(spark, quantile, kept):
 
 def test_held_out_accuracy_of_the_ranking(spark, medium):
     scored = quality_scores(spark, medium).where("held_out")
-    rows = rows_of(scored.join(read_table(spark, medium, "labels"), "doc_id"), "quality", "predicted")
+    labelled = scored.join(read_table(spark, medium, "labels"), "doc_id")
+    rows = rows_of(labelled, "quality", "predicted")
     assert np.mean([label == predicted for label, predicted in rows]) > 0.96
 
 

@@ -12,8 +12,8 @@ from tests.support.comparison import assert_matches_definition, rows_of
 
 
 def ruled_urls(spark, folder):
-    verdict = F.when(F.isnotnull("rule"), F.col("verdict"))
-    return queries.url_verdicts(spark, folder).withColumn("verdict", verdict).drop("score", "tokens")
+    judged = queries.url_verdicts(spark, folder).drop("score", "tokens")
+    return judged.withColumn("verdict", F.when(F.isnotnull("rule"), F.col("verdict")))
 
 
 def fixed_quality_rules(spark, folder):

@@ -42,7 +42,9 @@ def test_held_out_labels_change_nothing(spark, small, tmp_path, query):
         "labels": {"toxic": 1 - F.col("toxic"), "quality": 1 - F.col("quality")},
     }
     for table, values in wrong.items():
-        changed = {name: F.when(is_held_out(), v).otherwise(F.col(name)) for name, v in values.items()}
-        read_table(spark, small, table).withColumns(changed).write.parquet(f"{tmp_path}/{table}.parquet")
+        rows = read_table(spark, small, table)
+        for name, value in values.items():
+            rows = rows.withColumn(name, F.when(is_held_out(), value).otherwise(rows[name]))
+        rows.write.parquet(f"{tmp_path}/{table}.parquet")
     expected = by_id(query(spark, small), "score")
     assert by_id(query(spark, tmp_path), "score") == pytest.approx(expected)

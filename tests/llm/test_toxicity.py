@@ -14,7 +14,7 @@ from tests.support.comparison import rows_of
 
 
 def trained(phrases: dict[str, int], toxic_weight: float = 1.0):
-    texts = [f"{prose(n, 20)} {phrase.format(prose(-n, 1))}" for n in range(60) for phrase in phrases]
+    texts = [f"{prose(n, 20)} {end.format(prose(-n, 1))}" for n in range(60) for end in phrases]
     labels = np.tile(list(phrases.values()), 60)
     weights = np.where(labels, toxic_weight, 1)
     sample = Sample(np.arange(len(labels)), strings(texts), labels, weights)
@@ -61,7 +61,7 @@ def test_a_very_long_text_meets_no_weight_by_chance():
 
 
 def test_other_forms_of_a_telling_word_count_for_something():
-    model = trained({"you grump": 1, "so grumpy": 1, "such grumps": 1, "you": 0, "so": 0, "such": 0})
+    model = trained({"you grump": 1, "so grumpy": 1, "all grumps": 1, "you": 0, "so": 0, "all": 0})
     unseen_form, other_word = model.scores(strings(["the grumpiest", "the greatest"]))
     assert unseen_form > 0.5 and other_word < 0.1
 

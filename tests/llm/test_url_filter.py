@@ -79,7 +79,7 @@ def test_rules(pages):
         "http://example.net?/en/": ("example.net", "", None),
         "http://example.net:80/": ("example.net:80", "/", None),
         "http://planet/": ("planet", "/", None),
-        "x://a.example.com/de/://b.org/fr/": ("a.example.com", "/de/://b.org/fr/", "example.com/de/"),
+        "x://example.com/de/://b.org/fr/": ("example.com", "/de/://b.org/fr/", "example.com/de/"),
         "://É.org/fr/\nz": ("É.org", "/fr/\nz", "org/fr/"),
         "example.net/": ("", "", None),
         None: ("", "", None),
@@ -91,8 +91,9 @@ def test_rules(pages):
 
 
 def test_scores_are_those_of_naive_bayes(pages):
-    examples = pages(["x://freebets", "x://freetips/bets", "x://city", "x://a"], [True, False, False])
-    ratios = [(blocked / 3 + 1 / 8) / (allowed / 5 + 1 / 8) for blocked, allowed in [(1, 1), (1, 0)]]
+    urls = ["x://freebets", "x://freetips/bets", "x://city", "x://a"]
+    examples = pages(urls, [True, False, False, None])
+    ratios = [(bad / 3 + 1 / 8) / (good / 5 + 1 / 8) for bad, good in [(1, 1), (1, 0)]]
     odds = 2 / 3 * prod(ratios)
     judged = filter_urls(pages(["x://betsfree.unseen"]), train_url_classifier(examples))
     assert judged.first().score == pytest.approx(odds / (1 + odds))
