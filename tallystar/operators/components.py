@@ -1,8 +1,8 @@
 """Connected groups of records that share match keys.
 
-The method is the alternation of large-star and small-star steps from Kiveris et al., "Connected
-Components in MapReduce and Beyond" (2014). The number of links never grows, and long chains
-collapse in a number of passes that is about logarithmic in their length.
+Each pass connects, shortcuts and alters the links, as in Liu and Tarjan, "Simple Concurrent
+Labeling Algorithms for Connected Components" (2019). The number of links never grows, and long
+chains collapse in a number of passes that is about logarithmic in their length.
 """
 
 from pyspark.sql import DataFrame
@@ -30,7 +30,7 @@ def group_leaders(memberships: DataFrame) -> DataFrame:
 def link_leaders(links: DataFrame) -> DataFrame:
     """Like `group_leaders`, for a stored table of links from an `id` to a smaller `leader`."""
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_contracted(links))
     return links
 
 
@@ -41,16 +41,16 @@ def _are_stars(links: DataFrame) -> bool:
     return nodes.where("is_tangled").isEmpty()
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Point each link at its leader's least leader. Links always lead to a lower id."""
-    least = links.groupBy("id").agg(F.min("leader").alias("least"))
-    onward = attach(links, least.withColumnRenamed("id", "leader"), ["leader"], "left")
-    return onward.select("id", F.coalesce("least", "leader").alias("leader"))
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Leave each id with its least leader and link its other leaders to that one."""
-    least = links.groupBy("id").agg(F.min("leader").alias("least"))
-    led = F.when(F.col("leader") != F.col("least"), F.col("leader")).otherwise(F.col("id"))
-    moved = attach(links, least, ["id"]).select(led.alias("id"), F.col("least").alias("leader"))
-    return moved.distinct()
+def _contracted(links: DataFrame) -> DataFrame:
+    """Call an id's least leader its parent. Link each id to its parent's parent instead, and move
+    both ends of every other link to their parents. Links always lead to a lower id."""
+    parents = links.groupBy("id").agg(F.min("leader").alias("parent"))
+    near = F.when(F.col("leader") == F.col("parent"), F.col("id")).otherwise(F.col("parent"))
+    far = F.coalesce("onward", "leader")
+    return (
+        attach(links, parents, ["id"])
+        .transform(attach, parents.toDF("leader", "onward"), ["leader"], "left")
+        .where(near != far)
+        .select(F.greatest(near, far).alias("id"), F.least(near, far).alias("leader"))
+        .distinct()
+    )
