@@ -4,8 +4,8 @@ The holders of a key are gathered around the least of them, its pivot. A text th
 each pivot instead of once for each partner. The texts around a pivot are compared in tiles of
 bounded size:
 
-1. A group that fits a block is one tile. A larger one is dealt into blocks twice, in different
-   ways, which is enough to connect a crowd of near copies at a cost in step with its size.
+1. A small group is one tile. A larger one is dealt into small tiles twice, in different ways, which
+   is enough to connect a crowd of near copies at a cost in step with its size.
 2. In those larger groups, each text outside the biggest class then meets all the others, block by
    block. So every pair that shares a key is either compared or known to be linked already.
 """
@@ -16,8 +16,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.llm.batches import map_chunks, settle
-from tallystar.llm.tiles import Screen, Similarity, link_tiles
+from tallystar.llm.batches import map_chunks, settle, settled
+from tallystar.llm.tiles import Judge, link_tiles
 from tallystar.operators.components import link_leaders
 from tallystar.operators.frames import spread_out
 from tallystar.operators.joins import attach
@@ -32,55 +32,51 @@ class BlockSize:
 
     def needed_for(self, is_member: Column) -> Column:
         """As an aggregate: the number of blocks for the marked rows."""
-        size = F.zeroifnull(F.sum(F.when(is_member, F.col("bytes"))))
+        size = F.zeroifnull(F.sum(F.when(is_member, F.least("bytes", F.lit(self.text_bytes)))))
         return F.ceil(F.greatest(F.count_if(is_member) / self.texts, size / self.text_bytes))
 
 
-def exact_copies(sketches: DataFrame) -> DataFrame:
-    """Link each `id` to the least one with its `fingerprint`, its `leader`, if that is another."""
-    sets = sketches.groupBy("fingerprint").agg(F.min("id").alias("leader"), F.count("*").alias("n"))
-    copies = attach(sketches, sets.where(F.col("n") > 1), ["fingerprint"])
-    return settle(copies.where(F.col("id") != F.col("leader")).select("id", "leader"))
-
-
-def similarity_classes(
-    postings: DataFrame,
-    texts: DataFrame,
-    copies: DataFrame,
-    similarity: Similarity,
-    block: BlockSize,
-    screen: Screen | None = None,
+@settled
+def linked_classes(
+    postings: DataFrame, texts: DataFrame, judge: Judge, block: BlockSize
 ) -> DataFrame:
     """Return `id` and `leader`, the least id of its class, for every id that is not that least.
 
-    Classes are connected by the similar pairs among those that share a key and pass `screen`.
-    `postings` has `id` and `key`, and `texts` has `id` and `text`. The ids in `copies`, which come
-    from `exact_copies`, need not be posted: they follow their leaders.
+    Classes are connected by the pairs that share a key and that `judge` accepts. `postings` has
+    `id` and `key`, and may repeat. `texts` has each `id` once, with the `text` to judge it by.
     """
 
     def compare(tiled: DataFrame) -> DataFrame:
         rows = tiled.select("tile", "probe", "posted", "class_id", "keys", "text")
         ordered = spread_out(rows, "tile").sortWithinPartitions("tile", F.desc("probe"))
-        link = partial(link_tiles, similarity=similarity, screen=screen)
-        return link_leaders(settle(map_chunks(ordered, link, "id long, leader long", "tile")))
-
-    members = _around_pivots(postings, texts)
-    sizes = members.groupBy("pivot").agg(block.needed_for(F.lit(True)).alias("blocks"))
-    large = settle(sizes.where(F.col("blocks") > 1))
+        link = partial(link_tiles, judge=judge)
+        links = map_chunks(ordered, link, "id long, leader long", whole="tile")
+        return link_leaders(settle(links.distinct()))
+
+    members = _around_pivots(postings).join(texts, "id")
+    members = settle(members.withColumn("bytes", F.octet_length("text")))
+    tiles = block.needed_for(F.lit(True))
+    large = settle(members.groupBy("pivot").agg(tiles.alias("blocks")).where(F.col("blocks") > 1))
     leaders = compare(_within_blocks(members.join(large, "pivot", "left").fillna({"blocks": 1})))
-    if not large.isEmpty():
-        classed = members.join(large, "pivot", "left_semi").join(leaders, "id", "left")
-        classed = settle(classed.withColumn("class_id", F.coalesce("leader", "id")))
-        leaders = _followed(leaders, compare(_across_blocks(classed, block)))
-    return _followed(copies, leaders)
+    if large.isEmpty():
+        return leaders
+    classed = members.join(large, "pivot", "left_semi").join(leaders, "id", "left")
+    classed = settle(classed.withColumn("class_id", F.coalesce("leader", "id")))
+    return followed(leaders, compare(_across_blocks(classed, block)))
+
+
+def followed(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Combine two steps of linking, of which the later one linked the leaders of the earlier."""
+    onward = later.select(F.col("id").alias("leader"), F.col("leader").alias("final"))
+    moved = earlier.join(onward, "leader", "left")
+    return moved.select("id", F.coalesce("final", "leader").alias("leader")).unionByName(later)
 
 
-def _around_pivots(postings: DataFrame, texts: DataFrame) -> DataFrame:
-    lists = postings.groupBy("key").agg(F.min("id").alias("pivot"), F.count("*").alias("holders"))
-    pivots = settle(lists.where(F.col("holders") > 1).drop("holders"))
+def _around_pivots(postings: DataFrame) -> DataFrame:
+    lists = postings.groupBy("key").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
+    pivots = settle(lists.where(F.col("pivot") < F.col("last")).drop("last"))
     gathered = postings.join(pivots, "key").groupBy("pivot", "id")
-    members = settle(gathered.agg(F.collect_list("key").alias("keys")))
-    return settle(members.join(texts, "id").withColumn("bytes", F.octet_length("text")))
+    return settle(gathered.agg(F.collect_set("key").alias("keys")))
 
 
 def _within_blocks(members: DataFrame) -> DataFrame:
@@ -97,7 +93,7 @@ def _within_blocks(members: DataFrame) -> DataFrame:
 
 
 def _across_blocks(members: DataFrame, block: BlockSize) -> DataFrame:
-    """Number each group's blocks, the outsiders' first, and pair each of those with all from it on."""
+    """Number each group's blocks, outsiders first, and pair each of theirs with all from it on."""
     biggest = (
         members.groupBy("pivot", "class_id")
         .count()
@@ -108,7 +104,9 @@ def _across_blocks(members: DataFrame, block: BlockSize) -> DataFrame:
     layouts = (
         attach(members, biggest, ["pivot"])
         .groupBy("pivot", "biggest")
-        .agg(block.needed_for(~is_inside).alias("outer"), block.needed_for(is_inside).alias("inner"))
+        .agg(
+            block.needed_for(~is_inside).alias("outer"), block.needed_for(is_inside).alias("inner")
+        )
     )
     outer, inner, own, other = map(F.col, ("outer", "inner", "own", "other"))
     draw = F.xxhash64("id", "pivot")
@@ -125,10 +123,3 @@ def _across_blocks(members: DataFrame, block: BlockSize) -> DataFrame:
             }
         )
     )
-
-
-def _followed(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """Combine two steps of linking, of which the later one linked the leaders of the earlier."""
-    onward = later.select(F.col("id").alias("leader"), F.col("leader").alias("final"))
-    moved = earlier.join(onward, "leader", "left")
-    return moved.select("id", F.coalesce("final", "leader").alias("leader")).unionByName(later)

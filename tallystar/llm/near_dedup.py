@@ -3,7 +3,8 @@
 Each distinct shingle set is posted under every pair of a coordinate and its value there. Two
 signatures that agree in `required` coordinates must share one of their `size - required + 1`
 rarest postings, their prefix. Only the short lists of those are merged; the long ones are skipped
-and consulted for the candidates alone. Pairs with enough matches are confirmed on their full sets.
+and consulted for the candidates alone. That join moves no text. The documents that it retains are
+then confirmed on their full sets.
 """
 
 from functools import partial
@@ -14,18 +15,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm.arrays import Ragged
-from tallystar.llm.batches import Columns, map_chunks, settle
+from tallystar.llm.batches import Columns, map_chunks, settle, settled
 from tallystar.llm.corpus import one_row_per_id
 from tallystar.llm.hashing import mix
-from tallystar.llm.linking import BlockSize, exact_copies, similarity_classes
+from tallystar.llm.linking import BlockSize, followed, linked_classes
 from tallystar.llm.minhash import fingerprints, required_matches, signatures
-from tallystar.llm.tiles import PairFilter, Similarity
+from tallystar.llm.tiles import PairTest, Similarity
+from tallystar.operators.joins import attach
 
 # A posting's key holds the coordinate in these bits and a hash of the value in the others.
 _COORDINATE_BITS = 9
 _SKIP_STEP = 32
 
 
+@settled
 def near_duplicate_classes(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
@@ -47,17 +50,17 @@ def near_duplicate_classes(
         raise ValueError(f"A signature has at most {1 << _COORDINATE_BITS} coordinates")
     required = required_matches(signature_size, similarity.threshold, miss_rate)
     texts = one_row_per_id(docs.select("doc_id", "text")).withColumnRenamed("doc_id", "id")
-    sketch = partial(_sketch, similarity=similarity, size=signature_size)
-    schema = "id long, n_shingles long, fingerprint long, keys array<long>"
-    sketches = settle(map_chunks(texts, sketch, schema))
+    describe = partial(sketch, similarity=similarity, size=signature_size)
+    schema = "id long, n_shingles long, fingerprint long, keys array<long>, signature binary"
+    sketches = settle(map_chunks(texts, describe, schema))
 
     comparable = sketches.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
-    copies = exact_copies(comparable)
-    postings = comparable.join(copies, "id", "left_anti").select("id", F.explode("keys").alias("key"))
-    screen = partial(match_counter, size=signature_size, required=required)
-    prefixes = _prefixes(postings, required)
-    leaders = similarity_classes(prefixes, texts, copies, similarity, block, screen)
-    return sketches.join(leaders, "id", "left").select(
+    copies = _exact_copies(comparable)
+    prefixes = _prefixes(comparable.join(copies, "id", "left_anti"), required)
+    short = comparable.select("id", F.col("signature").alias("text"))
+    retained = linked_classes(prefixes, short, partial(match_counter, required=required), block)
+    confirmed = linked_classes(_within(retained, prefixes), texts, similarity.judge, block)
+    return sketches.join(followed(copies, confirmed), "id", "left").select(
         F.col("id").alias("doc_id"),
         "n_shingles",
         F.coalesce("leader", "id").alias("component_id"),
@@ -72,20 +75,31 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return docs.join(settle(surplus), "doc_id", "left_anti")
 
 
-def posting_keys(sets: Ragged, size: int) -> np.ndarray:
-    """For each set, one key for each coordinate of its signature and the value there."""
-    return mix(signatures(sets, size)) << _COORDINATE_BITS | np.arange(size, dtype=np.uint64)
+def sketch(chunk: pa.RecordBatch, similarity: Similarity, size: int) -> Columns:
+    """Give each text a posting key for each coordinate, and a `signature` of one byte for each."""
+    sets = similarity.sets(chunk["text"])
+    keys = mix(signatures(sets, size)) << _COORDINATE_BITS | np.arange(size, dtype=np.uint64)
+    posted = Ragged(keys.ravel(), np.arange(len(sets) + 1) * size)
+    return {
+        "id": chunk["id"],
+        "n_shingles": sets.lengths(),
+        "fingerprint": fingerprints(sets),
+        "keys": posted.to_lists(),
+        "signature": posted.with_values((posted.values >> 56).astype(np.uint8)).to_bytes(),
+    }
 
 
-def match_counter(sets: Ragged, merged_keys: Ragged, size: int, required: int) -> PairFilter:
-    """Finish the counts that merging the lists of `merged_keys` began.
+def match_counter(rows: pa.RecordBatch, required: int) -> PairTest:
+    """Finish the counts that merging the lists of the rows' `keys` began.
 
-    Candidates are looked up in the skipped lists a few coordinates at a time, until they have the
-    `required` matches or can no longer reach them.
+    The skipped coordinates are compared in the signatures, which come as `text`, a few at a time,
+    until a pair has the `required` matches or can no longer reach them. Bytes that are equal by
+    chance can only retain a pair too many.
     """
-    keys = posting_keys(sets, size)
-    merged = np.zeros(keys.shape, bool)
-    merged[merged_keys.owners(), merged_keys.values % (1 << _COORDINATE_BITS)] = True
+    values = Ragged.from_bytes(rows["text"]).values.reshape(len(rows), -1)
+    keys, size = Ragged.from_lists(rows["keys"]), values.shape[1]
+    merged = np.zeros(values.shape, bool)
+    merged[keys.owners(), keys.values % (1 << _COORDINATE_BITS)] = True
 
     def has_enough(left: np.ndarray, right: np.ndarray, collisions: np.ndarray) -> np.ndarray:
         matches = collisions.copy()
@@ -93,32 +107,38 @@ def match_counter(sets: Ragged, merged_keys: Ragged, size: int, required: int) -
             pairs = np.flatnonzero((matches < required) & (matches + size - start >= required))
             if not len(pairs):
                 break
-            one, other = ((rows[pairs], slice(start, start + _SKIP_STEP)) for rows in (left, right))
-            matches[pairs] += ((keys[one] == keys[other]) & ~(merged[one] & merged[other])).sum(1)
+            one, other = ((side[pairs], slice(start, start + _SKIP_STEP)) for side in (left, right))
+            is_new_match = (values[one] == values[other]) & ~(merged[one] & merged[other])
+            matches[pairs] += is_new_match.sum(axis=1)
         return matches >= required
 
     return has_enough
 
 
-def _sketch(chunk: pa.RecordBatch, similarity: Similarity, size: int) -> Columns:
-    sets = similarity.sets(chunk["text"])
-    return {
-        "id": chunk["id"],
-        "n_shingles": sets.lengths(),
-        "fingerprint": fingerprints(sets),
-        "keys": Ragged(posting_keys(sets, size).ravel(), np.arange(len(sets) + 1) * size).to_lists(),
-    }
+def _exact_copies(sketches: DataFrame) -> DataFrame:
+    """Link each `id` to the least one with its `fingerprint`, its `leader`, if that is another."""
+    sets = sketches.groupBy("fingerprint").agg(F.min("id").alias("leader"), F.count("*").alias("n"))
+    copies = attach(sketches, sets.where(F.col("n") > 1), ["fingerprint"])
+    return settle(copies.where(F.col("id") != F.col("leader")).select("id", "leader"))
 
 
-def _prefixes(postings: DataFrame, required: int) -> DataFrame:
+@settled
+def _prefixes(sketches: DataFrame, required: int) -> DataFrame:
     """Drop each signature's `required - 1` most common postings, and those that it alone holds."""
+    postings = sketches.select("id", F.explode("keys").alias("key"))
     shared = settle(postings.groupBy("key").count().where(F.col("count") > 1))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "key")))
     prefix = F.slice(F.col("shared.key"), 1, F.size("shared") - required + 1)
-    return settle(
+    return (
         postings.join(shared, "key")
         .groupBy("id")
         .agg(rarest_first.alias("shared"))
         .where(F.size("shared") >= required)
         .select("id", F.explode(prefix).alias("key"))
     )
+
+
+def _within(classes: DataFrame, postings: DataFrame) -> DataFrame:
+    """The postings of the members of `classes`, under keys that no two classes share."""
+    members = classes.union(classes.select("leader", "leader").distinct())
+    return postings.join(members, "id").select("id", F.xxhash64("key", "leader").alias("key"))

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm.arrays import Ragged, covered, slices
-from tallystar.llm.batches import Columns, map_chunks, settle, unused_name, with_computed
+from tallystar.llm.batches import Columns, map_chunks, settle, settled, unused_name, with_computed
 from tallystar.llm.corpus import identified_texts, one_row_per_id
-from tallystar.llm.hashing import mix
-from tallystar.llm.linking import BlockSize, exact_copies, similarity_classes
+from tallystar.llm.hashing import hash_spans, mix
+from tallystar.llm.linking import BlockSize, linked_classes
 from tallystar.llm.minhash import fingerprints, signatures, tune_bands
 from tallystar.llm.suffix_dedup import SPANS, in_spans, repeated_spans, span_lists
 from tallystar.llm.tiles import Similarity
@@ -54,7 +54,7 @@ def remove_repeated_passages(
     repeats = paragraph_clusters(texts, similarity).where("is_repeat")
     spans = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("similar"))
     if embedded:
-        spans = settle(spans).join(_verbatim_spans(texts, min_words), "doc_id", "full")
+        spans = spans.join(_verbatim_spans(texts, min_words), "doc_id", "full")
     else:
         spans = spans.withColumn("verbatim", F.lit(None).cast(SPANS))
     found = unused_name(docs)
@@ -64,6 +64,7 @@ def remove_repeated_passages(
     return with_computed(docs.join(spans, "doc_id", "left"), cut_out, _RESULT, *inputs).drop(found)
 
 
+@settled
 def paragraph_clusters(
     texts: DataFrame,
     similarity: Similarity = Similarity(),
@@ -80,10 +81,9 @@ def paragraph_clusters(
     sketch = partial(_sketch, shingle_words=similarity.shingle_words, bands=bands, rows=rows)
     schema = "id long, doc_id long, start int, end int, fingerprint long, keys array<long>"
     sketches = settle(map_chunks(texts, sketch, schema))
-    copies = exact_copies(sketches)
-    postings = sketches.join(copies, "id", "left_anti").select("id", F.explode("keys").alias("key"))
-    contents = map_chunks(texts, _contents, "id long, text binary")
-    leaders = similarity_classes(postings, contents, copies, similarity, block)
+    postings = sketches.select("id", F.explode("keys").alias("key"))
+    contents = map_chunks(texts, _contents, "id long, text binary").dropDuplicates(["id"])
+    leaders = linked_classes(postings, contents, similarity.judge, block)
     cluster = F.coalesce("leader", "id").alias("cluster")
     placed = settle(sketches.join(leaders, "id", "left").select("doc_id", "start", "end", cluster))
     origins = placed.groupBy("cluster").agg(F.min("doc_id").alias("origin"))
@@ -92,7 +92,7 @@ def paragraph_clusters(
 
 
 class _Paragraphs:
-    """The paragraphs of a chunk. Their ids are hashes of where they stand."""
+    """The paragraphs of a chunk. Their ids are hashes of their bytes, so copies share one."""
 
     def __init__(self, chunk: pa.RecordBatch):
         self.data = lower_ascii(Ragged.from_bytes(chunk["text"]))
@@ -103,7 +103,7 @@ class _Paragraphs:
         self.words = Ragged(words.hashes.values, np.append(first_words, len(words.starts)))
         self.doc_ids = chunk["doc_id"].to_numpy()[rows]
         self.word_starts = first_words - words.hashes.offsets[rows]
-        self.ids = mix(self.doc_ids) + self.word_starts.view(np.uint64)
+        self.ids = hash_spans(self.data.values, self.byte_starts, self.byte_ends)
 
 
 def _sketch(chunk: pa.RecordBatch, shingle_words: int, bands: int, rows: int) -> Columns:
@@ -126,6 +126,7 @@ def _contents(chunk: pa.RecordBatch) -> Columns:
     return {"id": paragraphs.ids, "text": text.to_bytes()}
 
 
+@settled
 def _verbatim_spans(texts: DataFrame, min_words: int) -> DataFrame:
     """The word spans that repeat verbatim, searched in a copy with two bytes for each word.
 

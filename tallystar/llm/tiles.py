@@ -11,15 +11,15 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 
-from tallystar.llm.arrays import Ragged, first_equal, least_of_group, ranges, run_starts
+from tallystar.llm.arrays import Ragged, distinct, first_equal, least_of_group, ranges, run_starts
 from tallystar.llm.batches import Columns
 from tallystar.llm.hashing import mix
 from tallystar.llm.words import lower_ascii, shingle_sets, split_words
 
-# Given two arrays of rows and how many keys each pair shares, marks the pairs worth confirming.
-PairFilter = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
-# Makes that filter from the rows' shingle sets and keys.
-Screen = Callable[[Ragged, Ragged], PairFilter]
+# Given two arrays of rows and how many keys each pair shares, marks the pairs to be linked.
+PairTest = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+# Makes that test for a chunk of rows that have a `tile`, `keys` and a `text`.
+Judge = Callable[[pa.RecordBatch], PairTest]
 
 
 @dataclass(frozen=True)
@@ -41,14 +41,21 @@ class Similarity:
         words = split_words(lower_ascii(Ragged.from_bytes(texts)))
         return shingle_sets(words.hashes, self.shingle_words)
 
-    def holds(self, common: np.ndarray, union: np.ndarray) -> np.ndarray:
-        """Compare in whole numbers, so that a pair right at the threshold counts."""
-        ratio = Fraction(self.threshold).limit_denominator()
-        return common * ratio.denominator >= union * ratio.numerator
+    def judge(self, rows: pa.RecordBatch) -> PairTest:
+        """Compare full sets, and in whole numbers, so that a pair right at the threshold counts."""
+        sets, ratio = self.sets(rows["text"]), Fraction(self.threshold).limit_denominator()
+        bitmaps, sizes = _Bitmaps(sets, mix(rows["tile"].to_numpy())), sets.lengths()
 
+        def is_similar(left: np.ndarray, right: np.ndarray, _: np.ndarray) -> np.ndarray:
+            common = bitmaps.common(distinct(left), right)
+            union = sizes[left] + sizes[right] - common
+            return common * ratio.denominator >= union * ratio.numerator
 
-def link_tiles(rows: pa.RecordBatch, similarity: Similarity, screen: Screen | None) -> Columns:
-    """Link the classes of similar rows: one `id` and its least `leader` for each class and tile.
+        return is_similar
+
+
+def link_tiles(rows: pa.RecordBatch, judge: Judge) -> Columns:
+    """Link the rows that `judge` accepts: one `id` and its least `leader` for each class and tile.
 
     The rows are sorted by `tile`, those that `probe` first. Only rows that are `posted` can be
     found. Rows with the same `class_id` are known to be linked.
@@ -58,10 +65,7 @@ def link_tiles(rows: pa.RecordBatch, similarity: Similarity, screen: Screen | No
     salt = mix(tile)
     classes = rows["class_id"].to_numpy()
     probes, posted = (rows[name].to_numpy(zero_copy_only=False) for name in ("probe", "posted"))
-    keys, sets = Ragged.from_lists(rows["keys"]), similarity.sets(rows["text"])
-    index = _InvertedIndex(keys, salt, posted)
-    bitmaps, sizes = _Bitmaps(sets, salt), sets.lengths()
-    is_likely = screen and screen(sets, keys)
+    index, accepts = _InvertedIndex(Ragged.from_lists(rows["keys"]), salt, posted), judge(rows)
 
     label = first_of_class = first_equal(mix(classes) ^ mix(salt))
     probe, stop = first, first + np.bincount(tile[probes], minlength=len(first))
@@ -73,13 +77,9 @@ def link_tiles(rows: pa.RecordBatch, similarity: Similarity, screen: Screen | No
         collisions = index.collisions(active)
         right = np.flatnonzero(collisions)
         right = right[label[right] != label[probe[tile[right]]]]
-        if is_likely:
-            right = right[is_likely(probe[tile[right]], right, collisions[right])]
-        left = probe[tile[right]]
-        common = bitmaps.common(active, right)
-        similar = similarity.holds(common, sizes[left] + sizes[right] - common)
+        right = right[accepts(probe[tile[right]], right, collisions[right])]
         relabel = np.arange(len(label))
-        relabel[label[right[similar]]] = label[left[similar]]
+        relabel[label[right]] = label[probe[tile[right]]]
         label, probe = relabel[label], probe + 1
 
     leaders = least_of_group(label, classes)

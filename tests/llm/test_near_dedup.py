@@ -4,13 +4,13 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tallystar.llm.arrays import Ragged
 from tallystar.llm.corpus import read_table
 from tallystar.llm.linking import BlockSize
 from tallystar.llm.minhash import required_matches, signatures
-from tallystar.llm.near_dedup import match_counter, near_duplicate_classes, posting_keys
+from tallystar.llm.near_dedup import match_counter, near_duplicate_classes, sketch
 from tallystar.llm.queries import near_duplicate_components
 from tallystar.llm.tiles import Similarity
 from tests.llm.brute_force import components, shingles_of
@@ -40,11 +40,13 @@ def test_signatures_agree_as_often_as_independent_permutations_would():
 
 def test_skipping_lists_gives_the_verdict_of_a_full_count():
     base = prose("base", 100)
-    sets = STRICT.sets(strings([edited(base, range(0, 9 * n, 9), n) for n in range(10)]))
-    keys = posting_keys(sets, 128).view(np.int64)
+    texts = strings([edited(base, range(0, 9 * n, 9), n) for n in range(10)])
+    made = sketch(pa.record_batch({"id": range(10), "text": texts}), STRICT, 128)
+    keys = made["keys"].flatten().to_numpy().reshape(10, 128)
     left, right = np.array(list(combinations(range(10), 2))).T
     equal = keys[left] == keys[right]
-    has_enough = match_counter(sets, Ragged(keys[:, ::4].ravel(), np.arange(11) * 32), 128, 88)
+    rows = pa.record_batch({"keys": keys[:, ::4].tolist(), "text": made["signature"]})
+    has_enough = match_counter(rows, 88)
     verdicts = has_enough(left, right, equal[:, ::4].sum(axis=1))
     assert verdicts.tolist() == (equal.sum(axis=1) >= 88).tolist()
     assert verdicts.any() and not verdicts.all()
