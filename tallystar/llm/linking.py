@@ -10,7 +10,7 @@ bounded size:
    block. So every pair that shares a key is either compared or known to be linked already.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +22,8 @@ from tallystar.operators.components import link_leaders
 from tallystar.operators.frames import spread_out
 from tallystar.operators.joins import attach
 
+_SMALL_TILE = 64
+
 
 @dataclass(frozen=True)
 class BlockSize:
@@ -55,7 +57,7 @@ def linked_classes(
 
     members = _around_pivots(postings).join(texts, "id")
     members = settle(members.withColumn("bytes", F.octet_length("text")))
-    tiles = block.needed_for(F.lit(True))
+    tiles = replace(block, texts=min(block.texts, _SMALL_TILE)).needed_for(F.lit(True))
     large = settle(members.groupBy("pivot").agg(tiles.alias("blocks")).where(F.col("blocks") > 1))
     leaders = compare(_within_blocks(members.join(large, "pivot", "left").fillna({"blocks": 1})))
     if large.isEmpty():
