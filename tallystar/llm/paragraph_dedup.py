@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm.arrays import Ragged, covered, slices
@@ -26,6 +26,7 @@ from tallystar.llm.tiles import Similarity
 from tallystar.llm.words import lower_ascii, shingle_sets, split_lines, split_words
 from tallystar.operators.joins import attach
 
+_CODE_BYTES = 3
 _RESULT = (
     "text string, n_words long, n_removed_words long, n_paragraph_words long,"
     f" removed_spans {SPANS}"
@@ -128,25 +129,27 @@ def _contents(chunk: pa.RecordBatch) -> Columns:
 
 @settled
 def _verbatim_spans(texts: DataFrame, min_words: int) -> DataFrame:
-    """The word spans that repeat verbatim, searched in a copy with two bytes for each word.
+    """The word spans that repeat verbatim, searched in a copy with a short code for each word.
 
-    One match in 16,384 therefore runs on over a neighbouring word that only has the same code.
+    One match in two million therefore runs on over a neighbouring word that only has the same code.
     """
+
+    def whole_words(span: Column) -> Column:
+        start, end = F.ceil(span.start / _CODE_BYTES), F.floor(span.end / _CODE_BYTES)
+        return F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
+
     coded = settle(map_chunks(texts, _word_codes, "doc_id long, text binary"))
-    whole_words = F.transform(
-        "spans",
-        lambda span: F.struct(
-            F.shiftright(span.start + 1, 1).alias("start"), F.shiftright(span.end, 1).alias("end")
-        ),
-    )
-    return repeated_spans(coded, 2 * min_words).select("doc_id", whole_words.alias("verbatim"))
+    found = repeated_spans(coded, _CODE_BYTES * min_words)
+    return found.select("doc_id", F.transform("spans", whole_words).alias("verbatim"))
 
 
 def _word_codes(chunk: pa.RecordBatch) -> Columns:
     words = split_words(lower_ascii(Ragged.from_bytes(chunk["text"]))).hashes
-    # Only a word's first byte has its top bit set, so matches cannot slip by half a word.
-    codes = (words.values & 0x7F7F | 0x80).astype("<u2")
-    return {"doc_id": chunk["doc_id"], "text": Ragged(codes, 2 * words.offsets).to_bytes()}
+    codes = words.values.view(np.uint8).reshape(-1, 8)[:, :_CODE_BYTES] & 0x7F
+    # Only a word's first byte has its top bit set, so matches cannot slip by a part of a word.
+    codes[:, 0] |= 0x80
+    coded = Ragged(codes.ravel(), _CODE_BYTES * words.offsets)
+    return {"doc_id": chunk["doc_id"], "text": coded.to_bytes()}
 
 
 def _cut_out(text: pa.Array, similar: pa.Array, verbatim: pa.Array, min_words: int) -> Columns:
