@@ -14,23 +14,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.llm.arrays import (
-    Ragged,
-    covered,
-    first_equal,
-    least_of_group,
-    ranges,
-    run_starts,
-    slices,
-)
+from tallystar.llm.arrays import Ragged, covered, first_equal, ranges, run_starts, slices
 from tallystar.llm.batches import Columns, map_chunks, settle
-from tallystar.llm.hashing import HashFilter, hash_spans, hash_windows, mix
+from tallystar.llm.hashing import HashFilter, hash_windows, mix
 from tallystar.operators.frames import measure
+from tallystar.operators.joins import attach
 from tallystar.session import shuffle_partitions
 
-_TEXT_BYTES_PER_BUCKET = 8 << 20
+_TEXT_BYTES_PER_BUCKET = 12 << 20
 _WINDOWS_PER_PIECE = 128
 _SAMPLED_PER_CROWD = 64
+_TRUSTED_REPEATS = 4
+_PLACED_TEXT = "doc_id long, start int, text binary"
 
 
 @dataclass(frozen=True)
@@ -43,20 +38,56 @@ class _Pieces:
     anchors: np.ndarray
 
 
-def routed_pieces(texts: DataFrame, length: int, crowd: int) -> DataFrame:
-    """The pieces that may hold a repeat: `route`, `doc_id`, byte `start` and `end`, and `text`.
+def routed_pieces(texts: DataFrame, length: int, crowd: int | None) -> tuple[DataFrame, DataFrame]:
+    """Return the pieces to be searched, and the spans of those that are repeats as a whole.
 
-    Equal windows have the same route. That is their anchor, unless it occurs more than about
-    `crowd` times; such a crowd is split up by routing each window by its own hash. Equal pieces of
-    one chunk are sent once, and those of the later documents come with a null text instead.
+    A piece has `route`, `doc_id`, byte `start` and `text`; a span has `doc_id`, `start` and `end`.
+    Equal windows have the same route, which as a rule is their anchor. An anchor that occurs more
+    than about `crowd` times, by default an eighth of a bucket, would unbalance the search.
+    Its equal pieces are searched only once, which leaves little of any boilerplate. If a crowd of
+    different ones remains, they are split into windows, of which again the equal ones count once.
     """
+    size = measure(texts, size=F.zeroifnull(F.sum(F.octet_length("text")))).size
+    tasks = shuffle_partitions(texts.sparkSession)
+    buckets = tasks * (size // tasks // _TEXT_BYTES_PER_BUCKET + 1)
+    crowd = crowd or size // buckets // (2 * length) + 1
     crowded = _crowded_anchors(texts, length, crowd)
-    marked = texts.join(settle(_shared_starts(texts, length, crowded)), "doc_id", "left")
+    marked = texts.join(settle(_shared_starts(texts, length, crowded, buckets)), "doc_id", "left")
     excerpt = partial(_excerpt, length=length, crowded=crowded)
     # Stored before they are cut into overlapping pieces, so the shuffled corpus is freed first.
-    excerpts = settle(map_chunks(marked, excerpt, "doc_id long, start int, text binary"))
-    route = partial(_route, length=length, crowded=crowded)
-    return map_chunks(excerpts, route, "route long, doc_id long, start int, end int, text binary")
+    excerpts = settle(map_chunks(marked, excerpt, f"in_crowd boolean, {_PLACED_TEXT}"))
+    ordinary = _pieces_of(excerpts.where("NOT in_crowd"), length)
+    crowds, repeated_pieces = _first_holders(_pieces_of(excerpts.where("in_crowd"), length))
+    crowds, repeated_windows = _first_holders(_split_crowds(crowds, length, crowd))
+    return ordinary.unionByName(crowds), repeated_pieces.unionByName(repeated_windows)
+
+
+def _first_holders(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Keep equal pieces in the first document that has them, and return the spans of the others."""
+    text, end = F.col("text"), F.col("start") + F.length("text")
+    firsts = pieces.groupBy("text").agg(F.min("doc_id").alias("first"))
+    unseen = F.when(F.col("doc_id") == F.col("first"), text)
+    judged = settle(attach(pieces, firsts, ["text"]).withColumns({"end": end, "text": unseen}))
+    repeats = judged.where(text.isNull()).select("doc_id", "start", "end")
+    return judged.where(text.isNotNull()).select(*pieces.columns), repeats
+
+
+def _split_crowds(pieces: DataFrame, length: int, crowd: int) -> DataFrame:
+    """Where a route has more than `crowd` pieces, give each of their windows a route of its own."""
+    sizes = pieces.groupBy("route").agg((F.count("*") > crowd).alias("is_split"))
+    is_split, shift, text = map(F.col, ("is_split", "shift", "text"))
+    last_shift = F.when(is_split, F.length(text) - length).otherwise(0)
+    window = F.substring(text, shift + 1, length)
+    return (
+        attach(pieces, sizes, ["route"])
+        .withColumn("shift", F.explode(F.sequence(F.lit(0), last_shift)))
+        .select(
+            F.when(is_split, F.xxhash64(window)).otherwise(F.col("route")).alias("route"),
+            "doc_id",
+            (F.col("start") + shift).alias("start"),
+            F.when(is_split, window).otherwise(text).alias("text"),
+        )
+    )
 
 
 def _cut(texts: Ragged, length: int) -> _Pieces:
@@ -77,24 +108,23 @@ def _cut(texts: Ragged, length: int) -> _Pieces:
 
 
 def _crowded_anchors(texts: DataFrame, length: int, crowd: int) -> HashFilter:
-    """Spot crowds in a sample, as a range shuffle does. This evens out tasks and alters no row."""
-    rate = min(1.0, _SAMPLED_PER_CROWD / crowd)
+    """Spot crowds in a sample, as a range shuffle does. This evens out tasks and alters no row.
 
-    def anchors(chunk: pa.RecordBatch) -> Columns:
-        return {"anchor": _cut(Ragged.from_bytes(chunk["text"]), length).anchors}
-
-    counts = map_chunks(texts.sample(rate, 0), anchors, "anchor long").groupBy("anchor").count()
-    return HashFilter.of(counts.where(F.col("count") > crowd * rate), "anchor", bits=24)
+    What only a few sampled documents repeat, however often, says nothing about the others.
+    """
+    rate = min(1.0, _SAMPLED_PER_CROWD / crowd)
+    trusted = F.least(F.count("*"), _TRUSTED_REPEATS * F.count_distinct("doc_id"))
+    sample = _pieces_of(texts.sample(rate, 0).withColumn("start", F.lit(0)), length)
+    counts = sample.groupBy("route").agg(trusted.alias("count"))
+    return HashFilter.of(counts.where(F.col("count") > crowd * rate), "route", bits=24)
 
 
-def _shared_starts(texts: DataFrame, length: int, crowded: HashFilter) -> DataFrame:
+def _shared_starts(texts: DataFrame, length: int, crowded: HashFilter, buckets: int) -> DataFrame:
     """List the `starts` of each document's pieces whose anchor another document has too.
 
     Anchors travel in packets, one for each chunk and bucket. The number of buckets follows the
-    size of the corpus, so each holds a bounded number of anchors.
+    size of the corpus, so each holds a bounded number of anchors, and every task gets as many.
     """
-    size = measure(texts, size=F.zeroifnull(F.sum(F.octet_length("text")))).size
-    buckets = max(shuffle_partitions(texts.sparkSession), size // _TEXT_BYTES_PER_BUCKET)
 
     def packets(chunk: pa.RecordBatch) -> Columns:
         data = Ragged.from_bytes(chunk["text"])
@@ -114,6 +144,7 @@ def _shared_starts(texts: DataFrame, length: int, crowded: HashFilter) -> DataFr
     schema = "bucket int, anchor array<long>, doc_id array<long>, start array<int>"
     return (
         map_chunks(texts, packets, schema)
+        .repartitionById(shuffle_partitions(texts.sparkSession), "bucket")
         .groupBy("bucket")
         .applyInArrow(_shared_in_bucket, "doc_id long, start int")
         .groupBy("doc_id")
@@ -122,9 +153,8 @@ def _shared_starts(texts: DataFrame, length: int, crowded: HashFilter) -> DataFr
 
 
 def _shared_in_bucket(packets: pa.Table) -> pa.Table:
-    anchors, ids, starts = (
-        packets[name].combine_chunks().flatten().to_numpy() for name in ("anchor", "doc_id", "start")
-    )
+    lists = packets.select(["anchor", "doc_id", "start"]).columns
+    anchors, ids, starts = (column.combine_chunks().flatten().to_numpy() for column in lists)
     first = first_equal(anchors)
     is_shared = np.zeros(len(anchors), bool)
     is_shared[first[ids != ids[first]]] = True
@@ -137,39 +167,38 @@ def _excerpt(chunk: pa.RecordBatch, length: int, crowded: HashFilter) -> Columns
     pieces = _cut(data, length)
     is_shared = np.zeros(len(data.values), bool)
     is_shared[shared.values + shared.spread(data.offsets[:-1])] = True
-    wanted = is_shared[pieces.starts] | crowded.admits(pieces.anchors)
-    starts, stops = data.runs(covered(len(is_shared), pieces.starts[wanted], pieces.stops[wanted]))
+    in_crowd = crowded.admits(pieces.anchors)
+    starts, stops = np.hstack(
+        [
+            data.runs(covered(len(is_shared), pieces.starts[wanted], pieces.stops[wanted]))
+            for wanted in (is_shared[pieces.starts], in_crowd)
+        ]
+    )
     rows = data.rows_at(starts)
     return {
+        "in_crowd": in_crowd[np.searchsorted(pieces.starts, starts)],
         "doc_id": chunk["doc_id"].take(rows),
         "start": starts - data.offsets[rows],
         "text": slices(data.values, starts, stops + length - 1).to_bytes(),
     }
 
 
-def _route(excerpts: pa.RecordBatch, length: int, crowded: HashFilter) -> Columns:
-    data, ids = Ragged.from_bytes(excerpts["text"]), excerpts["doc_id"].to_numpy()
+def _pieces_of(excerpts: DataFrame, length: int) -> DataFrame:
+    return map_chunks(excerpts, partial(_route, length=length), f"route long, {_PLACED_TEXT}")
+
+
+def _route(excerpts: pa.RecordBatch, length: int) -> Columns:
+    """The pieces of the excerpts. A long run of one anchor is divided, so that it fits a shard."""
+    data = Ragged.from_bytes(excerpts["text"])
     pieces = _cut(data, length)
-    in_crowd = crowded.admits(pieces.anchors)
-    step = np.where(in_crowd, 1, _WINDOWS_PER_PIECE)
-    parts = ranges(np.zeros_like(step), -((pieces.starts - pieces.stops) // step))
-    piece = parts.owners()
-    starts = pieces.starts[piece] + parts.values * step[piece]
-    ends = np.minimum(starts + step[piece], pieces.stops[piece]) + length - 1
-    contents = hash_spans(data.values, starts, ends)
-    routes = np.where(in_crowd[piece], contents, pieces.anchors[piece])
-
-    holders = ids[pieces.rows[piece]]
-    sent = holders == least_of_group(first_equal(contents), holders)
-    late_starts, late_ends = data.runs(covered(len(data.values), starts[~sent], ends[~sent]))
-    text = slices(data.values, starts[sent], ends[sent]).to_bytes()
-    starts, ends = np.append(starts[sent], late_starts), np.append(ends[sent], late_ends)
-    rows = data.rows_at(starts)
-    shift = excerpts["start"].to_numpy()[rows] - data.offsets[rows]
+    counts = -((pieces.starts - pieces.stops) // _WINDOWS_PER_PIECE)
+    parts = ranges(np.zeros_like(counts), counts)
+    starts = parts.spread(pieces.starts) + parts.values * _WINDOWS_PER_PIECE
+    stops = np.minimum(starts + _WINDOWS_PER_PIECE, parts.spread(pieces.stops))
+    rows = parts.spread(pieces.rows)
     return {
-        "route": np.append(routes[sent], mix(ids[rows[len(text) :]])),
-        "doc_id": ids[rows],
-        "start": starts + shift,
-        "end": ends + shift,
-        "text": pa.concat_arrays([text, pa.nulls(len(late_starts), text.type)]),
+        "route": parts.spread(pieces.anchors),
+        "doc_id": excerpts["doc_id"].take(rows),
+        "start": excerpts["start"].to_numpy()[rows] + starts - data.offsets[rows],
+        "text": slices(data.values, starts, stops + length - 1).to_bytes(),
     }

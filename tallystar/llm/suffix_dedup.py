@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallystar.llm.anchors import routed_pieces
 from tallystar.llm.arrays import Ragged, covered, distinct, least_of_group
-from tallystar.llm.batches import Columns, chunks, map_partitions, settle, with_computed
+from tallystar.llm.batches import Columns, chunks, map_partitions, settled, with_computed
 from tallystar.llm.corpus import identified_texts, one_row_per_id
 from tallystar.llm.suffix_array import ShardWindows, SortedStrings
 from tallystar.operators.frames import spread_out
@@ -21,7 +21,9 @@ from tallystar.operators.frames import spread_out
 SPANS = "array<struct<start: int, end: int>>"
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = 50, crowd: int = 10_000) -> DataFrame:
+def remove_repeated_strings(
+    docs: DataFrame, length: int = 50, crowd: int | None = None
+) -> DataFrame:
     """Remove each byte covered by a string of `length` bytes that a smaller `doc_id` holds too.
 
     Adds `spans`, the maximal removed runs of the text's UTF-8 bytes, and `remainder`, the other
@@ -32,25 +34,27 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, crowd: int = 10_0
     without an id are compared with nothing. `crowd` only balances the work; see `routed_pieces`.
     """
     docs = one_row_per_id(docs)
-    spans = settle(repeated_spans(identified_texts(docs), length, crowd))
+    spans = repeated_spans(identified_texts(docs), length, crowd)
     marked = docs.drop("spans").join(spans, "doc_id", "left")
     return with_computed(marked, _cut_out, f"spans {SPANS}, remainder binary", "text", "spans")
 
 
-def repeated_spans(texts: DataFrame, length: int, crowd: int = 10_000) -> DataFrame:
+@settled
+def repeated_spans(texts: DataFrame, length: int, crowd: int | None = None) -> DataFrame:
     """For each `doc_id` with repeats, `spans` of its `text` that together cover just those bytes.
 
     The ids must be distinct and not null. The text may be binary, and the spans may overlap.
     """
     if length < 1:
         raise ValueError("The length must be at least 1")
-    pieces = spread_out(routed_pieces(texts, length, crowd), "route")
+    pieces, known = routed_pieces(texts, length, crowd)
     found = map_partitions(
-        pieces.sortWithinPartitions("route", "doc_id"),
+        spread_out(pieces, "route").sortWithinPartitions("route", "doc_id"),
         lambda batches: search_shards(chunks(batches), length),
         "doc_id long, start int, end int",
     )
-    return found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = F.collect_list(F.struct("start", "end")).alias("spans")
+    return found.unionByName(known).groupBy("doc_id").agg(spans)
 
 
 def search_shards(shards: Iterable[pa.RecordBatch], length: int) -> Iterator[Columns]:
@@ -61,11 +65,6 @@ def search_shards(shards: Iterable[pa.RecordBatch], length: int) -> Iterator[Col
     """
     carried_route, carried = None, None
     for rows in shards:
-        known = rows.filter(rows["text"].is_null())
-        yield {name: known[name] for name in ("doc_id", "start", "end")}
-        rows = rows.drop_null()
-        if not len(rows):
-            continue
         routes, ids, starts = (rows[name].to_numpy() for name in ("route", "doc_id", "start"))
         stored = rows["text"].dictionary_encode()
         contents = stored.indices.to_numpy()

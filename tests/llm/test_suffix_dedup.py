@@ -46,7 +46,7 @@ def test_suffixes_are_sorted_and_their_common_prefixes_measured(data, depth):
 def test_a_route_that_runs_through_many_shards_is_merged(pieces, shard_size):
     pieces = [(route, bytes(2 * route + bit for bit in bits)) for route, bits in sorted(pieces)]
     rows = [
-        {"route": route, "doc_id": number, "start": 0, "end": len(text), "text": text}
+        {"route": route, "doc_id": number, "start": 0, "text": text}
         for number, (route, text) in enumerate(pieces)
     ]
     shards = (rows[at : at + shard_size] for at in range(0, len(rows), shard_size))
@@ -80,7 +80,9 @@ def test_edges_of_the_definition(spark):
     assert [remainders[n].decode() for n in (1, 5, 6)] == [texts[n] for n in (1, 5, 6)]
 
 
-@pytest.mark.parametrize(("length", "crowd"), [(1, 10_000), (12, 2), (50, 2), (50, 10_000)])
+@pytest.mark.parametrize(
+    ("length", "crowd"), [(1, 10_000), (12, 2), (50, 2), (50, 10_000), (50, None)]
+)
 def test_texts_that_share_many_passages(spark, spread, length, crowd):
     draw = random.Random(length)
     stock = [prose(number, draw.randint(2, 20)) for number in range(30)] + ["ab" * 200, "\0" * 70]
@@ -88,6 +90,13 @@ def test_texts_that_share_many_passages(spark, spread, length, crowd):
     assert_matches_brute_force(spark, texts, length, crowd=crowd)
 
 
+def test_a_crowd_of_different_pieces_around_one_phrase(spark, spread):
+    draw, phrase = random.Random(0), prose("phrase", 9)[:42]
+    sides = ["".join(draw.choices("ab", k=8)) for _ in range(400)]
+    texts = [before + phrase + after for before, after in zip(sides[::2], sides[1::2], strict=True)]
+    assert_matches_brute_force(spark, texts, 50, crowd=20)
+
+
 def test_texts_longer_than_a_shard(spark):
     long = prose("long", 330_000)
     assert_matches_brute_force(spark, [long, "z" * 2_200_000, f"{long[9:]}, {'z' * 60}"], 50)
