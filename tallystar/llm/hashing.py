@@ -36,7 +36,7 @@ def odd_multipliers(count: int, seed: int = 0) -> np.ndarray:
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash each `data[start:end]` of a byte array, eight bytes at a time."""
-    eights = _eight_bytes_at(data)
+    eights = eight_bytes_at(data)
 
     def block(at: np.ndarray, end: np.ndarray) -> np.ndarray:
         left = end - at
@@ -65,11 +65,12 @@ def hash_patterns(hashes: np.ndarray, pattern: Sequence[int]) -> np.ndarray:
 
 def hash_windows(data: np.ndarray, length: int) -> np.ndarray:
     """Hash the `length` bytes that start at each position of a byte array."""
-    blocks = mix(_eight_bytes_at(data)[:-1] & _LOW_BYTES[min(length, 8)])
+    blocks = mix(eight_bytes_at(data)[:-1] & _LOW_BYTES[min(length, 8)])
     return hash_patterns(blocks, [*range(0, length - 8, 8), max(length - 8, 0)])
 
 
-def _eight_bytes_at(data: np.ndarray) -> np.ndarray:
+def eight_bytes_at(data: np.ndarray) -> np.ndarray:
+    """At each position and at the end, the next eight bytes as one number, the first lowest."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     return np.ndarray(len(data) + 1, "<u8", padded, strides=1)
 

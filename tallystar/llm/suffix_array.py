@@ -5,7 +5,8 @@ from dataclasses import dataclass
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tallystar.llm.arrays import Ragged, ranges, run_starts
+from tallystar.llm.arrays import Ragged, covered, run_starts, slices
+from tallystar.llm.hashing import eight_bytes_at
 
 # A position and two ranks share one 64-bit sort key.
 _POSITION_BITS = 21
@@ -55,31 +56,32 @@ def _packed_prefixes(symbols: np.ndarray, bits: int) -> tuple[np.ndarray, int]:
 
 
 def common_prefixes(
-    symbols: np.ndarray, order: np.ndarray, starts: np.ndarray, ends: np.ndarray, limit: int
+    data: np.ndarray, order: np.ndarray, starts: np.ndarray, ends: np.ndarray, limit: int
 ) -> np.ndarray:
-    """By position: how many symbols, up to `limit`, a suffix shares with the one sorted before it.
+    """By position: how many bytes, up to `limit`, a suffix shares with the one sorted before it.
 
-    Only the stretches from `starts` to `ends` are filled in. Each is walked as in Kasai et al.
-    (2001), where a suffix shares at most one symbol less than its left neighbour did, and all
-    stretches advance together.
+    `order` holds the suffixes in the stretches from `starts` to `ends`. Each stretch is walked as
+    in Kasai et al. (2001), where a suffix shares at most one byte less than its left neighbour did,
+    and all stretches advance together.
     """
-    size = len(symbols)
-    ahead = sliding_window_view(np.concatenate([symbols, np.full(8, -1, np.int16)]), 8)
-    previous = np.empty(size, np.int64)
-    previous[order] = np.append(size, order)[:-1]
-    shared = np.zeros(size, np.int64)
+    size, eights = len(data), eight_bytes_at(data)
+    rank = np.full(size + 2, size)
+    rank[order] = np.arange(len(order))
+    previous, shared = np.append(size, order), np.zeros(size, np.int64)
     at, known = starts, np.zeros(len(starts), np.int64)
     while (walking := at < ends).any():
         at, ends, known = at[walking], ends[walking], known[walking]
-        other, growing = previous[at], np.arange(len(at))
+        other = previous[rank[at]]
+        most = np.minimum(size - np.maximum(at, other), limit)
+        growing = np.arange(len(at))
         while len(growing):
-            differs = ahead[at[growing] + known[growing]] != ahead[other[growing] + known[growing]]
-            gained = np.where(differs.view(np.uint64).ravel(), differs.argmax(axis=1), 8)
-            known[growing] += gained
-            growing = growing[(gained == 8) & (known[growing] < limit)]
-        shared[at] = known = np.minimum(known, limit)
-        # Suffixes that agree up to the limit may stand in any order, so they promise nothing.
-        at, known = at + 1, np.where(known == limit, 0, np.maximum(known - 1, 0))
+            reached = known[growing]
+            differing = eights[at[growing] + reached] ^ eights[other[growing] + reached]
+            known[growing] = reached + (np.bitwise_count(~differing & differing - 1) >> 3)
+            growing = growing[(differing == 0) & (reached + 8 < most[growing])]
+        shared[at] = known = np.minimum(known, most)
+        # That bound only holds if the other's right neighbour is sorted before this one's too.
+        at, known = at + 1, np.maximum(known - 1, 0) * (rank[other + 1] < rank[at + 1])
     return shared
 
 
@@ -95,18 +97,13 @@ class ShardWindows:
     @staticmethod
     def of(texts: Ragged, length: int) -> "ShardWindows":
         """Index texts of at least `length` bytes."""
-        symbols = np.insert(texts.values.astype(np.int16) + 1, texts.offsets[1:], 0)
-        starts = texts.offsets[:-1] + np.arange(len(texts))
-        ends = starts + texts.lengths() - length + 1
-        order = sort_suffixes(symbols, length)
-        is_new = common_prefixes(symbols, order, starts, ends, length) < length
-        windows = ranges(starts, ends)
-        is_window = np.zeros(len(symbols), bool)
-        is_window[windows.values] = True
-        order = order[is_window[order]]
-        rank = np.empty(len(symbols), np.int64)
-        rank[order] = np.cumsum(is_new[order]) - 1
-        return ShardWindows(texts, length, windows.with_values(rank[windows.values]))
+        starts, ends = texts.offsets[:-1], texts.offsets[1:] - length + 1
+        order = sort_suffixes(texts.values, length)
+        order = order[covered(len(order), starts, ends)[order]]
+        is_new = common_prefixes(texts.values, order, starts, ends, length)[order] < length
+        rank = np.empty(len(texts.values), np.int64)
+        rank[order] = np.cumsum(is_new) - 1
+        return ShardWindows(texts, length, slices(rank, starts, ends))
 
     def strings_of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ranks and the bytes of the distinct strings in some of the texts, in sorted order."""

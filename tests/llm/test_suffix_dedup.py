@@ -30,7 +30,7 @@ def assert_matches_brute_force(spark, texts, length, **options):
 @THOROUGH
 @given(REPETITIVE.map(b"".join), st.integers(1, 120))
 def test_suffixes_are_sorted_and_their_common_prefixes_measured(data, depth):
-    symbols = np.frombuffer(data, np.uint8).astype(np.int16)
+    symbols = np.frombuffer(data, np.uint8)
     order = sort_suffixes(symbols, depth)
     prefixes = [data[at : at + depth] for at in order]
     assert sorted(order) == list(range(len(data))) and prefixes == sorted(prefixes)
