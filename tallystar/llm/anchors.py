@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm.arrays import Ragged, covered, first_equal, ranges, run_starts, slices
-from tallystar.llm.batches import Columns, map_chunks, settle
+from tallystar.llm.batches import CHUNK_BYTES, Columns, map_chunks, settle
 from tallystar.llm.hashing import HashFilter, hash_windows, mix
 from tallystar.operators.frames import measure
 from tallystar.operators.joins import attach
@@ -168,15 +168,14 @@ def _excerpt(chunk: pa.RecordBatch, length: int, crowded: HashFilter) -> Columns
     is_shared = np.zeros(len(data.values), bool)
     is_shared[shared.values + shared.spread(data.offsets[:-1])] = True
     in_crowd = crowded.admits(pieces.anchors)
-    starts, stops = np.hstack(
-        [
-            data.runs(covered(len(is_shared), pieces.starts[wanted], pieces.stops[wanted]))
-            for wanted in (is_shared[pieces.starts], in_crowd)
-        ]
-    )
+    stretches = [
+        data.runs(covered(len(is_shared), pieces.starts[wanted], pieces.stops[wanted]))
+        for wanted in (is_shared[pieces.starts], in_crowd)
+    ]
+    _, starts, stops = _divided(*np.hstack(stretches), CHUNK_BYTES)
     rows = data.rows_at(starts)
     return {
-        "in_crowd": in_crowd[np.searchsorted(pieces.starts, starts)],
+        "in_crowd": in_crowd[np.searchsorted(pieces.starts, starts, "right") - 1],
         "doc_id": chunk["doc_id"].take(rows),
         "start": starts - data.offsets[rows],
         "text": slices(data.values, starts, stops + length - 1).to_bytes(),
@@ -191,14 +190,19 @@ def _route(excerpts: pa.RecordBatch, length: int) -> Columns:
     """The pieces of the excerpts. A long run of one anchor is divided, so that it fits a shard."""
     data = Ragged.from_bytes(excerpts["text"])
     pieces = _cut(data, length)
-    counts = -((pieces.starts - pieces.stops) // _WINDOWS_PER_PIECE)
-    parts = ranges(np.zeros_like(counts), counts)
-    starts = parts.spread(pieces.starts) + parts.values * _WINDOWS_PER_PIECE
-    stops = np.minimum(starts + _WINDOWS_PER_PIECE, parts.spread(pieces.stops))
-    rows = parts.spread(pieces.rows)
+    whole, starts, stops = _divided(pieces.starts, pieces.stops, _WINDOWS_PER_PIECE)
+    rows = pieces.rows[whole]
     return {
-        "route": parts.spread(pieces.anchors),
+        "route": pieces.anchors[whole],
         "doc_id": excerpts["doc_id"].take(rows),
         "start": excerpts["start"].to_numpy()[rows] + starts - data.offsets[rows],
         "text": slices(data.values, starts, stops + length - 1).to_bytes(),
     }
+
+
+def _divided(starts: np.ndarray, stops: np.ndarray, longest: int) -> tuple[np.ndarray, ...]:
+    """Cut spans into parts of at most that length: the span, the start and the stop of each."""
+    parts = ranges(np.zeros_like(starts), -((starts - stops) // longest))
+    whole = parts.owners()
+    begin = starts[whole] + parts.values * longest
+    return whole, begin, np.minimum(begin + longest, stops[whole])

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallystar.llm.anchors import routed_pieces
 from tallystar.llm.corpus import read_table
 from tallystar.llm.queries import repeated_string_removal
 from tallystar.llm.suffix_array import common_prefixes, sort_suffixes
@@ -97,6 +98,13 @@ def test_a_crowd_of_different_pieces_around_one_phrase(spark, spread):
     assert_matches_brute_force(spark, texts, 50, crowd=20)
 
 
+def test_neither_boilerplate_nor_periodic_text_makes_a_large_route(spark):
+    texts = [f"{prose(n, 9)} {prose('footer', 12)} {'ha ' * 400}{prose(-n, 9)}" for n in range(600)]
+    pieces, _ = routed_pieces(documents(spark, texts), 50, crowd=100)
+    # Only the repeats within the first document stay together.
+    assert max(row["count"] for row in pieces.groupBy("route").count().collect()) <= 400
+
+
 def test_texts_longer_than_a_shard(spark):
     long = prose("long", 330_000)
     assert_matches_brute_force(spark, [long, "z" * 2_200_000, f"{long[9:]}, {'z' * 60}"], 50)
