@@ -24,7 +24,7 @@ class OrderedGroups:
     """Rows grouped by `keys` and sorted by the ascending columns `order`.
 
     The look-back methods take a frame from `split`, or anything derived from it that keeps the
-    `SLICE` column. Any other frame gets a plain window, which is cheaper for small groups.
+    `SLICE` column.
     """
 
     keys: Sequence[str]
@@ -57,11 +57,9 @@ class OrderedGroups:
         combine: Callable[..., Column],
     ) -> DataFrame:
         """Combine an aggregate of the slice's earlier rows with one of the earlier slices."""
-        piece = [*self.keys, SLICE] if SLICE in frame.columns else self.keys
+        piece = [*self.keys, SLICE]
         nearby = _earlier_rows(piece, self.order)
         rows = frame.withColumns({name: over_rows(values[name]).over(nearby) for name in values})
-        if SLICE not in frame.columns:
-            return rows.withColumns({name: combine(name) for name in values})
 
         carries = {name: f"_carried_{name}" for name in values}
         earlier_slices = _earlier_rows(self.keys, [SLICE])

@@ -50,13 +50,10 @@ def test_identical_rows_are_numbered_in_several_tasks(spark):
     assert max(dict(numbered.groupBy(F.spark_partition_id()).count().collect()).values()) < 1000
 
 
-@pytest.mark.parametrize("split", [True, False])
-def test_look_backs_carry_over_the_cuts_of_a_large_group(spark, skewed, split):
+def test_look_backs_carry_over_the_cuts_of_a_large_group(spark, skewed):
     groups = OrderedGroups(["key"], ["step"])
-    frame = numbers(spark, "key step value", skewed)
-    if split:
-        frame = groups.split(frame)
-        assert frame.where("key = 1").select(SLICE).distinct().count() > 2
+    frame = groups.split(numbers(spark, "key step value", skewed))
+    assert frame.where("key = 1").select(SLICE).distinct().count() > 2
     # So rare that some slices have none and must pass on what they received.
     rare = F.when(F.col("step") % 150 == 7, F.col("value"))
     result = groups.last_before(groups.totals_before(frame, total=F.col("value")), last=rare)
