@@ -38,14 +38,26 @@ class BlockSize:
         return F.ceil(F.greatest(F.count_if(is_member) / self.texts, size / self.text_bytes))
 
 
+@settled
+def around_pivots(postings: DataFrame) -> DataFrame:
+    """For each `pivot` and `id`, the `keys` that both hold and of which no lesser id holds any.
+
+    `postings` has `id` and `key`, and may repeat. Keys with a single holder are left out.
+    """
+    lists = postings.groupBy("key").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
+    pivots = settle(lists.where(F.col("pivot") < F.col("last")).drop("last"))
+    gathered = postings.join(pivots, "key").groupBy("pivot", "id")
+    return gathered.agg(F.collect_set("key").alias("keys"))
+
+
 @settled
 def linked_classes(
-    postings: DataFrame, texts: DataFrame, judge: Judge, block: BlockSize
+    groups: DataFrame, texts: DataFrame, judge: Judge, block: BlockSize
 ) -> DataFrame:
     """Return `id` and `leader`, the least id of its class, for every id that is not that least.
 
-    Classes are connected by the pairs that share a key and that `judge` accepts. `postings` has
-    `id` and `key`, and may repeat. `texts` has each `id` once, with the `text` to judge it by.
+    Classes are connected by the pairs that share a key and that `judge` accepts. `groups` comes
+    from `around_pivots`, and `texts` has each of its ids once, with the `text` to judge it by.
     """
 
     def compare(tiled: DataFrame) -> DataFrame:
@@ -55,8 +67,7 @@ def linked_classes(
         links = map_chunks(ordered, link, "id long, leader long", whole="tile")
         return link_leaders(settle(links.distinct()))
 
-    members = _around_pivots(postings).join(texts, "id")
-    members = settle(members.withColumn("bytes", F.octet_length("text")))
+    members = settle(groups.join(texts, "id").withColumn("bytes", F.octet_length("text")))
     tiles = replace(block, texts=min(block.texts, _SMALL_TILE)).needed_for(F.lit(True))
     large = settle(members.groupBy("pivot").agg(tiles.alias("blocks")).where(F.col("blocks") > 1))
     leaders = compare(_within_blocks(members.join(large, "pivot", "left").fillna({"blocks": 1})))
@@ -74,13 +85,6 @@ def followed(earlier: DataFrame, later: DataFrame) -> DataFrame:
     return moved.select("id", F.coalesce("final", "leader").alias("leader")).unionByName(later)
 
 
-def _around_pivots(postings: DataFrame) -> DataFrame:
-    lists = postings.groupBy("key").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
-    pivots = settle(lists.where(F.col("pivot") < F.col("last")).drop("last"))
-    gathered = postings.join(pivots, "key").groupBy("pivot", "id")
-    return settle(gathered.agg(F.collect_set("key").alias("keys")))
-
-
 def _within_blocks(members: DataFrame) -> DataFrame:
     deals = F.sequence(F.lit(1), F.least("blocks", F.lit(2)))
     block = F.pmod(F.xxhash64("id", "pivot", "deal"), "blocks")

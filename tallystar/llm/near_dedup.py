@@ -18,7 +18,7 @@ from tallystar.llm.arrays import Ragged
 from tallystar.llm.batches import Columns, map_chunks, settle, settled
 from tallystar.llm.corpus import one_row_per_id
 from tallystar.llm.hashing import mix
-from tallystar.llm.linking import BlockSize, followed, linked_classes
+from tallystar.llm.linking import BlockSize, around_pivots, followed, linked_classes
 from tallystar.llm.minhash import fingerprints, required_matches, signatures
 from tallystar.llm.tiles import PairTest, Similarity
 from tallystar.operators.joins import attach
@@ -58,8 +58,10 @@ def near_duplicate_classes(
     copies = _exact_copies(comparable)
     prefixes = _prefixes(comparable.join(copies, "id", "left_anti"), required)
     short = comparable.select("id", F.col("signature").alias("text"))
-    retained = linked_classes(prefixes, short, partial(match_counter, required=required), block)
-    confirmed = linked_classes(_within(retained, prefixes), texts, similarity.judge, block)
+    has_enough = partial(match_counter, required=required)
+    retained = linked_classes(around_pivots(prefixes), short, has_enough, block)
+    candidates = around_pivots(_within(retained, prefixes))
+    confirmed = linked_classes(candidates, texts, similarity.judge, block)
     return sketches.join(followed(copies, confirmed), "id", "left").select(
         F.col("id").alias("doc_id"),
         "n_shingles",

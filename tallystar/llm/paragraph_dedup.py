@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from tallystar.llm.arrays import Ragged, covered, slices
 from tallystar.llm.batches import Columns, map_chunks, settle, settled, unused_name, with_computed
 from tallystar.llm.corpus import identified_texts, one_row_per_id
-from tallystar.llm.hashing import hash_spans, mix
-from tallystar.llm.linking import BlockSize, linked_classes
-from tallystar.llm.minhash import fingerprints, signatures, tune_bands
+from tallystar.llm.hashing import HashFilter, hash_spans, mix
+from tallystar.llm.linking import BlockSize, around_pivots, linked_classes
+from tallystar.llm.minhash import signatures, tune_bands
 from tallystar.llm.suffix_dedup import SPANS, in_spans, repeated_spans, span_lists
 from tallystar.llm.tiles import Similarity
-from tallystar.llm.words import lower_ascii, shingle_sets, split_lines, split_words
+from tallystar.llm.words import lower_ascii, shingles, split_lines, split_words
 from tallystar.operators.joins import attach
 
 _CODE_BYTES = 3
@@ -80,11 +80,12 @@ def paragraph_clusters(
     """
     bands, rows = tune_bands(most_hashes, similarity.threshold, recall)
     sketch = partial(_sketch, shingle_words=similarity.shingle_words, bands=bands, rows=rows)
-    schema = "id long, doc_id long, start int, end int, fingerprint long, keys array<long>"
+    schema = "id long, doc_id long, start int, end int, keys array<long>"
     sketches = settle(map_chunks(texts, sketch, schema))
-    postings = sketches.select("id", F.explode("keys").alias("key"))
-    contents = map_chunks(texts, _contents, "id long, text binary").dropDuplicates(["id"])
-    leaders = linked_classes(postings, contents, similarity.judge, block)
+    colliding = around_pivots(sketches.select("id", F.explode("keys").alias("key")))
+    fetch = partial(_contents, wanted=HashFilter.of(colliding, "id", bits=24))
+    contents = map_chunks(texts, fetch, "id long, text binary").dropDuplicates(["id"])
+    leaders = linked_classes(colliding, contents, similarity.judge, block)
     cluster = F.coalesce("leader", "id").alias("cluster")
     placed = settle(sketches.join(leaders, "id", "left").select("doc_id", "start", "end", cluster))
     origins = placed.groupBy("cluster").agg(F.min("doc_id").alias("origin"))
@@ -109,22 +110,22 @@ class _Paragraphs:
 
 def _sketch(chunk: pa.RecordBatch, shingle_words: int, bands: int, rows: int) -> Columns:
     paragraphs = _Paragraphs(chunk)
-    sets = shingle_sets(paragraphs.words, shingle_words)
+    sets = shingles(paragraphs.words, shingle_words)
     keys = mix(signatures(sets, bands * rows)).reshape(-1, rows).sum(axis=1)
     return {
         "id": paragraphs.ids,
         "doc_id": paragraphs.doc_ids,
         "start": paragraphs.word_starts,
         "end": paragraphs.word_starts + paragraphs.words.lengths(),
-        "fingerprint": fingerprints(sets),
         "keys": Ragged(keys, np.arange(len(sets) + 1) * bands).to_lists(),
     }
 
 
-def _contents(chunk: pa.RecordBatch) -> Columns:
+def _contents(chunk: pa.RecordBatch, wanted: HashFilter) -> Columns:
     paragraphs = _Paragraphs(chunk)
-    text = slices(paragraphs.data.values, paragraphs.byte_starts, paragraphs.byte_ends)
-    return {"id": paragraphs.ids, "text": text.to_bytes()}
+    kept = wanted.admits(paragraphs.ids)
+    text = slices(paragraphs.data.values, paragraphs.byte_starts[kept], paragraphs.byte_ends[kept])
+    return {"id": paragraphs.ids[kept], "text": text.to_bytes()}
 
 
 @settled

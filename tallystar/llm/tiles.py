@@ -14,7 +14,7 @@ import pyarrow as pa
 from tallystar.llm.arrays import Ragged, distinct, first_equal, least_of_group, ranges, run_starts
 from tallystar.llm.batches import Columns
 from tallystar.llm.hashing import mix
-from tallystar.llm.words import lower_ascii, shingle_sets, split_words
+from tallystar.llm.words import first_in_row, lower_ascii, shingles, split_words
 
 # Given two arrays of rows and how many keys each pair shares, marks the pairs to be linked.
 PairTest = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
@@ -39,7 +39,8 @@ class Similarity:
 
     def sets(self, texts: pa.Array) -> Ragged:
         words = split_words(lower_ascii(Ragged.from_bytes(texts)))
-        return shingle_sets(words.hashes, self.shingle_words)
+        found = shingles(words.hashes, self.shingle_words)
+        return found.where(first_in_row(found) == np.arange(len(found.values)))
 
     def judge(self, rows: pa.RecordBatch) -> PairTest:
         """Compare full sets, and in whole numbers, so that a pair right at the threshold counts."""

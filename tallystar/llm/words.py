@@ -61,16 +61,15 @@ def first_in_row(hashes: Ragged) -> np.ndarray:
     return first_equal(hashes.values + hashes.spread(mix(np.arange(len(hashes)))))
 
 
-def shingle_sets(words: Ragged, size: int) -> Ragged:
-    """The distinct runs of `size` words in each row. A shorter row is one shingle, or none."""
+def shingles(words: Ragged, size: int) -> Ragged:
+    """The hashes of the runs of `size` words in each row. A shorter row is one shingle, or none."""
     room = words.room()
     padded = np.concatenate([words.values, np.zeros(size, np.uint64)])
     combined = np.zeros_like(words.values)
     for distance, factor in enumerate(odd_multipliers(size)):
         combined += padded[distance : distance + len(room)] * factor * (room > distance)
     is_shingle = room >= words.spread(np.minimum(words.lengths(), size))
-    shingles = words.with_values(mix(combined)).where(is_shingle)
-    return shingles.where(first_in_row(shingles) == np.arange(len(shingles.values)))
+    return words.with_values(mix(combined)).where(is_shingle)
 
 
 def _words(texts: Ragged, in_word: np.ndarray) -> Words:
