@@ -23,6 +23,7 @@ from tallystar.session import shuffle_partitions
 
 _TEXT_BYTES_PER_BUCKET = 12 << 20
 _WINDOWS_PER_PIECE = 128
+# The sample is sized to meet the smallest crowd this often, and one document counts this often.
 _SAMPLED_PER_CROWD = 64
 _TRUSTED_REPEATS = 4
 _PLACED_TEXT = "doc_id long, start int, text binary"
@@ -91,6 +92,7 @@ def _split_crowds(pieces: DataFrame, length: int, crowd: int) -> DataFrame:
 
 
 def _cut(texts: Ragged, length: int) -> _Pieces:
+    """Find each window's anchor by a sliding minimum, and cut wherever that changes."""
     half = (length + 1) // 2
     least, seen, choices = hash_windows(texts.values, half), 1, length - half + 1
     while seen < choices:

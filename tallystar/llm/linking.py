@@ -40,7 +40,7 @@ class BlockSize:
 
 @settled
 def around_pivots(postings: DataFrame) -> DataFrame:
-    """For each `pivot` and `id`, the `keys` that both hold and of which no lesser id holds any.
+    """For each `pivot` and `id`, the `keys` of that id whose least holder is that pivot.
 
     `postings` has `id` and `key`, and may repeat. Keys with a single holder are left out.
     """
@@ -86,6 +86,7 @@ def followed(earlier: DataFrame, later: DataFrame) -> DataFrame:
 
 
 def _within_blocks(members: DataFrame) -> DataFrame:
+    """Deal each group into its number of `blocks` at random, twice if there are several."""
     deals = F.sequence(F.lit(1), F.least("blocks", F.lit(2)))
     block = F.pmod(F.xxhash64("id", "pivot", "deal"), "blocks")
     return members.withColumn("deal", F.explode(deals)).withColumns(
