@@ -1,4 +1,7 @@
-"""Changing the stored customer dimension in place. A member keeps its surrogate key for good."""
+"""Changing the stored customer dimension in place.
+
+Only the changed members are written, and each keeps its surrogate key for good.
+"""
 
 from datetime import datetime
 
@@ -9,6 +12,7 @@ from tallystar.clock import EXTRACT_TIME, MERGE_TIME
 from tallystar.incremental.progress import highest_key, take_new_changes
 from tallystar.operators.changes import is_deletion, latest_changes
 from tallystar.operators.numbering import number_rows
+from tallystar.scratch import materialize
 from tallystar.sources import Source, StoreTarget, TableStore, open_source, open_store
 from tallystar.sources.schemas import TABLE_SCHEMAS
 from tallystar.sources.store import Update
@@ -43,14 +47,10 @@ def merge_customer_changes(
         if spec.rules:
             rejected = spec.to_quarantined(records.where(spec.is_rejected()), load_time)
             update.append(spec.quarantine_name, rejected)
-        deleted = changes.where(is_deletion()).select("CustomerID", F.lit(True).alias("deleted"))
-        members = (
-            update.read(_NAME)
-            .join(deleted, "CustomerID", "left")
-            .withColumn("Actif", F.col("Actif") & F.isnull("deleted"))
-            .drop("deleted")
-        )
-        _put_records(update, members, records.where(~spec.is_rejected()), load_time, spec)
+        deleted = update.read(_NAME).join(changes.where(is_deletion()), "CustomerID", "semi")
+        accepted = _as_members(update, records.where(~spec.is_rejected()), load_time, spec)
+        changed = accepted.unionByName(deleted.withColumn("Actif", F.lit(False)))
+        update.upsert(_NAME, materialize(changed), ["CustomerID"])
 
 
 def add_placeholders(store: TableStore, orders: DataFrame, load_time: datetime) -> None:
@@ -70,21 +70,20 @@ def resolve_placeholders(
 ) -> None:
     """Fill in the placeholders whose latest change brings a record that `spec` accepts."""
     with store.update() as update:
-        members = update.read(_NAME)
-        waiting = members.where(F.col("SourceSystem") == PLACEHOLDER)
+        waiting = update.read(_NAME).where(F.col("SourceSystem") == PLACEHOLDER)
         changes = latest_changes(log.join(waiting, "CustomerID", "semi"), "CustomerID")
         records = changes.where(~is_deletion() & ~spec.is_rejected()).select(*_SOURCE_COLUMNS)
-        _put_records(update, members, records, load_time, spec)
+        resolved = _as_members(update, records, load_time, spec)
+        update.upsert(_NAME, materialize(resolved), ["CustomerID"])
 
 
-def _put_records(
-    update: Update, members: DataFrame, records: DataFrame, load_time: datetime, spec: TableSpec
-) -> None:
-    """Store `members`, with `records` replacing those of the same code or following as new ones."""
-    known = records.join(members.select("CustomerID", "ClientID"), "CustomerID")
+def _as_members(
+    update: Update, records: DataFrame, load_time: datetime, spec: TableSpec
+) -> DataFrame:
+    """Give `records` the keys of the members with their codes, or else the next free ones."""
+    members = update.read(_NAME).select("CustomerID", "ClientID")
     new = _with_new_keys(update, records.join(members, "CustomerID", "anti"))
-    changed = spec.to_stored(known.unionByName(new), load_time)
-    update.rewrite(_NAME, changed.unionByName(members.join(records, "CustomerID", "anti")))
+    return spec.to_stored(records.join(members, "CustomerID").unionByName(new), load_time)
 
 
 def _with_new_keys(update: Update, records: DataFrame) -> DataFrame:

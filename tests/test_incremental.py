@@ -234,3 +234,12 @@ def test_a_deleted_member_keeps_what_was_stored_when_its_deletion_came(spark, ex
         (1, "C1", "Renamed", False),
         (2, "C2", "Baltic Traders Limited", False),
     ]
+
+
+def test_changing_two_members_writes_only_those(spark, small, store, tmp_path, log):
+    first, second = rows_of(dim_customer_load(spark, small, store).limit(2), "CustomerID")
+    count, before = store.read("Dim_Client").count(), rows_on_disk(tmp_path / "store")
+    entries = ("U", {"CustomerID": first[0]}), ("D", {"CustomerID": second[0]})
+    customers.merge_customer_changes(store, log("customer_updates", *entries), MERGE_TIME)
+    assert rows_on_disk(tmp_path / "store") - before == 2 * 3
+    assert store.read("Dim_Client").count() == count
