@@ -10,14 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.clock import EXTRACT_TIME
-from tallystar.functions.dates import month_of_date_key
+from tallystar.functions.dates import month_number
 from tallystar.functions.money import MONEY
+from tallystar.operators.frames import distinct_values
 from tallystar.operators.numbering import number_rows
 from tallystar.plans.report import charts, summary
 from tallystar.plans.report.headline import headline_figures, headline_labels
 from tallystar.plans.report.summary import MEASURES, NAMES, PERIOD
 from tallystar.sources import Source, open_source
-from tallystar.warehouse.sales import order_sales, revenue, total_by_customer
+from tallystar.warehouse.sales import line_sales, order_sales, revenue, total_by_customer
 
 
 def sales_star_lines(spark: SparkSession, source: Source) -> DataFrame:
@@ -75,15 +76,22 @@ def summary_preview(
 def summary_profile(
     spark: SparkSession, source: Source, load_time: datetime = EXTRACT_TIME
 ) -> DataFrame:
-    """The years, customers, products and rows that the summary covers, on each time axis."""
-    months = F.collect_set(month_of_date_key(F.col("TempsID"))).alias("months")
-    first, last = (F.floor(end("months") / 100).cast("int") for end in (F.array_min, F.array_max))
-    names = _star(spark, source).groupBy(*NAMES).agg(months)
-    by_order = summary.profile(
-        names.withColumns({"Annee": first, "last_year": last}),
-        F.count("*").alias("name_groups"),
-        rows=F.size("months"),
+    """The years, customers, products and rows that the summary covers, on each time axis.
+
+    Sales are grouped once, by their names. A group's set of months is kept as bits, 64 to an era,
+    which Spark aggregates in a hash table where it would sort for `collect_set`.
+    """
+    tables, month = open_source(spark, source), month_number("OrderDate")
+    era, bit = F.shiftright(month, 6), F.call_function("shiftleft", F.lit(1).cast("long"), month)
+    eras = distinct_values(tables.order_headers, era)
+    masks = (F.bit_or(F.when(era == number, bit).otherwise(0)) for number in eras)
+    months, year = sum(map(F.bit_count, masks), F.lit(0)), F.year("OrderDate")
+    names = (
+        line_sales(tables, customers=True, categories=True)
+        .groupBy(*NAMES)
+        .agg(F.min(year).alias("Annee"), F.max(year).alias("last_year"), months.alias("months"))
     )
+    by_order = summary.profile(names, F.count("*").alias("name_groups"), rows=F.col("months"))
     load_year = F.when(F.col("summary_rows") > 0, load_time.year)
     both = _on_both_axes(
         by_order, first_year=load_year, last_year=load_year, summary_rows=F.col("name_groups")
