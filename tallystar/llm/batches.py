@@ -60,8 +60,10 @@ def with_computed(
         parts = (function(*(column[part] for column in columns)) for part in cuts(columns[0]))
         return pa.concat_arrays([_batch(made, shape).to_struct_array() for made in parts])
 
+    # Unless told otherwise, Spark copies the call into any later filter and so runs it twice.
+    once = F.arrow_udf(compute, StructType.fromDDL(schema)).asNondeterministic()
     packed = unused_name(frame)
-    computed = frame.withColumn(packed, F.arrow_udf(compute, StructType.fromDDL(schema))(*inputs))
+    computed = frame.withColumn(packed, once(*inputs))
     return computed.withColumns({name: F.col(packed)[name] for name in shape.names}).drop(packed)
 
 

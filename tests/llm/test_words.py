@@ -72,3 +72,10 @@ def test_a_filter_admits_its_members_and_few_others(spark):
     members = frame(spark, zip(hashes[:1_000].view(np.int64).tolist()), "hash long")
     admitted = HashFilter.of(members, "hash", bits=20).admits(hashes)
     assert admitted[:1_000].all() and admitted[1_000:].sum() < 10
+
+
+def test_a_filter_on_a_computed_column_does_not_compute_it_twice(spark, capsys):
+    texts = spark.range(3).selectExpr("string(id) AS text")
+    copied = batches.with_computed(texts, lambda text: {"copy": text}, "copy string", "text")
+    copied.where("copy != '1'").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
