@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm.arrays import Ragged
-from tallystar.llm.batches import Columns, map_chunks, map_partitions, settle
+from tallystar.llm.batches import Columns, map_chunks, map_partitions, settle, settled
 from tallystar.llm.corpus import identified_texts, one_row_per_id
 from tallystar.llm.hashing import HashFilter, hash_patterns
 from tallystar.llm.words import plain_text, plain_words
@@ -51,6 +51,7 @@ class SpacedSeeds:
         return [[at for at, bit in enumerate(mask) if bit == "1"] for mask in self.masks]
 
 
+@settled
 def benchmark_overlaps(
     texts: DataFrame,
     benchmark: DataFrame,
@@ -73,7 +74,8 @@ def benchmark_overlaps(
         .groupBy("seed", F.col("context").alias("item_context"))
         .agg(F.min("id").alias("item_id"), F.min("n_words").alias("item_words"))
     )
-    offered = seeds_of(texts, "doc_id", HashFilter.of(wanted, "seed", filter_bits))
+    # Stored, or a task would seed and confirm in two Python workers at once, with twice the memory.
+    offered = settle(seeds_of(texts, "doc_id", HashFilter.of(wanted, "seed", filter_bits)))
     confirmed = map_partitions(
         attach(offered.drop("n_words"), wanted, ["seed"]).drop("seed"),
         lambda batches: (_confirm(hits, seeds) for hits in batches),
