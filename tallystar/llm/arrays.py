@@ -5,6 +5,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+# Long arrays are updated this many values at a time, which spares a temporary one of their size.
+_STRIDE = 1 << 16
+
 
 @dataclass(frozen=True)
 class Ragged:
@@ -98,7 +101,11 @@ def ranges(starts: np.ndarray, ends: np.ndarray) -> Ragged:
     """One row of consecutive numbers for each start and end."""
     lengths = ends - starts
     offsets = offsets_of(lengths)
-    return Ragged(np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths), offsets)
+    numbers = np.repeat(starts - offsets[:-1], lengths)
+    for first in range(0, len(numbers), _STRIDE):
+        part = numbers[first : first + _STRIDE]
+        part += np.arange(first, first + len(part))
+    return Ragged(numbers, offsets)
 
 
 def slices(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Ragged:

@@ -137,7 +137,7 @@ def fit_toxicity_model(sample: Sample, features: GramFeatures, optimiser: Ftrl)
     A feature of a single example could only serve to memorise it, and gets no weight.
     """
     parts = [features.of(sample.texts[part]) for part in cuts(sample.texts)]
-    slots = _repeated(np.concatenate([np.empty(0, np.uint32), *(part.values for part in parts)]))
+    slots = np.concatenate([_repeated(parts, eighth) for eighth in range(8)])
     numbered = (part.places_in(slots) for part in parts)
     examples = [row for part in numbered for row in np.split(part.values, part.offsets[1:-1])]
     weighted, weights, intercept = optimiser.fit(examples, sample.labels, len(slots))
@@ -149,8 +149,10 @@ def fit_toxicity_model(sample: Sample, features: GramFeatures, optimiser: Ftrl)
     return ToxicityModel(features, slots[weighted], weights, intercept)
 
 
-def _repeated(values: np.ndarray) -> np.ndarray:
-    values.sort()
+def _repeated(parts: Sequence[Ragged], eighth: int) -> np.ndarray:
+    """The features of several examples, in one eighth of all hashes, to keep copies small."""
+    chosen = (part.values[part.values >> 29 == eighth] for part in parts)
+    values = np.sort(np.concatenate([np.empty(0, np.uint32), *chosen]))
     return distinct(values[~run_starts(values)])
 
 
