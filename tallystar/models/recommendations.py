@@ -3,18 +3,20 @@
 Any two products of one order make a rule, by which the one suggests the other. The rules are never
 listed in full. Each product's are read strongest first, in deepening passes, and only for the
 customers whose best offers the unread ones could still change (the threshold algorithm of Fagin,
-Lotem and Naor, 2001). The result is the same as if every rule had been applied.
+Lotem and Naor, 2001). A pass gives each customer a floor and lists no offer below it; whoever is
+left short gets a lower one in the next. The result is the same as if every rule had been applied.
 """
 
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystar.clock import TRAINING_CUTOFF
 from tallystar.functions.dates import wall_clock
 from tallystar.operators.cooccurrence import frequent_pairs
-from tallystar.operators.frames import spread_out
+from tallystar.operators.frames import spread_out, tasks_for
 from tallystar.operators.joins import attach
 from tallystar.operators.numbering import number_rows, top_rows
 from tallystar.scratch import materialize
@@ -23,7 +25,7 @@ from tallystar.sources import Source, open_source
 # Added to a product's order count, so that a rare product's few orders are trusted less.
 _DAMPING = 10
 # How much further each pass reads. This changes the number of passes and never the result.
-_DEEPENING = 16
+_DEEPENING = 4
 _PLACES_PER_ROW = 10_000
 
 _PURCHASE = ["CustomerID", "ProductID"]
@@ -44,22 +46,29 @@ def product_recommendations(
     tables = open_source(spark, source)
     orders = tables.order_headers.join(tables.customers, "CustomerID", "semi")
     lines = tables.order_details.where(F.col("Quantity") > 0)
-    purchases = lines.join(tables.products, "ProductID", "semi").join(orders, "OrderID")
-    is_past = F.col("OrderDate") < wall_clock(cutoff)
-
-    past = materialize(purchases.where(is_past).select("OrderID", *_PURCHASE).distinct())
-    bought = past.groupBy(*_PURCHASE).agg(F.count("*").alias("orders"))
+    is_past = (F.col("OrderDate") < wall_clock(cutoff)).alias("is_past")
+    # A merge join stores each order's lines together, so baskets are formed before they move.
+    dated = lines.join(orders.hint("merge"), "OrderID").select("OrderID", *_PURCHASE, is_past)
+    purchases = materialize(dated.distinct())
+
+    past = purchases.where("is_past")
+    # Ranges divide a busy customer among tasks, yet keep rows that compress well side by side.
+    by_customer = past.repartitionByRange(tasks_for(past), *_PURCHASE).groupBy(*_PURCHASE)
+    bought = by_customer.agg(F.count("*").alias("orders"))
+    bought = materialize(bought.sortWithinPartitions(*_PURCHASE))
     sold = bought.groupBy("ProductID").agg(
         F.count("*").alias("buyers"), F.sum("orders").alias("all_orders")
     )
-    chart = materialize(number_rows(sold, "place", [F.desc("buyers"), "ProductID"]))
+    # An unknown product gets no place, and so neither suggests nor is suggested.
+    known = sold.join(tables.products, "ProductID", "semi")
+    chart = materialize(number_rows(known, "place", [F.desc("buyers"), "ProductID"]))
     weight = F.col("orders") ** 2 / (F.col("all_orders") + _DAMPING)
     owned = materialize(bought.join(chart, "ProductID").select(*_OFFER, weight.alias("weight")))
     entries = past.join(chart, "ProductID").selectExpr("OrderID AS basket", "place AS item")
 
     ruled = _strongest_offers(materialize(entries), owned, count)
     offers = ruled.unionByName(_best_sellers(owned, ruled, count))
-    later = purchases.where(~is_past).select(*_PURCHASE, F.lit(True).alias("later")).distinct()
+    later = purchases.where("NOT is_past").select(*_PURCHASE, F.lit(True).alias("later")).distinct()
     return (
         _best(offers, count)
         .join(chart, "place")
@@ -75,56 +84,137 @@ def _best(offers: DataFrame, count: int) -> DataFrame:
 
 def _strongest_offers(entries: DataFrame, owned: DataFrame, count: int) -> DataFrame:
     """Up to `count` new products for each customer: those with the highest `score` by any rule."""
-    repeated = materialize(frequent_pairs(entries, 2))
-    best = owned.select(*_OFFER, F.col("weight").alias("score")).limit(0)
-    unsettled, depth = owned, 2 * count
-    score = (F.col("weight") * F.col("baskets")).alias("score")
-    while not unsettled.isEmpty():
-        rules = materialize(_first_rules(entries, repeated, unsettled, depth))
-        offers = unsettled.join(rules, "place").select("CustomerID", "suggested", score)
-        offers = offers.withColumnRenamed("suggested", "place").join(owned, _OFFER, "anti")
-        ranked = materialize(_best(best.unionByName(offers), count))
-        best = ranked.drop("sort_position")
-
-        to_beat = ranked.where(F.col("sort_position") == count).select(
-            "CustomerID", F.struct(-F.col("score"), "place").alias("to_beat")
-        )
-        could_win = F.isnull("to_beat") | (F.struct(-score, "suggested") < F.col("to_beat"))
-        unsettled = materialize(
-            unsettled.join(rules.where(F.col("sort_position") == depth), "place")
-            .join(to_beat, "CustomerID", "left")
-            .where(could_win)
-            .select(*owned.columns)
-        )
-        depth *= _DEEPENING
-    return best
+    both_ways = frequent_pairs(entries, 2).selectExpr(
+        "stack(2, first, second, second, first) AS (place, suggested)", "baskets"
+    )
+    strongest_first = Window.partitionBy("place").orderBy(F.desc("baskets"), "suggested")
+    repeated = materialize(both_ways.withColumn("rank", F.row_number().over(strongest_first)))
+    settled, unsettled, depth, width = [], owned, 3 * count, 1
+    while True:
+        promising = materialize(_promising_purchases(unsettled, repeated, depth, width))
+        rules = materialize(_first_rules(entries, repeated, promising, depth))
+        ranked = materialize(_best(_new_offers(promising, rules, unsettled), count))
+        waiting = materialize(_waiting_customers(promising, rules, ranked, count, depth))
+        settled.append(ranked.join(waiting, "CustomerID", "anti").drop("sort_position"))
+        if waiting.isEmpty():
+            return reduce(DataFrame.unionByName, settled)
+        unsettled = materialize(unsettled.join(waiting, "CustomerID", "semi"))
+        depth, width = depth * _DEEPENING, width * len(settled)
+
+
+def _score(baskets: Column) -> Column:
+    """What a purchase scores by a rule of that many baskets, with null for a single one."""
+    return F.col("weight") * F.coalesce(baskets, F.lit(1))
+
+
+def _promising_purchases(
+    owned: DataFrame, repeated: DataFrame, depth: int, width: int
+) -> DataFrame:
+    """The purchases whose strongest rule may reach their customer's `floor`.
+
+    The floor is the highest score at which one purchase has used up `depth` `repeated` rules, or
+    `width` purchases all their rules. Without such a score it is 0. A purchase `needs_singles` if
+    rules of a single basket can be among its first and reach the floor.
+    """
+    spans = repeated.groupBy("place").agg(
+        F.max("baskets").alias("strongest"),
+        F.max(F.when(F.col("rank") == depth, F.col("baskets"))).alias("weakest"),
+    )
+    lowest, is_full = _score(F.col("weakest")), F.isnotnull("weakest")
+    floor = F.max(F.when(is_full | (F.col("turn") == width), lowest).otherwise(0))
+    needs_singles = ~is_full & (F.col("weight") >= F.col("floor"))
+    # A customer has one row per product here, however many orders it has placed.
+    customer = Window.partitionBy("CustomerID")
+    return (
+        owned.join(materialize(spans), "place", "left")
+        .withColumn("turn", F.row_number().over(customer.orderBy(lowest.desc())))
+        .withColumn("floor", floor.over(customer))
+        .where(_score(F.col("strongest")) >= F.col("floor"))
+        .select(*owned.columns, "floor", needs_singles.alias("needs_singles"))
+    )
 
 
 def _first_rules(
-    entries: DataFrame, repeated: DataFrame, owned: DataFrame, depth: int
+    entries: DataFrame, repeated: DataFrame, promising: DataFrame, depth: int
 ) -> DataFrame:
-    """For each owned `place`, the `depth` products that share most `baskets` with it.
+    """For each promising `place`, the first `depth` places `suggested` by it, as an array.
 
-    `repeated` has the pairs that share several. A product that shares just one can only be among
-    the first if it is among that basket's best placed, so no basket is paired with itself in full.
+    The `repeated` rules come first, with their `baskets`. Those of a single basket follow where
+    they are needed. Such a product can only be among the first if it is among that basket's best
+    placed, so no basket is paired with itself in full.
     """
-    places = owned.select("place").distinct()
-    leading = top_rows(entries, depth + 1, ["item"], per=["basket"])
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "suggested", "baskets")))
+    often = (
+        repeated.where(F.col("rank") <= depth)
+        .join(materialize(promising.select("place").distinct()), "place", "semi")
+        .groupBy("place")
+        .agg(in_order.alias("rules"))
+        .select("place", "rules.suggested", "rules.baskets")
+    )
+    needy = promising.where("needs_singles").selectExpr("place AS item").distinct()
+    held = materialize(entries.join(materialize(needy), "item", "semi"))
+    leading = (
+        top_rows(entries.join(held, "basket", "semi"), depth + 1, ["item"], per=["basket"])
+        .groupBy("basket")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+    )
+    met = F.array_sort(F.array_remove(F.flatten(F.collect_set("items")), F.col("place")))
     once = (
-        attach(entries.withColumnRenamed("item", "place"), places, ["place"], "semi")
-        .transform(attach, leading, ["basket"])
-        .where(F.col("place") != F.col("item"))
-        .selectExpr("place", "item AS suggested", "1L AS baskets")
+        attach(held.withColumnRenamed("item", "place"), leading.hint("merge"), ["basket"])
+        .groupBy("place")
+        .agg(met.alias("met"))
     )
-    often = repeated.selectExpr(
-        "stack(2, first, second, second, first) AS (place, suggested)", "baskets"
+    both = F.array_union(*(F.coalesce(side, F.array()) for side in ("suggested", "met")))
+    first = F.filter(both, lambda _, position: position < depth)
+    return often.join(once, "place", "full").select("place", first.alias("suggested"), "baskets")
+
+
+def _new_offers(promising: DataFrame, rules: DataFrame, owned: DataFrame) -> DataFrame:
+    """The places that reach a customer's floor and are not `owned`, with their best `score`.
+
+    Most suggestions repeat or are owned, so they move as arrays and are only listed on arrival.
+    """
+
+    def reaches_floor(_: Column, position: Column) -> Column:
+        return _score(F.get("baskets", position)) >= F.col("floor")
+
+    kept = (F.filter(name, reaches_floor).alias(name) for name in ("suggested", "baskets"))
+    # Rules are small as files but not as a hash table, so they are not broadcast.
+    offered = promising.join(rules.hint("merge"), "place").select("CustomerID", "weight", *kept)
+    weightless = owned.select("CustomerID", F.array("place").alias("suggested"))
+    score = _score(F.get("baskets", "position"))
+    return (
+        offered.unionByName(weightless, allowMissingColumns=True)
+        .transform(spread_out, "CustomerID", tasks=tasks_for(owned))
+        .select("*", F.posexplode("suggested").alias("position", "place"))
+        .groupBy(*_OFFER)
+        .agg(F.max(score).alias("score"), F.bool_or(F.isnull("weight")).alias("is_owned"))
+        .where("NOT is_owned")
+    )
+
+
+def _waiting_customers(
+    promising: DataFrame, rules: DataFrame, ranked: DataFrame, count: int, depth: int
+) -> DataFrame:
+    """The customers whose list an offer below their floor or beyond `depth` could still change."""
+    to_beat = ranked.where(F.col("sort_position") == count).select(
+        "CustomerID", F.struct(-F.col("score"), "place").alias("to_beat")
+    )
+    last_read = rules.where(F.array_size("suggested") == depth).select(
+        "place",
+        F.try_element_at("suggested", F.lit(-1)).alias("offer"),
+        F.try_element_at("baskets", F.array_size("suggested")).alias("baskets"),
     )
-    rules = (
-        once.unionByName(attach(often, places, ["place"], "semi"))
-        .groupBy("place", "suggested")
-        .agg(F.max("baskets").alias("baskets"))
+    score = _score(F.col("baskets"))
+    cut_off = (
+        promising.join(materialize(last_read), "place")
+        .where(score >= F.col("floor"))
+        .join(to_beat, "CustomerID", "left")
+        .where(F.isnull("to_beat") | (F.struct(-score, "offer") < F.col("to_beat")))
+        .select("CustomerID")
     )
-    return top_rows(rules, depth, [F.desc("baskets"), "suggested"], per=["place"])
+    floored = promising.where(F.col("floor") > 0).select("CustomerID").distinct()
+    return floored.join(to_beat, "CustomerID", "anti").union(cut_off).distinct()
 
 
 def _best_sellers(owned: DataFrame, ruled: DataFrame, count: int) -> DataFrame:
@@ -133,14 +223,13 @@ def _best_sellers(owned: DataFrame, ruled: DataFrame, count: int) -> DataFrame:
     Someone who owns n products is sure to find `count` new ones among the first n + `count`.
     """
     served = ruled.groupBy("CustomerID").count().where(F.col("count") == count)
+    depths = owned.groupBy("CustomerID").agg((F.count("*") + count).alias("depth"))
+    short = materialize(depths.join(served, "CustomerID", "anti"))
     last_in_row = F.least(F.col("start") + _PLACES_PER_ROW - 1, "depth")
     return (
-        owned.groupBy("CustomerID")
-        .agg((F.count("*") + count).alias("depth"))
-        .join(served, "CustomerID", "anti")
-        .withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_PLACES_PER_ROW))))
+        short.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_PLACES_PER_ROW))))
         .transform(spread_out, "CustomerID", "start")
         .select("CustomerID", F.explode(F.sequence("start", last_in_row)).alias("place"))
-        .join(owned, _OFFER, "anti")
+        .join(owned.join(short, "CustomerID", "semi"), _OFFER, "anti")
         .withColumn("score", F.lit(0.0))
     )

@@ -122,16 +122,16 @@ class _PairSearch:
 
     def _candidates(self, listed: DataFrame, withheld: DataFrame) -> DataFrame:
         """The listed pairs that may be frequent, with the baskets that are still `unchecked`."""
-        absences = withheld.groupBy(*self.stem, "item").agg(F.collect_list("basket"))
+        absences = materialize(withheld.groupBy(*self.stem, "item").agg(F.collect_list("basket")))
         pairs = listed.groupBy(*self.pair).agg(F.count("*").alias("baskets"))
-        for side in ("first", "second"):
+        # Either item's absences bound what is hidden, so most pairs drop out after the first join.
+        for side in ("second", "first"):
             named = absences.toDF(*self.stem, side, f"{side}_absences")
+            most_hidden = F.zeroifnull(F.array_size(f"{side}_absences"))
             pairs = attach(pairs, named, [*self.stem, side], "left")
-        both = ("first_absences", "second_absences")
-        most_hidden = F.least(*(F.zeroifnull(F.array_size(side)) for side in both))
-        return pairs.where(F.col("baskets") + most_hidden >= self.min_baskets).select(
-            *self.pair, "baskets", F.array_union(*both).alias("unchecked")
-        )
+            pairs = pairs.where(F.col("baskets") + most_hidden >= self.min_baskets)
+        unchecked = F.array_union("first_absences", "second_absences")
+        return pairs.select(*self.pair, "baskets", unchecked.alias("unchecked"))
 
     def _hidden_meetings(self, candidates: DataFrame, large: DataFrame) -> DataFrame:
         """The unchecked baskets that do hold both items of their pair."""

@@ -1,6 +1,7 @@
 """Frames of a declared shape, and small values on their way into and out of a plan."""
 
 import json
+import math
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -11,6 +12,9 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from tallystar.session import shuffle_partitions
 
+# A task can group this many rows in a few hundred megabytes, even if no two fall together.
+ROWS_PER_TASK = 500_000
+
 
 def schema_of(**columns: DataType) -> StructType:
     """A schema of nullable columns, in the order given."""
@@ -45,9 +49,20 @@ def distinct_values(frame: DataFrame, value: Column | str) -> set:
     return set(measure(frame, found=F.collect_set(value)).found)
 
 
-def spread_out(frame: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out over all shuffle partitions, ahead of a step that multiplies them.
+def tasks_for(table: DataFrame) -> int:
+    """How many tasks it takes to group the rows of a table in bounded memory.
+
+    The table is counted, as files tell little: an order line takes a few bytes in Parquet and over
+    a hundred in a hash table. Pass a stored table, not the result of a join.
+    """
+    needed = math.ceil(table.count() / ROWS_PER_TASK)
+    return max(needed, table.sparkSession.sparkContext.defaultParallelism)
+
+
+def spread_out(frame: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
+    """Deal rows out over `tasks`, ahead of a step that multiplies them or holds them in memory.
 
-    Left to itself, adaptive execution would pack them into few tasks by their present size.
+    Left to itself, adaptive execution would pack them into few tasks by their present size. By
+    default every shuffle partition is used.
     """
-    return frame.repartition(shuffle_partitions(frame.sparkSession), *keys)
+    return frame.repartition(tasks or shuffle_partitions(frame.sparkSession), *keys)
