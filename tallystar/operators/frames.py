@@ -66,3 +66,13 @@ def spread_out(frame: DataFrame, *keys: str, tasks: int | None = None) -> DataFr
     default every shuffle partition is used.
     """
     return frame.repartition(tasks or shuffle_partitions(frame.sparkSession), *keys)
+
+
+def in_shares(frame: DataFrame, *keys: str, tasks: int) -> DataFrame:
+    """Like `spread_out`, but each row also gets the number of its task as `_share`.
+
+    A grouping that includes `_share` needs no shuffle and leaves at most one row per task of even
+    the largest group. Those subtotals can then be spread out by their group without skew.
+    """
+    share = F.pmod(F.xxhash64(*keys), F.lit(tasks)).cast("int")
+    return frame.withColumn("_share", share).repartitionById(tasks, "_share")

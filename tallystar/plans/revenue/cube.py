@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.money import MONEY_TOTAL, money_sum
+from tallystar.operators.frames import in_shares, spread_out, tasks_for
 from tallystar.sources import Source, open_source
 from tallystar.warehouse.sales import line_sales, revenue
 
@@ -16,18 +17,23 @@ def sales_cube(spark: SparkSession, source: Source) -> DataFrame:
 
     A plain `cube` with two distinct counts would shuffle 24 copies of each sale. But an order has
     one year and one customer, and a customer one country, so each axis can be totalled out after
-    the distinct count that it would spoil, on ever fewer rows.
+    the distinct count that it would spoil, on ever fewer rows. Both counts keep nearly one entry
+    per sale in memory, so their tasks grow in number with the sales.
     """
+    tables = open_source(spark, source)
+    tasks = tasks_for(tables.order_details)
     cell = ["level", *_AXES]
     quantity, orders, customers = (
         F.sum(name).alias(name) for name in ("QuantiteVendue", "NombreCommandes", "customer_count")
     )
     return (
-        _sales(spark, source)
+        _sales(spark, tables)
+        .transform(in_shares, "OrderID", tasks=tasks)
         .withColumns({"level": F.lit(0), "QuantiteVendue": F.col("Quantity")})
         .transform(_with_total, "Categorie")
-        .groupBy(*cell, "CustomerID")
+        .groupBy(*cell, "CustomerID", "_share")
         .agg(revenue(), quantity, F.count_distinct("OrderID").alias("NombreCommandes"))
+        .transform(spread_out, "CustomerID", tasks=tasks)
         .transform(_with_total, "Annee")
         .groupBy(*cell)
         .agg(revenue(), quantity, orders, F.count_distinct("CustomerID").alias("customer_count"))

@@ -7,6 +7,7 @@ from functools import partial
 import pytest
 
 from tallystar import models
+from tallystar.plans.revenue.cube import sales_cube
 from tests.support.tables import header, line, write_source
 from tests.support.workload import workload_of
 
@@ -45,6 +46,17 @@ def measured(spark, tmp_path):
     return partial(workload_of, spark, tmp_path)
 
 
+@pytest.fixture
+def most_groups(spark, shop, measured, monkeypatch):
+    """Run a query as if the shop's lines were enough for forty tasks."""
+    monkeypatch.setattr("tallystar.operators.frames.ROWS_PER_TASK", LINES // 40, raising=False)
+    return lambda query: measured(lambda: query(spark, shop).collect()).most_groups
+
+
 def test_recommendations_do_not_list_the_offers_of_every_purchase(spark, shop, measured, spread):
     work = measured(lambda: models.product_recommendations(spark, shop).collect())
     assert work.shuffled_rows < 25 * LINES
+
+
+def test_no_task_of_the_cube_holds_a_large_part_of_the_orders(most_groups):
+    assert most_groups(sales_cube) < ORDERS / 4
