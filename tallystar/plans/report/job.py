@@ -41,12 +41,10 @@ def write_sales_report(
     if missing:
         raise MissingTableError(f"Load the warehouse first: it lacks {', '.join(missing)}")
 
-    star = summary.stored_star(
-        *(stored.read(spec.name, spec.schema) for spec in (FACT_SALES, DIM_CUSTOMER, DIM_PRODUCT))
-    )
+    star = [stored.read(spec.name, spec.schema) for spec in (FACT_SALES, DIM_CUSTOMER, DIM_PRODUCT)]
     report = open_store(spark, output)
     with report.update() as update:
-        update.write("summary", summary.summarize_by_month(star, time_axis))
+        update.write("summary", summary.stored_summary(*star, time_axis))
         rows = update.read("summary")
 
         def write(name: str, build: Callable[[DataFrame], DataFrame], frame: DataFrame) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallystar.clock import EXTRACT_TIME
 from tallystar.functions.dates import month_number
 from tallystar.functions.money import MONEY
-from tallystar.operators.frames import distinct_values
+from tallystar.operators.frames import distinct_values, tasks_for
 from tallystar.operators.numbering import number_rows
 from tallystar.plans.report import charts, summary
 from tallystar.plans.report.headline import headline_figures, headline_labels
@@ -32,17 +32,18 @@ def monthly_summary(
     spark: SparkSession, source: Source, load_time: datetime = EXTRACT_TIME
 ) -> DataFrame:
     """Revenue, quantity and orders per customer and product, dated by the load."""
-    return summary.summarize_by_month(_star(spark, source, load_time), "load")
+    star = _star(spark, source, load_time)
+    return summary.summarize_by_month(star, "load", _tasks(spark, source))
 
 
 def monthly_summary_by_order_date(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue, quantity and orders per customer, product and month of ordering."""
-    return summary.summarize_by_month(_star(spark, source), "order")
+    return summary.summarize_by_month(_star(spark, source), "order", _tasks(spark, source))
 
 
 def alltime_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Every pair of customer and product, ranked by revenue over all time."""
-    pairs = summary.summarize(_star(spark, source))
+    pairs = summary.summarize(_star(spark, source), tasks=_tasks(spark, source))
     return number_rows(pairs, "sort_position", charts.best_first(*NAMES))
 
 
@@ -147,6 +148,10 @@ def _star(spark: SparkSession, source: Source, load_time: datetime = EXTRACT_TIM
     return summary.source_star(open_source(spark, source), load_time)
 
 
+def _tasks(spark: SparkSession, source: Source) -> int:
+    return tasks_for(open_source(spark, source).order_details)
+
+
 def _customer_totals(spark: SparkSession, source: Source, *per: str) -> DataFrame:
     tables = open_source(spark, source)
     return total_by_customer(order_sales(tables, products=True), tables, per=per)

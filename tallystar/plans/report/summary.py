@@ -11,7 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import date_key, month_key, month_name, month_of_date_key, wall_clock
-from tallystar.operators.numbering import top_rows
+from tallystar.operators.frames import in_shares, tasks_for
+from tallystar.operators.joins import attach
+from tallystar.operators.numbering import number_rows, top_rows
+from tallystar.scratch import materialize
+from tallystar.session import shuffle_partitions
 from tallystar.sources import SourceTables
 from tallystar.warehouse.sales import line_sales, revenue
 
@@ -41,27 +45,69 @@ def source_star(tables: SourceTables, load_time: datetime) -> DataFrame:
     return sales.select(*_STAR, "ChiffreAffaires", wall_clock(load_time).alias("DateChargement"))
 
 
-def summarize(star: DataFrame, keys: Sequence[str] = NAMES) -> DataFrame:
-    """Revenue, quantity and distinct orders per group; by default over all time."""
-    return star.groupBy(*keys).agg(
-        revenue(),
-        F.sum("Quantite").alias("QuantiteVendue"),
-        F.count_distinct("OrderID").alias("NombreCommandes"),
+def summarize(star: DataFrame, keys: Sequence[str] = NAMES, tasks: int | None = None) -> DataFrame:
+    """Revenue, quantity and distinct orders per group; by default over all time.
+
+    There are nearly as many groups as sales, so `tasks` should be `tasks_for` the table of lines.
+    """
+    tasks = tasks or shuffle_partitions(star.sparkSession)
+    return (
+        in_shares(star, *keys, "OrderID", tasks=tasks)
+        .groupBy(*keys, "_share")
+        .agg(
+            revenue(),
+            F.sum("Quantite").alias("QuantiteVendue"),
+            F.count_distinct("OrderID").alias("NombreCommandes"),
+        )
+        .transform(in_shares, *keys, tasks=tasks)
+        .groupBy(*keys, "_share")
+        .agg(revenue(), *(F.sum(measure).alias(measure) for measure in MEASURES[1:]))
+        .drop("_share")
     )
 
 
-def summarize_by_month(star: DataFrame, time_axis: TimeAxis = "load") -> DataFrame:
+def summarize_by_month(
+    star: DataFrame, time_axis: TimeAxis = "load", tasks: int | None = None
+) -> DataFrame:
     """The summary per month, customer, country, product and category."""
     months = {"load": month_key("DateChargement"), "order": month_of_date_key(F.col("TempsID"))}
     if time_axis not in months:
         raise ValueError(f"The time axis is 'load' or 'order', not {time_axis!r}")
     month = months[time_axis]
     dated = star.withColumns({"Annee": F.floor(month / 100).cast("int"), "Mois": month % 100})
-    return summarize(dated, [*PERIOD, *NAMES]).select(
+    return summarize(dated, [*PERIOD, *NAMES], tasks).select(
         *PERIOD, month_name(F.col("Mois")).alias("NomMois"), *NAMES, *MEASURES
     )
 
 
+def stored_summary(
+    fact: DataFrame, customers: DataFrame, products: DataFrame, time_axis: TimeAxis = "load"
+) -> DataFrame:
+    """The monthly summary of a stored warehouse.
+
+    Names take several times the room of the rest of a sale, so numbers stand in for them until the
+    sales are totalled. Customers are joined by hash, which spares sorting a busy one's sales.
+    """
+    customers, buyers = _number_names(customers, "CustomerID", "CompanyName", "Country")
+    products, goods = _number_names(products, "ProductID", "ProductName", "CategoryName")
+    star = stored_star(fact, customers.hint("shuffle_hash"), products)
+    numbered = summarize_by_month(star, time_axis, tasks_for(fact))
+    return (
+        numbered.selectExpr(*PERIOD, "Client AS buyer", "Produit AS good", *MEASURES)
+        .join(buyers.toDF("Client", "Pays", "buyer").hint("shuffle_hash"), "buyer")
+        .join(goods.toDF("Produit", "Categorie", "good"), "good")
+        .withColumn("NomMois", month_name(F.col("Mois")))
+        .select(*numbered.columns)
+    )
+
+
+def _number_names(members: DataFrame, key: str, name: str, kind: str) -> tuple[DataFrame, ...]:
+    """The members with one number for their `name` and `kind`, and what each number stands for."""
+    legend = materialize(number_rows(members.select(name, kind).distinct(), "number"))
+    numbered = attach(members, legend, [name, kind]).select(key, F.col("number").alias(name))
+    return materialize(numbered).withColumn(kind, F.lit(0)), legend
+
+
 def latest_rows(summary: DataFrame, count: int) -> DataFrame:
     """The most recent rows of a monthly summary, by name within a month, with `sort_position`."""
     return top_rows(summary, count, [*map(F.desc, PERIOD), *map(F.asc_nulls_last, NAMES)])

@@ -7,6 +7,7 @@ from functools import partial
 import pytest
 
 from tallystar import models
+from tallystar.plans import report
 from tallystar.plans.revenue.cube import sales_cube
 from tests.support.tables import header, line, write_source
 from tests.support.workload import workload_of
@@ -60,3 +61,8 @@ def test_recommendations_do_not_list_the_offers_of_every_purchase(spark, shop, m
 
 def test_no_task_of_the_cube_holds_a_large_part_of_the_orders(most_groups):
     assert most_groups(sales_cube) < ORDERS / 4
+
+
+@pytest.mark.parametrize("name", ["sales_report", "monthly_summary", "alltime_summary"])
+def test_no_task_holds_a_large_part_of_the_summary(most_groups, name):
+    assert most_groups(getattr(report, name)) < LINES / 4
