@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.money import money_or_zero, ratio
+from tallystar.operators.frames import in_shares, spread_out, tasks_for
 from tallystar.operators.series import day_span, fill_days, trailing_days
 from tallystar.scratch import pin
 from tallystar.sources import Source, open_source
@@ -11,9 +12,21 @@ from tallystar.warehouse.sales import line_sales, order_sales, revenue
 
 
 def monthly_revenue_growth(spark: SparkSession, source: Source) -> DataFrame:
-    """Each product's monthly revenue, that of a month and a year before, and the year so far."""
-    sales = line_sales(open_source(spark, source))
-    monthly = sales.groupBy("ProductID", "Annee", "Mois").agg(revenue())
+    """Each product's monthly revenue, that of a month and a year before, and the year so far.
+
+    Most products sell only a few times a month, so there are nearly as many groups as sales, and
+    the tasks that hold them grow in number with the sales.
+    """
+    tables, month = open_source(spark, source), ["ProductID", "Annee", "Mois"]
+    tasks = tasks_for(tables.order_details)
+    monthly = (
+        in_shares(line_sales(tables), "OrderID", "ProductID", tasks=tasks)
+        .groupBy(*month, "_share")
+        .agg(revenue())
+        .transform(spread_out, "ProductID", tasks=tasks)
+        .groupBy(*month)
+        .agg(revenue())
+    )
     amount = F.col("ChiffreAffaires")
     months = Window.partitionBy("ProductID").orderBy(F.col("Annee") * 12 + F.col("Mois"))
     this_year = Window.partitionBy("ProductID", "Annee").orderBy("Mois")

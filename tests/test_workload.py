@@ -9,6 +9,7 @@ import pytest
 from tallystar import models
 from tallystar.plans import report
 from tallystar.plans.revenue.cube import sales_cube
+from tallystar.plans.revenue.trends import monthly_revenue_growth
 from tests.support.tables import header, line, write_source
 from tests.support.workload import workload_of
 
@@ -66,3 +67,7 @@ def test_no_task_of_the_cube_holds_a_large_part_of_the_orders(most_groups):
 @pytest.mark.parametrize("name", ["sales_report", "monthly_summary", "alltime_summary"])
 def test_no_task_holds_a_large_part_of_the_summary(most_groups, name):
     assert most_groups(getattr(report, name)) < LINES / 4
+
+
+def test_no_task_holds_a_large_part_of_the_product_months(most_groups):
+    assert most_groups(monthly_revenue_growth) < LINES / 10
