@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.money import money_or_zero, money_sum
+from tallystar.operators.frames import spread_out, tasks_for
 from tallystar.operators.joins import attach
 from tallystar.sources import Source, open_source
 from tallystar.warehouse.sales import line_sales, revenue
@@ -17,14 +18,14 @@ def supplier_scorecard(spark: SparkSession, source: Source) -> DataFrame:
         F.count("*").alias("product_count"),
         money_sum(F.col("UnitsInStock") * F.col("UnitPrice")).alias("stock_value"),
     )
+    # In one grouping, the two distinct counts would make three copies of each sale.
+    lines, tasks = line_sales(tables, products=True), tasks_for(tables.order_details)
+    sold = lines.groupBy("SupplierID").agg(F.count_distinct("ProductID").alias("sold_products"))
     sales = (
-        line_sales(tables, products=True)
+        spread_out(lines, "SupplierID", "OrderID", tasks=tasks)
         .groupBy("SupplierID")
-        .agg(
-            revenue(),
-            F.count_distinct("OrderID").alias("orders"),
-            F.count_distinct("ProductID").alias("sold_products"),
-        )
+        .agg(revenue(), F.count_distinct("OrderID").alias("orders"))
+        .transform(attach, sold, ["SupplierID"])
     )
     named = ranges.join(tables.suppliers, "SupplierID", "left")
     return attach(named, sales, ["SupplierID"], "left").select(

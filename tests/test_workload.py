@@ -8,6 +8,7 @@ import pytest
 
 from tallystar import models
 from tallystar.plans import report
+from tallystar.plans.products import supplier_scorecard
 from tallystar.plans.revenue.cube import sales_cube
 from tallystar.plans.revenue.trends import monthly_revenue_growth
 from tests.support.tables import header, line, write_source
@@ -71,3 +72,7 @@ def test_no_task_holds_a_large_part_of_the_summary(most_groups, name):
 
 def test_no_task_holds_a_large_part_of_the_product_months(most_groups):
     assert most_groups(monthly_revenue_growth) < LINES / 10
+
+
+def test_no_task_of_the_scorecard_holds_a_large_part_of_the_orders(most_groups):
+    assert most_groups(supplier_scorecard) < LINES / 4
