@@ -49,13 +49,14 @@ def distinct_values(frame: DataFrame, value: Column | str) -> set:
     return set(measure(frame, found=F.collect_set(value)).found)
 
 
-def tasks_for(table: DataFrame) -> int:
+def tasks_for(table: DataFrame, weight: float = 1) -> int:
     """How many tasks it takes to group the rows of a table in bounded memory.
 
     The table is counted, as files tell little: an order line takes a few bytes in Parquet and over
-    a hundred in a hash table. Pass a stored table, not the result of a join.
+    a hundred in a hash table. Pass a stored table, not the result of a join. A row that takes
+    more room than that counts `weight` times.
     """
-    needed = math.ceil(table.count() / ROWS_PER_TASK)
+    needed = math.ceil(table.count() * weight / ROWS_PER_TASK)
     return max(needed, table.sparkSession.sparkContext.defaultParallelism)
 
 

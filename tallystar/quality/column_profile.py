@@ -3,16 +3,20 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tallystar.functions.text import utf16_length
-from tallystar.operators.frames import literal_frame, schema_of
+from tallystar.operators.frames import in_shares, literal_frame, schema_of, spread_out, tasks_for
 from tallystar.sources import Source, open_source
 from tallystar.sources.schemas import BIGINT, DOUBLE, FLAG, TABLE_SCHEMAS, TEXT
 
 _COLUMNS = schema_of(table_name=TEXT, column_name=TEXT, is_text=FLAG, rows=BIGINT, is_null=FLAG)
 
+# This many counted values take about the memory of one grouped order line.
+_VALUES_PER_ROW = 3
+
 
 def source_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Profile the eight source tables column by column, to see what a load will meet."""
@@ -21,7 +25,7 @@ def source_column_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def profile_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Exact counts for each column of the named frames, in one scan of each. NaN counts as null."""
+    """Exact counts for each column of the named frames. NaN counts as null."""
     # A blank entry per column keeps the columns of empty tables in the result.
     blanks = [
         (name, column.name, column.dataType == TEXT, 0, True)
@@ -45,20 +49,36 @@ def profile_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Dat
 
 
 def _distinct_values(name: str, table: DataFrame) -> DataFrame:
-    """One row for each distinct value of each column, with how often it occurs."""
-    columns = table.columns
-    texts = [column.name for column in table.schema if column.dataType == TEXT]
-    doubles = [column.name for column in table.schema if column.dataType == DOUBLE]
-    grouped_by = F.coalesce(*(F.when(F.grouping(column) == 0, column) for column in columns))
+    """One row for each distinct value of each column, with how often it occurs.
+
+    Columns of one type share a slot, which keeps the keys short. Values are counted within shares
+    of the rows first, so neither a column of unique values nor one of a single value fills a task.
+    """
+    kinds = dict.fromkeys(column.dataType for column in table.schema)
+    slots = {kind: f"slot_{number}" for number, kind in enumerate(kinds)}
+
+    def cell(column: StructField) -> Column:
+        own = column.dataType
+        value = F.nanvl(column.name, F.lit(None)) if own == DOUBLE else F.col(column.name)
+        filled = ((value if kind == own else F.lit(None)).alias(slots[kind]) for kind in slots)
+        return F.struct(F.lit(column.name).alias("column_name"), *filled)
+
+    key = ["column_name", *slots.values()]
+    tasks = tasks_for(table, weight=len(table.columns) / _VALUES_PER_ROW)
+    text = F.col(slots[TEXT]) if TEXT in slots else F.lit(None).cast(TEXT)
     return (
-        table.withColumns({column: F.nanvl(column, F.lit(None)) for column in doubles})
-        .groupingSets([[column] for column in columns], *columns)
-        .agg(grouped_by.alias("column_name"), F.count("*").alias("rows"))
+        in_shares(table, *table.columns, tasks=tasks)
+        .select("_share", F.inline(F.array(*map(cell, table.schema))))
+        .groupBy("_share", *key)
+        .count()
+        .transform(spread_out, *key, tasks=tasks)
+        .groupBy(*key)
+        .agg(F.sum("count").alias("rows"))
         .select(
             F.lit(name).alias("table_name"),
             "column_name",
             "rows",
-            F.least(F.lit(True), *map(F.isnull, columns)).alias("is_null"),
-            utf16_length(F.coalesce(*texts, F.lit(None).cast(TEXT))).alias("width"),
+            F.least(F.lit(True), *map(F.isnull, slots.values())).alias("is_null"),
+            utf16_length(text).alias("width"),
         )
     )

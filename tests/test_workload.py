@@ -11,6 +11,7 @@ from tallystar.plans import report
 from tallystar.plans.products import supplier_scorecard
 from tallystar.plans.revenue.cube import sales_cube
 from tallystar.plans.revenue.trends import monthly_revenue_growth
+from tallystar.quality import source_column_profile
 from tests.support.tables import header, line, write_source
 from tests.support.workload import workload_of
 
@@ -70,6 +71,10 @@ def test_no_task_holds_a_large_part_of_the_summary(most_groups, name):
     assert most_groups(getattr(report, name)) < LINES / 4
 
 
+def test_no_task_of_the_profile_holds_a_large_part_of_the_values(most_groups):
+    assert most_groups(source_column_profile) < LINES / 4
+
+
 def test_no_task_holds_a_large_part_of_the_product_months(most_groups):
     assert most_groups(monthly_revenue_growth) < LINES / 10
 
