@@ -14,7 +14,7 @@ from tallystar.clock import EXTRACT_TIME, MERGE_TIME
 from tallystar.functions.dates import month_of_date_key, wall_clock
 from tallystar.incremental.progress import applied_changes, highest_key, take_new_changes
 from tallystar.operators.changes import is_deletion
-from tallystar.operators.joins import attach
+from tallystar.operators.joins import attach, sift_by_keys
 from tallystar.operators.numbering import number_rows
 from tallystar.scratch import materialize
 from tallystar.sources import Source, SourceTables, StoreTarget, TableStore, open_source, open_store
@@ -85,7 +85,7 @@ def reload_months(
     months = range(first_month or 0, (last_month or 999_912) + 1)
     in_range = order_month().between(months[0], months[-1])
     with store.update() as update:
-        headers = tables.order_headers
+        lines, headers = tables.order_details, tables.order_headers
         if (applied := applied_changes(update, _NAME)) is not None:
             headers = headers.join(applied, "OrderID", "anti").unionByName(_new_headers(applied))
         reloaded, is_loaded = headers.where(in_scope), _NAME in update
@@ -95,12 +95,14 @@ def reload_months(
             held = held.union(set_aside.where(in_scope).select("OrderID")).distinct()
             moved_out = headers.where(~in_scope).join(held, "OrderID", "semi")
             reloaded = materialize(reloaded.unionByName(moved_out))
+            lines = sift_by_keys(lines, reloaded, "OrderID")
 
-        checked = check_rows(FACT_SALES, fact_candidates(tables.order_details, reloaded))
+        checked = check_rows(FACT_SALES, fact_candidates(lines, reloaded))
         last_key = highest_key(update, FACT_SALES)
         sales, bad = checked.stored(load_time, last_key + 1), checked.quarantined(load_time)
         if is_loaded:
             elsewhere = update.read(_NAME).where(~in_range).select("OrderID")
+            elsewhere = sift_by_keys(elsewhere, reloaded, "OrderID")
             moved_in = materialize(elsewhere.join(reloaded, "OrderID", "semi"))
             if not moved_in.isEmpty():
                 update.remove(_NAME, moved_in)

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tallystar.operators.frames import measure
 
+# The most 64-bit words in the bitmap of `sift_by_keys`, which makes four megabytes of bits.
+_SIEVE_WORDS = 1 << 19
+
 
 def attach(
     rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -23,6 +26,20 @@ def attach(
     return joined.drop(*aliases.values())
 
 
+def sift_by_keys(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Drop most rows whose `key` a batch lacks, so that their join does not shuffle all of `table`.
+
+    The batch's keys are broadcast as a bitmap of their hashes, which has a bounded size. No row
+    with a match is lost, but the more keys there are, the more rows without one are left over.
+    """
+    hashed = F.xxhash64(F.col(key).cast(table.schema[key].dataType))
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    sieve = batch.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return table.join(F.broadcast(sieve), is_set, "semi")
+
+
 def within_key_range(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Narrow `table` to the span of a batch's keys, so that their join skips most of its files."""
     low, high = measure(batch, low=F.min(key), high=F.max(key))

@@ -12,6 +12,7 @@ from tallystar.operators import cooccurrence
 from tallystar.operators.components import group_leaders
 from tallystar.operators.frames import literal_frame, schema_of
 from tallystar.operators.hierarchy import paths_to_top, subtree_totals
+from tallystar.operators.joins import sift_by_keys
 from tallystar.operators.numbering import number_repeated_rows, number_rows
 from tallystar.operators.windows import SLICE, OrderedGroups, lower_median, value_ranks
 from tallystar.sources.schemas import BIGINT
@@ -168,3 +169,12 @@ def test_a_basket_with_billions_of_pairs_counts_without_being_paired(spark):
     huge = spark.range(200_000).selectExpr("-1L AS basket", "id AS item")
     entries = entries_of(spark, [[1, 2], [1, 2], [3, 4]]).union(huge)
     assert rows_of(cooccurrence.frequent_pairs(entries, 3)) == [(1, 2, 3)]
+
+
+def test_a_crowded_sieve_keeps_every_row_with_a_match(spark, monkeypatch):
+    monkeypatch.setattr("tallystar.operators.joins._SIEVE_WORDS", 8)
+    table = spark.range(-1_000, 1_000).union(spark.range(-1_000, 1_000))
+    batch = spark.range(-1_000, 1_000, 20).select(F.col("id").cast("int"))
+    kept = Counter(key for (key,) in rows_of(sift_by_keys(table, batch, "id")))
+    assert all(kept[key] == 2 for key in range(-1_000, 1_000, 20))
+    assert len(kept) < 600

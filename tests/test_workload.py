@@ -7,11 +7,14 @@ from functools import partial
 import pytest
 
 from tallystar import models
+from tallystar.clock import EXTRACT_TIME
+from tallystar.incremental.fact import reload_months
 from tallystar.plans import report
 from tallystar.plans.products import supplier_scorecard
 from tallystar.plans.revenue.cube import sales_cube
 from tallystar.plans.revenue.trends import monthly_revenue_growth
 from tallystar.quality import source_column_profile
+from tallystar.sources import open_source
 from tests.support.tables import header, line, write_source
 from tests.support.workload import workload_of
 
@@ -81,3 +84,11 @@ def test_no_task_holds_a_large_part_of_the_product_months(most_groups):
 
 def test_no_task_of_the_scorecard_holds_a_large_part_of_the_orders(most_groups):
     assert most_groups(supplier_scorecard) < LINES / 4
+
+
+def test_reloading_a_month_does_not_shuffle_the_other_months(spark, shop, store, measured, spread):
+    tables = open_source(spark, shop)
+    reload_months(store, tables, EXTRACT_TIME)
+    work = measured(lambda: reload_months(store, tables, EXTRACT_TIME, 202312))
+    assert work.shuffled_rows < LINES / 2
+    assert store.read("Fact_Ventes").count() == LINES
