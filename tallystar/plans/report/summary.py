@@ -15,7 +15,6 @@ from tallystar.operators.frames import in_shares, tasks_for
 from tallystar.operators.joins import attach
 from tallystar.operators.numbering import number_rows, top_rows
 from tallystar.scratch import materialize
-from tallystar.session import shuffle_partitions
 from tallystar.sources import SourceTables
 from tallystar.warehouse.sales import line_sales, revenue
 
@@ -48,17 +47,20 @@ def source_star(tables: SourceTables, load_time: datetime) -> DataFrame:
 def summarize(star: DataFrame, keys: Sequence[str] = NAMES, tasks: int | None = None) -> DataFrame:
     """Revenue, quantity and distinct orders per group; by default over all time.
 
-    There are nearly as many groups as sales, so `tasks` should be `tasks_for` the table of lines.
+    There are nearly as many groups as sales, so `tasks` can divide them into bounded shares.
+    Without it, orders are counted where they lie, which saves a shuffle after a join on the order.
     """
-    tasks = tasks or shuffle_partitions(star.sparkSession)
+    measures = (
+        revenue(),
+        F.sum("Quantite").alias("QuantiteVendue"),
+        F.count_distinct("OrderID").alias("NombreCommandes"),
+    )
+    if tasks is None:
+        return star.groupBy(*keys).agg(*measures)
     return (
         in_shares(star, *keys, "OrderID", tasks=tasks)
         .groupBy(*keys, "_share")
-        .agg(
-            revenue(),
-            F.sum("Quantite").alias("QuantiteVendue"),
-            F.count_distinct("OrderID").alias("NombreCommandes"),
-        )
+        .agg(*measures)
         .transform(in_shares, *keys, tasks=tasks)
         .groupBy(*keys, "_share")
         .agg(revenue(), *(F.sum(measure).alias(measure) for measure in MEASURES[1:]))
